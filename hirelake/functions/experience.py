@@ -25,6 +25,11 @@ ENTRY_LEVEL_CLAIMS = (
 )
 ZERO_YEARS_PHRASE = r"0\s*years?\s*(?:of\s*)?experience"
 
+# The first two characters of every years phrase and of every claim. Testing them first rules out
+# most places in a text at once.
+_YEARS_OPENING = r"(?=[\dma][\d\s+ity-])"
+_CLAIM_OPENING = "(?=[ne][one])"
+
 # Each range with its greatest number of years. The labels overlap, but 5 is "3-5" and 8 is "5-8".
 RANGE_LIMITS = {"0-2": 2, "3-5": 5, "5-8": 8, "8+": float("inf")}
 NOT_FOUND = "Not Found"
@@ -33,25 +38,26 @@ EXPERIENCE_RANGES = (*RANGE_LIMITS, NOT_FOUND)
 
 def years_candidates(text: Column) -> dict[str, Column]:
     """Per phrase, the number in its first match, or null."""
-    # One scan collects every phrase that opens with a number, and each is then looked up in those
-    # few words. The scan consumes only a digit per hit, since "3-5+ years" holds two phrases.
-    number_led = [phrase for phrase in YEARS_PHRASES.values() if phrase.startswith(_N)]
-    scan = rf"(?i)\d(?<=(?=({'|'.join(number_led)})).)"
-    mentions = F.array_join(F.regexp_extract_all(text, F.lit(scan), 1), "|")
+    return _first_numbers(_years_mentions(text))
+
+
+def _years_mentions(text: Column) -> Column:
+    """All matches of all phrases, joined by '|', so that the whole text is read only once."""
+    # Matching ahead keeps overlapping phrases: "3-5+ years" holds two.
+    scan = f"(?i){_YEARS_OPENING}(?=({'|'.join(YEARS_PHRASES.values())}))"
+    return F.array_join(F.regexp_extract_all(text, F.lit(scan), 1), "|")
+
+
+def _first_numbers(mentions: Column) -> dict[str, Column]:
     return {
-        name: _first_number(mentions if phrase in number_led else text, phrase)
+        name: F.get(F.regexp_extract_all(mentions, F.lit(f"(?i){phrase}")), 0).cast("double")
         for name, phrase in YEARS_PHRASES.items()
     }
 
 
-def _first_number(text: Column, phrase: str) -> Column:
-    digits = F.get(F.regexp_extract_all(text, F.lit(f"(?i){phrase}"), 1), 0)
-    return digits.cast("double")
-
-
 def claims_entry_level(text: Column) -> Column:
     """Whether the text calls the job entry level in words; null for null text."""
-    return text.rlike("(?i)" + "|".join(ENTRY_LEVEL_CLAIMS))
+    return text.rlike(f"(?i){_CLAIM_OPENING}(?:{'|'.join(ENTRY_LEVEL_CLAIMS)})")
 
 
 def is_entry_level(text: Column) -> Column:
@@ -61,9 +67,10 @@ def is_entry_level(text: Column) -> Column:
 
 def min_years(text: Column) -> Column:
     """The smallest candidate; without any, 0 for an entry-level job and otherwise null."""
-    return F.coalesce(
-        F.least(*years_candidates(text).values()), F.when(claims_entry_level(text), 0.0)
+    stated = computed_once(
+        _years_mentions(text), lambda mentions: F.least(*_first_numbers(mentions).values())
     )
+    return F.coalesce(stated, F.when(claims_entry_level(text), 0.0))
 
 
 def experience_range(years: Column) -> Column:

@@ -1,39 +1,67 @@
-"""Finds all terms of a dictionary in a text with two regex scans, however many terms there are.
+"""Finds the terms of a dictionary in a text without running a regex per term.
 
-One regex per term would read every text once per term. Here the terms are merged by common prefix
-into one pattern for whole words and one for fragments. Each scan reports the longest term that
-starts at every position, and a small lookup adds the shorter terms inside it, so overlapping
-matches are all kept. Everything is a built-in expression: no text leaves the JVM.
+A text is reduced once to its *outline*: lower-case ASCII words with a space on either side. The
+outline's words are looked up in a hash set, which leaves a handful of candidate terms per text, and
+only those are checked in full. Everything is a built-in expression, so no text leaves the JVM.
 """
 
 import os
 import re
-import string
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import ascii_lower, constant
+from hirelake.functions.text import computed_once, constant
 
 # Spelled out because the meaning of \b differs between Java versions.
-WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
+_WORD_CHARACTERS = r"\p{javaLetterOrDigit}_"
 # Java looks behind in UTF-16 units, and a letter beyond the basic plane takes two.
-WORD_START = rf"(?<!{WORD_CHARACTER}{{1,2}})"
-WORD_END = rf"(?!{WORD_CHARACTER})"
+_WORD_START = rf"(?<![{_WORD_CHARACTERS}]{{1,2}})"
+_WORD_END = rf"(?![{_WORD_CHARACTERS}])"
 
-_FOLD_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_SCREENED_CHARACTERS = 3
+# What stands in an outline for punctuation or a line end, and for a letter or digit beyond ASCII.
+_MARK, _FOREIGN_LETTER = " | ", "_"
+# Text that is found in an outline exactly when it is found in the text itself.
+_PLAIN = re.compile(r"[A-Za-z0-9]+(?: [A-Za-z0-9]+)*")
+# Terms that share this many leading characters are searched for together.
+_STEM_LENGTH = 6
+# Searching for each of this many whole words is cheaper than splitting the text into its words.
+_FEW_WORDS = 12
+
+_CHECKS_BY_CUE = "map<string, array<struct<entry: int, outline: string, pattern: string>>>"
+
+
+def outline_of(text: Column) -> Column:
+    """The form in which a text is searched: 'Café, SQL' has the outline ' caf_ |  sql '."""
+
+    def in_ascii(words: Column) -> Column:
+        replaced = F.regexp_replace(words, r"\P{ASCII}", _FOREIGN_LETTER)
+        return F.when(F.length(words) == F.octet_length(words), words).otherwise(replaced)
+
+    words = F.regexp_replace(text, f"[^{_WORD_CHARACTERS} ]", _MARK)
+    return _between_spaces(F.lower(computed_once(words, in_ascii)))
+
+
+def _between_spaces(text: Column) -> Column:
+    space = F.lit(" ")
+    return F.concat(space, text, space)
+
+
+def _outline_character(character: str) -> str:
+    if not (character.isalpha() or character.isdecimal() or character in "_ "):
+        return _MARK
+    return character.lower() if character.isascii() else _FOREIGN_LETTER
 
 
 @dataclass(frozen=True)
 class Term:
     """Literal text to look for, in any ASCII case.
 
-    `context` is a regex that the text must match as well. It runs only on texts that hold the term.
+    `context` is a regex for the term in the surroundings that it needs. It decides the match, and
+    runs only on texts that seem to hold the term.
     """
 
     text: str
@@ -41,8 +69,28 @@ class Term:
     context: str | None = None
 
     def __post_init__(self) -> None:
-        if not self.text:
-            raise ValueError("a term cannot be empty")
+        if not self.text.strip(" "):
+            raise ValueError("a term cannot be blank")
+
+    @property
+    def outline(self) -> str:
+        """What the outline of every text with this term contains."""
+        inner = "".join(map(_outline_character, self.text))
+        return f" {inner} " if self.whole_word else inner
+
+    @property
+    def pattern(self) -> str | None:
+        """The regex that the text itself must match, unless its outline settles the matter."""
+        if self.context:
+            return f"(?i){self.context}"
+        if _PLAIN.fullmatch(self.text):
+            return None
+        return f"(?i){_as_word(self.text) if self.whole_word else re.escape(self.text)}"
+
+
+def _as_word(text: str) -> str:
+    # Looking behind is slow, so it is done only where the text stands.
+    return f"(?={re.escape(text)}{_WORD_END}){_WORD_START}{re.escape(text)}"
 
 
 def fragment(text: str, context: str | None = None) -> Term:
@@ -53,63 +101,29 @@ def fragment(text: str, context: str | None = None) -> Term:
 def word_before(word: str, *later: str) -> Term:
     """A whole word that counts only when one of the `later` texts follows on the same line."""
     # Only the word's first occurrence on a line is tried, which keeps long lines linear.
-    first_on_line = f"(?m)^(?>.*?{WORD_START}{re.escape(word)}{WORD_END})"
-    return Term(word, context=f"{first_on_line}.*?{longest_of(later)}")
-
-
-def longest_of(texts: Iterable[str]) -> str:
-    """A regex for any of the literal texts that shares their prefixes and prefers longer ones."""
-    distinct = set(texts)
-    branches = []
-    for _, group in groupby(sorted(distinct - {""}), key=lambda text: text[0]):
-        members = list(group)
-        prefix = os.path.commonprefix(members)
-        branches.append(re.escape(prefix) + longest_of(text[len(prefix) :] for text in members))
-    if "" in distinct:
-        branches.append("")
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
-
-
-class _Scan:
-    """One pass over a text, for either the whole words or the fragments of a lexicon."""
+    first_on_line = f"(?m)^(?>.*?{_as_word(word)})"
+    return Term(word, context=f"{first_on_line}.*?(?:{'|'.join(map(re.escape, later))})")
 
-    def __init__(self, terms: Sequence[Term], whole_word: bool):
-        numbers = defaultdict(list)
-        for number, term in enumerate(terms):
-            if term.whole_word == whole_word:
-                numbers[term.text.translate(_FOLD_ASCII)].append(number)
-        self.pattern = _word_pattern(numbers) if whole_word else _fragment_pattern(numbers)
-        self.implied = {
-            text: [
-                number
-                for end in range(1, len(text) + 1)
-                if not (whole_word and _is_word_character(text[end : end + 1]))
-                for number in numbers.get(text[:end], ())
-            ]
-            for text in numbers
-        }
 
-    def term_numbers(self, text: Column) -> Column:
-        implied = constant(self.implied, "map<string,array<int>>")
-        hits = F.regexp_extract_all(text, F.lit(self.pattern), 1)
-        return F.flatten(F.transform(hits, lambda hit: implied[ascii_lower(hit)]))
+def _key_words(terms: list[Term]) -> dict[Term, str]:
+    """For each whole-word term, the word of its outline that the fewest other terms share."""
+    uses = Counter(word for term in terms for word in term.outline.split())
+    return {
+        term: min(term.outline.split(), key=lambda word: (word in _MARK, uses[word], -len(word)))
+        for term in terms
+    }
 
 
-def _is_word_character(character: str) -> bool:
-    return character.isalpha() or character.isdecimal() or character == "_"
-
-
-def _word_pattern(texts: Iterable[str]) -> str:
-    # The cheap ASCII test rules out most positions; the exact one runs only where a term stands.
-    return rf"(?i)(?<!\w)(?=({longest_of(texts)}){WORD_END}){WORD_START}"
-
-
-def _fragment_pattern(texts: Iterable[str]) -> str:
-    # A fragment can start anywhere, so each position is screened by its first few characters
-    # before the pattern steps back and tries the terms themselves.
-    columns = zip(*(text[:_SCREENED_CHARACTERS] for text in texts))
-    first, *rest = (f"[{re.escape(''.join(sorted(set(column))))}]" for column in columns)
-    return f"(?is){first}(?={''.join(rest)})(?<=(?=({longest_of(texts)})).)"
+def _stems(terms: list[Term]) -> dict[Term, str]:
+    """For each term, the beginning that its outline shares with those of similar terms."""
+    alike = defaultdict(list)
+    for term in terms:
+        alike[term.outline.lstrip()[:_STEM_LENGTH]].append(term)
+    return {
+        term: os.path.commonprefix([member.outline.lstrip() for member in group])
+        for group in alike.values()
+        for term in group
+    }
 
 
 class Lexicon:
@@ -119,37 +133,55 @@ class Lexicon:
     """
 
     def __init__(self, entries: Iterable[tuple[str, Iterable[Term | str]]]):
-        self.labels: list[str] = []
-        self.terms: list[Term] = []
-        self._entry_of_term: list[int] = []
-        for entry, (label, terms) in enumerate(entries):
-            self.labels.append(label)
+        self.entries = [
+            (label, [term if isinstance(term, Term) else Term(term) for term in terms])
+            for label, terms in entries
+        ]
+        self.labels = [label for label, _ in self.entries]
+
+        terms = [term for _, terms in self.entries for term in terms]
+        words = [term for term in terms if term.whole_word]
+        key_words = _key_words(words) if len(words) > _FEW_WORDS else {}
+        stems = _stems([term for term in terms if term not in key_words])
+        self._key_words = sorted(set(key_words.values()))
+        self._stems = sorted(set(stems.values()))
+
+        # A term's cue is the piece of outline that makes it a candidate, and its check is what
+        # remains to be done then. A key word is a cue together with the spaces around it.
+        self._checks = defaultdict(list)
+        for entry, (_, terms) in enumerate(self.entries):
             for term in terms:
-                self.terms.append(term if isinstance(term, Term) else Term(term))
-                self._entry_of_term.append(entry)
-        kinds = sorted({term.whole_word for term in self.terms})
-        self._scans = [_Scan(self.terms, whole_word) for whole_word in kinds]
-
-    def labelled_terms(self) -> list[tuple[str, Term]]:
-        """Every term with the label that it signals, in order."""
-        return [(self.labels[entry], term) for entry, term in zip(self._entry_of_term, self.terms)]
-
-    def labels_in(self, text: Column) -> Column:
-        """The label of every entry that the text matches, in entry order; empty for null text."""
-        nothing = F.array().cast("array<string>")
-        if not self.terms:
-            return nothing
-        entry_of_term = constant(self._entry_of_term, "array<int>")
+                cue = stems.get(term) or f" {key_words[term]} "
+                outline = "" if term.outline == cue else term.outline
+                check = {"entry": entry, "outline": outline, "pattern": term.pattern}
+                self._checks[cue].append(check)
+
+    def labels_in(self, text: Column, outline: Column | None = None) -> Column:
+        """The label of every entry that the text matches, in entry order; empty for null text.
+
+        Callers that search one text with several lexicons can pass its `outline_of` to share it.
+        """
+        outline = outline_of(text) if outline is None else outline
+        entries = computed_once(outline, lambda outline: self._entries_in(text, outline))
         labels = constant(self.labels, "array<string>")
-
-        found = F.concat(*(scan.term_numbers(text) for scan in self._scans))
-        confirmed = F.filter(F.array_distinct(found), lambda term: self._in_context(term, text))
-        entries = F.array_distinct(F.transform(confirmed, lambda term: entry_of_term[term]))
-        return F.coalesce(F.transform(F.sort_array(entries), lambda entry: labels[entry]), nothing)
-
-    def _in_context(self, found: Column, text: Column) -> Column:
-        holds = F.lit(True)
-        for number, term in enumerate(self.terms):
-            if term.context:
-                holds = F.when(found == number, text.rlike(f"(?i){term.context}")).otherwise(holds)
-        return holds
+        in_order = F.sort_array(F.array_distinct(entries))
+        return F.coalesce(F.transform(in_order, lambda entry: labels[entry]), F.array())
+
+    def _entries_in(self, text: Column, outline: Column) -> Column:
+        def passes(check: Column) -> Column:
+            confirmed = check["pattern"].isNull() | F.rlike(text, check["pattern"])
+            return outline.contains(check["outline"]) & confirmed
+
+        checks = constant(self._checks, _CHECKS_BY_CUE)
+        candidates = F.flatten(F.transform(self._cues_in(outline), lambda cue: checks[cue]))
+        return F.filter(candidates, passes)["entry"]
+
+    def _cues_in(self, outline: Column) -> Column:
+        stems = constant(self._stems, "array<string>")
+        cues = F.filter(stems, lambda stem: outline.contains(stem))
+        if not self._key_words:
+            return cues
+        # Key words hold no quotes, and a long list is much quicker to hand over as SQL.
+        is_key_word = F.expr(f"word -> word IN ({', '.join(map(repr, self._key_words))})")
+        found = F.call_function("filter", F.split(outline, " "), is_key_word)
+        return F.array_union(cues, F.transform(found, _between_spaces))

@@ -2,6 +2,7 @@
 
 import json
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +31,11 @@ def piped(names: Column | str) -> Column:
 def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A list or dict as one literal, in place of an expression with a node per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often `use` refers to it.
+
+    Spark shares repeated expressions neither inside array functions nor in the filters it moves.
+    """
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.casts import typed_value
 from hirelake.functions.education import EDUCATION_LEVELS, highest_education
 from hirelake.functions.experience import experience_range, min_years
-from hirelake.functions.lexicon import Lexicon
+from hirelake.functions.lexicon import Lexicon, outline_of
 from hirelake.functions.pay import annual_amount, periods_per_year
 from hirelake.functions.skills import SKILLS
 from hirelake.operators.keyed import newest_per_key
@@ -86,7 +86,13 @@ def with_education(
 
 def enrich(postings: DataFrame) -> DataFrame:
     """Add the three extracted columns. Spark skips those that a plan does not go on to use."""
-    return postings.transform(with_skills).transform(with_min_years).transform(with_education)
+    text, outline = F.col("job_description"), F.col("_outline")
+    extracted = {
+        "skills": SKILLS.labels_in(text, outline),
+        YEARS: min_years(text),
+        EDUCATION: highest_education(text, outline=outline),
+    }
+    return postings.withColumn("_outline", outline_of(text)).withColumns(extracted).drop("_outline")
 
 
 def with_experience_range(silver: DataFrame) -> DataFrame:
