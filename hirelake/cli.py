@@ -25,7 +25,7 @@ from hirelake.session import build_session
 from hirelake.sources.bronze import Layout, stream_bronze
 from hirelake.streaming import alerts, windows
 from hirelake.streaming.feed import stream_feed
-from hirelake.streaming.warehouse import maintain_gold, maintain_silver
+from hirelake.streaming.warehouse import maintain_gold, maintain_silver, refresh_incrementally
 
 Arguments = argparse.Namespace
 
@@ -42,15 +42,15 @@ FEED_JOBS = {
 OPTIONS = {
     "job": {"choices": FEED_JOBS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'list'"},
-    "--warehouse": {"required": True, "type": Warehouse.under, "help": "folder of all layers"},
-    "--responses": {"required": True, "help": "Parquet table of fetched responses"},
-    "--feed": {"required": True, "help": "folder of Parquet files with feed records"},
-    "--data": {"required": True, "help": "folder that holds the input tables"},
-    "--to": {"required": True, "help": "folder for the job's tables"},
+    "--warehouse": {"type": Warehouse.under, "help": "folder of all layers"},
+    "--responses": {"help": "Parquet table of fetched responses"},
+    "--feed": {"help": "folder of Parquet files with feed records"},
+    "--data": {"help": "folder that holds the input tables"},
+    "--to": {"help": "folder for the job's tables"},
     "--documents": {"help": "folder with one JSON document per file, to read in place of bronze"},
     "--aliases": {"help": "Parquet table with a skill dictionary of your own"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp for loaded rows (default: now)"},
-    "--incremental": {"action": "store_true", "help": "correct gold from silver's changes only"},
+    "--incremental": {"action": "store_true", "help": "process only what is new or changed"},
     "--force": {"action": "store_true", "help": "rebuild gold even if it is up to date"},
     "--every": {"help": "keep running at an interval like '5 minutes' (default: stop when done)"},
     "--files-per-batch": {"type": int},
@@ -110,14 +110,14 @@ def run_gold(spark: SparkSession, args: Arguments) -> dict:
 
 def run_refresh(spark: SparkSession, args: Arguments) -> dict:
     """Run ingest, silver and gold in turn."""
-    responses = _responses(spark, args)
-    return asdict(refresh(responses, args.warehouse, args.run_time, _aliases(spark, args)))
+    inputs = _responses(spark, args), args.warehouse, args.run_time, _aliases(spark, args)
+    if args.incremental:
+        return {"published": refresh_incrementally(*inputs)}
+    return asdict(refresh(*inputs))
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> dict:
     """Add the skills of your own dictionary to the stored postings."""
-    if not args.aliases:
-        raise SystemExit("backfill needs --aliases")
     return {"updated": backfill_skills(_aliases(spark, args), args.warehouse).count()}
 
 
@@ -142,6 +142,8 @@ def run_stream_bronze(spark: SparkSession, args: Arguments) -> None:
 
 def run_stream_feed(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the feed files that are new since its last run."""
+    if args.job in ("new-postings", "high-pay") and not args.warehouse:
+        raise SystemExit(f"{args.job} compares the feed with stored tables, and needs --warehouse")
     inputs = {}
     if args.job == "new-postings":
         inputs["stored"] = read_silver(spark, args.warehouse.silver)
@@ -156,21 +158,22 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name].run(spark, args.data), args)
 
 
+# Each command's function and options. Those in brackets may be left out.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]] = {
     "ingest": (run_ingest, "--warehouse --responses"),
-    "check": (run_check, "--warehouse --to --documents"),
-    "silver": (run_silver, "--warehouse --documents --aliases --run-time"),
-    "gold": (run_gold, "--warehouse --incremental --force"),
-    "refresh": (run_refresh, "--warehouse --responses --aliases --run-time"),
+    "check": (run_check, "--warehouse --to [--documents]"),
+    "silver": (run_silver, "--warehouse [--documents] [--aliases] [--run-time]"),
+    "gold": (run_gold, "--warehouse [--incremental] [--force]"),
+    "refresh": (run_refresh, "--warehouse --responses [--aliases] [--run-time] [--incremental]"),
     "backfill": (run_backfill, "--warehouse --aliases"),
     "validate": (run_validate, "--feed --to"),
-    "dashboard": (run_dashboard, "--warehouse --top-n --state --output"),
+    "dashboard": (run_dashboard, "--warehouse [--top-n] [--state] [--output]"),
     "stream-bronze": (
         run_stream_bronze,
-        "--warehouse --documents --aliases --every --files-per-batch",
+        "--warehouse [--documents] [--aliases] [--every] [--files-per-batch]",
     ),
-    "stream-feed": (run_stream_feed, "job --warehouse --feed --to --every --files-per-batch"),
-    "query": (run_query, "name --data --output"),
+    "stream-feed": (run_stream_feed, "job --feed --to [--warehouse] [--every] [--files-per-batch]"),
+    "query": (run_query, "name --data [--output]"),
 }
 
 
@@ -181,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+            flag = option.strip("[]")
+            needed = {"required": True} if option.startswith("--") else {}
+            command.add_argument(flag, **OPTIONS[flag], **needed)
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

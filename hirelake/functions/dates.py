@@ -27,6 +27,11 @@ def time_slot(instant: Column | str, hours: int) -> Column:
     return F.floor(F.unix_seconds(instant) / (hours * 3600))
 
 
+def slot_start(slot: Column, hours: int) -> Column:
+    """The instant at which a `time_slot` begins."""
+    return F.timestamp_seconds(slot * (hours * 3600))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed microseconds. Unlike calendar arithmetic, this knows no daylight saving."""
     return F.unix_micros(later) - F.unix_micros(earlier)

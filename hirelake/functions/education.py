@@ -35,7 +35,7 @@ EDUCATION_LEVELS = Lexicon(TERMS_BY_LEVEL.items())
 
 
 def highest_education(
-    text: Column, levels: Lexicon = EDUCATION_LEVELS, outline: Column | None = None
+    text: Column, levels: Lexicon = EDUCATION_LEVELS, prepared: Column | None = None
 ) -> Column:
     """The highest level mentioned, which need not be the lowest one required; else null."""
-    return F.get(levels.labels_in(text, outline), 0)
+    return F.get(levels.labels_in(text, prepared), 0)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import computed_once
+
 # A whole run of digits. Refusing to start inside a run keeps very long runs linear.
 _N = r"(\d(?<!\d\d)\d*+)"
 
@@ -16,6 +18,9 @@ YEARS_PHRASES = {
     "role_years": rf"{_N}\s*years?\s*in\s*(?:a\s*)?(?:related\s*|similar\s*)?"
     r"(?:role|field|position)",
 }
+_NUMBER_FIRST = [phrase for phrase in YEARS_PHRASES.values() if phrase.startswith(_N)]
+# How the other phrases end.
+_PLAIN_YEARS = rf"{_N}\s*year"
 
 # Phrases by which a posting says that it needs no experience.
 ENTRY_LEVEL_CLAIMS = (
@@ -25,52 +30,51 @@ ENTRY_LEVEL_CLAIMS = (
 )
 ZERO_YEARS_PHRASE = r"0\s*years?\s*(?:of\s*)?experience"
 
-# The first two characters of every years phrase and of every claim. Testing them first rules out
-# most places in a text at once.
-_YEARS_OPENING = r"(?=[\dma][\d\s+ity-])"
-_CLAIM_OPENING = "(?=[ne][one])"
-
 # Each range with its greatest number of years. The labels overlap, but 5 is "3-5" and 8 is "5-8".
 RANGE_LIMITS = {"0-2": 2, "3-5": 5, "5-8": 8, "8+": float("inf")}
 NOT_FOUND = "Not Found"
 EXPERIENCE_RANGES = (*RANGE_LIMITS, NOT_FOUND)
 
 
-def years_candidates(text: Column) -> dict[str, Column]:
-    """Per phrase, the number in its first match, or null."""
-    return _first_numbers(_years_mentions(text))
+def years_candidates(text: Column) -> Column:
+    """An array with an element per phrase: the number in its first match, or null.
+
+    One scan skips from number to number and keeps the few words that follow each. Most phrases are
+    then looked up in those words instead of in the whole text.
+    """
 
+    def first_number(phrase: str, excerpt: Column) -> Column:
+        whole_text = F.when(excerpt.rlike(f"(?i){_PLAIN_YEARS}"), text)
+        searched = excerpt if phrase in _NUMBER_FIRST else whole_text
+        return F.get(F.regexp_extract_all(searched, F.lit(f"(?i){phrase}")), 0).cast("double")
 
-def _years_mentions(text: Column) -> Column:
-    """All matches of all phrases, joined by '|', so that the whole text is read only once."""
     # Matching ahead keeps overlapping phrases: "3-5+ years" holds two.
-    scan = f"(?i){_YEARS_OPENING}(?=({'|'.join(YEARS_PHRASES.values())}))"
-    return F.array_join(F.regexp_extract_all(text, F.lit(scan), 1), "|")
+    scan = rf"(?i)\D*(?=({'|'.join([*_NUMBER_FIRST, _PLAIN_YEARS])})|)\d*"
+    return computed_once(
+        F.array_join(F.regexp_extract_all(text, F.lit(scan), 1), "|"),
+        lambda excerpt: F.array(*(first_number(p, excerpt) for p in YEARS_PHRASES.values())),
+    )
 
 
-def _first_numbers(mentions: Column) -> dict[str, Column]:
-    return {
-        name: F.get(F.regexp_extract_all(mentions, F.lit(f"(?i){phrase}")), 0).cast("double")
-        for name, phrase in YEARS_PHRASES.items()
-    }
+def _holds_any(text: Column, *phrases: str) -> Column:
+    # Testing the first letter rules out most places in a text at once.
+    openings = "".join(phrase[0] for phrase in phrases)
+    return text.rlike(f"(?i)(?=[{openings}])(?:{'|'.join(phrases)})")
 
 
 def claims_entry_level(text: Column) -> Column:
     """Whether the text calls the job entry level in words; null for null text."""
-    return text.rlike(f"(?i){_CLAIM_OPENING}(?:{'|'.join(ENTRY_LEVEL_CLAIMS)})")
+    return _holds_any(text, *ENTRY_LEVEL_CLAIMS)
 
 
 def is_entry_level(text: Column) -> Column:
     """Like `claims_entry_level`, but "0 years of experience" counts too, even as the end of 10."""
-    return claims_entry_level(text) | text.rlike(f"(?i){ZERO_YEARS_PHRASE}")
+    return _holds_any(text, *ENTRY_LEVEL_CLAIMS, ZERO_YEARS_PHRASE)
 
 
 def min_years(text: Column) -> Column:
     """The smallest candidate; without any, 0 for an entry-level job and otherwise null."""
-    stated = computed_once(
-        _years_mentions(text), lambda mentions: F.least(*_first_numbers(mentions).values())
-    )
-    return F.coalesce(stated, F.when(claims_entry_level(text), 0.0))
+    return F.coalesce(F.array_min(years_candidates(text)), F.when(claims_entry_level(text), 0.0))
 
 
 def experience_range(years: Column) -> Column:

@@ -1,14 +1,15 @@
 """Finds the terms of a dictionary in a text without running a regex per term.
 
-A text is reduced once to its *outline*: lower-case ASCII words with a space on either side. The
-outline's words are looked up in a hash set, which leaves a handful of candidate terms per text, and
-only those are checked in full. Everything is a built-in expression, so no text leaves the JVM.
+A text is reduced once to its *outline*: lower-case ASCII words with a space on either side. Each
+term has a *cue*, a piece of outline that every text with the term must have. The cues that a text
+holds leave a handful of candidate terms, and only those are checked in full. Everything is a
+built-in expression, so no text leaves the JVM.
 """
 
 import os
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,43 +18,29 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import computed_once, constant
 
 # Spelled out because the meaning of \b differs between Java versions.
-_WORD_CHARACTERS = r"\p{javaLetterOrDigit}_"
-# Java looks behind in UTF-16 units, and a letter beyond the basic plane takes two.
-_WORD_START = rf"(?<![{_WORD_CHARACTERS}]{{1,2}})"
-_WORD_END = rf"(?![{_WORD_CHARACTERS}])"
-
+_WORD_CHARACTER = r"[\p{javaLetterOrDigit}_]"
+# Words with nothing but spaces between them.
+_PHRASE = rf"{_WORD_CHARACTER}[\p{{javaLetterOrDigit}}_ ]*"
 # What stands in an outline for punctuation or a line end, and for a letter or digit beyond ASCII.
-_MARK, _FOREIGN_LETTER = " | ", "_"
+_BREAK, _FOREIGN_LETTER = "  ", "_"
 # Text that is found in an outline exactly when it is found in the text itself.
 _PLAIN = re.compile(r"[A-Za-z0-9]+(?: [A-Za-z0-9]+)*")
+
 # Terms that share this many leading characters are searched for together.
 _STEM_LENGTH = 6
-# Searching for each of this many whole words is cheaper than splitting the text into its words.
-_FEW_WORDS = 12
 
 _CHECKS_BY_CUE = "map<string, array<struct<entry: int, outline: string, pattern: string>>>"
 
 
-def outline_of(text: Column) -> Column:
-    """The form in which a text is searched: 'Café, SQL' has the outline ' caf_ |  sql '."""
+def _outline_of(text: Column) -> Column:
+    """The form in which a text is searched: 'Café, SQL Server' becomes ' caf_  sql server '."""
 
     def in_ascii(words: Column) -> Column:
         replaced = F.regexp_replace(words, r"\P{ASCII}", _FOREIGN_LETTER)
         return F.when(F.length(words) == F.octet_length(words), words).otherwise(replaced)
 
-    words = F.regexp_replace(text, f"[^{_WORD_CHARACTERS} ]", _MARK)
-    return _between_spaces(F.lower(computed_once(words, in_ascii)))
-
-
-def _between_spaces(text: Column) -> Column:
-    space = F.lit(" ")
-    return F.concat(space, text, space)
-
-
-def _outline_character(character: str) -> str:
-    if not (character.isalpha() or character.isdecimal() or character in "_ "):
-        return _MARK
-    return character.lower() if character.isascii() else _FOREIGN_LETTER
+    words = F.array_join(F.regexp_extract_all(text, F.lit(_PHRASE), 0), _BREAK)
+    return F.concat(F.lit(" "), F.lower(computed_once(words, in_ascii)), F.lit(" "))
 
 
 @dataclass(frozen=True)
@@ -74,9 +61,11 @@ class Term:
 
     @property
     def outline(self) -> str:
-        """What the outline of every text with this term contains."""
-        inner = "".join(map(_outline_character, self.text))
-        return f" {inner} " if self.whole_word else inner
+        """What the outline of every text with this term contains; nothing, if it has no word."""
+        marked = "".join(c if c.isalpha() or c.isdecimal() or c in "_ " else "|" for c in self.text)
+        words = _BREAK.join(re.findall(r"[^| ][^|]*", marked)).rstrip(" ")
+        inner = re.sub(r"[^ -~]", _FOREIGN_LETTER, words).lower()
+        return f" {inner} " if inner and self.whole_word else inner
 
     @property
     def pattern(self) -> str | None:
@@ -89,8 +78,10 @@ class Term:
 
 
 def _as_word(text: str) -> str:
-    # Looking behind is slow, so it is done only where the text stands.
-    return f"(?={re.escape(text)}{_WORD_END}){_WORD_START}{re.escape(text)}"
+    # Looking behind is slow, so it is done last. Java counts the distance in UTF-16 units, of
+    # which a letter beyond the basic plane takes two.
+    literal = re.escape(text)
+    return f"{literal}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{{1,2}}{literal})"
 
 
 def fragment(text: str, context: str | None = None) -> Term:
@@ -100,17 +91,16 @@ def fragment(text: str, context: str | None = None) -> Term:
 
 def word_before(word: str, *later: str) -> Term:
     """A whole word that counts only when one of the `later` texts follows on the same line."""
-    # Only the word's first occurrence on a line is tried, which keeps long lines linear.
-    first_on_line = f"(?m)^(?>.*?{_as_word(word)})"
-    return Term(word, context=f"{first_on_line}.*?(?:{'|'.join(map(re.escape, later))})")
+    # Each occurrence looks only as far as the next one, which keeps long lines linear.
+    gap = f"(?:(?!{_as_word(word)}).)*?"
+    return Term(word, context=f"{_as_word(word)}{gap}(?:{'|'.join(map(re.escape, later))})")
 
 
 def _key_words(terms: list[Term]) -> dict[Term, str]:
     """For each whole-word term, the word of its outline that the fewest other terms share."""
     uses = Counter(word for term in terms for word in term.outline.split())
     return {
-        term: min(term.outline.split(), key=lambda word: (word in _MARK, uses[word], -len(word)))
-        for term in terms
+        term: min(term.outline.split(), key=lambda word: (uses[word], -len(word))) for term in terms
     }
 
 
@@ -118,12 +108,9 @@ def _stems(terms: list[Term]) -> dict[Term, str]:
     """For each term, the beginning that its outline shares with those of similar terms."""
     alike = defaultdict(list)
     for term in terms:
-        alike[term.outline.lstrip()[:_STEM_LENGTH]].append(term)
-    return {
-        term: os.path.commonprefix([member.outline.lstrip() for member in group])
-        for group in alike.values()
-        for term in group
-    }
+        alike[term.outline[:_STEM_LENGTH]].append(term.outline)
+    shared = {beginning: os.path.commonprefix(outlines) for beginning, outlines in alike.items()}
+    return {term: shared[term.outline[:_STEM_LENGTH]] for term in terms}
 
 
 class Lexicon:
@@ -140,48 +127,60 @@ class Lexicon:
         self.labels = [label for label, _ in self.entries]
 
         terms = [term for _, terms in self.entries for term in terms]
-        words = [term for term in terms if term.whole_word]
-        key_words = _key_words(words) if len(words) > _FEW_WORDS else {}
-        stems = _stems([term for term in terms if term not in key_words])
-        self._key_words = sorted(set(key_words.values()))
-        self._stems = sorted(set(stems.values()))
-
-        # A term's cue is the piece of outline that makes it a candidate, and its check is what
-        # remains to be done then. A key word is a cue together with the spaces around it.
-        self._checks = defaultdict(list)
+        key_words = _key_words([term for term in terms if term.whole_word and term.outline])
+        self.key_words = set(key_words.values())
+        self._by_word = self._checks(key_words, padding=" ")
+        self._by_stem = self._checks(_stems([term for term in terms if term not in key_words]))
+
+    def _checks(self, cues: Mapping[Term, str], padding: str = "") -> dict[str, list[dict]]:
+        """Per cue, what remains to be checked for each of its terms once the cue is found."""
+        checks = defaultdict(list)
         for entry, (_, terms) in enumerate(self.entries):
             for term in terms:
-                cue = stems.get(term) or f" {key_words[term]} "
-                outline = "" if term.outline == cue else term.outline
-                check = {"entry": entry, "outline": outline, "pattern": term.pattern}
-                self._checks[cue].append(check)
+                if term in cues:
+                    cue = cues[term]
+                    outline = "" if term.outline == padding + cue + padding else term.outline
+                    checks[cue].append(dict(entry=entry, outline=outline, pattern=term.pattern))
+        return checks
 
-    def labels_in(self, text: Column, outline: Column | None = None) -> Column:
+    def labels_in(self, text: Column, prepared: Column | None = None) -> Column:
         """The label of every entry that the text matches, in entry order; empty for null text.
 
-        Callers that search one text with several lexicons can pass its `outline_of` to share it.
+        Callers that search one text with several lexicons can `prepare` it once for all of them.
         """
-        outline = outline_of(text) if outline is None else outline
-        entries = computed_once(outline, lambda outline: self._entries_in(text, outline))
+        prepared = prepare(text, self) if prepared is None else prepared
+        entries = computed_once(prepared, lambda prepared: self._entries_in(text, prepared))
         labels = constant(self.labels, "array<string>")
         in_order = F.sort_array(F.array_distinct(entries))
         return F.coalesce(F.transform(in_order, lambda entry: labels[entry]), F.array())
 
-    def _entries_in(self, text: Column, outline: Column) -> Column:
+    def _entries_in(self, text: Column, prepared: Column) -> Column:
+        outline = prepared["outline"]
+
+        def checks_for(cues: Column, by_cue: dict[str, list[dict]]) -> Column:
+            checks = constant(by_cue, _CHECKS_BY_CUE)
+            return F.transform(cues, lambda cue: checks[cue])
+
         def passes(check: Column) -> Column:
             confirmed = check["pattern"].isNull() | F.rlike(text, check["pattern"])
             return outline.contains(check["outline"]) & confirmed
 
-        checks = constant(self._checks, _CHECKS_BY_CUE)
-        candidates = F.flatten(F.transform(self._cues_in(outline), lambda cue: checks[cue]))
-        return F.filter(candidates, passes)["entry"]
-
-    def _cues_in(self, outline: Column) -> Column:
-        stems = constant(self._stems, "array<string>")
-        cues = F.filter(stems, lambda stem: outline.contains(stem))
-        if not self._key_words:
-            return cues
-        # Key words hold no quotes, and a long list is much quicker to hand over as SQL.
-        is_key_word = F.expr(f"word -> word IN ({', '.join(map(repr, self._key_words))})")
-        found = F.call_function("filter", F.split(outline, " "), is_key_word)
-        return F.array_union(cues, F.transform(found, _between_spaces))
+        stems = constant(list(self._by_stem), "array<string>")
+        candidates = F.concat(
+            checks_for(prepared["words"], self._by_word),
+            checks_for(F.filter(stems, lambda stem: outline.contains(stem)), self._by_stem),
+        )
+        return F.filter(F.flatten(F.array_compact(candidates)), passes)["entry"]
+
+
+def prepare(text: Column, *lexicons: Lexicon) -> Column:
+    """A text's `outline`, and those of its `words` that are cues in any of the lexicons."""
+    # Key words hold no quotes, and a long list is much quicker to hand over as SQL.
+    listed = ", ".join(sorted({repr(word) for lexicon in lexicons for word in lexicon.key_words}))
+    is_cue = F.expr(f"word -> word IN ({listed or 'NULL'})")
+
+    def with_words(outline: Column) -> Column:
+        words = F.array_distinct(F.call_function("filter", F.split(outline, " "), is_cue))
+        return F.struct(outline.alias("outline"), words.alias("words"))
+
+    return computed_once(_outline_of(text), with_words)

@@ -7,9 +7,11 @@ what is stored can tell which tables are behind, and which changes they have yet
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.jobs.parallel import side_by_side
 from hirelake.jobs.silver import content_id
 from hirelake.operators.totals import SIGN, apply_changes
 from hirelake.plans import gold
@@ -70,29 +72,32 @@ def publish_gold(
     tables: Iterable[str] = GOLD_TABLES,
     incremental: bool = False,
 ) -> None:
-    """Replace the named gold tables, one after the other and all from the same silver version.
+    """Replace the named gold tables, each as a whole and all from the same silver version.
 
     With `incremental`, a table's stored sums are corrected by the postings that were inserted or
     modified since it was published. The result is the same as that of a rebuild.
     """
     silver = Table(spark, silver_path)
-    source = silver.version()
+    publish = partial(_publish, silver, silver.version(), gold_path, incremental)
+    side_by_side(spark, *(partial(publish, name) for name in tables))
+
+
+def _publish(silver: Table, source: Version, gold_path: str, incremental: bool, name: str) -> None:
+    recipe = RECIPES[name]
     notes = {"silver_version": source.number, "silver_content": content_id(source)}
-    for name in tables:
-        recipe = RECIPES[name]
-        published = Table(spark, f"{gold_path}/{name}")
-        # Rounded averages cannot be corrected, so their exact sums are stored beside them.
-        totals = Table(spark, f"{gold_path}/{name}_totals") if recipe.finish else published
-
-        since = _built_from(totals, silver, source) if incremental else None
-        if since:
-            moved = recipe.totals(silver.changes(since, source, recipe.inputs), [SIGN])
-            totals.replace(apply_changes(totals.read(), moved, recipe.keys, recipe.count), **notes)
-        else:
-            totals.replace(recipe.totals(silver.read(source), []), **notes)
-        if recipe.finish:
-            published.replace(recipe.finish(totals.read()), **notes)
-        log.info("%s: published from silver version %d", published.path, source.number)
+    published = Table(silver.spark, f"{gold_path}/{name}")
+    # Rounded averages cannot be corrected, so their exact sums are stored beside them.
+    totals = Table(silver.spark, f"{published.path}_totals") if recipe.finish else published
+
+    since = _built_from(totals, silver, source) if incremental else None
+    if since:
+        moved = recipe.totals(silver.changes(since, source, recipe.inputs), [SIGN])
+        totals.replace(apply_changes(totals.read(), moved, recipe.keys, recipe.count), **notes)
+    else:
+        totals.replace(recipe.totals(silver.read(source), []), **notes)
+    if recipe.finish:
+        published.replace(recipe.finish(totals.read()), **notes)
+    log.info("%s: published from silver version %d", published.path, source.number)
 
 
 def _built_from(totals: Table, silver: Table, current: Version) -> Version | None:

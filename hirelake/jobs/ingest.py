@@ -25,7 +25,7 @@ class IngestReport:
 
 
 def land_responses(responses: DataFrame, bronze_path: str) -> IngestReport:
-    """Append the successful responses that bronze does not hold yet, with their bodies unchanged."""
+    """Append the successful responses that bronze does not hold yet, with bodies unchanged."""
     spark = responses.sparkSession
     dated = responses.withColumn("fetch_date", utc_date("fetched_at"))
     total, rejected, first_date, last_date = (

@@ -1,0 +1,15 @@
+"""Runs independent Spark actions at the same time, so that one's last tasks idle no cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The actions' results. All of them have ended before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread joins the caller's job group, so cancelling the caller cancels it too.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -33,7 +33,9 @@ class RefreshReport:
     published: list[str]
 
 
-def catch_up_gold(spark: SparkSession, warehouse: Warehouse, incremental: bool = False) -> list[str]:
+def catch_up_gold(
+    spark: SparkSession, warehouse: Warehouse, incremental: bool = False
+) -> list[str]:
     """Publish the gold tables that are behind silver, and name them. The others are left alone.
 
     Silver stores its changed flag with the merge itself. So gold is also caught up when the run

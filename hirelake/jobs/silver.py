@@ -1,4 +1,8 @@
-"""The silver job: one enriched row per posting, upserted on `job_id` and never deleted."""
+"""The silver job: one enriched row per posting, upserted on `job_id` and never deleted.
+
+Two columns are stored for the jobs alone and hidden from readers. `_origin` tells a stream which of
+two versions is newer, and `_content` lets a merge find modified rows without reading their texts.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -7,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.keyed import merge_metrics
+from hirelake.operators.keyed import fingerprint, merge_metrics, with_keys_of
 from hirelake.plans.aliases import with_alias_skills
 from hirelake.plans.postings import ORIGIN, ORIGIN_TYPE, enrich, newest_in_documents, stamp
 from hirelake.schemas import INGESTED_AT
@@ -17,6 +21,7 @@ from hirelake.sources.table import Table, Version
 log = logging.getLogger(__name__)
 
 KEY = ("job_id",)
+CONTENT = "_content"
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class MergeReport:
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The current silver postings."""
-    return Table(spark, silver_path).read().drop(ORIGIN)
+    return Table(spark, silver_path).read().drop(ORIGIN, CONTENT)
 
 
 def content_id(version: Version) -> str:
@@ -66,25 +71,29 @@ def merge_into_silver(batch: DataFrame, silver_path: str) -> MergeReport:
     The batch is computed once, into the table's folder, and is counted from there before it shows.
     """
     table = Table(batch.sparkSession, silver_path, KEY)
-    public = batch.drop(ORIGIN).columns
-    origin = F.col(ORIGIN) if ORIGIN in batch.columns else F.lit(None)
-    staged = table.stage(batch.select(*public, origin.cast(ORIGIN_TYPE).alias(ORIGIN)))
-
-    notes = {}
-    if stored := table.latest():
-        compared = [column for column in public if column not in (*KEY, INGESTED_AT)]
-        counts = merge_metrics(table.read(stored), staged.rows, KEY, compared).first()
-        report = MergeReport(**counts.asDict())
-        if not report.content_changed:
-            notes["content"] = content_id(stored)
+    staged = table.stage(_with_bookkeeping(batch))
+    stored = table.latest()
+    if stored:
+        matched = with_keys_of(table.read(stored), staged.rows, KEY)
+        counts = merge_metrics(matched, staged.rows, KEY, F.col(CONTENT)).first()
+        untouched = stored.notes["rows"] - counts.updated
+        report = MergeReport(counts.inserted, counts.updated, counts.modified, untouched)
     else:
         report = MergeReport(inserted=staged.rows.count())
 
-    table.commit(staged, replace=report.untouched == 0, **notes)
+    content = content_id(stored) if stored and not report.content_changed else staged.folder
+    table.commit(staged, replace=report.untouched == 0, rows=report.silver_rows, content=content)
     log.info("%s: %s, content changed: %s", silver_path, report, report.content_changed)
     return report
 
 
+def _with_bookkeeping(batch: DataFrame) -> DataFrame:
+    public = batch.drop(ORIGIN, CONTENT).columns
+    origin = F.col(ORIGIN) if ORIGIN in batch.columns else F.lit(None)
+    content = fingerprint([column for column in public if column != INGESTED_AT])
+    return batch.select(*public, origin.cast(ORIGIN_TYPE).alias(ORIGIN), content.alias(CONTENT))
+
+
 def load_silver(
     spark: SparkSession,
     bronze_path: str,

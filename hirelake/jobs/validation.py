@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hirelake.jobs.parallel import side_by_side
+from hirelake.operators.keyed import without_copies
 from hirelake.plans.postings import accepted_records
 from hirelake.plans.quality import record_problems
 from hirelake.sources.table import Table
@@ -25,9 +27,12 @@ def validate_records(feed: DataFrame, output_path: str) -> Validation:
         Table(feed.sparkSession, f"{output_path}/{name}")
         for name in ("accepted", "quarantine", "problems")
     )
-    accepted.replace(accepted_records(feed))
-    quarantine.replace(feed.where("job_id IS NULL").distinct())
-    problems.replace(record_problems(feed))
+    side_by_side(
+        feed.sparkSession,
+        lambda: accepted.replace(accepted_records(feed)),
+        lambda: quarantine.replace(without_copies(feed.where("job_id IS NULL"), "record_id")),
+        lambda: problems.replace(record_problems(feed)),
+    )
 
     counts = dict(problems.read().groupBy("problem").count().collect())
     log.info("%s: %s", problems.path, counts)

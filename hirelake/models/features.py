@@ -45,6 +45,7 @@ def examples(postings: DataFrame, label: str, features: Column, size: int) -> Da
 
     Hashing needs no vocabulary, so the model's size is fixed and unseen values need no care.
     """
-    listed = postings.select("job_id", is_held_out().alias("held_out"), label, features.alias("tokens"))
+    held_out = is_held_out().alias("held_out")
+    listed = postings.select("job_id", held_out, label, features.alias("tokens"))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
     return materialize(hasher.transform(listed).drop("tokens"))

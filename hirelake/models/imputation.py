@@ -23,6 +23,8 @@ from hirelake.schemas import EDUCATION, YEARS
 # Pay further than this factor from the median is mostly a wrong pay period, and is held at it.
 PLAUSIBLE_PAY_FACTOR = 4
 PROBABILITY_DIGITS = 6
+# Training reads the examples about this many times.
+PASSES = 30
 
 
 def _profile() -> Column:
@@ -56,10 +58,14 @@ def estimate_salaries(silver: DataFrame, features: int = HASHED_FEATURES) -> Eva
     scored = rows.withColumn("prediction", F.lit(0.0))
     if summary:
         labelled = training.withColumn("label", _plausible(F.ln(F.col("actual_salary") / median)))
-        regression = LinearRegression(regParam=1 / summary["count"], standardization=False, maxIter=30)
-        scored = regression.setSolver("l-bfgs").fit(labelled).transform(rows)
+        regression = LinearRegression(
+            regParam=1 / summary["count"], standardization=False, solver="l-bfgs", maxIter=PASSES
+        )
+        scored = regression.fit(labelled).transform(rows)
     estimate = median * F.round(F.exp(_plausible(F.col("prediction"))), 5)
-    predictions = scored.select("job_id", "held_out", "actual_salary", estimate.alias("estimated_salary"))
+    predictions = scored.select(
+        "job_id", "held_out", "actual_salary", estimate.alias("estimated_salary")
+    )
 
     def median_error(answer: Column) -> Column:
         return F.percentile_approx(F.abs(answer - F.col("actual_salary")), 0.5)
@@ -99,7 +105,7 @@ def predict_remote(postings: DataFrame, features: int = HASHED_FEATURES) -> Eval
 
 
 def _classifier() -> LogisticRegression:
-    return LogisticRegression(regParam=1e-3, standardization=False, maxIter=30)
+    return LogisticRegression(regParam=1e-3, standardization=False, maxIter=PASSES)
 
 
 def _area_under_roc(predictions: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def _area_under_roc(predictions: DataFrame) -> DataFrame:
     scores = (
         predictions.where("remote_probability IS NOT NULL")
         .groupBy("remote_probability")
-        .agg(F.count_if("is_remote").alias("remote"), F.count_if(~F.col("is_remote")).alias("other"))
+        .agg(F.expr("count_if(is_remote) AS remote"), F.expr("count_if(NOT is_remote) AS other"))
         .withColumn("below", F.sum("other").over(Window.orderBy("remote_probability")))
     )
     ranked_right = F.sum(F.col("remote") * (F.col("below") - F.col("other") / 2))

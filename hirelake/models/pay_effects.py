@@ -14,7 +14,8 @@ from hirelake.sources.scratch import materialize
 
 
 def _with_log_pay(silver: DataFrame) -> DataFrame:
-    return with_experience_range(with_positive_pay(silver)).withColumn("y", F.ln("mid_salary_annual"))
+    paid = with_experience_range(with_positive_pay(silver))
+    return paid.withColumn("y", F.ln("mid_salary_annual"))
 
 
 def skill_pay_factors(

@@ -67,8 +67,6 @@ def _fit(tagged: DataFrame, k: int, starts: int, skills: Sequence[str]) -> KMean
     partitions = max(MIN_PARTITIONS, math.ceil(sets / SETS_PER_PARTITION))
     arranged = distinct.repartition(partitions, "skills").sortWithinPartitions("skills")
     points = materialize(with_item_vector(arranged, "skills", skills).drop("skills"))
-    fits = (
-        KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=50, tol=0.005).fit(points)
-        for seed in range(starts)
-    )
+    means = KMeans(k=k, weightCol="count", predictionCol="cluster_id", maxIter=50, tol=0.005)
+    fits = (means.setSeed(seed).fit(points) for seed in range(starts))
     return min(fits, key=lambda model: round(model.summary.trainingCost, 3))

@@ -22,7 +22,9 @@ from hirelake.sources.scratch import materialize
 PENALTY_SHARE, PENALTY_FLOOR = 0.1, 10.0
 
 
-def suggest_skills(silver: DataFrame, n: int = 5, skills: Sequence[str] = SKILLS.labels) -> DataFrame:
+def suggest_skills(
+    silver: DataFrame, n: int = 5, skills: Sequence[str] = SKILLS.labels
+) -> DataFrame:
     """Per employer, up to `n` skills that it has not asked for, by `position` and with a `score`.
 
     `because_of` is the employer's own skill that speaks most for the suggestion.
@@ -31,7 +33,8 @@ def suggest_skills(silver: DataFrame, n: int = 5, skills: Sequence[str] = SKILLS
     weights = _ease_weights(cooccurrence_matrix(stacks, "skills", skills))
     names = constant(list(skills), "array<string>")
     matrix = constant(weights.tolist(), "array<array<double>>")
-    support = F.transform("known", lambda own: F.struct(matrix[own][F.col("item")], own.alias("own")))
+    item = F.col("item")
+    support = F.transform("known", lambda own: F.struct(matrix[own][item], own.alias("own")))
     return (
         _with_best(stacks, weights, n, skills)
         .select("employer", "known", F.posexplode_outer("best").alias("place", "suggestion"))
@@ -40,7 +43,7 @@ def suggest_skills(silver: DataFrame, n: int = 5, skills: Sequence[str] = SKILLS
         .select(
             "employer",
             (F.col("place") + 1).alias("position"),
-            names[F.col("item")].alias("skill"),
+            names[item].alias("skill"),
             "score",
             names[F.array_max(support)["own"]].alias("because_of"),
         )
@@ -62,13 +65,14 @@ def suggestion_quality(
     )
     gram = cooccurrence_matrix(stacks, "skills", skills)
     popularity = np.tile(gram.diagonal().astype(float), (len(skills), 1))
-    found = F.arrays_overlap(F.col("best.item"), item_numbers(F.array("hidden"), skills)).cast("int")
+    found = F.arrays_overlap("best.item", item_numbers(F.array("hidden"), skills)).cast("int")
     with_model = _with_best(stacks, _ease_weights(gram), n, skills).withColumn("hit", found)
-    return _with_best(with_model, popularity, n, skills).agg(
+    quality = _with_best(with_model, popularity, n, skills).agg(
         F.count("*").alias("employers"),
         F.avg("hit").alias("hit_rate"),
         F.avg(found).alias("baseline_hit_rate"),
     )
+    return quality.where(F.col("employers") > 0)
 
 
 def _stacks(silver: DataFrame) -> DataFrame:

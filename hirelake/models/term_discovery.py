@@ -14,7 +14,7 @@ from hirelake.operators.ordering import with_position
 from hirelake.plans.aliases import with_alias_matches
 
 # Line ends, bullets, tags, entities, and the punctuation that ends a sentence or a heading.
-_CLAUSE_END = r"\R|•|<[^<>]*+>|&(?!amp;)\w++;|[.!?:;](?=\s|<|\z)"
+_CLAUSE_END = r"(?![\w ])(?:\R|•|<[^<>]*+>|&(?!amp;)\w++;|[.!?:;](?=\s|<|\z))"
 _LIST_SEPARATOR = r"(?i),\s++(?:(?:and|or)\s)?|\s(?:and|or)\s"
 # One to four words, with a letter in the first.
 _NAME = r"\A(?=\S*?\p{L})\S++(?: \S++){0,3}\z"
@@ -25,10 +25,11 @@ PRIOR_POSTINGS = 2
 
 def _unknown_items(postings: DataFrame) -> DataFrame:
     """Every listed item that no built-in rule matches, with the known skills listed beside it."""
-    clauses = postings.select("job_id", F.explode(F.split("job_description", _CLAUSE_END)).alias("clause"))
+    clauses = F.split("job_description", _CLAUSE_END)
+    items = F.explode_outer(F.transform(clauses, lambda clause: F.split(clause, _LIST_SEPARATOR)))
     lists = (
-        clauses.where(F.col("clause").rlike(_LIST_SEPARATOR))
-        .withColumn("items", F.split("clause", _LIST_SEPARATOR))
+        postings.select("job_id", items.alias("items"))
+        .where(F.array_size("items") > 1)
         .withColumn("found", F.transform("items", lambda item: SKILLS.labels_in(item)))
     )
     known_items = F.array_size(F.filter("found", lambda skills: F.array_size(skills) > 0))
@@ -55,14 +56,15 @@ def propose_terms(
     `known_share` is the mean share of known skills among the items listed with the term, and
     `usually_with` the skill found there most often, whose `category` is a first guess for the term.
     """
-    per_posting = _unknown_items(postings).groupBy("term", "job_id").agg(
+    listed = _unknown_items(postings)
+    per_posting = listed.groupBy("term", "job_id").agg(
         F.max("known_share").alias("known_share"),
         F.max_by("company", F.struct("known_share", "company")).alias("company"),
         F.min("spelling").alias("spelling"),
     )
     # The row whose companion is null carries the term's own totals.
     companion = F.explode(F.array_append("company", F.lit(None).cast("string")))
-    is_total = F.col("companion").isNull()
+    commonest = F.struct(F.col("companion").isNull(), -F.col("postings"), "companion")
     terms = (
         per_posting.withColumn("companion", companion)
         .groupBy("term", "companion")
@@ -75,7 +77,7 @@ def propose_terms(
         .agg(
             F.max("postings").alias("posting_count"),
             (F.max("known").cast("double") / F.max("postings")).alias("known_share"),
-            F.min_by("companion", F.struct(is_total, -F.col("postings"), "companion")).alias("usually_with"),
+            F.min_by("companion", commonest).alias("usually_with"),
             F.min("example").alias("example"),
         )
         .where((F.col("posting_count") >= min_postings) & (F.col("known_share") >= min_known_share))

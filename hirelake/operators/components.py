@@ -35,7 +35,7 @@ def _with_lowest_target(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the smallest node in its neighbourhood."""
     upward = _with_lowest_target(_both_ways(pointers)).where("target > node")
-    return upward.select(F.col("target").alias("node"), F.least("lowest", "node").alias("target"))
+    return upward.select("target", F.least("lowest", "node")).toDF("node", "target").distinct()
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:

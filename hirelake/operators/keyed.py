@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Per key, the whole row that comes first in `order`.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
+) -> DataFrame:
+    """Per key, the `n` whole rows that come first in `order`.
 
-    Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
+    Spark applies the limit in every task before the shuffle, so a hot key sends `n` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the equal rows that share a key. On long texts it beats `dropDuplicates`."""
+    return first_per_key(rows, [key], [key])
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,6 +30,20 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(keyed, keys, [F.desc(column) for column in order])
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in the batch.
+
+    Unlike in an outer join, Spark can broadcast a small batch here and leave the table unshuffled.
+    """
+    return stored.join(batch.select(*keys), list(keys), "left_semi")
+
+
+def not_in(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch rows whose key a much larger table lacks. The batch is evaluated twice."""
+    known = with_keys_of(stored.select(*keys), batch, keys)
+    return batch.join(known, list(keys), "left_anti").select(batch.columns)
+
+
 def newer_than(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -37,16 +58,23 @@ def merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     return batch.unionByName(target.join(batch.select(*keys), list(keys), "left_anti"))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the columns' values, to compare rows without their texts."""
+    # The hash passes over nulls, so they are marked.
+    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def merge_metrics(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], compared: Sequence[str]
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], content: Column
 ) -> DataFrame:
     """One row that counts what `merge` does, given one row per key on either side.
 
-    Every matched key is `updated`, and also `modified` when a compared column differs.
+    Every matched key is `updated`, and also `modified` when its non-null `content` differs.
     """
     old, new = F.col("_old"), F.col("_new")
-    pairs = target.select(*keys, F.struct(*compared).alias("_old")).join(
-        batch.select(*keys, F.struct(*compared).alias("_new")), list(keys), "full"
+    pairs = target.select(*keys, content.alias("_old")).join(
+        batch.select(*keys, content.alias("_new")), list(keys), "full"
     )
     return pairs.agg(
         F.count_if(old.isNull()).alias("inserted"),

@@ -16,14 +16,14 @@ _BLOCK = "_block"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def _in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _in_blocks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, int]:
+    """The rows with the number of their `_block`, and how many blocks there are."""
     # Range bounds come from a sample, so the blocks are stored to be the same for every reader.
     ranged = rows.repartitionByRange(*by, *order)
-    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
-
-
-def _is_single(blocks: DataFrame) -> bool:
-    return blocks.rdd.getNumPartitions() <= 1
+    blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    return blocks, max(blocks.rdd.getNumPartitions(), 1)
 
 
 def _carry(rows: DataFrame, by: Sequence[str], carried: DataFrame, *columns: str) -> DataFrame:
@@ -41,15 +41,15 @@ def with_running_total(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
     """Add `running_total`, the sum of `amount` up to and including the row, and `group_total`."""
-    blocks = _in_blocks(rows, by, order)
+    blocks, count = _in_blocks(rows, by, order)
     part = Window.partitionBy(_BLOCK, *by)
-    local = blocks.withColumns(
+    local = blocks.repartitionById(count, _BLOCK).withColumns(
         {
             "running_total": F.sum(amount).over(part.orderBy(*order).rowsBetween(*_SO_FAR)),
             "group_total": F.sum(amount).over(part),
         }
     )
-    if _is_single(blocks):
+    if count == 1:
         return local.drop(_BLOCK)
 
     own = F.col("_own")
@@ -84,15 +84,16 @@ def with_run_number(
 
     Null equals null. The order must have no ties within a group.
     """
-    blocks = _in_blocks(rows, by, order)
+    blocks, count = _in_blocks(rows, by, order)
     value = F.struct(*compared)
     part = Window.partitionBy(_BLOCK, *by).orderBy(*order)
     opens = ~value.eqNullSafe(F.lag(value).over(part))
     local = (
-        blocks.withColumn("run", opens.cast("int"))
+        blocks.repartitionById(count, _BLOCK)
+        .withColumn("run", opens.cast("int"))
         .withColumn("run", F.sum("run").over(part.rowsBetween(*_SO_FAR)))
     )
-    if _is_single(blocks):
+    if count == 1:
         return local.drop(_BLOCK)
 
     group = Window.partitionBy(*by).orderBy(_BLOCK)
@@ -111,9 +112,7 @@ def with_run_number(
     return _carry(local, by, carried, "run").drop(_BLOCK)
 
 
-def with_adjacent_run(
-    runs: DataFrame, by: Sequence[str], step: int, **columns: str
-) -> DataFrame:
+def with_adjacent_run(runs: DataFrame, by: Sequence[str], step: int, **columns: str) -> DataFrame:
     """Given one row per run, copy `columns` (new name = source) from the run `step` further on."""
     runs = materialize(runs)
     adjacent = runs.select(

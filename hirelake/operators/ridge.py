@@ -65,7 +65,8 @@ def _by_mllib(observations: DataFrame, levels: DataFrame, penalty: float, most:
     if not spread:
         # MLlib cannot fit a constant target.
         return _by_conjugate_gradients(observations, levels, penalty)
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=most).fit(observations)
+    vectorizer = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=most)
+    encoder = vectorizer.fit(observations)
     # MLlib minimizes the mean squared error of a target scaled to unit spread.
     model = LinearRegression(
         labelCol="y",

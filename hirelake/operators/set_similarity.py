@@ -14,13 +14,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.keyed import first_per_key
 from hirelake.operators.skew import salted_join
-from hirelake.sources.scratch import materialize
+from hirelake.sources.scratch import materialize, stored
 
 MAX_SUBSETS = 3_000
-MIN_HASHES = 256
+MIN_HASHES = 128
 # The chance that no band brings together a long set and a neighbour right at the threshold.
-MISS_CHANCE = 0.01
+MISS_CHANCE = 0.02
+
+# A set's id holds its size above this many bits of its hash, so smaller sets sort first.
+_HASH_BITS = 56
 
 
 def nearest_sets(sets: DataFrame, k: int, threshold: float) -> DataFrame:
@@ -38,7 +42,7 @@ def nearest_sets(sets: DataFrame, k: int, threshold: float) -> DataFrame:
     long_sets = sized.where(F.col("size") > longest).count()
     if long_sets:
         found = found.union(_by_bands(sized, k, threshold, longest, long_sets))
-    return _first(found, "items", [F.desc("similarity"), "other"], k)
+    return first_per_key(found, ["items"], [F.desc("similarity"), "other"], k)
 
 
 def _droppable(size: int, bound: Fraction) -> int:
@@ -46,22 +50,19 @@ def _droppable(size: int, bound: Fraction) -> int:
 
 
 def _longest_short_set(bound: Fraction) -> int:
-    def subsets(size: int) -> int:
-        return sum(math.comb(size, dropped) for dropped in range(_droppable(size, bound) + 1))
-
-    return next(size for size in count(1) if subsets(size + 1) > MAX_SUBSETS)
+    def is_long(size: int) -> bool:
+        subsets = sum(math.comb(size, dropped) for dropped in range(_droppable(size, bound) + 1))
+        return subsets > MAX_SUBSETS or size << _HASH_BITS >= 2**63
 
+    return next(size for size in count(1) if is_long(size + 1))
 
-def _first(rows: DataFrame, key: str, order: list[Column | str], n: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
+def _size_in(set_id: str) -> Column:
+    return F.shiftright(set_id, _HASH_BITS)
 
-def _shared() -> Column:
-    return F.array_size(F.array_intersect("items", "other"))
 
-
-def _neighbours(candidates: DataFrame, shared: Column, threshold: float) -> DataFrame:
+def _neighbours(candidates: DataFrame, threshold: float) -> DataFrame:
+    shared = F.array_size(F.array_intersect("items", "other"))
     similarity = shared / (F.array_size("items") + F.array_size("other") - shared)
     return (
         candidates.where("items != other")
@@ -70,13 +71,17 @@ def _neighbours(candidates: DataFrame, shared: Column, threshold: float) -> Data
     )
 
 
-def _by_subsets(sets: DataFrame, k: int, bound: Fraction, longest: int) -> DataFrame:
-    # A subset is known by the XOR of its items' hashes. Each step drops an item that stands before
-    # the one dropped last, or none (place 0), so that every subset comes up once.
+def _subsets(sets: DataFrame, bound: Fraction, longest: int) -> DataFrame:
+    """Per set, each subset that could be its intersection with a neighbour.
+
+    A subset has `kept` items and is known by its `key`, the XOR of their hashes.
+    """
     whole = F.expr("aggregate(items, 0L, (key, item) -> key ^ xxhash64(item))")
     subsets = sets.withColumns({"key": whole, "kept": F.col("size"), "place": F.col("size") + 1})
     may_drop = (F.col("kept") - 1) * bound.denominator >= F.col("size") * bound.numerator
     last_place = F.when(may_drop & (F.col("place") > 0), F.col("place") - 1).otherwise(0)
+    # Each step drops an item that stands before the one dropped last, or none (place 0), so that
+    # every subset comes up once.
     for _ in range(_droppable(longest, bound)):
         subsets = subsets.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
         subsets = subsets.withColumns(
@@ -85,41 +90,67 @@ def _by_subsets(sets: DataFrame, k: int, bound: Fraction, longest: int) -> DataF
                 "kept": F.expr("if(place > 0, kept - 1, kept)"),
             }
         )
+    # Most subsets are so small that a neighbour can have no other item, and must be that very set.
+    has_room = F.col("kept") * bound.denominator >= (F.col("size") + 1) * bound.numerator
+    return (
+        subsets.select("id", "key", "kept", has_room.alias("has_room"))
+        .join(sets.select(whole.alias("key"), F.lit(True).alias("is_set")), "key", "left")
+        .where("has_room OR is_set")
+        .select("id", "key", "kept")
+    )
 
+
+def _by_subsets(sets: DataFrame, k: int, bound: Fraction, longest: int) -> DataFrame:
+    # Subsets far outnumber sets, so only numbers are shuffled until the best pairs are known.
+    hashed = F.shiftrightunsigned(F.xxhash64("items"), 64 - _HASH_BITS)
+    sets = sets.withColumn("id", F.shiftleft(F.col("size").cast("bigint"), _HASH_BITS) + hashed)
     # The sets are distinct, so the vocabulary bounds how many of them can share a subset.
-    supersets = Window.partitionBy("key").orderBy("size", "items")
+    supersets = Window.partitionBy("key").orderBy("id")
     all_of_them = supersets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    smallest = F.collect_list(F.when(F.col("place") <= k + 1, F.col("items"))).over(all_of_them)
-    candidates = (
-        subsets.withColumn("place", F.row_number().over(supersets))
+    smallest = F.array(*(F.nth_value("id", place).over(all_of_them) for place in range(1, k + 2)))
+    # Two sets meet at every subset that they share. The largest gives their true similarity.
+    at_least = F.col("kept") / (_size_in("id") + _size_in("other_id") - F.col("kept"))
+    pairs = (
+        _subsets(sets, bound, longest)
         .withColumn("smallest", smallest)
-        .select("items", "kept", F.explode("smallest").alias("other"))
-        .where(_shared() == F.col("kept"))
+        .withColumn("other_id", F.explode_outer("smallest"))
+        .select("id", "other_id", at_least.alias("at_least"))
+        .where((F.col("id") != F.col("other_id")) & (F.col("at_least") >= float(bound)))
+        .repartition("id")
+        .groupBy("id", "other_id")
+        .agg(F.max("at_least").alias("at_least"))
     )
-    return _neighbours(candidates, F.col("kept"), float(bound))
+    best = first_per_key(pairs, ["id"], [F.desc("at_least"), "other_id"], k)
+    others = sets.selectExpr("id AS other_id", "items AS other")
+    return _neighbours(best.join(sets, "id").join(others, "other_id"), float(bound))
 
 
-def _by_bands(sets: DataFrame, k: int, threshold: float, longest: int, long_sets: int) -> DataFrame:
+def _band_keys(sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """One row per set and `key` of a MinHash band."""
     # Wider bands keep unrelated sets apart as their number grows; more bands keep up the recall.
-    width = min(max(4, long_sets.bit_length()), 20)
+    width = max(4, math.ceil(math.log(crowd, 3)))
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**width)))
-    hashes = f"transform(sequence(1, {MIN_HASHES}), h -> array_min(transform(items, i -> hash(h, i))))"
-    key = f"xxhash64(transform(sequence(1, {width}), r -> hashes[pmod(hash(band, r), {MIN_HASHES})]))"
-    banded = materialize(
-        sets.where(F.col("size") > longest * threshold)
-        .withColumn("hashes", F.expr(hashes))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select("items", "size", F.expr(key).alias("key"))
+    min_hash = "array_min(transform(items, item -> hash(seed, item)))"
+    drawn = f"place -> hashes[pmod(hash(band, place), {MIN_HASHES})]"
+    return (
+        sets.selectExpr("*", f"transform(sequence(1, {MIN_HASHES}), seed -> {min_hash}) AS hashes")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("items", "size", f"xxhash64(transform(sequence(1, {width}), {drawn})) AS key")
     )
 
+
+def _by_bands(sets: DataFrame, k: int, threshold: float, longest: int, long_sets: int) -> DataFrame:
+    in_reach = sets.where(F.col("size") > longest * threshold)
+    banded = stored(_band_keys(in_reach, threshold, long_sets))
+
     def search(probes: DataFrame, members: DataFrame) -> DataFrame:
         others = members.select("key", F.col("items").alias("other"))
-        return _neighbours(salted_join(probes, others, ["key"], ["items"]), _shared(), threshold)
+        return _neighbours(salted_join(probes, others, ["key"], ["items"]), threshold)
 
     # In a crowd of near copies a few members serve everyone. Only the sets that are still short of
     # neighbours after meeting those go on to meet all members of their bands.
     probes = banded.where(F.col("size") > longest)
-    hosts = _first(banded, "key", [F.xxhash64("key", "items")], k + 1)
+    hosts = first_per_key(banded, ["key"], [F.xxhash64("key", "items")], k + 1)
     quick = materialize(search(probes, hosts).distinct())
     served = quick.groupBy("items").count().where(F.col("count") >= k)
     found = quick.union(search(probes.join(served, "items", "left_anti"), banded))

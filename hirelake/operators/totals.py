@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 SIGN = "_sign"
 
 
+def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has: `_sign` is 1 if they came and -1 if they went."""
+    signed = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
+    return signed.groupBy(before.columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+
+
 def apply_changes(
     totals: DataFrame, changes: DataFrame, keys: Sequence[str], count: str
 ) -> DataFrame:

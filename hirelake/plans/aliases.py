@@ -64,14 +64,26 @@ def alias_skills(
     )
 
 
+def alias_usage(postings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every alias with the `posting_count` that it matches, 0 if it never does or is unusable."""
+    own_id = F.when(F.col("skill").isNotNull(), F.col("alias_id").cast("string"))
+    counts = (
+        with_alias_matches(postings, aliases.withColumn("skill", own_id))
+        .select(F.explode_outer(F.col("matches").cast("array<bigint>")).alias("alias_id"))
+        .groupBy("alias_id")
+        .agg(F.count("*").alias("posting_count"))
+    )
+    return aliases.join(counts, "alias_id", "left").fillna({"posting_count": 0})
+
+
 def _gains() -> Column:
     return F.sort_array(F.array_except("matches", "skills"))
 
 
 def with_alias_skills(silver: DataFrame, aliases: DataFrame) -> DataFrame:
     """Extend every posting's `skills` by the alias skills that it matches and lacks, by name."""
-    extended = with_alias_matches(silver, aliases).withColumn("skills", F.concat("skills", _gains()))
-    return extended.select(silver.columns)
+    matched = with_alias_matches(silver, aliases)
+    return matched.withColumn("skills", F.concat("skills", _gains())).select(silver.columns)
 
 
 def postings_that_gain(silver: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def top_skills(skill_demand: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 def top_skills_per_choice(skill_demand: DataFrame, choices: DataFrame) -> DataFrame:
     """`top_skills` for every choice's `top_n`, held within the range of the control."""
-    n = F.least(F.greatest(F.nvl("top_n", F.lit(DEFAULT_TOP_N)), F.lit(MIN_TOP_N)), F.lit(MAX_TOP_N))
+    n = F.expr(f"least(greatest(coalesce(top_n, {DEFAULT_TOP_N}), {MIN_TOP_N}), {MAX_TOP_N})")
     wanted = choices.select("choice_id", F.explode(F.sequence(F.lit(1), n)).alias("demand_rank"))
     return (
         F.broadcast(top_skills(skill_demand, MAX_TOP_N))
@@ -105,7 +105,8 @@ def locations_per_choice(locations: DataFrame, choices: DataFrame) -> DataFrame:
         "choice_id", F.array_compact(F.array("picked")).alias("selection")
     )
     kept = salted_join(offered, wanted, ["selection"], spread_by=["state", "city"])
-    return with_position(kept.select("choice_id", *locations.columns), _busiest_first(), ["choice_id"])
+    grids = kept.select("choice_id", *locations.columns)
+    return with_position(grids, _busiest_first(), by=["choice_id"])
 
 
 def snapshot(

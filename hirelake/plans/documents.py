@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import strip_white_space
+from hirelake.operators.keyed import without_copies
 from hirelake.schemas import JOB_FIELDS, RAW_JOB
 
 # Spark's defaults accept some text that is not JSON, and refuse very long strings that are.
@@ -35,7 +36,7 @@ def is_rejected() -> Column:
 
 def accepted_responses(responses: DataFrame) -> DataFrame:
     """Each successful response once, whatever its body holds."""
-    return responses.where(~is_rejected()).drop("status").dropDuplicates(["response_id"])
+    return without_copies(responses.where(~is_rejected()).drop("status"), "response_id")
 
 
 def _seal() -> Column:
@@ -60,7 +61,8 @@ def _element_texts() -> Column:
         return F.from_json("body", schema, _STRICT)["data"]["jobs"]
 
     # Variants tell a string from the object it spells out, but cannot hold a repeated field name.
-    return F.coalesce(F.transform(elements("variant"), lambda job: F.to_json(job)), elements("string"))
+    exact = F.transform(elements("variant"), lambda job: F.to_json(job))
+    return F.coalesce(exact, elements("string"))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

@@ -4,20 +4,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start
-from hirelake.functions.experience import claims_entry_level, is_entry_level, years_candidates
+from hirelake.functions.experience import (
+    YEARS_PHRASES,
+    claims_entry_level,
+    is_entry_level,
+    years_candidates,
+)
 from hirelake.functions.skills import skill_category
+from hirelake.functions.text import ascii_lower
 from hirelake.operators.skew import lookup
 from hirelake.plans.gold import skill_demand
 from hirelake.plans.postings import explode_skills, with_skills
 from hirelake.schemas import EDUCATION, INGESTED_AT, YEARS
 from hirelake.sources.scratch import materialize
 
+# A word for years, with the word before it and up to two after it.
+_TALK_OF_YEARS = r"(?i)(?<!\w)\w++\+?[ \xA0]++(?:years?|yrs?)(?!\w)(?: \w++){0,2}"
+
 
 def experience_candidates(postings: DataFrame) -> DataFrame:
     """Per posting, what each years phrase finds, and whether an entry-level phrase occurs."""
     text = F.col("job_description")
-    numbers = (number.alias(name) for name, number in years_candidates(text).items())
-    return postings.select("job_id", *numbers, is_entry_level(text).alias("entry_level"))
+    numbers = (F.col("found")[place].alias(name) for place, name in enumerate(YEARS_PHRASES))
+    return postings.withColumn("found", years_candidates(text)).select(
+        "job_id", *numbers, is_entry_level(text).alias("entry_level")
+    )
 
 
 def skill_index(silver: DataFrame) -> DataFrame:
@@ -56,6 +67,18 @@ def coverage(silver: DataFrame) -> DataFrame:
     )
 
 
+def missed_years_phrases(silver: DataFrame) -> DataFrame:
+    """How postings speak of years where no rule finds any, with 'N' in place of numbers."""
+    found = F.regexp_extract_all("job_description", F.lit(_TALK_OF_YEARS), 0)
+    phrases = F.transform(found, lambda words: F.regexp_replace(ascii_lower(words), r"\d+", "N"))
+    return (
+        silver.where(F.col(YEARS).isNull())
+        .select("job_id", F.explode(F.array_distinct(phrases)).alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.count("*").alias("posting_count"), F.min("job_id").alias("example_job_id"))
+    )
+
+
 def entry_level_mismatch(silver: DataFrame, most_years: float = 2) -> DataFrame:
     """Per employer, how many of its entry-level postings ask for more than `most_years`."""
     return (

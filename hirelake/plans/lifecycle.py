@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date, week_start
-from hirelake.operators.keyed import newest_per_key
+from hirelake.operators.keyed import fingerprint, newest_per_key, without_copies
 from hirelake.operators.ordering import with_adjacent_run, with_run_number
 from hirelake.plans.postings import (
     FEED_ORDER,
@@ -18,7 +18,7 @@ from hirelake.plans.postings import (
     with_min_years,
     with_skills,
 )
-from hirelake.schemas import CONTENT_COLUMNS, JOB_FIELDS
+from hirelake.schemas import CONTENT_COLUMNS
 
 
 def _keyed(feed: DataFrame) -> DataFrame:
@@ -39,25 +39,17 @@ def _unchanged_stretches(records: DataFrame, *compared: str) -> DataFrame:
     )
 
 
-def _content_digest() -> Column:
-    # Adding zero turns -0.0 into 0.0, which it equals but is not spelled like.
-    values = (
-        (F.col(field.name) + 0.0).alias(field.name) if field.type == "double" else field.name
-        for field in JOB_FIELDS
-    )
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-
-
 def posting_history(feed: DataFrame) -> DataFrame:
     """Every version of each posting, with the period in which it was the current one.
 
-    Sightings are compared by digest, so their texts are shuffled only to fill in the result.
+    Sightings are compared by fingerprint, so their texts are shuffled only to fill in the result.
     """
     records = typed(_keyed(feed), *FEED_ORDER)
-    versions = _unchanged_stretches(records.withColumn("digest", _content_digest()), "digest")
-    contents = records.select("record_id", *CONTENT_COLUMNS).dropDuplicates(["record_id"])
+    marked = records.withColumn("content", fingerprint(CONTENT_COLUMNS))
+    versions = _unchanged_stretches(marked, "content").drop("content")
+    contents = without_copies(records.select("record_id", *CONTENT_COLUMNS), "record_id")
     return (
-        with_adjacent_run(versions.drop("digest"), ["job_id"], 1, valid_to="fetched_at")
+        with_adjacent_run(versions, ["job_id"], 1, valid_to="fetched_at")
         .join(contents, "record_id")
         .select(
             "job_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.keyed import merge_metrics
+from hirelake.operators.keyed import fingerprint, merge_metrics
 from hirelake.plans.postings import enrich
 from hirelake.schemas import CONTENT_COLUMNS, EDUCATION, INGESTED_AT, YEARS
 
@@ -32,7 +32,7 @@ def preview(batch: DataFrame, n: int = 100) -> DataFrame:
 
 def merge_summary(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """One row of counts and flags. Only `content_changed` says that gold has to be built again."""
-    return merge_metrics(stored, batch, ["job_id"], CONTENT_COLUMNS).selectExpr(
+    return merge_metrics(stored, batch, ["job_id"], fingerprint(CONTENT_COLUMNS)).selectExpr(
         "inserted",
         "updated",
         "inserted + updated AS rows_changed",
@@ -62,7 +62,10 @@ def change_log(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.array_compact(F.array(*map(field_change, CONTENT_COLUMNS)))
     )
     stale = F.coalesce(F.col("fetched_at") < F.col(INGESTED_AT), F.lit(False))
-    before = stored.select("job_id", INGESTED_AT, F.struct(*CONTENT_COLUMNS).alias("old"))
-    return batch.join(before, "job_id", "left").select(
+    # Descriptions are most of a table's bytes, so they are compared without being shuffled.
+    text = F.when(F.col("job_description").isNotNull(), fingerprint(["job_description"]))
+    before, after = (side.withColumn("job_description", text) for side in (stored, batch))
+    before = before.select("job_id", INGESTED_AT, F.struct(*CONTENT_COLUMNS).alias("old"))
+    return after.join(before, "job_id", "left").select(
         "job_id", F.inline(changes), "record_id", stale.alias("stale")
     )

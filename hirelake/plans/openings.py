@@ -27,7 +27,7 @@ def opening_ids(postings: DataFrame) -> DataFrame:
     """Per `job_id`, the smallest id that shared links or equal openings chain it to: `group_id`.
 
     Postings that share something are never paired up. Each points at the smallest id with its link
-    and the smallest id with its opening, and only where those two differ is there an edge to follow.
+    and the smallest id with its opening, and only where those two differ is there an edge.
     """
     link = F.when(F.col("apply_link") != "", F.array("apply_link"))
     # Every posting has a first trait: without a link, it is a value that no other posting has.

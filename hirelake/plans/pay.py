@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start
 from hirelake.functions.experience import NOT_FOUND
-from hirelake.functions.pay import money_sum, periods_per_year
+from hirelake.functions.pay import PERIODS_PER_YEAR, money_sum, periods_per_year
 from hirelake.operators.quantiles import cumulative_histogram, exact_quantiles, holds_index
 from hirelake.operators.skew import lookup
 from hirelake.plans.gold import location_totals
@@ -46,8 +46,8 @@ def education_experience_cube(silver: DataFrame) -> DataFrame:
 
 def location_salary_monthly(postings: DataFrame) -> DataFrame:
     """Mean pay per city and posting month, against the month before and over three months."""
-    dated = postings.where("posted_at IS NOT NULL")
-    totals = location_totals(dated.withColumn("month_start", month_start("posted_at")), ["month_start"])
+    dated = postings.withColumn("month_start", month_start("posted_at"))
+    totals = location_totals(dated.where("posted_at IS NOT NULL"), ["month_start"])
     months = Window.partitionBy("state", "city").orderBy(
         F.year("month_start") * 12 + F.month("month_start")
     )
@@ -86,6 +86,35 @@ def salary_outliers(postings: DataFrame, factor: float = 4, min_postings: int =
 
     A state's median is trusted once it rests on `min_postings`.
     """
+    outliers = _outliers(postings, factor, min_postings)
+    return outliers.select("job_id", "state", "city", "reason", PAY, "state_median")
+
+
+def pay_period_repairs(postings: DataFrame, factor: float = 4, min_postings: int = 5) -> DataFrame:
+    """The `salary_outliers` that another pay period would bring into line, with the best one."""
+
+    def reading(period: str, periods: int) -> Column:
+        pay = F.col(PAY) / F.col("periods_per_year") * periods
+        off = F.greatest(F.try_divide(pay, "state_median"), F.try_divide("state_median", pay))
+        return F.struct(off.alias("off"), F.lit(period.upper()).alias("period"), pay.alias("pay"))
+
+    return (
+        _outliers(postings, factor, min_postings)
+        .where("reason IN ('too_high', 'too_low') AND state_median > 0")
+        .withColumn("best", F.least(*(reading(*period) for period in PERIODS_PER_YEAR.items())))
+        .where(F.col("best.off") <= factor)
+        .select(
+            "job_id",
+            "salary_period",
+            PAY,
+            "state_median",
+            F.col("best.period").alias("likely_period"),
+            F.col("best.pay").alias("repaired_salary"),
+        )
+    )
+
+
+def _outliers(postings: DataFrame, factor: float, min_postings: int) -> DataFrame:
     salaried = located_and_salaried(postings)
     medians = exact_quantiles(salaried, ["state"], PAY, {"state_median": 0.5})
     low, high = F.col("min_salary_annual"), F.col("max_salary_annual")
@@ -98,7 +127,7 @@ def salary_outliers(postings: DataFrame, factor: float = 4, min_postings: int =
     )
     return (
         lookup(salaried, medians, ["state"], spread_by=["job_id"])
-        .select("job_id", "state", "city", reason.alias("reason"), PAY, "state_median")
+        .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
 
@@ -129,7 +158,7 @@ def skill_premium(silver: DataFrame) -> DataFrame:
 
     lacking_so_far = F.col("range_running") - F.col("running_total")
     shifted = (
-        (index + F.sum(F.when(lacking_so_far <= index, F.col("frequency")).otherwise(0))).alias(name)
+        (index + F.sum((lacking_so_far <= index).cast("int") * F.col("frequency"))).alias(name)
         for name, index in _middle_indexes("without_count").items()
     )
     skills = (

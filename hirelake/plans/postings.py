@@ -1,17 +1,19 @@
 """From raw job records to silver rows: typing, de-duplication, stamping and extraction."""
 
 from datetime import UTC, datetime
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.casts import typed_value
 from hirelake.functions.education import EDUCATION_LEVELS, highest_education
 from hirelake.functions.experience import experience_range, min_years
-from hirelake.functions.lexicon import Lexicon, outline_of
+from hirelake.functions.lexicon import Lexicon, prepare
 from hirelake.functions.pay import annual_amount, periods_per_year
 from hirelake.functions.skills import SKILLS
-from hirelake.operators.keyed import newest_per_key
+from hirelake.operators.keyed import newest_per_key, without_copies
 from hirelake.plans.documents import explode_jobs
 from hirelake.schemas import EDUCATION, INGESTED_AT, JOB_FIELDS, YEARS
 
@@ -24,14 +26,31 @@ ORIGIN = "_origin"
 ORIGIN_TYPE = "struct<fetched_at: timestamp, response_id: string, job_pos: int>"
 
 
+# Wide expressions take hundreds of calls into the JVM to build, so each is built once per context.
+@lru_cache(maxsize=1)
+def _typed_fields(_context: SparkContext) -> list[Column]:
+    return [typed_value(field).alias(field.name) for field in JOB_FIELDS]
+
+
+@lru_cache(maxsize=1)
+def _extraction(_context: SparkContext) -> tuple[Column, dict[str, Column]]:
+    """The `_prepared` description, and the extracted columns that share it."""
+    text, prepared = F.col("job_description"), F.col("_prepared")
+    return prepare(text, SKILLS, EDUCATION_LEVELS), {
+        "skills": SKILLS.labels_in(text, prepared),
+        YEARS: min_years(text),
+        EDUCATION: highest_education(text, prepared=prepared),
+    }
+
+
 def typed(records: DataFrame, *kept: str) -> DataFrame:
     """The `kept` columns of raw records, then their 16 job fields with silver names and types."""
-    return records.select(*kept, *(typed_value(field).alias(field.name) for field in JOB_FIELDS))
+    return records.select(*kept, *_typed_fields(records.sparkSession.sparkContext))
 
 
 def accepted_records(feed: DataFrame) -> DataFrame:
     """Each feed record that has a key once, typed."""
-    keyed = feed.where(F.col("job_id").isNotNull()).dropDuplicates(["record_id"])
+    keyed = without_copies(feed.where(F.col("job_id").isNotNull()), "record_id")
     return typed(keyed, "record_id", "fetched_at", "landed_at")
 
 
@@ -86,13 +105,8 @@ def with_education(
 
 def enrich(postings: DataFrame) -> DataFrame:
     """Add the three extracted columns. Spark skips those that a plan does not go on to use."""
-    text, outline = F.col("job_description"), F.col("_outline")
-    extracted = {
-        "skills": SKILLS.labels_in(text, outline),
-        YEARS: min_years(text),
-        EDUCATION: highest_education(text, outline=outline),
-    }
-    return postings.withColumn("_outline", outline_of(text)).withColumns(extracted).drop("_outline")
+    prepared, extracted = _extraction(postings.sparkSession.sparkContext)
+    return postings.withColumn("_prepared", prepared).withColumns(extracted).drop("_prepared")
 
 
 def with_experience_range(silver: DataFrame) -> DataFrame:

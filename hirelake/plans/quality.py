@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.casts import finite, to_amount, typed_value
 from hirelake.functions.dates import utc_date
 from hirelake.functions.pay import periods_per_year
+from hirelake.functions.text import name_key
 from hirelake.operators.ordering import with_adjacent_run, with_run_number
 from hirelake.plans.documents import is_rejected, parse_documents
 from hirelake.schemas import JOB_FIELDS, JobField
@@ -142,3 +143,16 @@ def salary_exclusions(postings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posting_count"))
         .withColumn("state_share", F.col("posting_count") / in_state)
     )
+
+
+def location_spellings(locations: DataFrame) -> DataFrame:
+    """The gold locations that differ only in case or padding from a busier, usual spelling."""
+    same_place = Window.partitionBy(name_key("state"), name_key("city"))
+    busiest_first = same_place.orderBy(F.desc("posting_count"), "state", "city")
+    return locations.select(
+        "state",
+        "city",
+        "posting_count",
+        F.first("state").over(busiest_first).alias("usual_state"),
+        F.first("city").over(busiest_first).alias("usual_city"),
+    ).where("state != usual_state OR city != usual_city")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.skills import SKILLS
 from hirelake.operators.itemsets import item_numbers
+from hirelake.operators.keyed import first_per_key
 from hirelake.operators.set_similarity import nearest_sets
 from hirelake.operators.skew import salted_join
 from hirelake.sources.scratch import materialize
@@ -27,13 +28,8 @@ def similar_postings(
     postings = postings.where(F.array_size("items") >= min_skills)
 
     # Any k + 1 postings of a set are as good as all: one may be the asking posting itself.
-    place = F.row_number().over(Window.partitionBy("items").orderBy("job_id"))
-    sets = materialize(
-        postings.withColumn("place", place)
-        .where(F.col("place") <= k + 1)
-        .groupBy("items")
-        .agg(F.collect_list("job_id").alias("ids"))
-    )
+    examples = first_per_key(postings, ["items"], ["job_id"], k + 1)
+    sets = materialize(examples.groupBy("items").agg(F.collect_list("job_id").alias("ids")))
     itself = sets.select("items", F.col("items").alias("other"), F.lit(1.0).alias("similarity"))
     suggestion = F.struct("similarity", "similar_job_id")
     suggestions = (

@@ -26,7 +26,8 @@ def posting_sketches(feed: DataFrame) -> DataFrame:
     """Per job board and fetch week, a `sketch` of the postings seen."""
     return (
         feed.where("job_id IS NOT NULL AND job_publisher IS NOT NULL")
-        .groupBy(F.col("job_publisher").alias("publisher"), week_start("fetched_at").alias("week_start"))
+        .withColumnRenamed("job_publisher", "publisher")
+        .groupBy("publisher", week_start("fetched_at").alias("week_start"))
         .agg(_distinct_sketch(F.col("job_id")).alias("sketch"))
     )
 
@@ -86,7 +87,10 @@ def frequent_employers(feed: DataFrame, share: float = 0.005, error: float = 0.0
     return (
         feed.where("employer_name IS NOT NULL")
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(employer_name, {size}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(employer_name, {size})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("rows").alias("rows"))
         .select("rows", F.inline("top").alias("employer_name", "deliveries"))

@@ -109,8 +109,9 @@ def top_skills_by_state(silver: DataFrame, n: int = 5) -> DataFrame:
         .select("skill", (F.col("everywhere") / total_of("everywhere")).alias("overall_share"))
     )
     most_first = Window.partitionBy("state").orderBy(F.desc("posting_count"), "skill")
+    state_share = F.col("posting_count") / total_of("posting_count", ["state"])
     top = (
-        counts.withColumn("state_share", F.col("posting_count") / total_of("posting_count", ["state"]))
+        counts.withColumn("state_share", state_share)
         .where(F.col("skill").isNotNull())
         .withColumn("position", F.row_number().over(most_first).cast("bigint"))
         .where(F.col("position") <= n)

@@ -55,7 +55,7 @@ FROM {_DOCUMENTS}
 
 
 def explode_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per job in the accepted responses, with its fields as the API names and spells them."""
+    """One row per job in the accepted responses, with its fields as the API gives them."""
     return documents.explode_jobs(_accepted(spark, data_dir))
 
 
@@ -120,7 +120,7 @@ FROM everything GROUP BY fetch_date
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of two or more failed fetches, during which postings may have been missed."""
+    """The runs of two or more failed fetches, during which postings may have been missed."""
     return quality.fetch_outages(dataset.api_responses(spark, data_dir))
 
 

@@ -108,19 +108,31 @@ def custom_dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.alias_skills(stored_postings(spark, data_dir), dictionary)
 
 
-CUSTOM_DICTIONARY_SKILLS_SQL = rf"""
-WITH terms AS (
-    SELECT skill, {sql.name_key("term")} AS term, whole_word IS NOT false AS whole_word
-    FROM skill_aliases WHERE skill IS NOT NULL
-), occurring AS MATERIALIZED (
-    SELECT * FROM (SELECT job_id, {sql.lower("job_description")} AS folded FROM job_postings)
-    JOIN terms ON contains(folded, term)
-)
-SELECT job_id, skill, count(DISTINCT term) AS matched_terms
-FROM occurring
-WHERE NOT whole_word OR regexp_matches(
-    ' ' || folded || ' ', '[^\pL\p{{Nd}}_]' || regexp_escape(term) || '[^\pL\p{{Nd}}_]')
-GROUP BY ALL
+_ALIAS_MATCHES = rf"""(
+    WITH terms AS (
+        SELECT * REPLACE ({sql.name_key("term")} AS term) FROM skill_aliases WHERE skill IS NOT NULL
+    ), occurring AS MATERIALIZED (
+        SELECT * FROM (SELECT job_id, {sql.lower("job_description")} AS folded FROM job_postings)
+        JOIN terms ON contains(folded, term)
+    )
+    SELECT * FROM occurring
+    WHERE whole_word IS false OR regexp_matches(
+        ' ' || folded || ' ', '[^\pL\p{{Nd}}_]' || regexp_escape(term) || '[^\pL\p{{Nd}}_]')
+)"""
+CUSTOM_DICTIONARY_SKILLS_SQL = f"""
+SELECT job_id, skill, count(DISTINCT term) AS matched_terms FROM {_ALIAS_MATCHES} GROUP BY ALL
+"""
+
+
+def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings each entry of the user's dictionary matches: dead and overbroad terms."""
+    dictionary = dataset.skill_aliases(spark, data_dir)
+    return aliases.alias_usage(stored_postings(spark, data_dir), dictionary)
+
+
+ALIAS_USAGE_SQL = f"""
+SELECT listed.*, count(job_id) AS posting_count
+FROM skill_aliases AS listed LEFT JOIN {_ALIAS_MATCHES} USING (alias_id) GROUP BY ALL
 """
 
 
@@ -159,6 +171,23 @@ FROM {sql.SILVER} GROUP BY ALL
 """
 
 
+def missed_years_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wording for years in postings whose experience is 'Not Found': where rules are due."""
+    return extraction.missed_years_phrases(silver_postings(spark, data_dir))
+
+
+MISSED_YEARS_PHRASES_SQL = rf"""
+SELECT regexp_replace(words, '\d+', 'N', 'g') AS phrase, count(DISTINCT job_id) AS posting_count,
+    min(job_id) AS example_job_id
+FROM (
+    SELECT job_id, unnest(regexp_extract_all(
+        {sql.lower("job_description")}, '\w+\+?[ \xA0]+(years?|yrs?)\b( \w+){{0,2}}')) AS words
+    FROM {sql.SILVER} WHERE {YEARS} IS NULL
+)
+GROUP BY phrase
+"""
+
+
 def entry_level_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers whose postings call themselves entry level yet ask for more than two years."""
     return extraction.entry_level_mismatch(silver_postings(spark, data_dir))

@@ -40,7 +40,7 @@ FROM marked WHERE opens WINDOW {_SIGHTINGS}
 
 
 def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time that a posting's yearly pay changed between two sightings, and in what direction."""
+    """Each time that a posting's yearly pay changed between two sightings, and which way."""
     return lifecycle.salary_revisions(dataset.posting_feed(spark, data_dir))
 
 

@@ -81,8 +81,9 @@ WITH RECURSIVE traits AS (
     SELECT job_id, opening AS trait FROM {_OPENINGS}
     UNION ALL SELECT job_id, [apply_link] FROM job_postings WHERE apply_link <> ''
 ), spokes AS (SELECT job_id, min(job_id) OVER (PARTITION BY trait) AS hub FROM traits),
-links AS MATERIALIZED (SELECT job_id, hub AS other FROM spokes UNION SELECT hub, job_id FROM spokes),
-reached AS (
+links AS MATERIALIZED (
+    SELECT job_id, hub AS other FROM spokes UNION SELECT hub, job_id FROM spokes
+), reached AS (
     SELECT job_id, job_id AS origin FROM job_postings
     UNION SELECT other, origin FROM reached JOIN links USING (job_id) WHERE origin < other
 )

@@ -55,6 +55,11 @@ def skill_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest_skills(silver_postings(spark, data_dir))
 
 
+def skill_suggestion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the suggestions foresee an employer's latest skill, beside a popularity list."""
+    return suggestions.suggestion_quality(silver_postings(spark, data_dir))
+
+
 def skill_term_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that descriptions list among known skills but that neither dictionary matches."""
     aliases = dataset.skill_aliases(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans import pay, postings, quality
+from hirelake.plans import gold, pay, postings, quality
 from hirelake.queries import sql_parts as sql
 from hirelake.queries.common import silver_postings
 from hirelake.sources import dataset
@@ -119,7 +119,7 @@ FROM {_LOCATED} GROUP BY ROLLUP (state, city) HAVING count(*) > 0
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings whose implausible pay distorts the averages, such as yearly pay marked hourly."""
+    """Postings whose implausible pay distorts the averages, such as yearly pay marked hourly."""
     return pay.salary_outliers(dataset.job_postings(spark, data_dir))
 
 
@@ -139,6 +139,42 @@ FROM compared WHERE reason IS NOT NULL
 """
 
 
+def pay_period_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For pay that is far off its state's median, the pay period that was probably meant."""
+    return pay.pay_period_repairs(dataset.job_postings(spark, data_dir))
+
+
+PAY_PERIOD_REPAIRS_SQL = f"""
+WITH readings AS (
+    SELECT job_id, salary_period, outliers.mid_salary_annual, state_median,
+        unnest(['YEAR', 'MONTH', 'WEEK', 'DAY', 'HOUR']) AS likely_period,
+        outliers.mid_salary_annual / periods_per_year * unnest([1, 12, 52, 260, 2080])
+            AS repaired_salary
+    FROM ({SALARY_OUTLIERS_SQL}) AS outliers JOIN {sql.annualized("job_postings")} USING (job_id)
+    WHERE reason IN ('too_high', 'too_low') AND state_median > 0
+)
+SELECT * FROM readings WHERE repaired_salary BETWEEN state_median / 4 AND state_median * 4
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY job_id ORDER BY abs(ln(repaired_salary / state_median)), likely_period)
+"""
+
+
+def location_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the location table that are only another spelling of a busier city."""
+    return quality.location_spellings(gold.location_salary(dataset.job_postings(spark, data_dir)))
+
+
+LOCATION_SPELLINGS_SQL = f"""
+SELECT state, city, posting_count,
+    first(state) OVER spellings AS usual_state, first(city) OVER spellings AS usual_city
+FROM {sql.location_salary("job_postings")}
+WINDOW spellings AS (
+    PARTITION BY {sql.name_key("state")}, {sql.name_key("city")}
+    ORDER BY posting_count DESC, state, city)
+QUALIFY row_number() OVER spellings > 1
+"""
+
+
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median pay with and without each skill, within the same experience range."""
     return pay.skill_premium(silver_postings(spark, data_dir))

@@ -8,6 +8,7 @@ from hirelake.functions.text import piped
 from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.silver import load_silver, merge_into_silver, read_silver, to_silver_rows
 from hirelake.jobs.validation import validate_records
+from hirelake.operators.keyed import without_copies
 from hirelake.plans import merges, postings, quality
 from hirelake.queries import sql_parts as sql
 from hirelake.queries.bronze import FLATTEN_POSTINGS_SQL
@@ -48,7 +49,7 @@ SELECT * FROM batch UNION ALL SELECT * FROM job_postings ANTI JOIN batch USING (
 
 def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed record with silver names and types. A value that cannot be read becomes null."""
-    records = dataset.posting_feed(spark, data_dir).dropDuplicates(["record_id"])
+    records = without_copies(dataset.posting_feed(spark, data_dir), "record_id")
     return postings.typed(records, "record_id", "fetched_at")
 
 

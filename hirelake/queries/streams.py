@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.functions.dates import time_slot
 from hirelake.functions.text import piped
-from hirelake.jobs.gold import read_gold_table
+from hirelake.jobs.gold import read_gold, read_gold_table
 from hirelake.jobs.ingest import land_responses
-from hirelake.jobs.silver import load_silver, read_silver
-from hirelake.plans.gold import location_salary
+from hirelake.jobs.silver import read_silver
+from hirelake.plans.gold import location_salary, stacked
 from hirelake.queries import sql_parts as sql
 from hirelake.queries.common import as_table, empty_warehouse
+from hirelake.queries.gold import RESPONSES_TO_GOLD_SQL
 from hirelake.queries.silver import BRONZE_TO_SILVER_SQL, DEDUPE_POSTINGS_SQL, DROP_NULL_IDS_SQL
 from hirelake.schemas import INGESTED_AT
 from hirelake.sources import dataset
-from hirelake.sources.bronze import stream_bronze
 from hirelake.sources.scratch import scratch_folder
 from hirelake.sources.table import Table
 from hirelake.streaming import alerts, windows
-from hirelake.streaming.feed import replay_feed
-from hirelake.streaming.warehouse import maintain_gold, maintain_silver
+from hirelake.streaming.feed import in_deliveries, replay_feed
+from hirelake.streaming.warehouse import catch_up_silver, maintain_gold, refresh_incrementally
 
 DELIVERIES = 3
 
@@ -43,15 +42,11 @@ def _feed_without_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver built from bronze files as they land, with the fetch dates arriving out of order."""
+    """Silver built from bronze files as they land, with the oldest responses arriving last."""
     responses, warehouse = dataset.api_responses(spark, data_dir), empty_warehouse(spark)
-    turn = F.pmod(time_slot("fetched_at", hours=24), F.lit(DELIVERIES))
-    for delivery in range(DELIVERIES):
-        land_responses(responses.where(turn == delivery), warehouse.bronze)
-        maintain_silver(stream_bronze(spark, warehouse.bronze), warehouse.silver).awaitTermination()
-    if Table(spark, warehouse.silver).latest() is None:
-        # Nothing has landed, so there was no first batch to create the table.
-        load_silver(spark, warehouse.bronze, warehouse.silver)
+    for delivery in reversed(in_deliveries(responses, F.unix_seconds("fetched_at"), DELIVERIES)):
+        land_responses(delivery, warehouse.bronze)
+        catch_up_silver(spark, warehouse)
     silver = read_silver(spark, warehouse.silver)
     return silver.drop(INGESTED_AT).withColumn("skills", piped("skills"))
 
@@ -59,10 +54,22 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_INGEST_SQL = f"SELECT * EXCLUDE (_ingested_at) FROM ({BRONZE_TO_SILVER_SQL})"
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after two refreshes, the second of which touches only what its responses changed."""
+    responses, warehouse = dataset.api_responses(spark, data_dir), empty_warehouse(spark)
+    for delivery in in_deliveries(responses, F.unix_seconds("fetched_at"), 2):
+        refresh_incrementally(delivery, warehouse)
+    return stacked(read_gold(spark, warehouse.gold))
+
+
+INCREMENTAL_REFRESH_SQL = RESPONSES_TO_GOLD_SQL
+
+
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand kept current from the feed, less the skills that edited postings have lost."""
-    gold_path = _replay(dataset.posting_feed(spark, data_dir), maintain_gold, tables=["skill_demand"])
-    return read_gold_table(spark, gold_path, "skill_demand")
+    name = "skill_demand"
+    gold_path = _replay(dataset.posting_feed(spark, data_dir), maintain_gold, tables=[name])
+    return read_gold_table(spark, gold_path, name)
 
 
 STREAM_SKILL_DEMAND_SQL = f"SELECT * FROM {sql.skill_demand(f'({DEDUPE_POSTINGS_SQL})')}"

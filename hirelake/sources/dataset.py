@@ -4,34 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
 
+SCHEMAS = {
+    "api_responses": schemas.API_RESPONSES,
+    "posting_feed": schemas.POSTING_FEED,
+    "job_postings": schemas.JOB_POSTINGS,
+    "skill_aliases": schemas.SKILL_ALIASES,
+    "dashboard_choices": schemas.DASHBOARD_CHOICES,
+}
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged request. Rows that share a `response_id` are copies."""
-    return _read(spark, data_dir, "api_responses", schemas.API_RESPONSES)
+    return _read(spark, data_dir, "api_responses")
 
 
 def posting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One untyped row per sighting of a posting. Rows that share a `record_id` are copies."""
-    return _read(spark, data_dir, "posting_feed", schemas.POSTING_FEED)
+    return _read(spark, data_dir, "posting_feed")
 
 
 def job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings, one typed row per `job_id`, without the extracted columns."""
-    return _read(spark, data_dir, "job_postings", schemas.JOB_POSTINGS)
+    return _read(spark, data_dir, "job_postings")
 
 
 def skill_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's own skill dictionary, one row per term."""
-    return _read(spark, data_dir, "skill_aliases", schemas.SKILL_ALIASES)
+    return _read(spark, data_dir, "skill_aliases")
 
 
 def dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings of the dashboard's controls, one row per view."""
-    return _read(spark, data_dir, "dashboard_choices", schemas.DASHBOARD_CHOICES)
+    return _read(spark, data_dir, "dashboard_choices")
 
 
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:

@@ -14,10 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The names, without their folders, of the files that match a glob pattern."""
+def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
+    """Of the files that match a glob pattern, the name that sorts last."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a folder's files."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

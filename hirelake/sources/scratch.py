@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """`materialize` through Parquet, for a frame far larger than Spark estimates it to be.
+
+    A checkpoint keeps the estimate, on the strength of which Spark might broadcast the frame.
+    """
+    path = f"{scratch_folder(frame.sparkSession, 'frame')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame now and keep it for the block. Spark then plans joins with its true size.
+
+    The lineage stays, so what a lost executor held is computed again.
+    """
+    frame.persist()
+    try:
+        frame.write.format("noop").mode("append").save()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def small_frame(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -> DataFrame:
     """A frame from a few values in memory, such as coefficients. Arrow needs no Python workers."""
     struct = DataType.fromDDL(schema)

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.totals import SIGN
+from hirelake.operators.keyed import merge, with_keys_of
+from hirelake.operators.totals import signed_difference
 from hirelake.sources import files
 
-# A table that reaches this many folders is rewritten as one, which keeps reading it cheap.
-MAX_FOLDERS = 32
+# When a table reaches this many folders they are combined, which keeps reading it cheap.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,8 @@ class Table:
 
     def latest(self) -> Version | None:
         """The current version, or None while the table does not exist."""
-        names = files.names_matching(self.spark, f"{self.path}/version-*.json")
-        return self._load(f"{self.path}/{max(names)}") if names else None
+        name = files.last_name_matching(self.spark, f"{self.path}/version-*.json")
+        return self._load(f"{self.path}/{name}") if name else None
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the current one."""
@@ -71,6 +72,11 @@ class Table:
         version = version or self.version()
         return self._rows(version, version.folders)
 
+    def matching(self, batch: DataFrame, version: Version) -> DataFrame:
+        """The rows of a version whose key is in the batch. The other rows are only scanned."""
+        writes = self._numbered(StructType.fromJson(version.schema), version.folders)
+        return _last_written(with_keys_of(writes, batch, version.key), version.key)
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the table's whole content."""
         self.commit(self.stage(rows), replace=True, **notes)
@@ -87,39 +93,27 @@ class Table:
 
     def commit(self, staged: Staged, replace: bool, **notes) -> None:
         """Publish staged rows as the next version, in place of the stored rows or over them."""
-        previous = self.latest()
-        kept = [] if replace or previous is None else previous.folders
-        if kept:
+        previous, folders = self.latest(), [staged.folder]
+        if previous and not replace:
             self._check_fit(previous, staged.rows.schema)
-        version = Version(
-            number=previous.number + 1 if previous else 1,
-            folders=[*kept, staged.folder],
-            key=self.key,
-            schema=staged.rows.schema.jsonValue(),
-            notes=notes,
-        )
-        if len(version.folders) >= MAX_FOLDERS:
-            self.replace(self.read(version), **notes)
-        else:
-            draft = f"{self.path}/{staged.folder}/_version.json"
-            text = json.dumps(asdict(version))
-            files.create_text(self.spark, self._version_path(version.number), text, draft)
+            folders = self._kept_few(previous, [*previous.folders, staged.folder])
+        number = previous.number + 1 if previous else 1
+        version = Version(number, folders, self.key, staged.rows.schema.jsonValue(), notes)
+        text, draft = json.dumps(asdict(version)), f"{self.path}/{staged.folder}/_version.json"
+        files.create_text(self.spark, self._version_path(number), text, draft)
 
     def changes(self, old: Version, new: Version, columns: Sequence[str]) -> DataFrame:
-        """How `columns` differ between two versions: `_sign` is 1 for rows that came, -1 for gone.
+        """The `signed_difference` of the key and `columns` between two versions.
 
         Only the keys written in between are compared, unless the table was rewritten meanwhile.
         """
         before, after = self.read(old), self.read(new)
-        shared, added = new.folders[: len(old.folders)], new.folders[len(old.folders) :]
-        if new.key and added and shared == old.folders:
+        added = [folder for folder in new.folders if folder not in old.folders]
+        if new.key and added and new.folders[0] == old.folders[0]:
             after = self._rows(new, added)
-            before = before.join(after.select(new.key), new.key, "left_semi")
+            before = self.matching(after, old)
         compared = [*new.key, *columns]
-        signed = before.select(*compared, F.lit(-1).alias(SIGN)).unionByName(
-            after.select(*compared, F.lit(1).alias(SIGN))
-        )
-        return signed.groupBy(compared).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+        return signed_difference(before.select(compared), after.select(compared))
 
     def _rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -127,20 +121,28 @@ class Table:
         if not version.key or not later:
             return self._scan(schema, *folders)
         newer = self._scan(schema, *later)
-        unshadowed = self._scan(schema, oldest).join(newer, version.key, "left_anti")
         if len(later) > 1:
-            layers = (
-                self._scan(schema, folder).withColumn("_layer", F.lit(layer))
-                for layer, folder in enumerate(later)
-            )
-            newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_layer"))
-            ranked = reduce(DataFrame.union, layers).withColumn("_rank", F.rank().over(newest_first))
-            newer = ranked.where(F.col("_rank") == 1).drop("_layer", "_rank")
-        return newer.unionByName(unshadowed)
+            newer = _last_written(self._numbered(schema, later), version.key)
+        return merge(self._scan(schema, oldest), newer, version.key)
+
+    def _kept_few(self, version: Version, folders: list[str]) -> list[str]:
+        """Combine too many folders. The oldest is rewritten only once the others outweigh it."""
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        oldest, *later = (files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
+        kept = 1 if oldest > sum(later) else 0
+        return [*folders[:kept], self.stage(self._rows(version, folders[kept:])).folder]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
+    def _numbered(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        writes = (
+            self._scan(schema, folder).withColumn("_write", F.lit(number))
+            for number, folder in enumerate(folders)
+        )
+        return reduce(DataFrame.union, writes)
+
     def _check_fit(self, stored: Version, schema: StructType) -> None:
         expected = (stored.key, StructType.fromJson(stored.schema).simpleString())
         offered = (self.key, schema.simpleString())
@@ -152,3 +154,9 @@ class Table:
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/version-{number:08d}.json"
+
+
+def _last_written(writes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, its rows in the last `_write` that has any."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_write")))
+    return writes.withColumn("_age", age).where(F.col("_age") == 1).drop("_write", "_age")

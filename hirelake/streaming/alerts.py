@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
-from hirelake.operators.keyed import first_per_key
+from hirelake.operators.keyed import first_per_key, not_in, with_keys_of
 from hirelake.operators.skew import salted_join
-from hirelake.plans.postings import typed, with_annual_pay, with_skills
+from hirelake.plans.postings import enrich, typed, with_annual_pay
+from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
-from hirelake.streaming.runner import not_stored, start
+from hirelake.streaming.runner import start
+
+
+def _untold(rows: DataFrame, told: Table, keys: list[str]) -> DataFrame:
+    """The rows whose keys the table lacks. Appending only those makes a repeated batch harmless."""
+    return not_in(rows, told.read(), keys) if told.latest() else rows
 
 
 def announce_new_postings(
@@ -20,10 +26,12 @@ def announce_new_postings(
     columns = ["job_id", "record_id", "landed_at", "job_title", "employer_name"]
 
     def announce(batch: DataFrame, _batch_id: int) -> None:
-        first = first_per_key(batch, ["job_id"], ["record_id"])
-        unknown = first.join(stored.select("job_id"), "job_id", "left_anti")
-        new = not_stored(unknown, announcements, ["job_id"])
-        announcements.upsert(with_skills(new).select(*columns, "skills"))
+        known = stored.select("job_id")
+        if announcements.latest():
+            known = known.union(announcements.read().select("job_id"))
+        with cached(first_per_key(batch, ["job_id"], ["record_id"])) as first:
+            new = not_in(first, known, ["job_id"])
+            announcements.upsert(enrich(new).select(*columns, "skills"))
 
     records = feed.where("job_id IS NOT NULL").select(*columns, "job_description")
     return start(records, announce, output_path, every)
@@ -46,8 +54,8 @@ def alert_on_high_pay(
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
         high = batch.join(benchmark, ["state", "city"]).where("min_salary_annual > avg_max_salary")
-        first = first_per_key(high.select(*columns, "avg_max_salary"), ["job_id"], ["record_id"])
-        alerts.upsert(not_stored(first, alerts, ["job_id"]))
+        with cached(first_per_key(high, ["job_id"], ["record_id"])) as first:
+            alerts.upsert(_untold(first, alerts, ["job_id"]).select(*columns, "avg_max_salary"))
 
     records = with_annual_pay(typed(feed.where("job_id IS NOT NULL"), "record_id")).select(*columns)
     return start(records, alert, output_path, every)
@@ -67,8 +75,9 @@ def find_reposts(
     def pair_up(batch: DataFrame, _batch_id: int) -> None:
         fresh = spans.stage(_spans(batch))
         spans.commit(fresh, replace=False)
-        found = _close_pairs(fresh.rows, spans.read(), hours)
-        pairs.upsert(not_stored(found, pairs, found.columns))
+        same_link = with_keys_of(spans.read(), fresh.rows, ["apply_link"])
+        with cached(_close_pairs(fresh.rows, same_link, hours)) as found:
+            pairs.upsert(_untold(found, pairs, found.columns))
 
     sightings = feed.where("job_id IS NOT NULL AND job_apply_link != ''").select(
         F.col("job_apply_link").alias("apply_link"),

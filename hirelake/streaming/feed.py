@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,17 @@ def stream_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = N
     return reader.parquet(inbox)
 
 
+def in_deliveries(rows: DataFrame, number: Column, count: int) -> list[DataFrame]:
+    """All rows, cut into `count` parts of about equal size along a non-null number."""
+    shares = [part / count for part in range(1, count + 1)]
+    cuts = rows.select(F.percentile_approx(number, shares)).first()[0] or []
+    parts = []
+    for after, through in pairwise([None, *cuts[:-1], None]):
+        part = rows if after is None else rows.where(number > after)
+        parts.append(part if through is None else part.where(number <= through))
+    return parts
+
+
 def replay_feed(
     feed: DataFrame, job: Callable[[DataFrame], StreamingQuery], inbox: str, deliveries: int = 3
 ) -> None:
@@ -26,10 +37,6 @@ def replay_feed(
     The job is started anew for each delivery and resumes from its checkpoint. `feed` needs only the
     columns that the job uses.
     """
-    shares = [delivery / deliveries for delivery in range(1, deliveries + 1)]
-    cuts = feed.select(F.percentile_approx("record_id", shares)).first()[0] or []
-    for after, through in pairwise([None, *cuts[:-1], None]):
-        delivery = feed if after is None else feed.where(F.col("record_id") > after)
-        delivery = delivery if through is None else delivery.where(F.col("record_id") <= through)
+    for delivery in in_deliveries(feed, F.col("record_id"), deliveries):
         delivery.write.parquet(inbox, mode="append")
         job(stream_feed(feed.sparkSession, inbox)).awaitTermination()

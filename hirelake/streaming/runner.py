@@ -1,12 +1,13 @@
-"""Starting streams, and the building blocks that make their batches safe to repeat."""
+"""Starting streams, and making their batches safe to repeat."""
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -17,7 +18,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
@@ -27,14 +31,15 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start(
@@ -54,52 +59,25 @@ def start(
         return writer.start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    A streaming `dropDuplicates` sends every copy of a row to one task. An aggregate combines them
-    before the shuffle, and a row is new when its earliest and its latest batch are the same one.
-    """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def once_per_batch(table: Table, changed_rows: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """A handler that upserts `changed_rows(batch)`, and skips a batch that the table has seen.
+def fold_into(
+    table: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+) -> BatchHandler:
+    """A handler that summarizes a batch and combines that with the stored rows of the same keys.
 
     The batch's number is committed together with its rows. Spark repeats a batch after a failure,
     and adding it to the stored figures a second time would count it twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Even a repeated batch is read to its end, because that is what commits its state.
-            batch.write.format("noop").mode("append").save()
+        # Even a repeated batch is read to its end, because that is what commits its state.
+        with cached(summarize(batch)) as fresh:
             stored = table.latest()
-            if stored is None or stored.notes["batch_id"] < batch_id:
-                table.upsert(changed_rows(batch), batch_id=batch_id)
-        finally:
-            batch.unpersist()
+            if stored is None:
+                table.upsert(combine(fresh), batch_id=batch_id)
+            elif stored.notes["batch_id"] < batch_id:
+                touched = table.matching(fresh, stored).select(fresh.columns)
+                table.upsert(combine(fresh.union(touched)), batch_id=batch_id)
 
     return handle
-
-
-def with_stored_rows(fresh: DataFrame, table: Table) -> DataFrame:
-    """Fresh rows, together with the stored rows that have the same key."""
-    if table.latest() is None:
-        return fresh
-    touched = table.read().join(fresh.select(table.key), table.key, "left_semi")
-    return fresh.unionByName(touched.select(fresh.columns))
-
-
-def not_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the table lacks. Appending only those makes a repeated batch harmless."""
-    if table.latest() is None:
-        return rows
-    return rows.join(table.read().select(*keys), list(keys), "left_anti").select(rows.columns)

@@ -1,22 +1,32 @@
 """Keeps silver and gold current from streams. Only a newer version replaces a stored posting."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.jobs.gold import GOLD_TABLES, RECIPES, publish_gold
-from hirelake.jobs.silver import KEY, merge_into_silver, to_silver_rows
+from hirelake.jobs.ingest import land_responses
+from hirelake.jobs.refresh import Warehouse, catch_up_gold
+from hirelake.jobs.silver import KEY, load_silver, merge_into_silver, to_silver_rows
 from hirelake.operators.keyed import newer_than
 from hirelake.plans.postings import FEED_ORDER, ORIGIN, enrich, newest_in_documents, newest_in_feed
+from hirelake.sources.bronze import stream_bronze
+from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
 from hirelake.streaming.runner import start
 
 
-def _newer_than_stored(postings: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+@contextmanager
+def _newer_than_stored(batch: DataFrame, table: Table, order: Sequence[str]) -> Iterator[DataFrame]:
     stored = table.latest()
-    return newer_than(postings, table.read(stored), KEY, order) if stored else postings
+    if stored is None:
+        yield batch
+    else:
+        with cached(batch):
+            yield newer_than(batch, table.matching(batch, stored), KEY, order)
 
 
 def maintain_silver(
@@ -33,12 +43,41 @@ def maintain_silver(
     silver = Table(documents.sparkSession, silver_path)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        newer = _newer_than_stored(newest_in_documents(batch), silver, [ORIGIN])
-        merge_into_silver(to_silver_rows(newer, run_time, aliases), silver_path)
+        with _newer_than_stored(newest_in_documents(batch), silver, [ORIGIN]) as newer:
+            merge_into_silver(to_silver_rows(newer, run_time, aliases), silver_path)
 
     return start(documents, merge, silver_path, every)
 
 
+def catch_up_silver(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    aliases: DataFrame | None = None,
+) -> None:
+    """Merge the bronze files that have landed since the last call into silver, and then stop."""
+    documents = stream_bronze(spark, warehouse.bronze)
+    maintain_silver(documents, warehouse.silver, None, run_time, aliases).awaitTermination()
+    if Table(spark, warehouse.silver).latest() is None:
+        # Nothing has landed yet, so there was no first batch to create the table.
+        load_silver(spark, warehouse.bronze, warehouse.silver, run_time, aliases=aliases)
+
+
+def refresh_incrementally(
+    responses: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    aliases: DataFrame | None = None,
+) -> list[str]:
+    """A `refresh` that parses only new files and corrects gold by what they changed.
+
+    It gives the same gold tables for a fraction of the work. Returns the tables that it replaced.
+    """
+    land_responses(responses, warehouse.bronze)
+    catch_up_silver(responses.sparkSession, warehouse, run_time, aliases)
+    return catch_up_gold(responses.sparkSession, warehouse, incremental=True)
+
+
 def maintain_gold(
     feed: DataFrame, gold_path: str, every: str | None = None, tables: Sequence[str] = GOLD_TABLES
 ) -> StreamingQuery:
@@ -52,8 +91,8 @@ def maintain_gold(
     inputs = [column for name in tables for column in RECIPES[name].inputs]
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        newer = _newer_than_stored(newest_in_feed(batch), postings, FEED_ORDER)
-        postings.upsert(enrich(newer).select(*KEY, *FEED_ORDER, *inputs))
+        with _newer_than_stored(newest_in_feed(batch), postings, FEED_ORDER) as newer:
+            postings.upsert(enrich(newer).select(*KEY, *FEED_ORDER, *inputs))
         publish_gold(spark, postings.path, gold_path, tables, incremental=True)
 
     return start(feed, update, gold_path, every)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
+from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, slot_start, time_slot
 from hirelake.sources.table import Table
-from hirelake.streaming.runner import first_arrivals, once_per_batch, start, with_stored_rows
+from hirelake.streaming.arrivals import first_arrivals, first_arrivals_in_series
+from hirelake.streaming.runner import fold_into, start
 
 
 def watch_lateness(
@@ -21,23 +22,25 @@ def watch_lateness(
     delay = F.floor(micros_between("fetched_at", "landed_at").cast("decimal(20,0)") / 1_000_000)
     records = feed.select(
         "record_id",
-        F.timestamp_seconds(time_slot("fetched_at", 1) * 3600).alias("window_start"),
+        slot_start(time_slot("fetched_at", hours=1), hours=1).alias("window_start"),
         F.col("job_id").isNull().alias("is_keyless"),
         delay.cast("bigint").alias("delay"),
     )
 
-    def revised(batch: DataFrame) -> DataFrame:
-        fresh = batch.groupBy("window_start").agg(
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start").agg(
             F.count("*").alias("records"),
-            F.count_if("is_keyless").alias("keyless"),
-            F.count_if(F.col("delay") > late_seconds).alias("late_records"),
+            F.sum(F.col("is_keyless").cast("int")).alias("keyless"),
+            F.sum((F.col("delay") > late_seconds).cast("int")).alias("late_records"),
             F.max("delay").alias("max_delay_seconds"),
         )
+
+    def combine(parts: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("records", "keyless", "late_records"))
         longest = F.max("max_delay_seconds").alias("max_delay_seconds")
-        return with_stored_rows(fresh, hours).groupBy("window_start").agg(*counts, longest)
+        return parts.groupBy("window_start").agg(*counts, longest)
 
-    return start(first_arrivals(records), once_per_batch(hours, revised), output_path, every)
+    return start(first_arrivals(records), fold_into(hours, summarize, combine), output_path, every)
 
 
 def count_sliding_demand(
@@ -48,15 +51,18 @@ def count_sliding_demand(
     seen = (
         feed.where("job_id IS NOT NULL AND job_state IS NOT NULL")
         .select(F.window("fetched_at", f"{days} days", "1 day"), "job_state", "job_id")
-        .selectExpr("window.start AS window_start", "job_state AS state", "job_id")
+        .select(time_slot("window.start", hours=24).alias("day"), "job_state", "job_id")
     )
 
-    def revised(batch: DataFrame) -> DataFrame:
-        fresh = batch.groupBy(*windows.key).agg(F.count("*").alias("posting_count"))
-        total = F.sum("posting_count").alias("posting_count")
-        return with_stored_rows(fresh, windows).groupBy(*windows.key).agg(total)
+    def summarize(batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(slot_start(F.col("day"), hours=24), "job_state").count()
+        return counts.toDF(*windows.key, "posting_count")
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*windows.key).agg(F.sum("posting_count").alias("posting_count"))
 
-    return start(first_arrivals(seen), once_per_batch(windows, revised), output_path, every)
+    new = first_arrivals_in_series(seen, "day")
+    return start(new, fold_into(windows, summarize, combine), output_path, every)
 
 
 def track_listing_spells(
@@ -66,7 +72,7 @@ def track_listing_spells(
     spells = Table(feed.sparkSession, output_path, key=["job_id"])
     records = feed.where("job_id IS NOT NULL").select("record_id", "job_id", "fetched_at")
 
-    def revised(batch: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame) -> DataFrame:
         # Sightings in one slot of `gap_hours` always share a spell. Combining them first leaves a
         # posting one row per slot, however often it was seen.
         pieces = batch.groupBy("job_id", time_slot("fetched_at", gap_hours).alias("slot")).agg(
@@ -74,9 +80,10 @@ def track_listing_spells(
             F.max("fetched_at").alias("spell_end"),
             F.count("*").alias("sightings"),
         )
-        return _join_up(with_stored_rows(pieces.drop("slot"), spells), gap_hours)
+        return pieces.drop("slot")
 
-    return start(first_arrivals(records), once_per_batch(spells, revised), output_path, every)
+    handler = fold_into(spells, summarize, lambda pieces: _join_up(pieces, gap_hours))
+    return start(first_arrivals(records), handler, output_path, every)
 
 
 def _join_up(pieces: DataFrame, gap_hours: int) -> DataFrame:

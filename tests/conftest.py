@@ -1,13 +1,12 @@
 """Fixtures that all tests share."""
 
 import os
-from contextlib import ExitStack
 
 import pytest
 
 from hirelake.session import build_session
 from tests import odd_tables
-from tests.support import settings
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +14,12 @@ def spark(tmp_path_factory):
     # The time zone is far from UTC and has daylight saving, since no result may depend on it.
     session = build_session(
         "hirelake-tests",
-        master="local[4]",
+        master="local[*]",
         settings={
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
     )
@@ -27,6 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that treats small inputs as it would treat large ones."""
+    return as_if_large(spark)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -42,20 +48,7 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings until the test ends."""
-    with ExitStack() as stack:
-        yield lambda values: stack.enter_context(settings(spark, values))
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Keeps small inputs in many partitions and out of broadcasts, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The realistic tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -8,17 +8,9 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from hirelake import schemas
+from hirelake.sources.dataset import SCHEMAS
 from tests.support import arrow_table, at, document
 
-SCHEMAS = {
-    "api_responses": schemas.API_RESPONSES,
-    "posting_feed": schemas.POSTING_FEED,
-    "job_postings": schemas.JOB_POSTINGS,
-    "skill_aliases": schemas.SKILL_ALIASES,
-    "dashboard_choices": schemas.DASHBOARD_CHOICES,
-}
-
 PHRASES = (
     "Python|SQL|sql server|NoSQL|JavaScript|Java8|go|engineer|Azure Data Lake|AWS Glue ETL|CI/CD|"
     "GitLab CI/CD|REST APIs|bronze|silver|gold|Kafka|HİVE|Kafka|PostgreSQL|C++|.NET|"
@@ -26,6 +18,10 @@ PHRASES = (
     "new grads|2.5 years in a similar role|MS|B.A.|degree|Master’s degree|GraphDB|GED"
 ).split("|")
 SEPARATORS = [" ", " ", ", ", ", ", " and ", "", "_", "\n", "\r\n", " ", "\xa0", "é", "𝐀", "🚀"]
+PROSE = [
+    "Three YEARS of grit, 5\xa0yrs in, 7 years abroad. SQL, Zorbix and Kafka",
+    "<b>12 years abroad</b>&nbsp;Python or ZORBIX, , and 🚀; éight years_ago",
+]
 NAMES = [None, "", " ", "Acme", "Acme", "Acme", "ACME ", "Écho", "écho", "￿", "𝐀", "All"]
 PERIODS = [None, "", "YEAR", "YEAR", "year", "Month", "WEEK", "day", "HOUR", "HOUR ", "BIWEEKLY"]
 SALARIES = [None, 0.0, -0.0, -1.0, 1.005, 33.335, 50.0, 5e4, 5e4, 90_000.5, 1e9, float("inf")]
@@ -113,18 +109,26 @@ def generate(seed):
             "_ingested_at": at(days=-pick([0, 5, 40])),
         }
 
+    town = {"state": "Acme", "city": " ", "min_salary": 1, "max_salary": 1, "salary_period": "DAY"}
+    in_town = [
+        {**posting(f"town {number}"), **town, "job_description": text}
+        for number, text in enumerate(PROSE * 3)
+    ]
+    versions[1] |= {f"job_{name}": str(value) for name, value in town.items()}
+    versions[1] |= {"job_min_salary": "1e12", "job_max_salary": None}
+
     def with_copies(values):
         copied = [*values, *chance.choices(values, k=20), *[values[0]] * (len(values) // 2)]
         return chance.sample(copied, len(copied))
 
     terms = [None, " ", "c++", " C++ ", ".net", "café", "CAFÉ", "sql", "sql server", "🚀", "a", "("]
-    flags = [None, True, False]
+    skills, flags = [None, "SQL", "A", ""], [None, True, False]
     states = [None, [], [None], ["Acme"], ["Acme", "Acme", None, ""], ["acme"], ["𝐀", "￿"]]
     return {
         "api_responses": with_copies([response(number) for number in range(90)]),
         "posting_feed": with_copies([record(number) for number in range(300)]),
-        "job_postings": [posting(key) for key in ["", "hot", *map(str, range(20, 260))]],
-        "skill_aliases": [(n, pick([None, "SQL", "A", ""]), pick(terms), pick(flags)) for n in range(30)],
+        "job_postings": [*map(posting, ["", "hot", *map(str, range(20, 260))]), *in_town],
+        "skill_aliases": [(n, pick(skills), pick(terms), pick(flags)) for n in range(30)],
         "dashboard_choices": [(n, pick([None, -1, 7, 99]), s) for n, s in enumerate(states)],
     }
 

@@ -1,12 +1,14 @@
 """Builders for small made-up inputs, and ways to look at results."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
+import duckdb
 import pyarrow as pa
 
 from hirelake import schemas
+from hirelake.queries import sql_parts
+from hirelake.sources.dataset import SCHEMAS
 
 # A Monday.
 START = datetime(2025, 10, 6, tzinfo=UTC)
@@ -110,13 +112,23 @@ def aliases(spark, *values):
     return frame(spark, schemas.SKILL_ALIASES, [(n, *value) for n, value in enumerate(values)])
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def as_if_large(spark):
+    """A session that keeps small inputs in many partitions and out of broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    return session
+
+
+def run_sql(sql, folder):
+    """The Arrow table that DuckDB computes from the input tables in a folder."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def stated_silver(folder):
+    """The stored postings as dicts, with what the SQL rules extract and their yearly pay."""
+    return run_sql(f"FROM {sql_parts.annualized(sql_parts.SILVER)}", folder).to_pylist()

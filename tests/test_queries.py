@@ -1,22 +1,34 @@
 """Every query against its SQL statement, on realistic, odd and empty tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from hirelake.queries.catalog import QUERIES
-from tests.odd_tables import SCHEMAS
-from tests.support import in_order, table_rows
+from tests.support import as_if_large, in_order, run_sql, table_rows
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
+CASES = [
+    *(("realistic", name) for name in STATED),
+    *((tables, name) for tables in ("odd", "empty") for name in QUERIES),
+]
 
 
-def run_sql(sql, folder):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(sql).to_arrow_table()
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir, empty_dir):
+    """Per selected case, the results from Spark and from SQL. Small queries run well together."""
+    folders = {"realistic": data_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def run(tables, name):
+        query, folder = QUERIES[name], folders[tables]
+        session = as_if_large(spark) if tables == "odd" else spark
+        return query.run(session, folder).toArrow(), query.sql and run_sql(query.sql, folder)
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case.id: pool.submit(run, **case.params) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 def same_value(left, right):
@@ -26,31 +38,15 @@ def same_value(left, right):
     return left == right
 
 
-def check(spark, name, folder):
-    """Run a query, hold it to its SQL if it has any, and return its rows."""
-    query = QUERIES[name]
-    result = query.run(spark, folder).toArrow()
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query_gives_the_rows_of_its_sql(results, tables, name):
+    result, stated = results[f"{tables}-{name}"].result()
     found = in_order(table_rows(result))
-    if query.sql:
-        stated = run_sql(query.sql, folder)
+    assert found or tables == "empty"
+    if stated is None:
+        assert not found or tables != "empty"
+    else:
         expected = in_order(table_rows(stated))
         assert result.column_names == stated.column_names
         assert len(found) == len(expected)
         assert [pair for pair in zip(found, expected) if not all(map(same_value, *pair))] == []
-    return found
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, data_dir, name):
-    assert check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_split_over_many_tasks(spark, odd_dir, as_if_large, name):
-    assert check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    found = check(spark, name, empty_dir)
-    assert QUERIES[name].sql or not found
