@@ -19,6 +19,7 @@ from hirelake.jobs.ingest import check_documents, land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
 from hirelake.jobs.silver import load_silver, read_silver
 from hirelake.jobs.validation import validate_records
+from hirelake.jobs.views import register_views
 from hirelake.plans.dashboard import DEFAULT_TOP_N, snapshot
 from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
@@ -42,6 +43,7 @@ FEED_JOBS = {
 OPTIONS = {
     "job": {"choices": FEED_JOBS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'list'"},
+    "statement": {"help": "Spark SQL on job_postings and the gold tables"},
     "--warehouse": {"type": Warehouse.under, "help": "folder of all layers"},
     "--responses": {"help": "Parquet table of fetched responses"},
     "--feed": {"help": "folder of Parquet files with feed records"},
@@ -133,6 +135,12 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     _deliver(page.orderBy(page.panel == "locations", "panel", "position"), args)
 
 
+def run_sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL of your own on silver and gold."""
+    register_views(spark, args.warehouse)
+    _deliver(spark.sql(args.statement), args)
+
+
 def run_stream_bronze(spark: SparkSession, args: Arguments) -> None:
     """Merge only the bronze files that are new since the last run into silver."""
     documents = stream_bronze(spark, *_bronze(args), args.files_per_batch)
@@ -168,6 +176,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]
     "backfill": (run_backfill, "--warehouse --aliases"),
     "validate": (run_validate, "--feed --to"),
     "dashboard": (run_dashboard, "--warehouse [--top-n] [--state] [--output]"),
+    "sql": (run_sql, "statement --warehouse [--output]"),
     "stream-bronze": (
         run_stream_bronze,
         "--warehouse [--documents] [--aliases] [--every] [--files-per-batch]",

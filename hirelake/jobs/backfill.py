@@ -6,6 +6,7 @@ from hirelake.jobs.gold import publish_gold
 from hirelake.jobs.refresh import Warehouse
 from hirelake.jobs.silver import merge_into_silver
 from hirelake.plans.aliases import postings_that_gain
+from hirelake.plans.reuse import EXTRACTED_FROM
 from hirelake.sources.scratch import materialize
 from hirelake.sources.table import Table
 
@@ -18,6 +19,6 @@ def backfill_skills(aliases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     spark = aliases.sparkSession
     gaining = materialize(postings_that_gain(Table(spark, warehouse.silver).read(), aliases))
-    merge_into_silver(gaining.drop("added_skills"), warehouse.silver)
+    merge_into_silver(gaining.drop("added_skills", EXTRACTED_FROM), warehouse.silver)
     publish_gold(spark, warehouse.silver, warehouse.gold, ["skill_demand"])
     return gaining.select("job_id", "added_skills", "skills")

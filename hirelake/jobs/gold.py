@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.jobs.parallel import side_by_side
 from hirelake.jobs.silver import content_id
 from hirelake.operators.totals import SIGN, apply_changes
+from hirelake.parallel import side_by_side
 from hirelake.plans import gold
 from hirelake.schemas import YEARS
 from hirelake.sources.table import Table, Version

@@ -1,8 +1,4 @@
-"""The silver job: one enriched row per posting, upserted on `job_id` and never deleted.
-
-Two columns are stored for the jobs alone and hidden from readers. `_origin` tells a stream which of
-two versions is newer, and `_content` lets a merge find modified rows without reading their texts.
-"""
+"""The silver job: one enriched row per posting, upserted on `job_id` and never deleted."""
 
 import logging
 from dataclasses import dataclass
@@ -11,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.keyed import fingerprint, merge_metrics, with_keys_of
-from hirelake.plans.aliases import with_alias_skills
-from hirelake.plans.postings import ORIGIN, ORIGIN_TYPE, enrich, newest_in_documents, stamp
+from hirelake.operators.keyed import FINGERPRINT_TYPE, fingerprint, merge_metrics
+from hirelake.plans.postings import ORIGIN, ORIGIN_TYPE, newest_in_documents, stamp
+from hirelake.plans.reuse import EXTRACTED_FROM, enrich_new_texts
 from hirelake.schemas import INGESTED_AT
 from hirelake.sources.bronze import Layout, read_bronze
 from hirelake.sources.table import Table, Version
@@ -21,7 +17,11 @@ from hirelake.sources.table import Table, Version
 log = logging.getLogger(__name__)
 
 KEY = ("job_id",)
+
+# The fingerprint of a row without its stamp, by which a merge finds the modified rows.
 CONTENT = "_content"
+# These columns are stored for the jobs alone, and are hidden from readers.
+_BOOKKEEPING = {ORIGIN: ORIGIN_TYPE, EXTRACTED_FROM: FINGERPRINT_TYPE, CONTENT: FINGERPRINT_TYPE}
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class MergeReport:
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The current silver postings."""
-    return Table(spark, silver_path).read().drop(ORIGIN, CONTENT)
+    return Table(spark, silver_path).read().drop(*_BOOKKEEPING)
 
 
 def content_id(version: Version) -> str:
@@ -57,14 +57,6 @@ def content_id(version: Version) -> str:
     return version.notes.get("content", version.folders[-1])
 
 
-def to_silver_rows(
-    postings: DataFrame, run_time: datetime | None = None, aliases: DataFrame | None = None
-) -> DataFrame:
-    """Typed postings stamped and enriched, also with the skills of `aliases` if those are given."""
-    rows = enrich(stamp(postings, run_time))
-    return rows if aliases is None else with_alias_skills(rows, aliases)
-
-
 def merge_into_silver(batch: DataFrame, silver_path: str) -> MergeReport:
     """Upsert a batch with one row per non-null `job_id`, and create the table if it is absent.
 
@@ -74,7 +66,7 @@ def merge_into_silver(batch: DataFrame, silver_path: str) -> MergeReport:
     staged = table.stage(_with_bookkeeping(batch))
     stored = table.latest()
     if stored:
-        matched = with_keys_of(table.read(stored), staged.rows, KEY)
+        matched = table.matching(staged.rows, stored)
         counts = merge_metrics(matched, staged.rows, KEY, F.col(CONTENT)).first()
         untouched = stored.notes["rows"] - counts.updated
         report = MergeReport(counts.inserted, counts.updated, counts.modified, untouched)
@@ -88,10 +80,22 @@ def merge_into_silver(batch: DataFrame, silver_path: str) -> MergeReport:
 
 
 def _with_bookkeeping(batch: DataFrame) -> DataFrame:
-    public = batch.drop(ORIGIN, CONTENT).columns
-    origin = F.col(ORIGIN) if ORIGIN in batch.columns else F.lit(None)
-    content = fingerprint([column for column in public if column != INGESTED_AT])
-    return batch.select(*public, origin.cast(ORIGIN_TYPE).alias(ORIGIN), content.alias(CONTENT))
+    public = [column for column in batch.columns if column not in _BOOKKEEPING]
+    marked = batch.withColumn(CONTENT, fingerprint([c for c in public if c != INGESTED_AT]))
+    hidden = (
+        (F.col(name) if name in marked.columns else F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in _BOOKKEEPING.items()
+    )
+    return marked.select(*public, *hidden)
+
+
+def load_postings(
+    postings: DataFrame, silver_path: str, aliases: DataFrame | None = None
+) -> MergeReport:
+    """Enrich typed and stamped postings, also with the skills of `aliases`, and merge them."""
+    silver = Table(postings.sparkSession, silver_path)
+    stored = silver.read() if silver.latest() else None
+    return merge_into_silver(enrich_new_texts(postings, stored, aliases), silver_path)
 
 
 def load_silver(
@@ -104,4 +108,4 @@ def load_silver(
 ) -> MergeReport:
     """Merge the newest version of every posting in a bronze folder into silver."""
     newest = newest_in_documents(read_bronze(spark, bronze_path, layout))
-    return merge_into_silver(to_silver_rows(newest, run_time, aliases), silver_path)
+    return load_postings(stamp(newest, run_time), silver_path, aliases)

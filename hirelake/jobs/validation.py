@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hirelake.jobs.parallel import side_by_side
 from hirelake.operators.keyed import without_copies
+from hirelake.parallel import side_by_side
 from hirelake.plans.postings import accepted_records
 from hirelake.plans.quality import record_problems
 from hirelake.sources.table import Table

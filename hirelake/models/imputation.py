@@ -10,12 +10,13 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.experience import NOT_FOUND
 from hirelake.functions.text import name_key
 from hirelake.models.features import HASHED_FEATURES, Evaluated, examples, tagged, tokens, words
+from hirelake.operators.ordering import with_running_total
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.plans.postings import with_annual_pay, with_experience_range
 from hirelake.schemas import EDUCATION, YEARS
@@ -109,14 +110,13 @@ def _classifier() -> LogisticRegression:
 
 
 def _area_under_roc(predictions: DataFrame) -> DataFrame:
-    # Rounded probabilities take at most a million values, which bounds the window.
-    scores = (
+    counts = (
         predictions.where("remote_probability IS NOT NULL")
         .groupBy("remote_probability")
         .agg(F.expr("count_if(is_remote) AS remote"), F.expr("count_if(NOT is_remote) AS other"))
-        .withColumn("below", F.sum("other").over(Window.orderBy("remote_probability")))
     )
-    ranked_right = F.sum(F.col("remote") * (F.col("below") - F.col("other") / 2))
+    scores = with_running_total(counts, [], ["remote_probability"], F.col("other"))
+    ranked_right = F.sum(F.col("remote") * (F.col("running_total") - F.col("other") / 2))
     return scores.agg(
         F.sum(F.col("remote") + F.col("other")).alias("held_out_postings"),
         F.try_divide(ranked_right, F.sum("remote").cast("double") * F.sum("other")).alias("auc"),

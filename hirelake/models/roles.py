@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.skills import SKILLS
 from hirelake.operators.itemsets import with_item_vector
+from hirelake.parallel import side_by_side
 from hirelake.plans.gold import skill_demand_with_total, total_of
 from hirelake.sources.scratch import materialize
 
@@ -68,5 +70,6 @@ def _fit(tagged: DataFrame, k: int, starts: int, skills: Sequence[str]) -> KMean
     arranged = distinct.repartition(partitions, "skills").sortWithinPartitions("skills")
     points = materialize(with_item_vector(arranged, "skills", skills).drop("skills"))
     means = KMeans(k=k, weightCol="count", predictionCol="cluster_id", maxIter=50, tol=0.005)
-    fits = (means.setSeed(seed).fit(points) for seed in range(starts))
+    attempts = (partial(means.fit, points, {means.seed: seed}) for seed in range(starts))
+    fits = side_by_side(points.sparkSession, *attempts)
     return min(fits, key=lambda model: round(model.summary.trainingCost, 3))

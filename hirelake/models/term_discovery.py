@@ -12,6 +12,7 @@ from hirelake.functions.skills import SKILLS, skill_category
 from hirelake.functions.text import ascii_lower
 from hirelake.operators.ordering import with_position
 from hirelake.plans.aliases import with_alias_matches
+from hirelake.sources.scratch import materialize
 
 # Line ends, bullets, tags, entities, and the punctuation that ends a sentence or a heading.
 _CLAUSE_END = r"(?![\w ])(?:\R|•|<[^<>]*+>|&(?!amp;)\w++;|[.!?:;](?=\s|<|\z))"
@@ -48,39 +49,52 @@ def _unknown_items(postings: DataFrame) -> DataFrame:
     )
 
 
-def propose_terms(
-    postings: DataFrame, aliases: DataFrame, min_postings: int = 2, min_known_share: float = 0.5
-) -> DataFrame:
-    """Terms that neither dictionary matches, best first, with the evidence for each.
-
-    `known_share` is the mean share of known skills among the items listed with the term, and
-    `usually_with` the skill found there most often, whose `category` is a first guess for the term.
-    """
-    listed = _unknown_items(postings)
-    per_posting = listed.groupBy("term", "job_id").agg(
-        F.max("known_share").alias("known_share"),
-        F.max_by("company", F.struct("known_share", "company")).alias("company"),
-        F.min("spelling").alias("spelling"),
-    )
-    # The row whose companion is null carries the term's own totals.
+def _by_companion(items: DataFrame) -> DataFrame:
+    """Sums per term and skill listed with it. The row without a `companion` has the term's own."""
     companion = F.explode(F.array_append("company", F.lit(None).cast("string")))
-    commonest = F.struct(F.col("companion").isNull(), -F.col("postings"), "companion")
-    terms = (
-        per_posting.withColumn("companion", companion)
+    return (
+        items.groupBy("term", "job_id")
+        .agg(
+            F.max("known_share").alias("known_share"),
+            F.max_by("company", F.struct("known_share", "company")).alias("company"),
+            F.min("spelling").alias("spelling"),
+        )
+        .withColumn("companion", companion)
         .groupBy("term", "companion")
         .agg(
             F.count("*").alias("postings"),
             F.sum(F.col("known_share").cast("decimal(7,6)")).alias("known"),
             F.min(F.struct("job_id", "spelling")).alias("example"),
         )
+    )
+
+
+def _by_term(pairs: DataFrame) -> DataFrame:
+    # A skill that keeps company with everything says little. There is one total per skill.
+    totals = pairs.groupBy("companion").agg(F.sum("postings").alias("with_any_term"))
+    affinity = F.col("postings") / F.sqrt("with_any_term")
+    return (
+        pairs.join(F.broadcast(totals), "companion", "left")
         .groupBy("term")
         .agg(
             F.max("postings").alias("posting_count"),
             (F.max("known").cast("double") / F.max("postings")).alias("known_share"),
-            F.min_by("companion", commonest).alias("usually_with"),
+            F.max_by("companion", F.struct(affinity, "companion")).alias("usually_with"),
             F.min("example").alias("example"),
         )
-        .where((F.col("posting_count") >= min_postings) & (F.col("known_share") >= min_known_share))
+    )
+
+
+def propose_terms(
+    postings: DataFrame, aliases: DataFrame, min_postings: int = 2, min_known_share: float = 0.5
+) -> DataFrame:
+    """Terms that neither dictionary matches, best first, with the evidence for each.
+
+    `known_share` is the mean share of known skills among the items listed with the term, and
+    `usually_with` its most telling companion, whose `category` is a first guess for the term.
+    """
+    terms = _by_term(materialize(_by_companion(_unknown_items(postings)))).where(
+        (F.col("posting_count") >= min_postings) & (F.col("known_share") >= min_known_share)
     )
     evidence = F.col("posting_count") / (F.col("posting_count") + PRIOR_POSTINGS)
     proposals = (

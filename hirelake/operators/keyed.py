@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FINGERPRINT_TYPE = "struct<high: bigint, low: bigint>"
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
@@ -59,7 +61,7 @@ def merge(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """128 bits that stand for the columns' values, to compare rows without their texts."""
+    """A hash of 128 bits, `high` and `low`, by which rows are compared without their texts."""
     # The hash passes over nulls, so they are marked.
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns)
     return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

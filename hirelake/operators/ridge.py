@@ -6,17 +6,18 @@ Observations hold `levels`, the names of the features that are 1, and the target
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.itemsets import cooccurrence_matrix
+from hirelake.operators.ordering import with_position
 from hirelake.operators.skew import salted_join
 from hirelake.sources.scratch import materialize, small_frame
 
-# MLlib sends its coefficients and their names to every executor.
+# A vector with this many entries takes 8 MB.
 MAX_BROADCAST_LEVELS = 1_000_000
+# Iterations end when the residual has shrunk to this share of what it was.
+TOLERANCE = 1e-10
 
 EFFECTS = "level string, count bigint, effect double"
 
@@ -43,55 +44,57 @@ def fit_open_levels(
 ) -> DataFrame:
     """The `effect` and `count` of each level, when the levels come from the data. No intercept.
 
-    `observations` is evaluated several times. While the levels are few enough to broadcast, MLlib
-    fits them. Beyond that they stay in a table, and conjugate gradients run as joins.
+    Conjugate gradients solve (X'X + penalty I) effect = X'y to more digits than MLlib's line search
+    reaches. The sparse matrix X'X always stays in a table. The vectors that it is multiplied with
+    are sent to the tasks while they are short enough, and beyond that they are tables too.
     """
-    levels = materialize(
+    gram = materialize(
         _by_level(observations)
-        .groupBy("level")
-        .agg(F.count("*").alias("count"), F.sum("y").alias("total"))
+        .withColumn("other", F.explode("levels"))
+        .groupBy("level", "other")
+        .agg(F.count("*").alias("together"), F.sum("y").alias("total"))
     )
-    if levels.count() <= max_broadcast_levels:
-        return _by_mllib(observations, levels, penalty, max_broadcast_levels)
-    return _by_conjugate_gradients(observations, levels, penalty)
+    levels = gram.where("level = other").selectExpr("level", "together AS count", "total")
+    solve = _solve_by_broadcasts if levels.count() <= max_broadcast_levels else _solve_by_joins
+    return solve(gram.drop("total"), levels, penalty)
 
 
 def _by_level(observations: DataFrame) -> DataFrame:
     return observations.withColumn("level", F.explode("levels"))
 
 
-def _by_mllib(observations: DataFrame, levels: DataFrame, penalty: float, most: int) -> DataFrame:
-    rows, spread = observations.select(F.count("*"), F.stddev("y")).first()
-    if not spread:
-        # MLlib cannot fit a constant target.
-        return _by_conjugate_gradients(observations, levels, penalty)
-    vectorizer = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=most)
-    encoder = vectorizer.fit(observations)
-    # MLlib minimizes the mean squared error of a target scaled to unit spread.
-    model = LinearRegression(
-        labelCol="y",
-        predictionCol="effect",
-        regParam=penalty * spread / rows,
-        standardization=False,
-        fitIntercept=False,
-        solver="l-bfgs",
-        tol=1e-10,
-        maxIter=10_000,
-    ).fit(encoder.transform(observations))
-    alone = encoder.transform(levels.withColumn("levels", F.array("level")))
-    return model.transform(alone).select("level", "count", "effect")
-
-
-def _by_conjugate_gradients(
-    observations: DataFrame, levels: DataFrame, penalty: float, tolerance: float = 1e-9
-) -> DataFrame:
-    """Solve (X'X + penalty I) effect = X'y, with the matrix's diagonal as preconditioner."""
-    gram = materialize(
-        _by_level(observations)
-        .withColumn("other", F.explode("levels"))
-        .groupBy("level", "other")
-        .agg(F.count("*").alias("together"))
+def _solve_by_broadcasts(gram: DataFrame, levels: DataFrame, penalty: float) -> DataFrame:
+    numbered = with_position(levels, ["level"]).withColumn("index", F.col("position") - 1)
+    matrix = materialize(
+        gram.join(numbered.selectExpr("level AS other", "index"), "other")
+        .groupBy("level")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "together"))).alias("cells"))
+        .join(numbered, "level")
     )
+
+    def with_vector(vector: np.ndarray) -> DataFrame:
+        # As a subquery, the numbers reach every task without becoming part of the plan.
+        sent = small_frame(gram.sparkSession, "vector array<double>", [[vector]])
+        return matrix.withColumn("vector", sent.scalar())
+
+    def per_level(rows: DataFrame, value: str) -> np.ndarray:
+        entries = rows.selectExpr("index", f"double({value}) AS value").toArrow()
+        return entries.sort_by("index")["value"].to_numpy()
+
+    product = "aggregate(cells, 0D, (total, cell) -> total + cell.together * vector[cell.index])"
+    residual, diagonal = per_level(matrix, "total"), per_level(matrix, "count") + penalty
+    effects, direction = np.zeros_like(residual), residual / diagonal
+    norm = first_norm = residual @ direction
+    while norm > first_norm * TOLERANCE**2:
+        image = per_level(with_vector(direction), product) + penalty * direction
+        step = norm / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        norm, previous_norm = residual @ (residual / diagonal), norm
+        direction = residual / diagonal + direction * norm / previous_norm
+    return with_vector(effects).selectExpr("level", "count", "vector[index] AS effect")
+
+
+def _solve_by_joins(gram: DataFrame, levels: DataFrame, penalty: float) -> DataFrame:
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("count") + penalty)
     state = levels.selectExpr("level", "count", "0D effect", "total residual", "0D direction")
@@ -99,7 +102,7 @@ def _by_conjugate_gradients(
     while True:
         norm = state.select(F.sum(residual * scaled)).first()[0] or 0.0
         first_norm = first_norm or norm
-        if norm <= first_norm * tolerance**2:
+        if norm <= first_norm * TOLERANCE**2:
             return state.select("level", "count", "effect")
         state = state.withColumn("direction", scaled + direction * (norm / (previous_norm or norm)))
         products = (

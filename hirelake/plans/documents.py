@@ -65,17 +65,17 @@ def _element_texts() -> Column:
     return F.coalesce(exact, elements("string"))
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, job_type: str = f"struct<{RAW_JOB}>") -> DataFrame:
     """Add `jobs`, the document's raw records, and `outcome`: ok, no_jobs, corrupt or blank.
 
     A document of the declared shape is parsed once. Only the others are parsed again, to tell bad
     syntax from an unexpected shape and to keep the objects that stand among other elements.
     """
-    declared = f"struct<data: struct<jobs: array<struct<{RAW_JOB}>>>, seal: string>"
+    declared = f"struct<data: struct<jobs: array<{job_type}>>, seal: string>"
     parts = F.col("_parsed.parts")
     fits = F.col("_parsed._error").isNull() & (F.get(parts, 1)["seal"] == _seal())
     is_json = F.get_json_object(F.get(_parse_whole("string")["parts"], 1), "$.seal") == _seal()
-    one_by_one = F.transform(_element_texts(), lambda job: F.from_json(job, RAW_JOB, _STRICT))
+    one_by_one = F.transform(_element_texts(), lambda job: F.from_json(job, job_type, _STRICT))
     jobs = F.when(fits, F.get(parts, 0)["data"]["jobs"]).when(is_json, one_by_one)
     outcome = (
         F.when(F.size("jobs") > 0, "ok")
@@ -111,11 +111,10 @@ def explode_jobs(documents: DataFrame) -> DataFrame:
 
 def schema_drift(documents: DataFrame) -> DataFrame:
     """Every field name and JSON type that job records really have, and when each was seen."""
-    texts = F.when(F.col("outcome") == "ok", _element_texts())
     fields = (
-        parse_documents(documents)
-        .select("fetched_at", F.explode_outer(texts).alias("job"))
-        .select("fetched_at", F.explode(F.from_json("job", "map<string,variant>", _STRICT)))
+        parse_documents(documents, job_type="map<string, variant>")
+        .select("fetched_at", F.explode_outer("jobs").alias("job"))
+        .select("fetched_at", F.explode("job"))
         .withColumn("described", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")))
     )
     named = (F.when(F.col("described").startswith(k), name) for k, name in _JSON_TYPES.items())

@@ -159,10 +159,11 @@ def skill_demand_as_of(feed: DataFrame) -> DataFrame:
     """
     next_monday = F.date_add(week_start("fetched_at"), 7)
     weekly = newest_per_key(feed.withColumn("since", next_monday), ["job_id", "since"], FEED_ORDER)
-    earlier = F.lag("skills").over(Window.partitionBy("job_id").orderBy("since"))
+    text, weeks = F.col("job_description"), Window.partitionBy("job_id").orderBy("since")
+    edits = weekly.withColumn("edited", ~text.eqNullSafe(F.lag(text).over(weeks))).where("edited")
     moves = (
-        with_skills(weekly)
-        .withColumn("earlier", F.coalesce(earlier, F.array()))
+        with_skills(edits)
+        .withColumn("earlier", F.coalesce(F.lag("skills").over(weeks), F.array()))
         .selectExpr(
             "since",
             "stack(2, array_except(skills, earlier), 1, array_except(earlier, skills), -1)"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import name_key
 from hirelake.operators.components import connected_components
+from hirelake.operators.keyed import fingerprint
 from hirelake.operators.skew import lookup, with_group_totals
 from hirelake.plans.gold import skill_demand
 from hirelake.sources.scratch import materialize
@@ -29,14 +30,15 @@ def opening_ids(postings: DataFrame) -> DataFrame:
     Postings that share something are never paired up. Each points at the smallest id with its link
     and the smallest id with its opening, and only where those two differ is there an edge.
     """
-    link = F.when(F.col("apply_link") != "", F.array("apply_link"))
     # Every posting has a first trait: without a link, it is a value that no other posting has.
-    traits = F.array(F.coalesce(link, F.array("job_id", "job_id")), "opening")
-    marked = materialize(
-        with_opening(postings).select("job_id", F.explode(F.array_compact(traits)).alias("trait"))
+    link = F.when(F.col("apply_link") != "", fingerprint(["apply_link"]))
+    traits = F.array(
+        F.coalesce(link, fingerprint(["job_id", "job_id"])),
+        F.when(F.col("opening").isNotNull(), fingerprint(["opening"])),
     )
+    marked = materialize(with_opening(postings).select("job_id", F.inline(F.array_compact(traits))))
     anchors = materialize(
-        with_group_totals(marked, ["trait"], ["job_id"], {"anchor": (F.min, "job_id")})
+        with_group_totals(marked, ["high", "low"], ["job_id"], {"anchor": (F.min, "job_id")})
         .groupBy("job_id")
         .agg(F.min("anchor").alias("node"), F.max("anchor").alias("other"))
     )

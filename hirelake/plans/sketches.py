@@ -17,24 +17,37 @@ SKETCH_BITS = 14
 MERGE_GROUPS = 256
 
 
-def _distinct_sketch(value: Column) -> Column:
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
+def _distinct_sketches(rows: DataFrame, value: str, *by: str) -> DataFrame:
+    """Per group, the `count` of its rows and a `sketch` of their distinct non-null values."""
     # The sketch itself would skip the empty text, which is a valid id.
-    return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return (
+        rows.groupBy(*by, _merge_group())
+        .agg(F.count("*").alias("count"), F.theta_sketch_agg(hashed, SKETCH_BITS).alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("count").alias("count"), _union())
+    )
+
+
+def _union() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")
 
 
 def posting_sketches(feed: DataFrame) -> DataFrame:
     """Per job board and fetch week, a `sketch` of the postings seen."""
-    return (
-        feed.where("job_id IS NOT NULL AND job_publisher IS NOT NULL")
-        .withColumnRenamed("job_publisher", "publisher")
-        .groupBy("publisher", week_start("fetched_at").alias("week_start"))
-        .agg(_distinct_sketch(F.col("job_id")).alias("sketch"))
+    seen = feed.where("job_id IS NOT NULL AND job_publisher IS NOT NULL").withColumns(
+        {"publisher": F.col("job_publisher"), "week_start": week_start("fetched_at")}
     )
+    return _distinct_sketches(seen, "job_id", "publisher", "week_start").drop("count")
 
 
 def merged_sketches(sketches: DataFrame, *by: str) -> DataFrame:
     """One sketch per group, which counts a posting once however many of the parts hold it."""
-    return sketches.groupBy(*by).agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    return sketches.groupBy(*by).agg(_union())
 
 
 def distinct_postings(sketches: DataFrame) -> DataFrame:
@@ -53,12 +66,9 @@ def distinct_postings(sketches: DataFrame) -> DataFrame:
 def employers_per_skill(silver: DataFrame) -> DataFrame:
     """Per skill, the exact number of postings and the estimated number of their employers."""
     named = silver.withColumn("employer", name_key("employer_name"))
-    employers = F.theta_sketch_estimate(_distinct_sketch(F.col("employer")))
-    return (
-        explode_skills(named, "employer")
-        .groupBy("skill")
-        .agg(F.count("*").alias("posting_count"), employers.alias("employers"))
-    )
+    sketches = _distinct_sketches(explode_skills(named, "employer"), "employer", "skill")
+    employers = F.theta_sketch_estimate("sketch").alias("employers")
+    return sketches.select("skill", F.col("count").alias("posting_count"), employers)
 
 
 def salary_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -86,7 +96,7 @@ def frequent_employers(feed: DataFrame, share: float = 0.005, error: float = 0.0
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {math.ceil(2 / threshold)})"
     return (
         feed.where("employer_name IS NOT NULL")
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(employer_name, {size})").alias("sketch"),
             F.count("*").alias("rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs.gold import publish_gold
 from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.refresh import Warehouse
-from hirelake.jobs.silver import merge_into_silver
+from hirelake.jobs.silver import load_postings
 from hirelake.plans.postings import enrich, newest_in_feed
 from hirelake.schemas import JOB_COLUMNS
 from hirelake.sources import dataset
@@ -48,7 +48,7 @@ def warehouse_with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose silver table holds the stored postings."""
     warehouse = empty_warehouse(spark)
-    merge_into_silver(silver_postings(spark, data_dir), warehouse.silver)
+    load_postings(stored_postings(spark, data_dir), warehouse.silver)
     return warehouse
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.jobs.gold import publish_gold, read_gold, read_gold_table
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
-from hirelake.jobs.silver import merge_into_silver, to_silver_rows
+from hirelake.jobs.silver import load_postings
 from hirelake.plans import dashboard, gold, postings
 from hirelake.queries import sql_parts as sql
 from hirelake.queries.common import (
@@ -26,7 +26,7 @@ FIRST_RUN_UNTIL = datetime(2025, 11, 15, tzinfo=UTC)
 
 
 def _merge_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
-    merge_into_silver(to_silver_rows(feed_batch(spark, data_dir), RUN_TIME), warehouse.silver)
+    load_postings(postings.stamp(feed_batch(spark, data_dir), RUN_TIME), warehouse.silver)
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.text import piped
 from hirelake.jobs.ingest import land_responses
-from hirelake.jobs.silver import load_silver, merge_into_silver, read_silver, to_silver_rows
+from hirelake.jobs.silver import load_postings, load_silver, merge_into_silver, read_silver
 from hirelake.jobs.validation import validate_records
 from hirelake.operators.keyed import without_copies
 from hirelake.plans import merges, postings, quality
@@ -160,7 +160,7 @@ SILVER_SCAN_SQL = _silver_sql("job_postings")
 def silver_create(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the feed's batch into a silver table that does not exist yet, which creates it."""
     silver_path = empty_warehouse(spark).silver
-    merge_into_silver(to_silver_rows(feed_batch(spark, data_dir), run_time), silver_path)
+    load_postings(ingest_stamp(spark, data_dir, run_time), silver_path)
     return _flat_silver(spark, silver_path)
 
 

@@ -28,6 +28,8 @@ from hirelake.streaming.warehouse import catch_up_silver, maintain_gold, refresh
 
 DELIVERIES = 3
 
+_PLACE_AND_PAY = ("job_state", "job_city", "job_min_salary", "job_max_salary", "job_salary_period")
+
 
 def _replay(feed: DataFrame, job: Callable[..., StreamingQuery], **options) -> str:
     """Run a job on the whole feed, and return the folder that it wrote to."""
@@ -37,8 +39,10 @@ def _replay(feed: DataFrame, job: Callable[..., StreamingQuery], **options) -> s
     return output
 
 
-def _feed_without_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.posting_feed(spark, data_dir).drop("job_description")
+def _feed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every feed record, with its ids and times and just the job fields that a stream uses."""
+    feed = dataset.posting_feed(spark, data_dir)
+    return feed.select("record_id", "fetched_at", "landed_at", "job_id", *fields)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ INCREMENTAL_REFRESH_SQL = RESPONSES_TO_GOLD_SQL
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand kept current from the feed, less the skills that edited postings have lost."""
     name = "skill_demand"
-    gold_path = _replay(dataset.posting_feed(spark, data_dir), maintain_gold, tables=[name])
+    gold_path = _replay(_feed(spark, data_dir, "job_description"), maintain_gold, tables=[name])
     return read_gold_table(spark, gold_path, name)
 
 
@@ -78,7 +82,7 @@ STREAM_SKILL_DEMAND_SQL = f"SELECT * FROM {sql.skill_demand(f'({DEDUPE_POSTINGS_
 def stream_location_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table kept current as postings arrive, move, and change or lose their pay."""
     name = "location_salary_trend"
-    gold_path = _replay(_feed_without_texts(spark, data_dir), maintain_gold, tables=[name])
+    gold_path = _replay(_feed(spark, data_dir, *_PLACE_AND_PAY), maintain_gold, tables=[name])
     return read_gold_table(spark, gold_path, name)
 
 
@@ -87,7 +91,8 @@ STREAM_LOCATION_SALARY_SQL = f"SELECT * FROM {sql.location_salary(f'({DEDUPE_POS
 
 def stream_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each posting that is not stored yet, made when it first arrives."""
-    feed, stored = dataset.posting_feed(spark, data_dir), dataset.job_postings(spark, data_dir)
+    feed = _feed(spark, data_dir, "job_title", "employer_name", "job_description")
+    stored = dataset.job_postings(spark, data_dir)
     announced = Table(spark, _replay(feed, alerts.announce_new_postings, stored=stored))
     return announced.read().withColumn("skills", piped("skills"))
 
@@ -105,7 +110,7 @@ FROM {sql.extracted("arrivals")}
 def stream_salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving posting whose minimum pay beats its city's average maximum."""
     locations = as_table(location_salary(dataset.job_postings(spark, data_dir)), "locations")
-    feed = _feed_without_texts(spark, data_dir)
+    feed = _feed(spark, data_dir, *_PLACE_AND_PAY)
     return Table(spark, _replay(feed, alerts.alert_on_high_pay, locations=locations)).read()
 
 
@@ -120,7 +125,8 @@ QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY record_id) = 1
 
 def stream_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different ids that led to the same application link within three days of each other."""
-    return Table(spark, _replay(_feed_without_texts(spark, data_dir), alerts.find_reposts)).read()
+    feed = _feed(spark, data_dir, "job_apply_link")
+    return Table(spark, _replay(feed, alerts.find_reposts)).read()
 
 
 STREAM_REPOST_PAIRS_SQL = """
@@ -133,7 +139,7 @@ WHERE a.job_apply_link <> '' AND a.job_id < b.job_id
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and delivery delay per hour of fetch time."""
-    feed = _feed_without_texts(spark, data_dir)
+    feed = _feed(spark, data_dir)
     return Table(spark, _replay(feed, windows.watch_lateness)).read()
 
 
@@ -152,7 +158,7 @@ FROM records GROUP BY window_start
 
 def stream_sliding_state_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings seen per state in a window of seven days that slides daily."""
-    feed = _feed_without_texts(spark, data_dir)
+    feed = _feed(spark, data_dir, "job_state")
     return Table(spark, _replay(feed, windows.count_sliding_demand)).read()
 
 
@@ -166,7 +172,7 @@ WHERE job_id IS NOT NULL AND job_state IS NOT NULL GROUP BY ALL
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's spells on the market, to see relisting after more than a week away."""
-    feed = _feed_without_texts(spark, data_dir)
+    feed = _feed(spark, data_dir)
     return Table(spark, _replay(feed, windows.track_listing_spells)).read()
 
 

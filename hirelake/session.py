@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit the library. Any other session works too."""
+"""A Spark session with settings that suit the library. Others work too, but not Spark Connect."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 type, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of compressed text takes most of a second to search, which is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Aggregates over sketches and vectors fall back to sorting beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -34,6 +34,9 @@ def stream_bronze(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if layout == Layout.JSON:
+        # Such a file bears its fetch time, and Spark would skip one that arrives over a week late.
+        reader = reader.option("maxFileAge", "36500d")
     return _documents(reader, path, layout)
 
 

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -71,13 +70,13 @@ def fold_into(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is read to its end, because that is what commits its state.
-        with cached(summarize(batch)) as fresh:
-            stored = table.latest()
-            if stored is None:
-                table.upsert(combine(fresh), batch_id=batch_id)
-            elif stored.notes["batch_id"] < batch_id:
-                touched = table.matching(fresh, stored).select(fresh.columns)
-                table.upsert(combine(fresh.union(touched)), batch_id=batch_id)
+        # Reading a batch commits its state, so even a repeated one is read, and exactly once.
+        fresh = table.stage(summarize(batch)).rows
+        stored = table.latest()
+        if stored is None:
+            table.upsert(combine(fresh), batch_id=batch_id)
+        elif stored.notes["batch_id"] < batch_id:
+            touched = table.matching(fresh, stored).select(fresh.columns)
+            table.upsert(combine(fresh.union(touched)), batch_id=batch_id)
 
     return handle

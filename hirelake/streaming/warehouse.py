@@ -10,9 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelake.jobs.gold import GOLD_TABLES, RECIPES, publish_gold
 from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold
-from hirelake.jobs.silver import KEY, load_silver, merge_into_silver, to_silver_rows
-from hirelake.operators.keyed import newer_than
-from hirelake.plans.postings import FEED_ORDER, ORIGIN, enrich, newest_in_documents, newest_in_feed
+from hirelake.jobs.silver import KEY, load_silver, merge_into_silver
+from hirelake.operators.keyed import newer_than, newest_per_key
+from hirelake.plans.postings import (
+    FEED_ORDER,
+    ORIGIN,
+    enrich,
+    newest_in_documents,
+    stamp,
+    typed,
+)
+from hirelake.plans.reuse import enrich_new_texts
+from hirelake.schemas import CONTENT_COLUMNS
 from hirelake.sources.bronze import stream_bronze
 from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
@@ -20,13 +29,16 @@ from hirelake.streaming.runner import start
 
 
 @contextmanager
-def _newer_than_stored(batch: DataFrame, table: Table, order: Sequence[str]) -> Iterator[DataFrame]:
-    stored = table.latest()
-    if stored is None:
-        yield batch
+def _compared(
+    batch: DataFrame, table: Table, order: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """The batch rows that are newer than their stored rows, and what is kept about the latter."""
+    version = table.latest()
+    if version is None:
+        yield batch, None
     else:
-        with cached(batch):
-            yield newer_than(batch, table.matching(batch, stored), KEY, order)
+        with cached(batch), cached(table.matching(batch, version).drop(*CONTENT_COLUMNS)) as stored:
+            yield newer_than(batch, stored, KEY, order), stored
 
 
 def maintain_silver(
@@ -43,8 +55,9 @@ def maintain_silver(
     silver = Table(documents.sparkSession, silver_path)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with _newer_than_stored(newest_in_documents(batch), silver, [ORIGIN]) as newer:
-            merge_into_silver(to_silver_rows(newer, run_time, aliases), silver_path)
+        with _compared(newest_in_documents(batch), silver, [ORIGIN]) as (newer, stored):
+            rows = enrich_new_texts(stamp(newer, run_time), stored, aliases)
+            merge_into_silver(rows, silver_path)
 
     return start(documents, merge, silver_path, every)
 
@@ -89,10 +102,13 @@ def maintain_gold(
     spark = feed.sparkSession
     postings = Table(spark, f"{gold_path}/postings", KEY)
     inputs = [column for name in tables for column in RECIPES[name].inputs]
+    fields = {column if column in CONTENT_COLUMNS else "job_description" for column in inputs}
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        with _newer_than_stored(newest_in_feed(batch), postings, FEED_ORDER) as newer:
-            postings.upsert(enrich(newer).select(*KEY, *FEED_ORDER, *inputs))
+        with _compared(newest_per_key(batch, KEY, FEED_ORDER), postings, FEED_ORDER) as (newer, _):
+            rows = enrich(newer) if "job_description" in fields else newer
+            postings.upsert(rows.select(*KEY, *FEED_ORDER, *inputs))
         publish_gold(spark, postings.path, gold_path, tables, incremental=True)
 
-    return start(feed, update, gold_path, every)
+    records = typed(feed, *FEED_ORDER).select(*KEY, *FEED_ORDER, *sorted(fields))
+    return start(records, update, gold_path, every)

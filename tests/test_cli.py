@@ -1,6 +1,7 @@
 """The command line, from fetched responses to the dashboard."""
 
 import json
+import shlex
 import shutil
 
 import pytest
@@ -13,7 +14,7 @@ from hirelake.sources.table import Table
 @pytest.fixture
 def run(spark, capsys):
     def command(line):
-        main(line.split())
+        main(shlex.split(line))
         return capsys.readouterr().out
 
     return command
@@ -33,6 +34,8 @@ def test_each_stage_alone_and_all_together(run, odd_dir, tmp_path):
     backfill = run(f"backfill {warehouse} --aliases {odd_dir}/skill_aliases.parquet")
     assert json.loads(backfill)["updated"] > 0
     assert "cities_hiring" in run(f"dashboard {warehouse} --top-n 5 --state Acme")
+    fits = "SELECT sum(count) = (SELECT count(*) FROM job_postings) FROM experience_requirements"
+    assert "true" in run(f"sql '{fits}' {warehouse}")
 
 
 def test_jobs_on_the_feed(spark, run, odd_dir, tmp_path):

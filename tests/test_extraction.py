@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.functions.education import highest_education
 from hirelake.functions.experience import (
@@ -16,6 +17,7 @@ from hirelake.functions.lexicon import Lexicon, Term, fragment, word_before
 from hirelake.functions.skills import SKILLS, SKILLS_BY_CATEGORY
 from hirelake.plans.aliases import alias_skills
 from hirelake.plans.postings import enrich, with_education, with_min_years, with_skills
+from hirelake.plans.reuse import enrich_new_texts
 from hirelake.schemas import EDUCATION, YEARS
 from tests.support import aliases, evaluate, frame, postings, rows, unordered
 
@@ -208,3 +210,22 @@ def test_own_dictionary_in_one_pass_or_several(spark, terms_per_pass):
         ("job-0", "Native", 1),
         ("job-2", ".NET", 1),
     ]
+
+
+def test_only_new_texts_are_searched_unless_the_rules_have_changed(spark):
+    def ads(*texts):
+        return postings(spark, *({"job_description": text} for text in texts))
+
+    earlier = enrich_new_texts(ads("SQL, 3+ years", "Hive, 9+ years", "dbt"), None)
+    earlier = earlier.withColumn("skills", F.array(F.lit("remembered")))
+    later = ads("SQL, 3+ years", "Zig", None, "Kafka")
+    assert unordered(enrich_new_texts(later, earlier), "job_id", "skills", YEARS) == [
+        ("job-0", ["remembered"], 3),
+        ("job-1", [], None),
+        ("job-2", [], None),
+        ("job-3", ["Kafka"], None),
+    ]
+    renewed = enrich_new_texts(later, earlier, aliases(spark, ("Zig", "zig", True)))
+    assert unordered(renewed, *later.columns) == unordered(later)
+    skills = [found for _, found in unordered(renewed, "job_id", "skills")]
+    assert skills == [["SQL"], ["Zig"], [], ["Kafka"]]

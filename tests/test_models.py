@@ -129,7 +129,7 @@ def test_city_indexes_solve_the_regression(spark, any_dir):
     cities = Counter(levels(posting)[0] for posting in known)
     usual = mean(effects[city] for city in cities.elements())
     expected = {
-        city[1:]: (count, pytest.approx(math.exp(effects[city] - usual), rel=1e-6))
+        city[1:]: (count, pytest.approx(math.exp(effects[city] - usual), rel=1e-8))
         for city, count in cities.items()
     }
     assert {row[:2]: row[2:] for row in rows(models.city_pay_index(spark, any_dir))} == expected

@@ -135,7 +135,7 @@ def test_ridge_with_and_without_a_broadcast(spark, max_broadcast_levels):
     exact = np.linalg.solve(design.T @ design + 5 * np.eye(5), design.T @ [y for _, y in cases])
     observations = frame(spark, "levels array<string>, y double", cases)
     found = fit_open_levels(observations, 5, max_broadcast_levels)
-    assert dict(rows(found, "level", "effect")) == pytest.approx(dict(zip(names, exact)), abs=1e-7)
+    assert dict(rows(found, "level", "effect")) == pytest.approx(dict(zip(names, exact)), abs=1e-9)
 
 
 def variations(chance, sizes, count):

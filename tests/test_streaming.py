@@ -1,5 +1,6 @@
 """The streaming jobs with late records, restarts and repeated batches. All records are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -160,12 +161,14 @@ def test_a_restarted_silver_stream_reads_only_new_files(spark, tmp_path):
     assert unordered(silver, "job_id", "city") == [("a", "new"), ("b", "y")]
 
 
-def test_silver_from_a_stream_of_json_files(spark, tmp_path):
+def test_a_json_file_counts_however_late_it_arrives(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for job_id in "ab":
-        (tmp_path / "inbox" / f"{job_id}.json").write_text(document({"job_id": job_id}, indent=2))
-    documents = stream_bronze(spark, f"{tmp_path}/inbox", Layout.JSON, files_per_batch=1)
-    maintain_silver(documents, f"{tmp_path}/silver").awaitTermination()
+    for job_id, fetched_at in {"a": at(), "b": at(days=-400)}.items():
+        file = tmp_path / "inbox" / f"{job_id}.json"
+        file.write_text(document({"job_id": job_id}, indent=2))
+        os.utime(file, (fetched_at.timestamp(),) * 2)
+        documents = stream_bronze(spark, f"{tmp_path}/inbox", Layout.JSON, files_per_batch=1)
+        maintain_silver(documents, f"{tmp_path}/silver").awaitTermination()
     assert unordered(read_silver(spark, f"{tmp_path}/silver"), "job_id") == [("a",), ("b",)]
 
 
