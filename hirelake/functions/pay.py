@@ -21,23 +21,29 @@ def annual_amount(salary: Column, periods: Column) -> Column:
 
 
 def money_totals(amount: str) -> list[Column]:
-    """Aggregates `<amount>_cents` and `<amount>_excess`, whose sum is a column's total.
+    """Aggregates from which `money_sum` and `mean_to_the_cent` give a column's total and mean.
 
     Cents are added as integers, so totals can be merged and subtracted without drift. A double of
-    10^16 or more has no cents left; such junk goes into the excess instead of overflowing the sum.
+    10^16 or more has no cents left; such junk is added up apart, instead of overflowing the sum.
     """
     cents = (F.col(amount).try_cast("decimal(18,2)") * 100).cast("decimal(18,0)")
-    excess = F.when(cents.isNull(), F.col(amount))
+    junk = F.when(cents.isNull(), F.col(amount))
     return [
         F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(38,0)").alias(f"{amount}_cents"),
-        F.coalesce(F.sum(excess), F.lit(0.0)).alias(f"{amount}_excess"),
+        F.coalesce(F.sum(junk), F.lit(0.0)).alias(f"{amount}_junk"),
+        F.count(junk).alias(f"{amount}_junk_count"),
     ]
 
 
+def _junk(amount: str) -> Column:
+    # Taking doubles back out of a sum can leave a residue, which must not outlast them.
+    return F.expr(f"if({amount}_junk_count > 0, {amount}_junk, 0D)")
+
+
 def money_sum(*amounts: str) -> Column:
     """The combined total of columns that `money_totals` summed, as a double."""
     cents = sum(F.col(f"{amount}_cents") for amount in amounts)
-    return cents.cast("double") / 100 + sum(F.col(f"{amount}_excess") for amount in amounts)
+    return cents.cast("double") / 100 + sum(map(_junk, amounts))
 
 
 def mean_to_the_cent(amount: str, count: str) -> Column:
@@ -45,4 +51,4 @@ def mean_to_the_cent(amount: str, count: str) -> Column:
     cents = f"{amount}_cents"
     # Integer division: a decimal quotient would be rounded twice.
     mean_cents = F.expr(f"(2 * {cents} + if({cents} < 0, -{count}, {count})) div (2 * {count})")
-    return F.round(mean_cents / 100 + F.col(f"{amount}_excess") / F.col(count), 2)
+    return F.round(mean_cents / 100 + _junk(amount) / F.col(count), 2)

@@ -28,19 +28,18 @@ def land_responses(responses: DataFrame, bronze_path: str) -> IngestReport:
     """Append the successful responses that bronze does not hold yet, with bodies unchanged."""
     spark = responses.sparkSession
     dated = responses.withColumn("fetch_date", utc_date("fetched_at"))
-    total, rejected, first_date, last_date = (
+    day = F.unix_date("fetch_date")
+    total, rejected, first_day, last_day = (
         dated.select("response_id", "fetch_date", "status")
         .distinct()
-        .select(F.count("*"), F.count_if(is_rejected()), F.min("fetch_date"), F.max("fetch_date"))
+        .select(F.count("*"), F.count_if(is_rejected()), F.min(day), F.max(day))
         .first()
     )
 
     fresh = accepted_responses(dated)
     if files.exists(spark, bronze_path):
         # A response that has landed before lies under its own date, so other dates are not read.
-        landed = read_bronze(spark, bronze_path).where(
-            F.col("fetch_date").between(first_date, last_date)
-        )
+        landed = read_bronze(spark, bronze_path).where(day.between(first_day, last_day))
         fresh = fresh.join(landed.select("response_id"), "response_id", "left_anti")
     # Rebalancing gathers each date into few files, yet splits a date that is too big for one task.
     fresh.hint("rebalance", "fetch_date").write.parquet(

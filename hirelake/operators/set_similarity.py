@@ -5,6 +5,8 @@ by leaving out a few items. Of all sets that contain that intersection the small
 similar, so each set needs only the k smallest supersets of each of its large subsets.
 
 A long set has too many subsets, and finds its neighbours through MinHash bands instead.
+
+Candidates far outnumber sets, so both searches move only numbers until the best pairs are known.
 """
 
 import math
@@ -24,51 +26,72 @@ MIN_HASHES = 128
 MISS_CHANCE = 0.02
 
 # A set's id holds its size above this many bits of its hash, so smaller sets sort first.
-_HASH_BITS = 56
+_HASH_BITS = 50
 
 
-def nearest_sets(sets: DataFrame, k: int, threshold: float) -> DataFrame:
+def nearest_sets(sets: DataFrame, universe: int, k: int, threshold: float) -> DataFrame:
     """For each set, up to `k` `other` sets whose `similarity` is highest and reaches `threshold`.
 
-    `sets` has one row per distinct sorted array `items` and is evaluated several times.
+    `sets` has one row per distinct sorted array `items` of numbers from 0 to below `universe`, and
+    is evaluated several times.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
+    if universe << _HASH_BITS >= 2**63:
+        raise ValueError(f"the ids leave no room for sets of {universe} items")
     bound = Fraction(str(threshold))
     longest = _longest_short_set(bound)
-    sized = sets.select("items", F.array_size("items").alias("size"))
+    size = F.array_size("items")
+    hashed = F.shiftrightunsigned(F.xxhash64("items"), 64 - _HASH_BITS)
+    set_id = F.shiftleft(size.cast("bigint"), _HASH_BITS) + hashed
+    sets = sets.select("items", size.alias("size"), set_id.alias("id"))
 
-    found = _by_subsets(sized.where(F.col("size") <= longest), k, bound, longest)
-    long_sets = sized.where(F.col("size") > longest).count()
+    pairs = _by_subsets(sets.where(F.col("size") <= longest), k, bound, longest)
+    long_sets = sets.where(F.col("size") > longest).count()
     if long_sets:
-        found = found.union(_by_bands(sized, k, threshold, longest, long_sets))
-    return first_per_key(found, ["items"], [F.desc("similarity"), "other"], k)
+        in_reach = sets.where(F.col("size") > longest * threshold)
+        banded = stored(_band_keys(in_reach, universe, threshold, long_sets))
+        pairs = pairs.union(_by_bands(banded, universe, k, threshold, longest))
+    return _with_items(_best_pairs(pairs, k), sets, threshold)
 
 
-def _droppable(size: int, bound: Fraction) -> int:
-    return size - math.ceil(size * bound)
+def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    # Two sets may meet several times, and the highest value is their true similarity.
+    once = pairs.groupBy("id", "other_id").agg(F.max("at_least").alias("at_least"))
+    return first_per_key(once, ["id"], [F.desc("at_least"), "other_id"], k)
 
 
-def _longest_short_set(bound: Fraction) -> int:
-    def is_long(size: int) -> bool:
-        subsets = sum(math.comb(size, dropped) for dropped in range(_droppable(size, bound) + 1))
-        return subsets > MAX_SUBSETS or size << _HASH_BITS >= 2**63
+def _with_items(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs as sets again. These are compared in full, so equal hashes never mislead."""
+    similarity = _jaccard(F.array_size(F.array_intersect("items", "other")))
+    return (
+        pairs.join(sets, "id")
+        .join(sets.selectExpr("id AS other_id", "items AS other"), "other_id")
+        .select("items", "other", similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
 
-    return next(size for size in count(1) if is_long(size + 1))
 
+def _jaccard(shared: Column) -> Column:
+    sizes = F.shiftright("id", _HASH_BITS) + F.shiftright("other_id", _HASH_BITS)
+    return shared / (sizes - shared)
 
-def _size_in(set_id: str) -> Column:
-    return F.shiftright(set_id, _HASH_BITS)
 
+def _close_pairs(candidates: DataFrame, shared: Column, threshold: float) -> DataFrame:
+    """The `id` and `other_id` of different sets, and the similarity that they have `at_least`."""
+    scored = candidates.select("id", "other_id", _jaccard(shared).alias("at_least"))
+    return scored.where((F.col("id") != F.col("other_id")) & (F.col("at_least") >= threshold))
 
-def _neighbours(candidates: DataFrame, threshold: float) -> DataFrame:
-    shared = F.array_size(F.array_intersect("items", "other"))
-    similarity = shared / (F.array_size("items") + F.array_size("other") - shared)
-    return (
-        candidates.where("items != other")
-        .select("items", "other", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+
+def _droppable(size: int, bound: Fraction) -> int:
+    return size - math.ceil(size * bound)
+
+
+def _longest_short_set(bound: Fraction) -> int:
+    def subsets(size: int) -> int:
+        return sum(math.comb(size, dropped) for dropped in range(_droppable(size, bound) + 1))
+
+    return next(size for size in count(1) if subsets(size + 1) > MAX_SUBSETS)
 
 
 def _subsets(sets: DataFrame, bound: Fraction, longest: int) -> DataFrame:
@@ -101,58 +124,55 @@ def _subsets(sets: DataFrame, bound: Fraction, longest: int) -> DataFrame:
 
 
 def _by_subsets(sets: DataFrame, k: int, bound: Fraction, longest: int) -> DataFrame:
-    # Subsets far outnumber sets, so only numbers are shuffled until the best pairs are known.
-    hashed = F.shiftrightunsigned(F.xxhash64("items"), 64 - _HASH_BITS)
-    sets = sets.withColumn("id", F.shiftleft(F.col("size").cast("bigint"), _HASH_BITS) + hashed)
-    # The sets are distinct, so the vocabulary bounds how many of them can share a subset.
+    # The sets are distinct, so the universe bounds how many of them can share a subset.
     supersets = Window.partitionBy("key").orderBy("id")
     all_of_them = supersets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     smallest = F.array(*(F.nth_value("id", place).over(all_of_them) for place in range(1, k + 2)))
-    # Two sets meet at every subset that they share. The largest gives their true similarity.
-    at_least = F.col("kept") / (_size_in("id") + _size_in("other_id") - F.col("kept"))
-    pairs = (
+    candidates = (
         _subsets(sets, bound, longest)
         .withColumn("smallest", smallest)
         .withColumn("other_id", F.explode_outer("smallest"))
-        .select("id", "other_id", at_least.alias("at_least"))
-        .where((F.col("id") != F.col("other_id")) & (F.col("at_least") >= float(bound)))
-        .repartition("id")
-        .groupBy("id", "other_id")
-        .agg(F.max("at_least").alias("at_least"))
     )
-    best = first_per_key(pairs, ["id"], [F.desc("at_least"), "other_id"], k)
-    others = sets.selectExpr("id AS other_id", "items AS other")
-    return _neighbours(best.join(sets, "id").join(others, "other_id"), float(bound))
+    return _close_pairs(candidates, F.col("kept"), float(bound))
 
 
-def _band_keys(sets: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _words(universe: int) -> range:
+    """The numbers of the 64-bit words that hold a set as `bits`."""
+    return range(math.ceil(universe / 64))
+
+
+def _band_keys(sets: DataFrame, universe: int, threshold: float, crowd: int) -> DataFrame:
     """One row per set and `key` of a MinHash band."""
     # Wider bands keep unrelated sets apart as their number grows; more bands keep up the recall.
     width = max(4, math.ceil(math.log(crowd, 3)))
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**width)))
-    min_hash = "array_min(transform(items, item -> hash(seed, item)))"
+    add_item = "(bits, item) -> bits | shiftleft(1L, item % 64)"
+    words = ", ".join(
+        f"aggregate(filter(items, item -> item div 64 = {word}), 0L, {add_item})"
+        for word in _words(universe)
+    )
+    min_hash = "seed -> array_min(transform(items, item -> hash(seed, item)))"
     drawn = f"place -> hashes[pmod(hash(band, place), {MIN_HASHES})]"
     return (
-        sets.selectExpr("*", f"transform(sequence(1, {MIN_HASHES}), seed -> {min_hash}) AS hashes")
+        sets.selectExpr("*", f"array({words}) AS bits")
+        .selectExpr("*", f"transform(sequence(1, {MIN_HASHES}), {min_hash}) AS hashes")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("items", "size", f"xxhash64(transform(sequence(1, {width}), {drawn})) AS key")
+        .selectExpr("id", "size", "bits", f"xxhash64(transform(sequence(1, {width}), {drawn})) key")
     )
 
 
-def _by_bands(sets: DataFrame, k: int, threshold: float, longest: int, long_sets: int) -> DataFrame:
-    in_reach = sets.where(F.col("size") > longest * threshold)
-    banded = stored(_band_keys(in_reach, threshold, long_sets))
+def _by_bands(banded: DataFrame, universe: int, k: int, threshold: float, short: int) -> DataFrame:
+    shared = F.expr(" + ".join(f"bit_count(bits[{n}] & other_bits[{n}])" for n in _words(universe)))
 
     def search(probes: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.select("key", F.col("items").alias("other"))
-        return _neighbours(salted_join(probes, others, ["key"], ["items"]), threshold)
+        others = members.selectExpr("key", "id AS other_id", "bits AS other_bits")
+        return _close_pairs(salted_join(probes, others, ["key"], ["id"]), shared, threshold)
 
     # In a crowd of near copies a few members serve everyone. Only the sets that are still short of
     # neighbours after meeting those go on to meet all members of their bands.
-    probes = banded.where(F.col("size") > longest)
-    hosts = first_per_key(banded, ["key"], [F.xxhash64("key", "items")], k + 1)
+    probes = banded.where(F.col("size") > short)
+    hosts = first_per_key(banded, ["key"], [F.xxhash64("key", "id")], k + 1)
     quick = materialize(search(probes, hosts).distinct())
-    served = quick.groupBy("items").count().where(F.col("count") >= k)
-    found = quick.union(search(probes.join(served, "items", "left_anti"), banded))
-    both_ways = "stack(2, items, other, other, items) AS (items, other)"
-    return found.selectExpr(both_ways, "similarity").distinct()
+    served = quick.groupBy("id").count().where(F.col("count") >= k)
+    found = quick.union(search(probes.join(served, "id", "left_anti"), banded))
+    return found.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "at_least")

@@ -33,7 +33,7 @@ def similar_postings(
     itself = sets.select("items", F.col("items").alias("other"), F.lit(1.0).alias("similarity"))
     suggestion = F.struct("similarity", "similar_job_id")
     suggestions = (
-        itself.union(nearest_sets(sets, k, threshold))
+        itself.union(nearest_sets(sets, len(skills), k, threshold))
         .join(sets.toDF("other", "ids"), "other")
         .withColumn("similar_job_id", F.explode("ids"))
         .groupBy("items")

@@ -48,4 +48,4 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     Compressed text is small on disk but slow to search, so a few files would keep one core busy.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table

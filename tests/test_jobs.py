@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hirelake.jobs.backfill import backfill_skills
-from hirelake.jobs.gold import GOLD_TABLES, publish_gold, read_gold, stale_tables
+from hirelake.jobs.gold import GOLD_TABLES, publish_gold, read_gold, read_gold_table, stale_tables
 from hirelake.jobs.ingest import IngestReport, check_documents, land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
 from hirelake.jobs.silver import MergeReport, load_silver, merge_into_silver, read_silver
@@ -146,6 +146,14 @@ def test_a_run_that_stops_in_gold_is_finished_by_the_next(spark, warehouse, monk
     assert_gold_fits_silver(spark, warehouse)
 
 
+def test_absurd_salaries_leave_no_trace_once_they_are_corrected(spark, warehouse):
+    name = "location_salary_trend"
+    for pay in ({"a": 1e300, "b": 1e20}, {"a": 0.01}, {"b": 0.02}):
+        merge(spark, warehouse, *(offer(job_id, None, "Waco", pay[job_id]) for job_id in pay))
+        publish_gold(spark, warehouse.silver, warehouse.gold, [name], incremental=True)
+    assert rows(read_gold_table(spark, warehouse.gold, name)) == [("TX", "Waco", 2, 0.02, 0.02)]
+
+
 def test_gold_from_another_silver_table_is_rebuilt_and_not_corrected(spark, warehouse, tmp_path):
     other = Warehouse.under(f"{tmp_path}/other")
     merge(spark, other, offer("a", "SQL", "Waco", 1))

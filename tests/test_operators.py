@@ -157,7 +157,7 @@ def test_nearest_sets(cluster, sizes, share):
 
     sets = variations(random.Random(6), sizes, 200)
     table = frame(cluster, "items array<int>", [(sorted(items),) for items in sets])
-    found = rows(nearest_sets(table, k=3, threshold=0.7))
+    found = rows(nearest_sets(table, universe=90, k=3, threshold=0.7))
     assert all(a != b and 0.7 <= similarity == jaccard(a, b) for a, b, similarity in found)
     assert len({(tuple(a), tuple(b)) for a, b, _ in found}) == len(found)
     assert max(Counter(tuple(a) for a, _, _ in found).values()) == 3
