@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import computed_once, constant
+from hirelake.functions.text import computed_once, constant, look_up
 
 # Spelled out because the meaning of \b differs between Java versions.
 _WORD_CHARACTER = r"[\p{javaLetterOrDigit}_]"
@@ -29,7 +29,7 @@ _PLAIN = re.compile(r"[A-Za-z0-9]+(?: [A-Za-z0-9]+)*")
 # Terms that share this many leading characters are searched for together.
 _STEM_LENGTH = 6
 
-_CHECKS_BY_CUE = "map<string, array<struct<entry: int, outline: string, pattern: string>>>"
+_CHECKS = "array<struct<entry: int, outline: string, pattern: string>>"
 
 
 def _outline_of(text: Column) -> Column:
@@ -155,20 +155,21 @@ class Lexicon:
         return F.coalesce(F.transform(in_order, lambda entry: labels[entry]), F.array())
 
     def _entries_in(self, text: Column, prepared: Column) -> Column:
-        outline = prepared["outline"]
+        def in_outline(piece: Column) -> Column:
+            # Bytes are searched faster than text.
+            return F.contains(prepared["outline"].cast("binary"), piece.cast("binary"))
 
         def checks_for(cues: Column, by_cue: dict[str, list[dict]]) -> Column:
-            checks = constant(by_cue, _CHECKS_BY_CUE)
-            return F.transform(cues, lambda cue: checks[cue])
+            return F.transform(cues, lambda cue: look_up(cue, by_cue, _CHECKS))
 
         def passes(check: Column) -> Column:
             confirmed = check["pattern"].isNull() | F.rlike(text, check["pattern"])
-            return outline.contains(check["outline"]) & confirmed
+            return in_outline(check["outline"]) & confirmed
 
         stems = constant(list(self._by_stem), "array<string>")
         candidates = F.concat(
             checks_for(prepared["words"], self._by_word),
-            checks_for(F.filter(stems, lambda stem: outline.contains(stem)), self._by_stem),
+            checks_for(F.filter(stems, in_outline), self._by_stem),
         )
         return F.filter(F.flatten(F.array_compact(candidates)), passes)["entry"]
 

@@ -1,10 +1,9 @@
 """The built-in skill dictionary."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from hirelake.functions.lexicon import Lexicon, fragment, word_before
-from hirelake.functions.text import constant
+from hirelake.functions.text import look_up
 
 # Category, then canonical skill name, then the terms that signal the skill. A plain string must
 # stand as a whole word. A posting's skills are listed in this order.
@@ -149,4 +148,4 @@ CATEGORY_OF_SKILL = {
 
 def skill_category(skill: Column | str) -> Column:
     """The category of a built-in skill; null for a skill from a user's own dictionary."""
-    return F.try_element_at(constant(CATEGORY_OF_SKILL, "map<string,string>"), skill)
+    return look_up(skill, CATEGORY_OF_SKILL, "string")

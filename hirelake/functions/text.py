@@ -2,7 +2,8 @@
 
 import json
 import string
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def look_up(key: Column | str, values: Mapping[str, object], value_type: str) -> Column:
+    """The value for a key, or null. Spark walks through a map, so this one is cut up by hash."""
+    key = F.col(key) if isinstance(key, str) else key
+    buckets = [{} for _ in range(len(values) + 1)]
+    for name, value in values.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    return constant(buckets, f"array<map<string, {value_type}>>")[F.crc32(key) % len(buckets)][key]
+
+
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once per row however often `use` refers to it.
 

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import constant
+from hirelake.functions.text import constant, look_up
 from hirelake.operators.skew import fits_broadcast
 from hirelake.sources.scratch import materialize
 
@@ -50,8 +50,9 @@ def cooccurrence_matrix(rows: DataFrame, items: str, vocabulary: Sequence[str])
 
 def item_numbers(items: Column | str, vocabulary: Sequence[str]) -> Column:
     """A set of items as its ascending places in the vocabulary, from 0; others are left out."""
-    numbers = constant({item: place for place, item in enumerate(vocabulary)}, "map<string,int>")
-    return F.sort_array(F.array_compact(F.transform(items, lambda item: numbers[item])))
+    places = {item: place for place, item in enumerate(vocabulary)}
+    numbers = F.transform(items, lambda item: look_up(item, places, "int"))
+    return F.sort_array(F.array_compact(numbers))
 
 
 def frequent_itemsets(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
 from hirelake.operators.keyed import first_per_key, not_in, with_keys_of
-from hirelake.operators.skew import salted_join
+from hirelake.operators.skew import fits_broadcast, salted_join
 from hirelake.plans.postings import enrich, typed, with_annual_pay
 from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table
@@ -50,10 +50,17 @@ def alert_on_high_pay(
     """
     alerts = Table(feed.sparkSession, output_path)
     benchmark = locations.where(F.col("posting_count") >= min_postings)
-    columns = ["job_id", "record_id", "state", "city", "min_salary_annual"]
+    is_small = fits_broadcast(benchmark)
+    place = ["state", "city"]
+    columns = ["job_id", "record_id", *place, "min_salary_annual"]
+
+    def with_benchmark(batch: DataFrame) -> DataFrame:
+        if is_small:
+            return batch.join(F.broadcast(benchmark), place)
+        return salted_join(batch.distinct(), benchmark, place, spread_by=["record_id"])
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
-        high = batch.join(benchmark, ["state", "city"]).where("min_salary_annual > avg_max_salary")
+        high = with_benchmark(batch).where("min_salary_annual > avg_max_salary")
         with cached(first_per_key(high, ["job_id"], ["record_id"])) as first:
             alerts.upsert(_untold(first, alerts, ["job_id"]).select(*columns, "avg_max_salary"))
 

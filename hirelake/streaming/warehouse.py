@@ -12,14 +12,7 @@ from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold
 from hirelake.jobs.silver import KEY, load_silver, merge_into_silver
 from hirelake.operators.keyed import newer_than, newest_per_key
-from hirelake.plans.postings import (
-    FEED_ORDER,
-    ORIGIN,
-    enrich,
-    newest_in_documents,
-    stamp,
-    typed,
-)
+from hirelake.plans.postings import FEED_ORDER, ORIGIN, enrich, newest_in_documents, stamp, typed
 from hirelake.plans.reuse import enrich_new_texts
 from hirelake.schemas import CONTENT_COLUMNS
 from hirelake.sources.bronze import stream_bronze

@@ -10,6 +10,7 @@ from hirelake.jobs.gold import read_gold
 from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.refresh import Warehouse, refresh
 from hirelake.jobs.silver import read_silver
+from hirelake.operators import skew
 from hirelake.sources.bronze import Layout, stream_bronze
 from hirelake.sources.table import Table
 from hirelake.streaming import alerts, windows
@@ -109,7 +110,9 @@ def test_a_new_posting_is_announced_once(spark, replay):
     assert replay.stored("job_id", "record_id", "skills") == [("", 6, []), ("a", 1, ["SQL"])]
 
 
-def test_high_pay_raises_one_alert(spark, replay):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_high_pay_raises_one_alert(spark, replay, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     schema = "state string, city string, posting_count bigint, avg_max_salary double"
     locations = frame(spark, schema, [("TX", "Austin", 5, 100.0), ("TX", "Waco", 4, 1.0)])
     first = [seen(1, "a", **paying("100")), seen(2, "b", **paying("101"))]
