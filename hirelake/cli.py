@@ -20,7 +20,7 @@ from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
 from hirelake.jobs.silver import load_silver, read_silver
 from hirelake.jobs.validation import validate_records
 from hirelake.jobs.views import register_views
-from hirelake.plans.dashboard import DEFAULT_TOP_N, snapshot
+from hirelake.plans.dashboard import DEFAULT_TOP_N, MAX_TOP_N, snapshot
 from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
 from hirelake.sources.bronze import Layout, stream_bronze
@@ -30,6 +30,9 @@ from hirelake.streaming.warehouse import maintain_gold, maintain_silver, refresh
 
 Arguments = argparse.Namespace
 
+# How much of a result is printed. With --output, all of it is stored.
+PRINTED_ROWS = 200
+
 FEED_JOBS = {
     "gold": maintain_gold,
     "new-postings": alerts.announce_new_postings,
@@ -80,7 +83,7 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(100, truncate=60)
+        result.show(PRINTED_ROWS, truncate=60)
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> dict:
@@ -130,9 +133,11 @@ def run_validate(spark: SparkSession, args: Arguments) -> dict:
 
 
 def run_dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Deliver the dashboard's panels from gold."""
+    """Deliver the dashboard's panels from gold, or print the top of each."""
     page = snapshot(read_gold(spark, args.warehouse.gold), args.top_n, args.state)
-    _deliver(page.orderBy(page.panel == "locations", "panel", "position"), args)
+    if not args.output:
+        page = page.where(page.position <= MAX_TOP_N)
+    _deliver(page.orderBy(page.panel != "kpi", "panel", "position"), args)
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> None:

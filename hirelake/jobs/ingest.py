@@ -15,6 +15,9 @@ from hirelake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Up to this many dates, a file per task and date is cheaper than another shuffle of the bodies.
+FEW_DATES = 3
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -41,10 +44,10 @@ def land_responses(responses: DataFrame, bronze_path: str) -> IngestReport:
         # A response that has landed before lies under its own date, so other dates are not read.
         landed = read_bronze(spark, bronze_path).where(day.between(first_day, last_day))
         fresh = fresh.join(landed.select("response_id"), "response_id", "left_anti")
-    # Rebalancing gathers each date into few files, yet splits a date that is too big for one task.
-    fresh.hint("rebalance", "fetch_date").write.parquet(
-        bronze_path, mode="append", partitionBy="fetch_date"
-    )
+    if total and last_day - first_day >= FEW_DATES:
+        # This gathers each date into few files, yet splits a date that is too big for one task.
+        fresh = fresh.hint("rebalance", "fetch_date")
+    fresh.write.parquet(bronze_path, mode="append", partitionBy="fetch_date")
 
     report = IngestReport(accepted=total - rejected, rejected=rejected)
     log.info("%s: %s", bronze_path, report)

@@ -25,7 +25,8 @@ def is_held_out() -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-case words of a text; none for null."""
-    return F.regexp_extract_all(F.lower(F.nvl(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    lowered = F.lower(F.nvl(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(r"\p{javaLetterOrDigit}+"), 0)
 
 
 def tagged(name: str, values: Column) -> Column:

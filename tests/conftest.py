@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     # The time zone is far from UTC and has daylight saving, since no result may depend on it.
     session = build_session(
         "hirelake-tests",
-        master="local[*]",
+        master="local[*, 2]",
         settings={
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -52,6 +52,12 @@ def test_employers_per_skill(spark, any_dir):
     assert sorted(rows(estimates.approx_employers_per_skill(spark, any_dir))) == exact
 
 
+def test_a_skill_without_named_employers_has_none(spark):
+    values = [(None, ["SQL"]), (" ", ["SQL", "dbt"]), ("a", ["dbt"]), (" A", ["dbt"])]
+    silver = frame(spark, "employer_name string, skills array<string>", values)
+    assert sorted(rows(sketches.employers_per_skill(silver))) == [("SQL", 2, 0), ("dbt", 3, 1)]
+
+
 def test_salary_quantiles(spark, any_dir):
     pay = defaultdict(list)
     for posting in stated_silver(any_dir):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from hirelake.jobs.backfill import backfill_skills
@@ -51,6 +52,22 @@ def test_landing_keeps_bodies_and_adds_each_response_once(spark, warehouse):
     assert Path(warehouse.bronze, "fetch_date=2025-10-06").is_dir()
 
 
+def test_tasks_that_fail_halfway_and_run_again_lose_and_repeat_nothing(spark, warehouse):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    def unreliable(table):
+        return table.mapInArrow(fail_at_first_attempt, table.schema)
+
+    stored = enrich(postings(spark, *[{"job_description": "SQL"}] * 9))
+    fetched = responses(spark, *({"body": document({"job_id": f"job-{n}"})} for n in range(6, 12)))
+    merge_into_silver(unreliable(stored), warehouse.silver)
+    assert refresh(unreliable(fetched), warehouse).merge == MergeReport(3, 3, 3, untouched=6)
+    assert rows(read_gold_table(spark, warehouse.gold, "skill_demand")) == [("SQL", 6)]
+
+
 def test_corrupt_documents_are_quarantined_unchanged(spark, warehouse, tmp_path):
     bodies = [document({}), '{"data": ', ""]
     land_responses(responses(spark, *({"body": body} for body in bodies)), warehouse.bronze)

@@ -1,11 +1,13 @@
 """Stored tables and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hirelake.sources import table as table_module
-from hirelake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from hirelake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from hirelake.sources.table import Table
 from tests.support import frame, unordered
 
@@ -71,3 +73,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize(spark.range(5)).count() == 5
     assert shared in spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "trial").startswith(shared)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
