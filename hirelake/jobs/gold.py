@@ -89,7 +89,7 @@ def _publish(silver: Table, source: Version, gold_path: str, incremental: bool,
     # Rounded averages cannot be corrected, so their exact sums are stored beside them.
     totals = Table(silver.spark, f"{published.path}_totals") if recipe.finish else published
 
-    since = _built_from(totals, silver, source) if incremental else None
+    since = _built_from(totals, silver) if incremental else None
     if since:
         moved = recipe.totals(silver.changes(since, source, recipe.inputs), [SIGN])
         totals.replace(apply_changes(totals.read(), moved, recipe.keys, recipe.count), **notes)
@@ -100,10 +100,8 @@ def _publish(silver: Table, source: Version, gold_path: str, incremental: bool,
     log.info("%s: published from silver version %d", published.path, source.number)
 
 
-def _built_from(totals: Table, silver: Table, current: Version) -> Version | None:
-    """The version of this silver table that the stored totals stand for, if there is one."""
+def _built_from(totals: Table, silver: Table) -> Version | None:
+    """The version of this silver table that the stored totals stand for, if it is still there."""
     stored = totals.latest()
-    if stored is None or stored.notes["silver_version"] > current.number:
-        return None
-    version = silver.version(stored.notes["silver_version"])
-    return version if content_id(version) == stored.notes["silver_content"] else None
+    version = stored and silver.earlier(stored.notes["silver_version"])
+    return version if version and content_id(version) == stored.notes["silver_content"] else None

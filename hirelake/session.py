@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Aggregates over sketches and vectors fall back to sorting beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One refresh generates more classes than Spark keeps by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing a Python call site for every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

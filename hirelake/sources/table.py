@@ -60,9 +60,14 @@ class Table:
         name = files.last_name_matching(self.spark, f"{self.path}/version-*.json")
         return self._load(f"{self.path}/{name}") if name else None
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, by default the current one."""
-        found = self.latest() if number is None else self._load(self._version_path(number))
+    def earlier(self, number: int) -> Version | None:
+        """The version with that number, or None if there is none or it has been cleared away."""
+        path = self._version_path(number)
+        return self._load(path) if files.exists(self.spark, path) else None
+
+    def version(self) -> Version:
+        """The current version of a table that has to exist."""
+        found = self.latest()
         if found is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return found

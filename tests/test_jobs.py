@@ -180,6 +180,15 @@ def test_gold_from_another_silver_table_is_rebuilt_and_not_corrected(spark, ware
     assert_gold_fits_silver(spark, warehouse)
 
 
+def test_gold_is_rebuilt_when_the_silver_version_behind_it_was_cleared_away(spark, warehouse):
+    merge(spark, warehouse, offer("a", "SQL", "Waco", 1))
+    catch_up_gold(spark, warehouse)
+    merge(spark, warehouse, offer("b", "dbt", "Austin", 2))
+    min(Path(warehouse.silver).glob("version-*.json")).unlink()
+    catch_up_gold(spark, warehouse, incremental=True)
+    assert_gold_fits_silver(spark, warehouse)
+
+
 def test_a_backfill_adds_skills_once_and_later_loads_keep_them(spark, warehouse):
     jobs = [{"job_id": "a", "job_description": "Zig, SQL, Ada"}, {"job_id": "b"}]
     fetched = responses(spark, {"body": document(*jobs)})

@@ -34,7 +34,7 @@ def test_upserts_shadow_older_rows_and_leave_readers_alone(spark, table):
     table.upsert(cities(spark, (3, "Denver")))
     assert unordered(table.read()) == [(1, "Austin"), (2, None), (3, "Denver")]
     assert unordered(opened_earlier) == [(1, "Austin"), (2, "Boston")]
-    assert unordered(table.read(table.version(2))) == [(1, "Austin"), (2, None), (3, "Chicago")]
+    assert unordered(table.read(table.earlier(2))) == [(1, "Austin"), (2, None), (3, "Chicago")]
     asked = cities(spark, (3, ""), (4, ""))
     assert unordered(table.matching(asked, table.version())) == [(3, "Denver")]
 
@@ -64,7 +64,7 @@ def test_many_folders_are_combined_and_a_large_first_one_is_kept(
     table.upsert(cities(spark, (4, None)))
     assert len(table.version().folders) == folders
     assert table.read().count() == 4 + others
-    changes = table.changes(table.version(2), table.version(), ["city"])
+    changes = table.changes(table.earlier(2), table.version(), ["city"])
     assert unordered(changes) == [(2, "Boston", -1), (2, "Denver", 1), (4, None, 1)]
 
 
