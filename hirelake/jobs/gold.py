@@ -5,7 +5,9 @@ what is stored can tell which tables are behind, and which changes they have yet
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +18,7 @@ from hirelake.operators.totals import SIGN, apply_changes
 from hirelake.parallel import side_by_side
 from hirelake.plans import gold
 from hirelake.schemas import YEARS
+from hirelake.sources.scratch import cached
 from hirelake.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
@@ -44,6 +47,11 @@ RECIPES = {
 GOLD_TABLES = tuple(RECIPES)
 
 
+def inputs_of(tables: Iterable[str]) -> list[str]:
+    """The silver columns that the named gold tables are built from."""
+    return [column for name in tables for column in RECIPES[name].inputs]
+
+
 def read_gold_table(spark: SparkSession, gold_path: str, name: str) -> DataFrame:
     """One published gold table."""
     return Table(spark, f"{gold_path}/{name}").read()
@@ -66,42 +74,66 @@ def stale_tables(spark: SparkSession, silver_path: str, gold_path: str) -> list[
 
 
 def publish_gold(
-    spark: SparkSession,
-    silver_path: str,
-    gold_path: str,
-    tables: Iterable[str] = GOLD_TABLES,
-    incremental: bool = False,
+    spark: SparkSession, silver_path: str, gold_path: str, tables: Iterable[str] = GOLD_TABLES
+) -> None:
+    """Rebuild the named gold tables, all from the same silver version."""
+    silver = Table(spark, silver_path)
+    source = silver.version()
+    totals = {name: RECIPES[name].totals(silver.read(source), []) for name in tables}
+    _store(spark, gold_path, totals, source)
+
+
+def correct_gold(
+    spark: SparkSession, silver_path: str, gold_path: str, tables: Iterable[str] = GOLD_TABLES
 ) -> None:
-    """Replace the named gold tables, each as a whole and all from the same silver version.
+    """Give the result of `publish_gold`, from only the postings inserted or modified since.
 
-    With `incremental`, a table's stored sums are corrected by the postings that were inserted or
-    modified since it was published. The result is the same as that of a rebuild.
+    A table that cannot be traced to a version of this silver table is rebuilt.
     """
     silver = Table(spark, silver_path)
-    publish = partial(_publish, silver, silver.version(), gold_path, incremental)
-    side_by_side(spark, *(partial(publish, name) for name in tables))
+    source = silver.version()
+
+    def corrected(name: str, changes: DataFrame) -> DataFrame:
+        recipe, totals = RECIPES[name], _totals_table(spark, gold_path, name).read()
+        return apply_changes(totals, recipe.totals(changes, [SIGN]), recipe.keys, recipe.count)
+
+    standing_at = defaultdict(list)
+    for name in tables:
+        standing_at[_built_from(_totals_table(spark, gold_path, name), silver)].append(name)
+    if None in standing_at:
+        publish_gold(spark, silver_path, gold_path, standing_at.pop(None))
+    # Unless a run has stopped halfway, all tables stand at one version and share one comparison.
+    for number, names in standing_at.items():
+        changes = silver.changes(silver.earlier(number), source, inputs_of(names))
+        with cached(changes) if len(names) > 1 else nullcontext():
+            _store(spark, gold_path, {name: corrected(name, changes) for name in names}, source)
+
+
+def _store(
+    spark: SparkSession, gold_path: str, totals: Mapping[str, DataFrame], source: Version
+) -> None:
+    """Replace gold tables, each as a whole, given their sums for a version of silver."""
+    notes = {"silver_version": source.number, "silver_content": content_id(source)}
 
+    def store(name: str) -> None:
+        table = _totals_table(spark, gold_path, name)
+        table.replace(totals[name], **notes)
+        if finish := RECIPES[name].finish:
+            Table(spark, f"{gold_path}/{name}").replace(finish(table.read()), **notes)
+        log.info("%s/%s: published from silver version %d", gold_path, name, source.number)
+
+    side_by_side(spark, *(partial(store, name) for name in totals))
 
-def _publish(silver: Table, source: Version, gold_path: str, incremental: bool, name: str) -> None:
-    recipe = RECIPES[name]
-    notes = {"silver_version": source.number, "silver_content": content_id(source)}
-    published = Table(silver.spark, f"{gold_path}/{name}")
-    # Rounded averages cannot be corrected, so their exact sums are stored beside them.
-    totals = Table(silver.spark, f"{published.path}_totals") if recipe.finish else published
 
-    since = _built_from(totals, silver) if incremental else None
-    if since:
-        moved = recipe.totals(silver.changes(since, source, recipe.inputs), [SIGN])
-        totals.replace(apply_changes(totals.read(), moved, recipe.keys, recipe.count), **notes)
-    else:
-        totals.replace(recipe.totals(silver.read(source), []), **notes)
-    if recipe.finish:
-        published.replace(recipe.finish(totals.read()), **notes)
-    log.info("%s: published from silver version %d", published.path, source.number)
+def _totals_table(spark: SparkSession, gold_path: str, name: str) -> Table:
+    # Rounded averages cannot be corrected, so their exact sums are stored beside them.
+    suffix = "_totals" if RECIPES[name].finish else ""
+    return Table(spark, f"{gold_path}/{name}{suffix}")
 
 
-def _built_from(totals: Table, silver: Table) -> Version | None:
-    """The version of this silver table that the stored totals stand for, if it is still there."""
+def _built_from(totals: Table, silver: Table) -> int | None:
+    """The number of the silver version that the stored totals stand for, if it is still there."""
     stored = totals.latest()
     version = stored and silver.earlier(stored.notes["silver_version"])
-    return version if version and content_id(version) == stored.notes["silver_content"] else None
+    fits = version and content_id(version) == stored.notes["silver_content"]
+    return version.number if fits else None

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.jobs.gold import publish_gold, stale_tables
+from hirelake.jobs.gold import correct_gold, publish_gold, stale_tables
 from hirelake.jobs.ingest import IngestReport, land_responses
 from hirelake.jobs.silver import MergeReport, load_silver
 
@@ -42,7 +42,8 @@ def catch_up_gold(
     that changed silver stopped halfway, and the present one has changed nothing.
     """
     behind = stale_tables(spark, warehouse.silver, warehouse.gold)
-    publish_gold(spark, warehouse.silver, warehouse.gold, behind, incremental)
+    publish = correct_gold if incremental else publish_gold
+    publish(spark, warehouse.silver, warehouse.gold, behind)
     return behind
 
 

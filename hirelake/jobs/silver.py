@@ -92,9 +92,13 @@ def _with_bookkeeping(batch: DataFrame) -> DataFrame:
 def load_postings(
     postings: DataFrame, silver_path: str, aliases: DataFrame | None = None
 ) -> MergeReport:
-    """Enrich typed and stamped postings, also with the skills of `aliases`, and merge them."""
+    """Enrich typed and stamped postings, also with the skills of `aliases`, and merge them.
+
+    Their ids are read twice, so that a small batch does not shuffle the whole table.
+    """
     silver = Table(postings.sparkSession, silver_path)
-    stored = silver.read() if silver.latest() else None
+    version = silver.latest()
+    stored = silver.matching(postings, version) if version else None
     return merge_into_silver(enrich_new_texts(postings, stored, aliases), silver_path)
 
 
@@ -107,5 +111,8 @@ def load_silver(
     aliases: DataFrame | None = None,
 ) -> MergeReport:
     """Merge the newest version of every posting in a bronze folder into silver."""
-    newest = newest_in_documents(read_bronze(spark, bronze_path, layout))
-    return load_postings(stamp(newest, run_time), silver_path, aliases)
+    newest = stamp(newest_in_documents(read_bronze(spark, bronze_path, layout)), run_time)
+    silver = Table(spark, silver_path)
+    # All of bronze covers most of silver, so narrowing that down is not worth a second parse.
+    stored = silver.read() if silver.latest() else None
+    return merge_into_silver(enrich_new_texts(newest, stored, aliases), silver_path)

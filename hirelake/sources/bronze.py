@@ -9,6 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from hirelake import schemas
 from hirelake.functions.dates import utc_date
 
+# Documents are often named after their fetch time. Hadoop cannot open a local file with a colon in
+# its name as long as it looks for a checksum file beside it.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Layout(StrEnum):
     """How a bronze folder holds its documents."""
@@ -44,7 +51,8 @@ def _documents(reader: DataFrameReader | DataStreamReader, path: str, layout: La
     if Layout(layout) is Layout.PARQUET:
         return reader.schema(schemas.BRONZE).parquet(path)
     modified = F.col("_metadata.file_modification_time")
-    return reader.text(path, wholetext=True).select(
+    texts = reader.options(**_NO_LOCAL_CHECKSUMS).text(path, wholetext=True)
+    return texts.select(
         F.col("_metadata.file_name").alias("response_id"),
         modified.alias("fetched_at"),
         F.col("value").alias("body"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.jobs.gold import GOLD_TABLES, RECIPES, publish_gold
+from hirelake.jobs.gold import GOLD_TABLES, correct_gold, inputs_of
 from hirelake.jobs.ingest import land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold
 from hirelake.jobs.silver import KEY, load_silver, merge_into_silver
@@ -94,14 +94,14 @@ def maintain_gold(
     """
     spark = feed.sparkSession
     postings = Table(spark, f"{gold_path}/postings", KEY)
-    inputs = [column for name in tables for column in RECIPES[name].inputs]
+    inputs = inputs_of(tables)
     fields = {column if column in CONTENT_COLUMNS else "job_description" for column in inputs}
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with _compared(newest_per_key(batch, KEY, FEED_ORDER), postings, FEED_ORDER) as (newer, _):
             rows = enrich(newer) if "job_description" in fields else newer
             postings.upsert(rows.select(*KEY, *FEED_ORDER, *inputs))
-        publish_gold(spark, postings.path, gold_path, tables, incremental=True)
+        correct_gold(spark, postings.path, gold_path, tables)
 
     records = typed(feed, *FEED_ORDER).select(*KEY, *FEED_ORDER, *sorted(fields))
     return start(records, update, gold_path, every)

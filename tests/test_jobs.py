@@ -9,7 +9,14 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from hirelake.jobs.backfill import backfill_skills
-from hirelake.jobs.gold import GOLD_TABLES, publish_gold, read_gold, read_gold_table, stale_tables
+from hirelake.jobs.gold import (
+    GOLD_TABLES,
+    correct_gold,
+    publish_gold,
+    read_gold,
+    read_gold_table,
+    stale_tables,
+)
 from hirelake.jobs.ingest import IngestReport, check_documents, land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
 from hirelake.jobs.silver import MergeReport, load_silver, merge_into_silver, read_silver
@@ -78,7 +85,7 @@ def test_corrupt_documents_are_quarantined_unchanged(spark, warehouse, tmp_path)
 
 def test_silver_from_a_folder_of_json_files(spark, warehouse):
     bodies = {
-        "older.json": document({"job_id": "a"}, {"job_id": "b"}, {"job_id": None}, indent=2),
+        "at 09:30.json": document({"job_id": "a"}, {"job_id": "b"}, {"job_id": None}, indent=2),
         "newer.json": document({"job_id": "a", "job_description": "SQL, 3+ years, MBA"}, indent=2),
         "cut off.json": document({"job_id": "c"}, {"job_id": "d"})[:-9],
         "empty.json": "",
@@ -167,7 +174,7 @@ def test_absurd_salaries_leave_no_trace_once_they_are_corrected(spark, warehouse
     name = "location_salary_trend"
     for pay in ({"a": 1e300, "b": 1e20}, {"a": 0.01}, {"b": 0.02}):
         merge(spark, warehouse, *(offer(job_id, None, "Waco", pay[job_id]) for job_id in pay))
-        publish_gold(spark, warehouse.silver, warehouse.gold, [name], incremental=True)
+        correct_gold(spark, warehouse.silver, warehouse.gold, [name])
     assert rows(read_gold_table(spark, warehouse.gold, name)) == [("TX", "Waco", 2, 0.02, 0.02)]
 
 

@@ -167,7 +167,7 @@ def test_a_restarted_silver_stream_reads_only_new_files(spark, tmp_path):
 def test_a_json_file_counts_however_late_it_arrives(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for job_id, fetched_at in {"a": at(), "b": at(days=-400)}.items():
-        file = tmp_path / "inbox" / f"{job_id}.json"
+        file = tmp_path / "inbox" / f"{fetched_at:%Y-%m-%d %H:%M}.json"
         file.write_text(document({"job_id": job_id}, indent=2))
         os.utime(file, (fetched_at.timestamp(),) * 2)
         documents = stream_bronze(spark, f"{tmp_path}/inbox", Layout.JSON, files_per_batch=1)
