@@ -1,5 +1,7 @@
 """The years of experience that a text asks for, and the ranges they are reported in."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ NOT_FOUND = "Not Found"
 EXPERIENCE_RANGES = (*RANGE_LIMITS, NOT_FOUND)
 
 
+def _first_number(text: Column, phrase: str) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(f"(?i){phrase}"), 1), 0).try_cast("double")
+
+
 def years_candidates(text: Column) -> Column:
     """An array with an element per phrase: the number in its first match, or null.
 
@@ -43,16 +49,15 @@ def years_candidates(text: Column) -> Column:
     then looked up in those words instead of in the whole text.
     """
 
-    def first_number(phrase: str, excerpt: Column) -> Column:
+    def candidate(phrase: str, excerpt: Column) -> Column:
         whole_text = F.when(excerpt.rlike(f"(?i){_PLAIN_YEARS}"), text)
-        searched = excerpt if phrase in _NUMBER_FIRST else whole_text
-        return F.get(F.regexp_extract_all(searched, F.lit(f"(?i){phrase}")), 0).cast("double")
+        return _first_number(excerpt if phrase in _NUMBER_FIRST else whole_text, phrase)
 
     # Matching ahead keeps overlapping phrases: "3-5+ years" holds two.
     scan = rf"(?i)\D*(?=({'|'.join([*_NUMBER_FIRST, _PLAIN_YEARS])})|)\d*"
     return computed_once(
         F.array_join(F.regexp_extract_all(text, F.lit(scan), 1), "|"),
-        lambda excerpt: F.array(*(first_number(p, excerpt) for p in YEARS_PHRASES.values())),
+        lambda excerpt: F.array(*(candidate(p, excerpt) for p in YEARS_PHRASES.values())),
     )
 
 
@@ -72,9 +77,14 @@ def is_entry_level(text: Column) -> Column:
     return _holds_any(text, *ENTRY_LEVEL_CLAIMS, ZERO_YEARS_PHRASE)
 
 
-def min_years(text: Column) -> Column:
-    """The smallest candidate; without any, 0 for an entry-level job and otherwise null."""
-    return F.coalesce(F.array_min(years_candidates(text)), F.when(claims_entry_level(text), 0.0))
+def min_years(text: Column, more_phrases: Iterable[str] = ()) -> Column:
+    """The smallest candidate; without any, 0 for an entry-level job and otherwise null.
+
+    Each of `more_phrases` is a regex of the caller's own, whose first group is a further candidate.
+    """
+    own = F.array(*(_first_number(text, phrase) for phrase in more_phrases))
+    stated = F.array_min(F.concat(years_candidates(text), own))
+    return F.coalesce(stated, F.when(claims_entry_level(text), 0.0))
 
 
 def experience_range(years: Column) -> Column:

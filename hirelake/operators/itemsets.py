@@ -25,14 +25,14 @@ def with_item_vector(rows: DataFrame, items: str, vocabulary: Sequence[str]) ->
 
 
 def cooccurrence(rows: DataFrame, items: str, vocabulary: Sequence[str]) -> DataFrame:
-    """Per `item`, the array `together`: how many rows hold it with each word of the vocabulary.
+    """Per `item` of the vocabulary, the array `together`: how many rows hold it with each word.
 
     Rows are added up as vectors before the shuffle, so no pair of items ever becomes a row.
     """
     return (
         with_item_vector(rows.select(items), items, vocabulary)
         .select(F.explode_outer(items).alias("item"), "features")
-        .where(F.col("item").isNotNull())
+        .where(look_up("item", dict.fromkeys(vocabulary, True), "boolean"))
         .groupBy("item")
         .agg(Summarizer.numNonZeros(F.col("features")).alias("together"))
         .withColumn("together", vector_to_array("together").cast("array<bigint>"))

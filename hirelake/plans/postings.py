@@ -1,5 +1,6 @@
 """From raw job records to silver rows: typing, de-duplication, stamping and extraction."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import lru_cache
 
@@ -87,10 +88,13 @@ def with_skills(
 
 
 def with_min_years(
-    postings: DataFrame, text_col: str = "job_description", output_col: str = YEARS
+    postings: DataFrame,
+    text_col: str = "job_description",
+    output_col: str = YEARS,
+    more_phrases: Iterable[str] = (),
 ) -> DataFrame:
     """Add the least number of years of experience that the text asks for."""
-    return postings.withColumn(output_col, min_years(F.col(text_col)))
+    return postings.withColumn(output_col, min_years(F.col(text_col), more_phrases))
 
 
 def with_education(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import sketches
+from hirelake.plans.skill_network import skill_pairs
 from hirelake.queries import estimates, skills, sql_parts
 from tests.support import START, frame, rows, run_sql, stated_silver, table_rows
 
@@ -81,6 +82,12 @@ def test_frequent_employers_among_far_more_than_the_sketch_holds(spark):
     assert dict(rows(sketches.frequent_employers(deliveries))) == pytest.approx(exact, abs=100)
 
 
+def test_pairs_are_counted_among_the_named_skills_only(spark):
+    silver = frame(spark, "skills array<string>", [(["SQL", "dbt", "Ada"],), (["Ada"],), ([],)])
+    assert rows(skill_pairs(silver)) == [("SQL", "dbt", 1, 1, 1, 3)]
+    assert rows(skill_pairs(silver, ["SQL", "Ada"])) == [("Ada", "SQL", 1, 2, 1, 1.5)]
+
+
 def skill_graph(folder):
     edges = defaultdict(Counter)
     for posting in stated_silver(folder):

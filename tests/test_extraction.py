@@ -144,11 +144,11 @@ def test_education(spark):
 
 
 def test_callers_choose_the_columns_and_the_rules(spark):
-    ads = frame(spark, "ad string", [("Rust for 2+ years, and a welder's ticket",)])
+    ads = frame(spark, "ad string", [("Rust for 2+ years or 1.5 yrs, and a welder's ticket",)])
     ads = with_skills(ads, "ad", "tools", Lexicon([("Rust", [word_before("rust", "year")])]))
-    ads = with_min_years(ads, "ad", "years")
+    ads = with_min_years(ads, "ad", "years", more_phrases=[r"([\d.]+) yrs"])
     ads = with_education(ads, "ad", "papers", Lexicon([("Trade", [fragment("weld")])]))
-    assert rows(ads, "tools", "years", "papers") == [(["Rust"], 2, "Trade")]
+    assert rows(ads, "tools", "years", "papers") == [(["Rust"], 1.5, "Trade")]
 
 
 def test_texts_of_megabytes_are_read_to_their_end(spark):
