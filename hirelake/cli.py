@@ -17,6 +17,7 @@ from hirelake.jobs.backfill import backfill_skills
 from hirelake.jobs.gold import GOLD_TABLES, publish_gold, read_gold
 from hirelake.jobs.ingest import check_documents, land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
+from hirelake.jobs.reports import REPORTS, publish_report
 from hirelake.jobs.silver import load_silver, read_silver
 from hirelake.jobs.validation import validate_records
 from hirelake.jobs.views import register_views
@@ -46,6 +47,7 @@ FEED_JOBS = {
 OPTIONS = {
     "job": {"choices": FEED_JOBS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'list'"},
+    "reports": {"choices": REPORTS, "nargs": "+", "metavar": "NAME", "help": ", ".join(REPORTS)},
     "statement": {"help": "Spark SQL on job_postings and the gold tables"},
     "--warehouse": {"type": Warehouse.under, "help": "folder of all layers"},
     "--responses": {"help": "Parquet table of fetched responses"},
@@ -140,6 +142,12 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     _deliver(page.orderBy(page.panel != "kpi", "panel", "position"), args)
 
 
+def run_report(spark: SparkSession, args: Arguments) -> dict:
+    """Publish reports or models from silver, each as a table."""
+    made = [publish_report(spark, args.warehouse.silver, args.to, name) for name in args.reports]
+    return {"published": [table for tables in made for table in tables]}
+
+
 def run_sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL of your own on silver and gold."""
     register_views(spark, args.warehouse)
@@ -181,6 +189,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]
     "backfill": (run_backfill, "--warehouse --aliases"),
     "validate": (run_validate, "--feed --to"),
     "dashboard": (run_dashboard, "--warehouse [--top-n] [--state] [--output]"),
+    "report": (run_report, "reports --warehouse --to"),
     "sql": (run_sql, "statement --warehouse [--output]"),
     "stream-bronze": (
         run_stream_bronze,

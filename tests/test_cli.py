@@ -34,6 +34,8 @@ def test_each_stage_alone_and_all_together(run, odd_dir, tmp_path):
     backfill = run(f"backfill {warehouse} --aliases {odd_dir}/skill_aliases.parquet")
     assert json.loads(backfill)["updated"] > 0
     assert "cities_hiring" in run(f"dashboard {warehouse} --top-n 5 --state Acme")
+    report = run(f"report skill_pairs {warehouse} --to {tmp_path}/reports")
+    assert json.loads(report) == {"published": ["skill_pairs"]}
     fits = "SELECT sum(count) = (SELECT count(*) FROM job_postings) FROM experience_requirements"
     assert "true" in run(f"sql '{fits}' {warehouse}")
 

@@ -1,29 +1,42 @@
-"""Every query against its SQL statement, on realistic, odd and empty tables."""
+"""Every query against its SQL statement, on realistic, odd and empty tables.
+
+A query that is also a report is run once more as such, on odd postings in a stored silver table.
+"""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from hirelake.jobs.reports import REPORTS, publish_report
 from hirelake.queries.catalog import QUERIES
+from hirelake.queries.common import warehouse_with_silver
+from hirelake.sources.table import Table
 from tests.support import as_if_large, in_order, run_sql, table_rows
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
 CASES = [
     *(("realistic", name) for name in STATED),
     *((tables, name) for tables in ("odd", "empty") for name in QUERIES),
+    *(("stored", name) for name in REPORTS),
 ]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, odd_dir, empty_dir):
     """Per selected case, the results from Spark and from SQL. Small queries run well together."""
-    folders = {"realistic": data_dir, "odd": odd_dir, "empty": empty_dir}
+    folders = {"realistic": data_dir, "odd": odd_dir, "empty": empty_dir, "stored": odd_dir}
+    warehouse = warehouse_with_silver(spark, odd_dir)
+
+    def report(name):
+        table, *_ = publish_report(spark, warehouse.silver, warehouse.gold, name)
+        return Table(spark, f"{warehouse.gold}/{table}").read()
 
     def run(tables, name):
         query, folder = QUERIES[name], folders[tables]
         session = as_if_large(spark) if tables == "odd" else spark
-        return query.run(session, folder).toArrow(), query.sql and run_sql(query.sql, folder)
+        result = report(name) if tables == "stored" else query.run(session, folder)
+        return result.toArrow(), query.sql and run_sql(query.sql, folder)
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
