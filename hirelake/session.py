@@ -1,6 +1,8 @@
 """A Spark session with settings that suit the library. Others work too, but not Spark Connect."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "hirelake",
@@ -30,3 +34,17 @@ def build_session(
     """Start a session, or return the running one. Without `master`, spark-submit decides it."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the settings that the user has left open."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

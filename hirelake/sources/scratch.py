@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from hirelake.session import with_defaults
 from hirelake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a small cached frame keeps all shuffle partitions, and is written as that many files.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -57,7 +61,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
     The lineage stays, so what a lost executor held is computed again.
     """
-    frame.persist()
+    with with_defaults(frame.sparkSession, _COALESCE_CACHES):
+        frame.persist()
     try:
         frame.write.format("noop").mode("append").save()
         yield frame

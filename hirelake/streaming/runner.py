@@ -1,12 +1,11 @@
 """Starting streams, and making their batches safe to repeat."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.session import with_defaults
 from hirelake.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -20,25 +19,14 @@ _STATE_SETTINGS = {
     # Counting the keys would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SETTINGS_LOCK = threading.Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user has left open. A stream copies them when it starts."""
-    defaults = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _SETTINGS_LOCK:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    # State partitions are never coalesced, and Spark's 200 are too many for one machine.
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
 def start(
@@ -54,7 +42,8 @@ def start(
         .option("checkpointLocation", f"{output_path}/checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    # A stream copies the settings when it starts.
+    with with_defaults(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.start()
 
 

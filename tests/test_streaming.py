@@ -145,6 +145,18 @@ def test_gold_takes_back_what_an_edit_removes_and_ignores_older_versions(spark,
     assert unordered(gold.location_salary_trend) == [("TX", "Austin", 2, 25, 25)]
 
 
+def test_a_small_batch_gives_few_files_however_many_partitions_are_set(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    settings = session.conf.getAll
+    replay = Replay(session, tmp_path)
+    for first in (0, 100):
+        replay.deliver([seen(number, str(number)) for number in range(first, first + 100)])
+        replay.run(maintain_gold, tables=["experience_requirements"])
+    assert len(list(Path(replay.output, "postings").rglob("*.parquet"))) == 2
+    assert session.conf.getAll == settings
+
+
 def in_city(response_id, days, **cities):
     jobs = ({"job_id": job_id, "job_city": city} for job_id, city in cities.items())
     return {"response_id": response_id, "fetched_at": at(days=days), "body": document(*jobs)}
