@@ -1,0 +1,29 @@
+"""Expressions over the array of one row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, and not again for each element of a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def span(start: Column, end: Column) -> Column:
+    """The positions from `start` up to, but not including, `end`."""
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def covered_length(spans: Column) -> Column:
+    """How many positions lie in at least one of the spans."""
+
+    def state(total: Column, end: Column) -> Column:
+        return F.struct(total.cast("long").alias("total"), end.cast("long").alias("end"))
+
+    def add(so_far: Column, following: Column) -> Column:
+        end = F.greatest(so_far["end"], following["end"])
+        return state(so_far["total"] + end - F.greatest(so_far["end"], following["start"]), end)
+
+    return F.aggregate(F.sort_array(spans), state(F.lit(0), F.lit(0)), add)["total"]
