@@ -22,7 +22,7 @@ REPEAT_WINDOW = 5
 RULES = {
     "too_few_words": "n_words < 10",
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
+    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_chars > 30 * word_chars",
     "many_symbols": "100 * n_symbols > 25 * n_words",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 15 * n_words",
@@ -85,16 +85,20 @@ def measure(docs: DataFrame) -> DataFrame:
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    def characters_in(parts: Column) -> Column:
+        return F.length(F.concat_ws("", parts))
+
     def characters_besides(others: str) -> Column:
         return F.length(F.regexp_replace(text, f"{others}+", ""))
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": characters_in(words),
         "n_symbols": characters_besides(r"[^#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.size(lines),
+        "dup_line_chars": characters_in(lines) - characters_in(F.array_distinct(lines)),
         "n_letters": characters_besides(r"[^\p{L}\p{M}]"),
         "n_capitals": characters_besides(r"\P{Lu}"),
         "n_bullet_lines": lines_like(r"^\s*+[-*•‣◦]\s"),
