@@ -30,11 +30,11 @@ class Ftrl:
     accumulated gradient stays within `l1`, which is what keeps the model small.
     """
 
-    alpha: float = 10.0
-    beta: float = 0.05
-    l1: float = 0.1
+    alpha: float = 2.0
+    beta: float = 1.0
+    l1: float = 0.3
     l2: float = 0.0
-    epochs: int = 4
+    epochs: int = 8
 
     def fit(self, rows: Sequence[SparseRow], labels: Sequence[int], size: int) -> SparseRow:
         """The weights that are not zero, after `epochs` passes in a fixed shuffled order."""

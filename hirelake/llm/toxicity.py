@@ -23,10 +23,10 @@ from hirelake.sources.scratch import small_frame, stored
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 200_000
-SHARD_CHARS = 12_000_000
+SHARD_CHARS = 8_000_000
 
 # Inflected forms of a word share their first letters, so these stems count as unigrams too.
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(3, 9)
 
 # The offsets of the words in a bigram, a trigram and two skip-grams.
 GRAMS = ((0, 1), (0, 1, 2), (0, 2), (0, 3))
@@ -39,14 +39,18 @@ _RANGE = 1 << 21
 _BIAS = 2 * _RANGE
 N_FEATURES = _BIAS + 1
 
-# Short texts are scaled as if they had this many words more, so that no single word decides.
-_EXTRA_WORDS = 50
+# Each gram is taken to have been seen this often in either class, which discounts rare ones.
+_PRIOR_TEXTS = 10
+# What an example costs a shard besides its text.
 _ROW_CHARS = 100
 _WEIGHTS = "feature bigint, weight double"
 
 
 def featurize(texts: pa.Array) -> Iterator[SparseRow]:
-    """Each text's counts of hashed grams, divided by the root of its length, and the bias."""
+    """Each text's hashed grams, valued at 1 + ln(count), and the bias.
+
+    Values are not divided by the length, so a long harmless text cannot dilute an insult.
+    """
     chunks, rows = split_words(texts)
     coded = chunks.dictionary_encode()
     bare = pc.replace_substring_regex(coded.dictionary, r"[^\pL\pM\pN]+", " ")
@@ -65,7 +69,7 @@ def featurize(texts: pa.Array) -> Iterator[SparseRow]:
         grams = [_grams(unigrams[0], offsets) for offsets in GRAMS]
         slots = np.concatenate([_slots(unigrams), _slots(grams) + _RANGE, np.int32([_BIAS])])
         features, counts = np.unique(slots, return_counts=True)
-        values = counts.astype(np.float32) / math.sqrt(len(own) + _EXTRA_WORDS)
+        values = 1 + np.log(counts, dtype=np.float32)
         values[np.searchsorted(features, _RANGE) :] *= GRAM_VALUE
         values[-1] = 1
         yield SparseRow(features, values)
@@ -147,7 +151,7 @@ def train_toxicity(
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
         rows = [row for part in slices(shard.to_batches()) for row in featurize(part["text"])]
-        features, weights = learner.fit(rows, shard["toxic"].to_pylist(), N_FEATURES)
+        features, weights = _fit_by_relevance(rows, shard["toxic"].to_pylist(), learner)
         return pa.table({"feature": features, "weight": weights.astype(np.float64)})
 
     return ToxicityModel.from_table(
@@ -161,6 +165,25 @@ def train_toxicity(
     )
 
 
+def _fit_by_relevance(rows: list[SparseRow], toxic: list[int], learner: Ftrl) -> SparseRow:
+    """Fit on values scaled by how much commoner a gram is in toxic texts, and undo the scaling.
+
+    Everyday words then stay out of the model, and few labels are enough to find the telling ones.
+    See Wang and Manning, "Baselines and Bigrams" (2012).
+    """
+    seen = np.full((2, N_FEATURES), _PRIOR_TEXTS, np.float32)
+    shares = np.bincount(toxic, minlength=2) / len(toxic)
+    for row, label in zip(rows, toxic):
+        seen[label, row.features] += 1 / shares[label]
+    relevance = np.log(seen[1] / seen[0]).clip(0) / 2
+    relevance[_BIAS] = 1
+    for place, (features, values) in enumerate(rows):
+        scaled = values * relevance[features]
+        rows[place] = SparseRow(features[scaled > 0], scaled[scaled > 0])
+    features, weights = learner.fit(rows, toxic, N_FEATURES)
+    return SparseRow(features, weights * relevance[features])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per input row, repeated or not: `doc_id`, `score`, and `predicted` 1 from `threshold` on."""
     scored = docs.select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
