@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.sources.scratch import materialize
 
 _BLOCK = "_block"
+_STRETCH_ROWS = 256
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -77,6 +78,21 @@ def with_position(
     return counted.select(*rows.columns, F.col("running_total").alias("position"))
 
 
+def with_following(rows: DataFrame, order: Sequence[Column | str], column: str, n: int) -> DataFrame:
+    """Add `following`, a column's values in the next `n` rows. Beyond the last row they are null."""
+    size = max(_STRETCH_ROWS, n)
+    # A row near the start of its stretch is also lent to the stretch before.
+    stretches = F.sequence(F.expr(f"(position - {n}) DIV {size}"), F.expr(f"position DIV {size}"))
+    stretch = Window.partitionBy("_stretch").orderBy("position")
+    return (
+        with_position(rows, order)
+        .withColumn("_stretch", F.explode(stretches))
+        .withColumn("following", F.array(*(F.lead(column, k + 1).over(stretch) for k in range(n))))
+        .where(f"_stretch = position DIV {size}")
+        .select(*rows.columns, "following")
+    )
+
+
 def with_run_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], compared: Sequence[str]
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 Observations hold `levels`, the names of the features that are 1, and the target `y`.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,12 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.itemsets import cooccurrence_matrix
-from hirelake.operators.ordering import with_position
-from hirelake.operators.skew import salted_join
+from hirelake.operators.skew import salt
 from hirelake.sources.scratch import materialize, small_frame
 
-# A vector with this many entries takes 8 MB.
-MAX_BROADCAST_LEVELS = 1_000_000
 # Iterations end when the residual has shrunk to this share of what it was.
 TOLERANCE = 1e-10
 
@@ -39,81 +37,66 @@ def fit_known_levels(
     return small_frame(observations.sparkSession, EFFECTS, [names, gram[seen, seen], effects])
 
 
-def fit_open_levels(
-    observations: DataFrame, penalty: float, max_broadcast_levels: int = MAX_BROADCAST_LEVELS
-) -> DataFrame:
+def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
     """The `effect` and `count` of each level, when the levels come from the data. No intercept.
 
     Conjugate gradients solve (X'X + penalty I) effect = X'y to more digits than MLlib's line search
-    reaches. The sparse matrix X'X always stays in a table. The vectors that it is multiplied with
-    are sent to the tasks while they are short enough, and beyond that they are tables too.
+    reaches. The matrix and the vectors are all tables. The matrix is partitioned once, with a common
+    level's cells salted over all tasks, so an iteration moves only the vector.
     """
     gram = materialize(
         _by_level(observations)
         .withColumn("other", F.explode("levels"))
         .groupBy("level", "other")
         .agg(F.count("*").alias("together"), F.sum("y").alias("total"))
+        .withColumn("salt", salt(observations, ["level"]))
+    )
+    on_diagonal = F.col("level") == F.col("other")
+    levels = gram.groupBy("other").agg(
+        F.sum(F.when(on_diagonal, F.col("together"))).alias("count"),
+        F.sum(F.when(on_diagonal, F.col("total"))).alias("residual"),
+        F.collect_set("salt").alias("salts"),
     )
-    levels = gram.where("level = other").selectExpr("level", "together AS count", "total")
-    solve = _solve_by_broadcasts if levels.count() <= max_broadcast_levels else _solve_by_joins
-    return solve(gram.drop("total"), levels, penalty)
+    tasks = max(gram.rdd.getNumPartitions(), 1)
+    matrix = gram.drop("total").repartition(tasks, "other", "salt").persist()
+    try:
+        return _conjugate_gradients(matrix, levels.withColumnRenamed("other", "level"), penalty, tasks)
+    finally:
+        matrix.unpersist()
 
 
 def _by_level(observations: DataFrame) -> DataFrame:
     return observations.withColumn("level", F.explode("levels"))
 
 
-def _solve_by_broadcasts(gram: DataFrame, levels: DataFrame, penalty: float) -> DataFrame:
-    numbered = with_position(levels, ["level"]).withColumn("index", F.col("position") - 1)
-    matrix = materialize(
-        gram.join(numbered.selectExpr("level AS other", "index"), "other")
-        .groupBy("level")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "together"))).alias("cells"))
-        .join(numbered, "level")
-    )
-
-    def with_vector(vector: np.ndarray) -> DataFrame:
-        # As a subquery, the numbers reach every task without becoming part of the plan.
-        sent = small_frame(gram.sparkSession, "vector array<double>", [[vector]])
-        return matrix.withColumn("vector", sent.scalar())
-
-    def per_level(rows: DataFrame, value: str) -> np.ndarray:
-        entries = rows.selectExpr("index", f"double({value}) AS value").toArrow()
-        return entries.sort_by("index")["value"].to_numpy()
-
-    product = "aggregate(cells, 0D, (total, cell) -> total + cell.together * vector[cell.index])"
-    residual, diagonal = per_level(matrix, "total"), per_level(matrix, "count") + penalty
-    effects, direction = np.zeros_like(residual), residual / diagonal
-    norm = first_norm = residual @ direction
-    while norm > first_norm * TOLERANCE**2:
-        image = per_level(with_vector(direction), product) + penalty * direction
-        step = norm / (direction @ image)
-        effects, residual = effects + step * direction, residual - step * image
-        norm, previous_norm = residual @ (residual / diagonal), norm
-        direction = residual / diagonal + direction * norm / previous_norm
-    return with_vector(effects).selectExpr("level", "count", "vector[index] AS effect")
-
-
-def _solve_by_joins(gram: DataFrame, levels: DataFrame, penalty: float) -> DataFrame:
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    scaled = residual / (F.col("count") + penalty)
-    state = levels.selectExpr("level", "count", "0D effect", "total residual", "0D direction")
-    first_norm = previous_norm = None
+def _conjugate_gradients(matrix: DataFrame, levels: DataFrame, penalty: float, tasks: int) -> DataFrame:
+    """The variant of Chronopoulos and Gear (1989), which needs one pass and two sums per step."""
+    scaled = f"residual / (count + {penalty}D)"
+    state = levels.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")
+    first_norm, norm, step = None, math.inf, 1.0
     while True:
-        norm = state.select(F.sum(residual * scaled)).first()[0] or 0.0
-        first_norm = first_norm or norm
-        if norm <= first_norm * TOLERANCE**2:
-            return state.select("level", "count", "effect")
-        state = state.withColumn("direction", scaled + direction * (norm / (previous_norm or norm)))
+        vector = state.selectExpr("level AS other", "explode(salts) AS salt", f"{scaled} AS value")
         products = (
-            salted_join(gram, state.selectExpr("level other", "direction"), ["other"], ["level"])
+            matrix.join(vector.repartition(tasks, "other", "salt").hint("shuffle_hash"), ["other", "salt"])
             .groupBy("level")
-            .agg(F.sum(F.col("together") * direction).alias("image"))
+            .agg(F.expr("sum(together * value) AS image"))
         )
-        state = state.join(products, "level").withColumn("image", image + direction * penalty)
-        state = materialize(state)
-        step = norm / state.select(F.sum(direction * image)).first()[0]
+        state = state.join(products.hint("shuffle_hash"), "level")
+        state = materialize(state.withColumn("image", F.expr(f"image + {penalty}D * {scaled}")))
+        new_norm, curve = state.selectExpr(f"sum(residual * {scaled})", f"sum(image * {scaled})").first()
+        first_norm = first_norm or new_norm
+        if not new_norm or new_norm <= first_norm * TOLERANCE**2:
+            return state.select("level", "count", "effect")
+
+        kept, norm = new_norm / norm, new_norm
+        step = norm / (curve - kept * norm / step)
+        direction = F.expr(scaled) + F.col("direction") * kept
+        direction_image = F.col("image") + F.col("direction_image") * kept
         state = state.withColumns(
-            {"effect": F.col("effect") + direction * step, "residual": residual - image * step}
+            {
+                "effect": F.col("effect") + direction * step,
+                "residual": F.col("residual") - direction_image * step,
+                "direction": direction,
+                "direction_image": direction_image,
+            }
         ).drop("image")
-        previous_norm = norm

@@ -1,178 +1,83 @@
-"""The most similar sets by Jaccard index, without pairing up the members of any large group.
+"""The most similar sets by Jaccard index, without pairing up the members of any group.
 
-Short sets are searched exactly. Two similar sets meet at their intersection, which either reaches
-by leaving out a few items. Of all sets that contain that intersection the smallest are the most
-similar, so each set needs only the k smallest supersets of each of its large subsets.
+The sets are sorted many times, each time by another series of min-hashes. Sets that agree on the
+first few form a band, which the later ones split further, as finely as its size demands. The more
+similar two sets are, the likelier they end up close together. So each set is compared, as a bit
+mask, only with the few that follow it, and the work per set is the same whatever the sets are.
 
-A long set has too many subsets, and finds its neighbours through MinHash bands instead.
-
-Candidates far outnumber sets, so both searches move only numbers until the best pairs are known.
+See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005).
 """
 
 import math
-from fractions import Fraction
-from itertools import count
+import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import constant
 from hirelake.operators.keyed import first_per_key
-from hirelake.operators.skew import salted_join
-from hirelake.sources.scratch import materialize, stored
+from hirelake.operators.ordering import with_following
+from hirelake.sources.scratch import stored
 
-MAX_SUBSETS = 3_000
-MIN_HASHES = 128
-# The chance that no band brings together a long set and a neighbour right at the threshold.
-MISS_CHANCE = 0.02
+ORDERS = 24
+REACH = 8
+MIN_HASHES = 96
 
-# A set's id holds its size above this many bits of its hash, so smaller sets sort first.
-_HASH_BITS = 50
+# A sort key holds this many min-hashes, each cut down to this many bits.
+_KEY_HASHES = 12
+_HASH_BITS = 5
 
 
-def nearest_sets(sets: DataFrame, universe: int, k: int, threshold: float) -> DataFrame:
-    """For each set, up to `k` `other` sets whose `similarity` is highest and reaches `threshold`.
+def nearest_sets(
+    sets: DataFrame, universe: int, k: int, threshold: float, orders: int = ORDERS
+) -> DataFrame:
+    """For each set, up to `k` `other` sets whose exact `similarity` is high and reaches `threshold`.
 
-    `sets` has one row per distinct sorted array `items` of numbers from 0 to below `universe`, and
-    is evaluated several times.
+    `sets` has one row per distinct array `items` of numbers from 0 to below `universe`. In each of
+    the `orders`, a set meets the `k + REACH` before it and after it. More orders miss fewer neighbours.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    if universe << _HASH_BITS >= 2**63:
-        raise ValueError(f"the ids leave no room for sets of {universe} items")
-    bound = Fraction(str(threshold))
-    longest = _longest_short_set(bound)
-    size = F.array_size("items")
-    hashed = F.shiftrightunsigned(F.xxhash64("items"), 64 - _HASH_BITS)
-    set_id = F.shiftleft(size.cast("bigint"), _HASH_BITS) + hashed
-    sets = sets.select("items", size.alias("size"), set_id.alias("id"))
-
-    pairs = _by_subsets(sets.where(F.col("size") <= longest), k, bound, longest)
-    long_sets = sets.where(F.col("size") > longest).count()
-    if long_sets:
-        in_reach = sets.where(F.col("size") > longest * threshold)
-        banded = stored(_band_keys(in_reach, universe, threshold, long_sets))
-        pairs = pairs.union(_by_bands(banded, universe, k, threshold, longest))
-    return _with_items(_best_pairs(pairs, k), sets, threshold)
-
-
-def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
-    # Two sets may meet several times, and the highest value is their true similarity.
-    once = pairs.groupBy("id", "other_id").agg(F.max("at_least").alias("at_least"))
-    return first_per_key(once, ["id"], [F.desc("at_least"), "other_id"], k)
-
-
-def _with_items(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs as sets again. These are compared in full, so equal hashes never mislead."""
-    similarity = _jaccard(F.array_size(F.array_intersect("items", "other")))
-    return (
-        pairs.join(sets, "id")
-        .join(sets.selectExpr("id AS other_id", "items AS other"), "other_id")
-        .select("items", "other", similarity.alias("similarity"))
+    sets = sets.where(F.array_size("items") > 0)
+    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "items"))
+    words = range(math.ceil(universe / 64))
+    shared, either = (
+        " + ".join(f"bit_count(own.bits{n} {operator} other.bits{n})" for n in words)
+        for operator in "&|"
+    )
+    pairs = (
+        with_following(_sort_keys(sets, words, orders), ["round", "key", "tie"], "own", k + REACH)
+        .selectExpr("own", "explode_outer(following) AS other")
+        .selectExpr("own.id", "other.id AS other_id", f"({shared}) / ({either}) AS similarity")
         .where(F.col("similarity") >= threshold)
+        .selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "similarity")
+        .where("id != other_id")
+        .distinct()
     )
-
-
-def _jaccard(shared: Column) -> Column:
-    sizes = F.shiftright("id", _HASH_BITS) + F.shiftright("other_id", _HASH_BITS)
-    return shared / (sizes - shared)
-
-
-def _close_pairs(candidates: DataFrame, shared: Column, threshold: float) -> DataFrame:
-    """The `id` and `other_id` of different sets, and the similarity that they have `at_least`."""
-    scored = candidates.select("id", "other_id", _jaccard(shared).alias("at_least"))
-    return scored.where((F.col("id") != F.col("other_id")) & (F.col("at_least") >= threshold))
-
-
-def _droppable(size: int, bound: Fraction) -> int:
-    return size - math.ceil(size * bound)
-
-
-def _longest_short_set(bound: Fraction) -> int:
-    def subsets(size: int) -> int:
-        return sum(math.comb(size, dropped) for dropped in range(_droppable(size, bound) + 1))
-
-    return next(size for size in count(1) if subsets(size + 1) > MAX_SUBSETS)
-
-
-def _subsets(sets: DataFrame, bound: Fraction, longest: int) -> DataFrame:
-    """Per set, each subset that could be its intersection with a neighbour.
-
-    A subset has `kept` items and is known by its `key`, the XOR of their hashes.
-    """
-    whole = F.expr("aggregate(items, 0L, (key, item) -> key ^ xxhash64(item))")
-    subsets = sets.withColumns({"key": whole, "kept": F.col("size"), "place": F.col("size") + 1})
-    may_drop = (F.col("kept") - 1) * bound.denominator >= F.col("size") * bound.numerator
-    last_place = F.when(may_drop & (F.col("place") > 0), F.col("place") - 1).otherwise(0)
-    # Each step drops an item that stands before the one dropped last, or none (place 0), so that
-    # every subset comes up once.
-    for _ in range(_droppable(longest, bound)):
-        subsets = subsets.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-        subsets = subsets.withColumns(
-            {
-                "key": F.expr("if(place > 0, key ^ xxhash64(items[place - 1]), key)"),
-                "kept": F.expr("if(place > 0, kept - 1, kept)"),
-            }
-        )
-    # Most subsets are so small that a neighbour can have no other item, and must be that very set.
-    has_room = F.col("kept") * bound.denominator >= (F.col("size") + 1) * bound.numerator
     return (
-        subsets.select("id", "key", "kept", has_room.alias("has_room"))
-        .join(sets.select(whole.alias("key"), F.lit(True).alias("is_set")), "key", "left")
-        .where("has_room OR is_set")
-        .select("id", "key", "kept")
-    )
-
-
-def _by_subsets(sets: DataFrame, k: int, bound: Fraction, longest: int) -> DataFrame:
-    # The sets are distinct, so the universe bounds how many of them can share a subset.
-    supersets = Window.partitionBy("key").orderBy("id")
-    all_of_them = supersets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    smallest = F.array(*(F.nth_value("id", place).over(all_of_them) for place in range(1, k + 2)))
-    candidates = (
-        _subsets(sets, bound, longest)
-        .withColumn("smallest", smallest)
-        .withColumn("other_id", F.explode_outer("smallest"))
+        first_per_key(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
+        .join(sets, "id")
+        .join(sets.toDF("other_id", "other"), "other_id")
+        .select("items", "other", "similarity")
     )
-    return _close_pairs(candidates, F.col("kept"), float(bound))
-
 
-def _words(universe: int) -> range:
-    """The numbers of the 64-bit words that hold a set as `bits`."""
-    return range(math.ceil(universe / 64))
 
-
-def _band_keys(sets: DataFrame, universe: int, threshold: float, crowd: int) -> DataFrame:
-    """One row per set and `key` of a MinHash band."""
-    # Wider bands keep unrelated sets apart as their number grows; more bands keep up the recall.
-    width = max(4, math.ceil(math.log(crowd, 3)))
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**width)))
+def _sort_keys(sets: DataFrame, words: range, orders: int) -> DataFrame:
+    """Per set and `round`: its sort `key`, and its `own` id and mask in 64-bit words."""
     add_item = "(bits, item) -> bits | shiftleft(1L, item % 64)"
-    words = ", ".join(
-        f"aggregate(filter(items, item -> item div 64 = {word}), 0L, {add_item})"
-        for word in _words(universe)
+    mask = ", ".join(
+        f"aggregate(filter(items, item -> item div 64 = {n}), 0L, {add_item}) AS bits{n}"
+        for n in words
     )
-    min_hash = "seed -> array_min(transform(items, item -> hash(seed, item)))"
-    drawn = f"place -> hashes[pmod(hash(band, place), {MIN_HASHES})]"
+    min_hash = f"array_min(transform(items, item -> xxhash64(seed, item))) & {2**_HASH_BITS - 1}"
+    draws = [random.Random(n).sample(range(MIN_HASHES), _KEY_HASHES) for n in range(orders)]
+    key = " | ".join(f"shiftleft(hashes[draw[{n}]], {n * _HASH_BITS})" for n in range(_KEY_HASHES))
     return (
-        sets.selectExpr("*", f"array({words}) AS bits")
-        .selectExpr("*", f"transform(sequence(1, {MIN_HASHES}), {min_hash}) AS hashes")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("id", "size", "bits", f"xxhash64(transform(sequence(1, {width}), {drawn})) key")
+        sets.selectExpr(
+            f"struct(id, {mask}) AS own",
+            "xxhash64(items) AS content",
+            f"transform(sequence(1, {MIN_HASHES}), seed -> {min_hash}) AS hashes",
+        )
+        .select("*", F.posexplode(constant(draws, "array<array<int>>")).alias("round", "draw"))
+        .selectExpr("round", f"{key} AS key", "hash(content, round) AS tie", "own")
     )
-
-
-def _by_bands(banded: DataFrame, universe: int, k: int, threshold: float, short: int) -> DataFrame:
-    shared = F.expr(" + ".join(f"bit_count(bits[{n}] & other_bits[{n}])" for n in _words(universe)))
-
-    def search(probes: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.selectExpr("key", "id AS other_id", "bits AS other_bits")
-        return _close_pairs(salted_join(probes, others, ["key"], ["id"]), shared, threshold)
-
-    # In a crowd of near copies a few members serve everyone. Only the sets that are still short of
-    # neighbours after meeting those go on to meet all members of their bands.
-    probes = banded.where(F.col("size") > short)
-    hosts = first_per_key(banded, ["key"], [F.xxhash64("key", "id")], k + 1)
-    quick = materialize(search(probes, hosts).distinct())
-    served = quick.groupBy("id").count().where(F.col("count") >= k)
-    found = quick.union(search(probes.join(served, "id", "left_anti"), banded))
-    return found.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "at_least")

@@ -15,11 +15,17 @@ from hirelake.sources.scratch import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
+_OTHER_SALT = "_other_salt"
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A number below that of the shuffle partitions, which depends on the `spread_by` columns."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_SALT, salt(rows, spread_by))
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -35,13 +41,29 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join in which each key's `skewed` rows are split by their `spread_by` hash.
+    """An inner or left join that splits a key over all tasks, also if it is hot on both sides.
 
-    A row of `other` is copied only to the salts that its key really has, so rare keys cost nothing
-    extra. `skewed` is evaluated twice.
+    A key's `skewed` rows are split by their `spread_by` hash. A row of `other` is copied only to the
+    salts that its key really has, and that copying is salted too. Both sides are evaluated twice.
     """
     salted = _salted(skewed, spread_by)
-    copies = salted.select(*keys, _SALT).distinct().join(other, list(keys))
+    spread = other.withColumn(_OTHER_SALT, salt(other, other.columns))
+    salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    targets = spread.select(*keys, _OTHER_SALT).distinct().join(salts, list(keys))
+    copies = spread.join(targets, [*keys, _OTHER_SALT]).withColumn(_SALT, F.explode(_SALT))
+    return salted.join(copies.drop(_OTHER_SALT), [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_lookup(
+    skewed: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A cheaper `salted_join` for a side with few rows per key. Only `skewed` is evaluated twice."""
+    salted = _salted(skewed, spread_by)
+    copies = salted.select(*keys, _SALT).distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -56,7 +78,7 @@ def lookup(
     per_key = materialize(per_key)
     if fits_broadcast(per_key):
         return skewed.join(F.broadcast(per_key), list(keys), how)
-    return salted_join(skewed, per_key, keys, spread_by, how)
+    return salted_lookup(skewed, per_key, keys, spread_by, how)
 
 
 def with_group_totals(

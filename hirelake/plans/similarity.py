@@ -9,7 +9,7 @@ from hirelake.functions.skills import SKILLS
 from hirelake.operators.itemsets import item_numbers
 from hirelake.operators.keyed import first_per_key
 from hirelake.operators.set_similarity import nearest_sets
-from hirelake.operators.skew import salted_join
+from hirelake.operators.skew import salted_lookup
 from hirelake.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def similar_postings(
     )
     others = F.filter("best", lambda best: best["similar_job_id"] != F.col("job_id"))
     return (
-        salted_join(postings, suggestions, ["items"], spread_by=["job_id"])
+        salted_lookup(postings, suggestions, ["items"], spread_by=["job_id"])
         .select("job_id", F.inline(F.slice(others, 1, k)))
         .select("job_id", "similar_job_id", "similarity")
     )

@@ -12,11 +12,11 @@ from hirelake.operators import skew
 from hirelake.operators.components import connected_components
 from hirelake.operators.itemsets import cooccurrence_matrix, frequent_itemsets
 from hirelake.operators.keyed import fingerprint
-from hirelake.operators.ordering import with_position, with_run_number
+from hirelake.operators.ordering import with_following, with_position, with_run_number
 from hirelake.operators.quantiles import exact_quantiles
 from hirelake.operators.ridge import fit_open_levels
 from hirelake.operators.set_similarity import nearest_sets
-from tests.support import frame, in_order, rows, unordered
+from tests.support import as_if_large, frame, in_order, rows, unordered
 
 SKEWED = "id int, key string, value int"
 
@@ -51,6 +51,12 @@ def test_positions_run_on_across_tasks(cluster, skewed):
     assert largest_task_share(numbered) < 0.3
 
 
+def test_rows_see_those_that_follow_across_tasks(cluster, skewed):
+    found = rows(with_following(frame(cluster, SKEWED, skewed), ["id"], "id", 3), "id", "following")
+    ids = [*range(len(skewed)), None, None, None]
+    assert sorted(found) == [(n, ids[n + 1 : n + 4]) for n in range(len(skewed))]
+
+
 def test_runs_go_on_across_tasks(cluster, skewed):
     numbered = with_run_number(frame(cluster, SKEWED, skewed), ["key"], ["id"], ["value"])
     expected = [
@@ -84,6 +90,24 @@ def test_a_lookup_broadcasts_only_what_is_small(cluster, skewed, monkeypatch, li
     assert limit or largest_task_share(joined) < 0.3
 
 
+def test_a_key_that_is_hot_on_both_sides_overloads_no_task(spark, monkeypatch):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    left = frame(session, "key string, id int", [("hot" if n else "alone", n) for n in range(300)])
+    right = frame(session, "key string, note int", [("hot", n) for n in range(200)])
+    steps, join = [], type(left).join
+
+    def recorded(*arguments):
+        steps.append(join(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(left), "join", recorded)
+    joined = skew.salted_join(left, right, ["key"], ["id"], "left")
+    expected = [(0, None), *((a, b) for a in range(1, 300) for b in range(200))]
+    assert unordered(joined, "id", "note") == in_order(expected)
+    assert all(largest_task_share(step) < 0.25 for step in steps if step.count() > 32)
+
+
 def test_group_totals_leave_a_hot_key_spread_out(cluster, skewed):
     totals = {"size": (F.sum, F.lit(1)), "first": (F.min, "id")}
     result = skew.with_group_totals(frame(cluster, SKEWED, skewed), ["key"], ["id"], totals)
@@ -127,14 +151,13 @@ def test_pairs_and_frequent_sets(cluster):
     assert cooccurrence_matrix(table, "items", vocabulary).tolist() == together
 
 
-@pytest.mark.parametrize("max_broadcast_levels", [1000, 0])
-def test_ridge_with_and_without_a_broadcast(spark, max_broadcast_levels):
-    chance, names = random.Random(5), list("abcxy")
-    cases = [([chance.choice("aabc"), chance.choice("xy")], chance.gauss()) for _ in range(60)]
+def test_ridge_reaches_the_exact_solution(cluster):
+    chance, names = random.Random(5), [*map(str, range(300)), "x", "y"]
+    common = ["0"] * 150 + names[:300]
+    cases = [([chance.choice(common), chance.choice("xy")], chance.gauss()) for _ in range(6000)]
     design = np.array([[name in levels for name in names] for levels, _ in cases], dtype=float)
-    exact = np.linalg.solve(design.T @ design + 5 * np.eye(5), design.T @ [y for _, y in cases])
-    observations = frame(spark, "levels array<string>, y double", cases)
-    found = fit_open_levels(observations, 5, max_broadcast_levels)
+    exact = np.linalg.solve(design.T @ design + 5 * np.eye(302), design.T @ [y for _, y in cases])
+    found = fit_open_levels(frame(cluster, "levels array<string>, y double", cases), 5)
     assert dict(rows(found, "level", "effect")) == pytest.approx(dict(zip(names, exact)), abs=1e-9)
 
 
