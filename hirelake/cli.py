@@ -16,11 +16,11 @@ from hirelake import schemas
 from hirelake.jobs.backfill import backfill_skills
 from hirelake.jobs.gold import GOLD_TABLES, publish_gold, read_gold
 from hirelake.jobs.ingest import check_documents, land_responses
-from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
+from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh, unused_folders
 from hirelake.jobs.reports import REPORTS, publish_report
 from hirelake.jobs.silver import load_silver, read_silver
 from hirelake.jobs.validation import validate_records
-from hirelake.jobs.views import register_views
+from hirelake.jobs.views import publish_names, register_views
 from hirelake.plans.dashboard import DEFAULT_TOP_N, MAX_TOP_N, snapshot
 from hirelake.queries.catalog import QUERIES
 from hirelake.session import build_session
@@ -54,6 +54,7 @@ OPTIONS = {
     "--feed": {"help": "folder of Parquet files with feed records"},
     "--data": {"help": "folder that holds the input tables"},
     "--to": {"help": "folder for the job's tables"},
+    "--database": {"help": "database in Spark's catalog"},
     "--documents": {"help": "folder with one JSON document per file, to read in place of bronze"},
     "--aliases": {"help": "Parquet table with a skill dictionary of your own"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp for loaded rows (default: now)"},
@@ -154,6 +155,16 @@ def run_sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def run_catalog(spark: SparkSession, args: Arguments) -> dict:
+    """Name silver and gold in Spark's catalog. Later jobs keep the names current."""
+    return {"names": publish_names(spark, args.warehouse, args.database)}
+
+
+def run_unused(spark: SparkSession, args: Arguments) -> dict:
+    """List the folders of earlier runs that no table needs any more. Nothing is removed."""
+    return {"unused": unused_folders(spark, args.warehouse)}
+
+
 def run_stream_bronze(spark: SparkSession, args: Arguments) -> None:
     """Merge only the bronze files that are new since the last run into silver."""
     documents = stream_bronze(spark, *_bronze(args), args.files_per_batch)
@@ -191,6 +202,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]
     "dashboard": (run_dashboard, "--warehouse [--top-n] [--state] [--output]"),
     "report": (run_report, "reports --warehouse --to"),
     "sql": (run_sql, "statement --warehouse [--output]"),
+    "catalog": (run_catalog, "--warehouse --database"),
+    "unused": (run_unused, "--warehouse"),
     "stream-bronze": (
         run_stream_bronze,
         "--warehouse [--documents] [--aliases] [--every] [--files-per-batch]",

@@ -7,18 +7,18 @@ from hirelake.jobs.refresh import Warehouse
 from hirelake.jobs.silver import merge_into_silver
 from hirelake.plans.aliases import postings_that_gain
 from hirelake.plans.reuse import EXTRACTED_FROM
+from hirelake.sources.journal import Journal
 from hirelake.sources.scratch import materialize
-from hirelake.sources.table import Table
 
 
 def backfill_skills(aliases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the alias skills to the postings that lack them, and publish skill demand again.
 
-    Only those postings are written. Returns them, with their `added_skills` and all their `skills`.
+    Returns those postings, with their `added_skills` and all their `skills`.
     Later silver loads need the same `aliases`, or the postings they rewrite lose these skills.
     """
     spark = aliases.sparkSession
-    gaining = materialize(postings_that_gain(Table(spark, warehouse.silver).read(), aliases))
+    gaining = materialize(postings_that_gain(Journal(spark, warehouse.silver).read(), aliases))
     merge_into_silver(gaining.drop("added_skills", EXTRACTED_FROM), warehouse.silver)
     publish_gold(spark, warehouse.silver, warehouse.gold, ["skill_demand"])
     return gaining.select("job_id", "added_skills", "skills")

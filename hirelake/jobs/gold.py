@@ -5,20 +5,20 @@ what is stored can tell which tables are behind, and which changes they have yet
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.jobs.changes import ChangeLog
 from hirelake.jobs.silver import content_id
 from hirelake.operators.totals import SIGN, apply_changes
 from hirelake.parallel import side_by_side
 from hirelake.plans import gold
 from hirelake.schemas import YEARS
-from hirelake.sources.scratch import cached
+from hirelake.sources.journal import Journal
+from hirelake.sources.names import update_names
 from hirelake.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
@@ -77,8 +77,8 @@ def publish_gold(
     spark: SparkSession, silver_path: str, gold_path: str, tables: Iterable[str] = GOLD_TABLES
 ) -> None:
     """Rebuild the named gold tables, all from the same silver version."""
-    silver = Table(spark, silver_path)
-    source = silver.version()
+    silver = Journal(spark, silver_path)
+    source = silver.table.version()
     totals = {name: RECIPES[name].totals(silver.read(source), []) for name in tables}
     _store(spark, gold_path, totals, source)
 
@@ -88,38 +88,35 @@ def correct_gold(
 ) -> None:
     """Give the result of `publish_gold`, from only the postings inserted or modified since.
 
-    A table that cannot be traced to a version of this silver table is rebuilt.
+    A table that the log of changes does not reach back to is rebuilt.
     """
-    silver = Table(spark, silver_path)
-    source = silver.version()
+    silver, merges = Journal(spark, silver_path), ChangeLog(spark, silver_path)
+    source = silver.table.version()
 
-    def corrected(name: str, changes: DataFrame) -> DataFrame:
-        recipe, totals = RECIPES[name], _totals_table(spark, gold_path, name).read()
-        return apply_changes(totals, recipe.totals(changes, [SIGN]), recipe.keys, recipe.count)
+    def corrected(name: str) -> DataFrame:
+        recipe, totals = RECIPES[name], _totals_table(spark, gold_path, name)
+        stored = totals.latest()
+        changes = merges.between(stored and stored.notes["silver_content"], content_id(source))
+        if changes is None:
+            return recipe.totals(silver.read(source), [])
+        signed = recipe.totals(changes, [SIGN])
+        return apply_changes(totals.read(stored), signed, recipe.keys, recipe.count)
 
-    standing_at = defaultdict(list)
-    for name in tables:
-        standing_at[_built_from(_totals_table(spark, gold_path, name), silver)].append(name)
-    if None in standing_at:
-        publish_gold(spark, silver_path, gold_path, standing_at.pop(None))
-    # Unless a run has stopped halfway, all tables stand at one version and share one comparison.
-    for number, names in standing_at.items():
-        changes = silver.changes(silver.earlier(number), source, inputs_of(names))
-        with cached(changes) if len(names) > 1 else nullcontext():
-            _store(spark, gold_path, {name: corrected(name, changes) for name in names}, source)
+    _store(spark, gold_path, {name: corrected(name) for name in tables}, source)
 
 
 def _store(
     spark: SparkSession, gold_path: str, totals: Mapping[str, DataFrame], source: Version
 ) -> None:
     """Replace gold tables, each as a whole, given their sums for a version of silver."""
-    notes = {"silver_version": source.number, "silver_content": content_id(source)}
+    notes = {"silver_content": content_id(source)}
 
     def store(name: str) -> None:
-        table = _totals_table(spark, gold_path, name)
-        table.replace(totals[name], **notes)
+        sums, published = _totals_table(spark, gold_path, name), Table(spark, f"{gold_path}/{name}")
+        sums.replace(totals[name], **notes)
         if finish := RECIPES[name].finish:
-            Table(spark, f"{gold_path}/{name}").replace(finish(table.read()), **notes)
+            published.replace(finish(sums.read()), **notes)
+        update_names(published)
         log.info("%s/%s: published from silver version %d", gold_path, name, source.number)
 
     side_by_side(spark, *(partial(store, name) for name in totals))
@@ -129,11 +126,3 @@ def _totals_table(spark: SparkSession, gold_path: str, name: str) -> Table:
     # Rounded averages cannot be corrected, so their exact sums are stored beside them.
     suffix = "_totals" if RECIPES[name].finish else ""
     return Table(spark, f"{gold_path}/{name}{suffix}")
-
-
-def _built_from(totals: Table, silver: Table) -> int | None:
-    """The number of the silver version that the stored totals stand for, if it is still there."""
-    stored = totals.latest()
-    version = stored and silver.earlier(stored.notes["silver_version"])
-    fits = version and content_id(version) == stored.notes["silver_content"]
-    return version.number if fits else None

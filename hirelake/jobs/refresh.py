@@ -5,9 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.jobs.changes import ChangeLog
 from hirelake.jobs.gold import correct_gold, publish_gold, stale_tables
 from hirelake.jobs.ingest import IngestReport, land_responses
 from hirelake.jobs.silver import MergeReport, load_silver
+from hirelake.sources import files
+from hirelake.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -61,3 +64,11 @@ def refresh(
     ingest = land_responses(responses, warehouse.bronze)
     merge = load_silver(spark, warehouse.bronze, warehouse.silver, run_time, aliases=aliases)
     return RefreshReport(ingest, merge, catch_up_gold(spark, warehouse))
+
+
+def unused_folders(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """The folders in silver and gold that can be removed while no job is running."""
+    gold = (f"{warehouse.gold}/{name}" for name in files.names_matching(spark, f"{warehouse.gold}/*"))
+    tables = [Table(spark, path) for path in (warehouse.silver, *gold)]
+    tables.append(ChangeLog(spark, warehouse.silver).table)
+    return [folder for table in tables if table.latest() for folder in table.unused_folders()]

@@ -1,9 +1,12 @@
 """Publishes reports and models from stored silver, whose skills need not be extracted again."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirelake.functions.skills import SKILLS
 from hirelake.jobs.silver import read_silver
 from hirelake.models import imputation, pay_effects, roles, suggestions
 from hirelake.models.features import Evaluated
@@ -63,9 +66,17 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame | Evaluated | roles.Roles]] =
 }
 
 
+def stored_skills(silver: DataFrame) -> list[str]:
+    """The built-in skills, and then those of the user's dictionary that some posting has."""
+    found = {skill for (skill,) in silver.select(F.explode("skills")).distinct().collect()}
+    return [*SKILLS.labels, *sorted(found.difference(SKILLS.labels))]
+
+
 def publish_report(spark: SparkSession, silver_path: str, output_path: str, name: str) -> list[str]:
     """Replace a report's tables and name them. A model also stores its quality or its profiles."""
-    result = REPORTS[name](read_silver(spark, silver_path))
+    report, silver = REPORTS[name], read_silver(spark, silver_path)
+    needs_skills = "skills" in inspect.signature(report).parameters
+    result = report(silver, skills=stored_skills(silver)) if needs_skills else report(silver)
     if isinstance(result, DataFrame):
         tables = {name: result}
     else:

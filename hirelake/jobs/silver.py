@@ -7,12 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.keyed import FINGERPRINT_TYPE, fingerprint, merge_metrics
+from hirelake.jobs.changes import ChangeLog
+from hirelake.operators.keyed import FINGERPRINT_TYPE, fingerprint, merge
+from hirelake.operators.totals import SIGN, signed_difference
+from hirelake.plans.gold import LOCATION_INPUTS
 from hirelake.plans.postings import ORIGIN, ORIGIN_TYPE, newest_in_documents, stamp
 from hirelake.plans.reuse import EXTRACTED_FROM, enrich_new_texts
-from hirelake.schemas import INGESTED_AT
+from hirelake.schemas import INGESTED_AT, YEARS
 from hirelake.sources.bronze import Layout, read_bronze
-from hirelake.sources.table import Table, Version
+from hirelake.sources.journal import WRITE, Journal
+from hirelake.sources.names import update_names
+from hirelake.sources.table import Staged, Version
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +27,8 @@ KEY = ("job_id",)
 CONTENT = "_content"
 # These columns are stored for the jobs alone, and are hidden from readers.
 _BOOKKEEPING = {ORIGIN: ORIGIN_TYPE, EXTRACTED_FROM: FINGERPRINT_TYPE, CONTENT: FINGERPRINT_TYPE}
+# What the log of changes keeps of a row: enough to count it and to correct gold by it.
+_LOGGED = (*KEY, CONTENT, "skills", YEARS, *LOCATION_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -49,36 +56,54 @@ class MergeReport:
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The current silver postings."""
-    return Table(spark, silver_path).read().drop(*_BOOKKEEPING)
+    return Journal(spark, silver_path).read().drop(*_BOOKKEEPING)
 
 
 def content_id(version: Version) -> str:
     """A name for what a version holds. It outlasts merges that change only `_ingested_at`."""
-    return version.notes.get("content", version.folders[-1])
+    return version.notes["content"]
 
 
-def merge_into_silver(batch: DataFrame, silver_path: str) -> MergeReport:
+def merge_into_silver(batch: DataFrame, silver_path: str, append: bool = False) -> MergeReport:
     """Upsert a batch with one row per non-null `job_id`, and create the table if it is absent.
 
-    The batch is computed once, into the table's folder, and is counted from there before it shows.
+    The batch is computed once, into the table's folder. The merged table is then written in full,
+    so that every reader gets a plain scan. A stream asks to `append` only its batch instead.
     """
-    table = Table(batch.sparkSession, silver_path, KEY)
-    staged = table.stage(_with_bookkeeping(batch))
-    stored = table.latest()
-    if stored:
-        matched = table.matching(staged.rows, stored)
-        counts = merge_metrics(matched, staged.rows, KEY, F.col(CONTENT)).first()
-        untouched = stored.notes["rows"] - counts.updated
-        report = MergeReport(counts.inserted, counts.updated, counts.modified, untouched)
-    else:
-        report = MergeReport(inserted=staged.rows.count())
-
+    silver = Journal(batch.sparkSession, silver_path, KEY)
+    stored = silver.latest()
+    staged = silver.stage(_with_bookkeeping(batch))
+    report = _log_changes(silver, stored, staged) if stored else MergeReport(staged.rows.count())
     content = content_id(stored) if stored and not report.content_changed else staged.folder
-    table.commit(staged, replace=report.untouched == 0, rows=report.silver_rows, content=content)
+
+    if report.untouched and not append:
+        merged = silver.stage(merge(silver.read(stored), staged.rows.drop(WRITE), KEY))
+        silver.table.discard(staged)
+        staged = merged
+    is_whole = not (report.untouched and append)
+    silver.commit(staged, replace=is_whole, rows=report.silver_rows, content=content)
+    update_names(silver.table)
     log.info("%s: %s, content changed: %s", silver_path, report, report.content_changed)
     return report
 
 
+def _log_changes(silver: Journal, stored: Version, batch: Staged) -> MergeReport:
+    """Store the rows that a batch brings and those that it displaces, and count them."""
+    changes = ChangeLog(silver.table.spark, silver.table.path)
+    columns = [column for column in _LOGGED if column in batch.rows.columns]
+    before, after = silver.matching(batch.rows).select(columns), batch.rows.select(columns)
+    signed = changes.stage(signed_difference(before, after), batch.folder)
+    signs = signed.rows.select(SIGN).union(after.select(F.lit(0)))
+    counts = dict(signs.groupBy(SIGN).count().collect())
+    size, brought, displaced = (counts.get(sign, 0) for sign in (0, 1, -1))
+    if brought:
+        changes.commit(signed, content_id(stored), batch.folder)
+    else:
+        changes.table.discard(signed)
+    updated = size - brought + displaced
+    return MergeReport(size - updated, updated, displaced, stored.notes["rows"] - updated)
+
+
 def _with_bookkeeping(batch: DataFrame) -> DataFrame:
     public = [column for column in batch.columns if column not in _BOOKKEEPING]
     marked = batch.withColumn(CONTENT, fingerprint([c for c in public if c != INGESTED_AT]))
@@ -96,9 +121,8 @@ def load_postings(
 
     Their ids are read twice, so that a small batch does not shuffle the whole table.
     """
-    silver = Table(postings.sparkSession, silver_path)
-    version = silver.latest()
-    stored = silver.matching(postings, version) if version else None
+    silver = Journal(postings.sparkSession, silver_path, KEY)
+    stored = silver.matching(postings) if silver.latest() else None
     return merge_into_silver(enrich_new_texts(postings, stored, aliases), silver_path)
 
 
@@ -112,7 +136,7 @@ def load_silver(
 ) -> MergeReport:
     """Merge the newest version of every posting in a bronze folder into silver."""
     newest = stamp(newest_in_documents(read_bronze(spark, bronze_path, layout)), run_time)
-    silver = Table(spark, silver_path)
+    silver = Journal(spark, silver_path)
     # All of bronze covers most of silver, so narrowing that down is not worth a second parse.
     stored = silver.read() if silver.latest() else None
     return merge_into_silver(enrich_new_texts(newest, stored, aliases), silver_path)

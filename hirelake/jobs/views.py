@@ -2,13 +2,28 @@
 
 from pyspark.sql import SparkSession
 
-from hirelake.jobs.gold import read_gold
+from hirelake.jobs.gold import GOLD_TABLES, read_gold
 from hirelake.jobs.refresh import Warehouse
 from hirelake.jobs.silver import read_silver
+from hirelake.sources.names import give_name
+from hirelake.sources.table import Table
+
+SILVER_NAME = "job_postings"
 
 
 def register_views(spark: SparkSession, warehouse: Warehouse) -> None:
     """Create temporary views of silver, as `job_postings`, and of gold, as they are right now."""
-    read_silver(spark, warehouse.silver).createOrReplaceTempView("job_postings")
+    read_silver(spark, warehouse.silver).createOrReplaceTempView(SILVER_NAME)
     for name, table in read_gold(spark, warehouse.gold)._asdict().items():
         table.createOrReplaceTempView(name)
+
+
+def publish_names(spark: SparkSession, warehouse: Warehouse, database: str) -> list[str]:
+    """Put silver and gold into a database of Spark's catalog, and return their names there.
+
+    This is needed only once. From then on each name shows its table's latest publication.
+    """
+    paths = {SILVER_NAME: warehouse.silver, **{n: f"{warehouse.gold}/{n}" for n in GOLD_TABLES}}
+    for name, path in paths.items():
+        give_name(Table(spark, path), database, name)
+    return [f"{database}.{name}" for name in paths]

@@ -20,8 +20,8 @@ from hirelake.queries.gold import RESPONSES_TO_GOLD_SQL
 from hirelake.queries.silver import BRONZE_TO_SILVER_SQL, DEDUPE_POSTINGS_SQL, DROP_NULL_IDS_SQL
 from hirelake.schemas import INGESTED_AT
 from hirelake.sources import dataset
+from hirelake.sources.journal import Journal
 from hirelake.sources.scratch import scratch_folder
-from hirelake.sources.table import Table
 from hirelake.streaming import alerts, windows
 from hirelake.streaming.feed import in_deliveries, replay_feed
 from hirelake.streaming.warehouse import catch_up_silver, maintain_gold, refresh_incrementally
@@ -93,7 +93,7 @@ def stream_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each posting that is not stored yet, made when it first arrives."""
     feed = _feed(spark, data_dir, "job_title", "employer_name", "job_description")
     stored = dataset.job_postings(spark, data_dir)
-    announced = Table(spark, _replay(feed, alerts.announce_new_postings, stored=stored))
+    announced = Journal(spark, _replay(feed, alerts.announce_new_postings, stored=stored))
     return announced.read().withColumn("skills", piped("skills"))
 
 
@@ -111,7 +111,7 @@ def stream_salary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving posting whose minimum pay beats its city's average maximum."""
     locations = as_table(location_salary(dataset.job_postings(spark, data_dir)), "locations")
     feed = _feed(spark, data_dir, *_PLACE_AND_PAY)
-    return Table(spark, _replay(feed, alerts.alert_on_high_pay, locations=locations)).read()
+    return Journal(spark, _replay(feed, alerts.alert_on_high_pay, locations=locations)).read()
 
 
 STREAM_SALARY_ALERTS_SQL = f"""
@@ -126,7 +126,7 @@ QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY record_id) = 1
 def stream_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different ids that led to the same application link within three days of each other."""
     feed = _feed(spark, data_dir, "job_apply_link")
-    return Table(spark, _replay(feed, alerts.find_reposts)).read()
+    return Journal(spark, _replay(feed, alerts.find_reposts)).read()
 
 
 STREAM_REPOST_PAIRS_SQL = """
@@ -140,7 +140,7 @@ WHERE a.job_apply_link <> '' AND a.job_id < b.job_id
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and delivery delay per hour of fetch time."""
     feed = _feed(spark, data_dir)
-    return Table(spark, _replay(feed, windows.watch_lateness)).read()
+    return Journal(spark, _replay(feed, windows.watch_lateness)).read()
 
 
 STREAM_FEED_LATENESS_SQL = """
@@ -159,7 +159,7 @@ FROM records GROUP BY window_start
 def stream_sliding_state_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings seen per state in a window of seven days that slides daily."""
     feed = _feed(spark, data_dir, "job_state")
-    return Table(spark, _replay(feed, windows.count_sliding_demand)).read()
+    return Journal(spark, _replay(feed, windows.count_sliding_demand)).read()
 
 
 STREAM_SLIDING_STATE_DEMAND_SQL = f"""
@@ -173,7 +173,7 @@ WHERE job_id IS NOT NULL AND job_state IS NOT NULL GROUP BY ALL
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's spells on the market, to see relisting after more than a week away."""
     feed = _feed(spark, data_dir)
-    return Table(spark, _replay(feed, windows.track_listing_spells)).read()
+    return Journal(spark, _replay(feed, windows.track_listing_spells)).read()
 
 
 STREAM_LISTING_SPELLS_SQL = """

@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that the cluster can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The files and folders that this process has created. It never removes any other.
+_created: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -21,10 +24,16 @@ def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     return in_order[-1].getPath().getName() if in_order else None
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a folder's files."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same to every process."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -48,6 +57,21 @@ def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> N
     _, location = _resolve(spark, path)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+    _created.add(path)
+
+
+def create_parquet(rows: DataFrame, path: str) -> None:
+    """Write rows to a folder that must be new."""
+    rows.write.parquet(path, mode="errorifexists")
+    _created.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if this very process has created it, and else leave it alone."""
+    if path in _created:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+        _created.remove(path)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -1,40 +1,32 @@
 """A Parquet table that readers see either before or after a write, never in between.
 
-Plain Parquet cannot be merged into, nor overwritten while it is read. So every write goes to a
-folder of its own, and a small numbered file then names the folders that make up the new version:
+Plain Parquet cannot be overwritten while it is read. So every write goes to a folder of its own,
+and a small numbered file then names the folders that make up the table:
 
     <path>/data-3f9c.../part-*.parquet
     <path>/version-00000002.json
 
-An upsert writes only its own rows, which shadow older rows with the same key. A table has one
-writer at a time, and nothing is ever deleted, so every earlier version stays readable.
+A table has one writer at a time. Replaced rows stay for running readers until the next replacement.
+Then the process that wrote them removes them. Those of earlier runs are left to whoever runs it.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirelake.operators.keyed import merge, with_keys_of
-from hirelake.operators.totals import signed_difference
 from hirelake.sources import files
 
-# When a table reaches this many folders they are combined, which keeps reading it cheap.
-MAX_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `notes` is whatever its writer wanted to store along with the rows."""
+    """A table's `folders`, those that they `replaced`, and whatever `notes` its writer added."""
 
     number: int
     folders: list[str]
-    key: list[str]
+    replaced: list[str]
     schema: dict
     notes: dict
 
@@ -48,22 +40,16 @@ class Staged:
 
 
 class Table:
-    """The table stored under `path`. Only a writer that upserts has to name the non-null `key`."""
+    """The table stored under `path`."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
 
     def latest(self) -> Version | None:
         """The current version, or None while the table does not exist."""
         name = files.last_name_matching(self.spark, f"{self.path}/version-*.json")
-        return self._load(f"{self.path}/{name}") if name else None
-
-    def earlier(self, number: int) -> Version | None:
-        """The version with that number, or None if there is none or it has been cleared away."""
-        path = self._version_path(number)
-        return self._load(path) if files.exists(self.spark, path) else None
+        return name and Version(**json.loads(files.read_text(self.spark, f"{self.path}/{name}")))
 
     def version(self) -> Version:
         """The current version of a table that has to exist."""
@@ -73,95 +59,55 @@ class Table:
         return found
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not change them."""
+        """A plain scan of the current version, or of one that was looked up just before."""
         version = version or self.version()
-        return self._rows(version, version.folders)
-
-    def matching(self, batch: DataFrame, version: Version) -> DataFrame:
-        """The rows of a version whose key is in the batch. The other rows are only scanned."""
-        writes = self._numbered(StructType.fromJson(version.schema), version.folders)
-        return _last_written(with_keys_of(writes, batch, version.key), version.key)
+        return self._scan(StructType.fromJson(version.schema), *version.folders)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the table's whole content."""
         self.commit(self.stage(rows), replace=True, **notes)
 
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Add rows, in place of the stored rows with the same key. Without a key, just add them."""
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows to the table, and create it if it is absent."""
         self.commit(self.stage(rows), replace=False, **notes)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without showing them to readers, so that they can be examined first."""
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        files.create_parquet(rows, f"{self.path}/{folder}")
         return Staged(folder, self._scan(rows.schema, folder))
 
+    def discard(self, staged: Staged) -> None:
+        """Remove staged rows that will not be committed."""
+        files.remove_own(self.spark, f"{self.path}/{staged.folder}")
+
     def commit(self, staged: Staged, replace: bool, **notes) -> None:
-        """Publish staged rows as the next version, in place of the stored rows or over them."""
-        previous, folders = self.latest(), [staged.folder]
-        if previous and not replace:
-            self._check_fit(previous, staged.rows.schema)
-            folders = self._kept_few(previous, [*previous.folders, staged.folder])
-        number = previous.number + 1 if previous else 1
-        version = Version(number, folders, self.key, staged.rows.schema.jsonValue(), notes)
+        """Publish staged rows, in place of the stored rows or beside them."""
+        schema = staged.rows.schema
+        previous = self.latest() or Version(0, [], [], schema.jsonValue(), {})
+        stored = StructType.fromJson(previous.schema).simpleString()
+        if replace:
+            folders, replaced, expired = [staged.folder], previous.folders, previous.replaced
+        elif schema.simpleString() == stored:
+            folders, replaced, expired = [*previous.folders, staged.folder], previous.replaced, []
+        else:
+            raise ValueError(f"{self.path} has the columns {stored}, not {schema.simpleString()}")
+
+        version = Version(previous.number + 1, folders, replaced, schema.jsonValue(), notes)
         text, draft = json.dumps(asdict(version)), f"{self.path}/{staged.folder}/_version.json"
-        files.create_text(self.spark, self._version_path(number), text, draft)
-
-    def changes(self, old: Version, new: Version, columns: Sequence[str]) -> DataFrame:
-        """The `signed_difference` of the key and `columns` between two versions.
-
-        Only the keys written in between are compared, unless the table was rewritten meanwhile.
-        """
-        before, after = self.read(old), self.read(new)
-        added = [folder for folder in new.folders if folder not in old.folders]
-        if new.key and added and new.folders[0] == old.folders[0]:
-            after = self._rows(new, added)
-            before = self.matching(after, old)
-        compared = [*new.key, *columns]
-        return signed_difference(before.select(compared), after.select(compared))
-
-    def _rows(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        oldest, *later = folders
-        if not version.key or not later:
-            return self._scan(schema, *folders)
-        newer = self._scan(schema, *later)
-        if len(later) > 1:
-            newer = _last_written(self._numbered(schema, later), version.key)
-        return merge(self._scan(schema, oldest), newer, version.key)
-
-    def _kept_few(self, version: Version, folders: list[str]) -> list[str]:
-        """Combine too many folders. The oldest is rewritten only once the others outweigh it."""
-        if len(folders) < MAX_FOLDERS:
-            return folders
-        oldest, *later = (files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
-        kept = 1 if oldest > sum(later) else 0
-        return [*folders[:kept], self.stage(self._rows(version, folders[kept:])).folder]
+        files.create_text(self.spark, f"{self.path}/{_file_of(version.number)}", text, draft)
+        for name in (*expired, _file_of(version.number - 2)):
+            files.remove_own(self.spark, f"{self.path}/{name}")
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs have left behind. It can be removed while no job is running."""
+        version = self.version()
+        names = files.names_matching(self.spark, f"{self.path}/data-*")
+        return [f"{self.path}/{n}" for n in names if n not in version.folders + version.replaced]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _numbered(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        writes = (
-            self._scan(schema, folder).withColumn("_write", F.lit(number))
-            for number, folder in enumerate(folders)
-        )
-        return reduce(DataFrame.union, writes)
-
-    def _check_fit(self, stored: Version, schema: StructType) -> None:
-        expected = (stored.key, StructType.fromJson(stored.schema).simpleString())
-        offered = (self.key, schema.simpleString())
-        if offered != expected:
-            raise ValueError(f"{self.path} has key and columns {expected}, not {offered}")
-
-    def _load(self, path: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, path)))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/version-{number:08d}.json"
-
 
-def _last_written(writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, its rows in the last `_write` that has any."""
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_write")))
-    return writes.withColumn("_age", age).where(F.col("_age") == 1).drop("_write", "_age")
+def _file_of(number: int) -> str:
+    return f"version-{number:08d}.json"

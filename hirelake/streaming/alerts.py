@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, time_slot
-from hirelake.operators.keyed import first_per_key, not_in, with_keys_of
-from hirelake.operators.skew import fits_broadcast, salted_join
+from hirelake.operators.keyed import first_per_key, not_in
+from hirelake.operators.skew import fits_broadcast, salted_join, salted_lookup
 from hirelake.plans.postings import enrich, typed, with_annual_pay
+from hirelake.sources.journal import Journal
 from hirelake.sources.scratch import cached
-from hirelake.sources.table import Table
 from hirelake.streaming.runner import start
 
+_SPAN_KEY = ("apply_link", "slot", "job_id")
 
-def _untold(rows: DataFrame, told: Table, keys: list[str]) -> DataFrame:
+
+def _untold(rows: DataFrame, told: Journal, keys: list[str]) -> DataFrame:
     """The rows whose keys the table lacks. Appending only those makes a repeated batch harmless."""
     return not_in(rows, told.read(), keys) if told.latest() else rows
 
@@ -22,7 +24,7 @@ def announce_new_postings(
     feed: DataFrame, output_path: str, stored: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the first delivered record of each posting that `stored` lacks, with its skills."""
-    announcements = Table(feed.sparkSession, output_path)
+    announcements = Journal(feed.sparkSession, output_path)
     columns = ["job_id", "record_id", "landed_at", "job_title", "employer_name"]
 
     def announce(batch: DataFrame, _batch_id: int) -> None:
@@ -31,7 +33,7 @@ def announce_new_postings(
             known = known.union(announcements.read().select("job_id"))
         with cached(first_per_key(batch, ["job_id"], ["record_id"])) as first:
             new = not_in(first, known, ["job_id"])
-            announcements.upsert(enrich(new).select(*columns, "skills"))
+            announcements.add(enrich(new).select(*columns, "skills"))
 
     records = feed.where("job_id IS NOT NULL").select(*columns, "job_description")
     return start(records, announce, output_path, every)
@@ -48,7 +50,7 @@ def alert_on_high_pay(
 
     `locations` is a stored gold location table. Cities with fewer than `min_postings` are ignored.
     """
-    alerts = Table(feed.sparkSession, output_path)
+    alerts = Journal(feed.sparkSession, output_path)
     benchmark = locations.where(F.col("posting_count") >= min_postings)
     is_small = fits_broadcast(benchmark)
     place = ["state", "city"]
@@ -57,12 +59,12 @@ def alert_on_high_pay(
     def with_benchmark(batch: DataFrame) -> DataFrame:
         if is_small:
             return batch.join(F.broadcast(benchmark), place)
-        return salted_join(batch.distinct(), benchmark, place, spread_by=["record_id"])
+        return salted_lookup(batch.distinct(), benchmark, place, spread_by=["record_id"])
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
         high = with_benchmark(batch).where("min_salary_annual > avg_max_salary")
         with cached(first_per_key(high, ["job_id"], ["record_id"])) as first:
-            alerts.upsert(_untold(first, alerts, ["job_id"]).select(*columns, "avg_max_salary"))
+            alerts.add(_untold(first, alerts, ["job_id"]).select(*columns, "avg_max_salary"))
 
     records = with_annual_pay(typed(feed.where("job_id IS NOT NULL"), "record_id")).select(*columns)
     return start(records, alert, output_path, every)
@@ -74,17 +76,25 @@ def find_reposts(
     """Append, once, every two ids that were seen with the same link at most `hours` apart.
 
     Records are never paired. Each id's sightings of a link shrink to one span per time slot of
-    `hours`, and only spans in the same or adjacent slots meet, so work grows with the pairs found.
+    `hours`. Only a span that is new or has grown meets those in the same or adjacent slots.
     """
-    pairs = Table(feed.sparkSession, output_path)
-    spans = Table(feed.sparkSession, f"{output_path}/spans")
+    pairs = Journal(feed.sparkSession, output_path)
+    spans = Journal(feed.sparkSession, f"{output_path}/spans", _SPAN_KEY)
+
+    def stored_near(fresh: DataFrame) -> DataFrame:
+        if spans.latest() is None:
+            return fresh.where(F.lit(False))
+        return spans.matching(_in_nearby_slots(fresh), on=["apply_link", "slot"])
 
     def pair_up(batch: DataFrame, _batch_id: int) -> None:
-        fresh = spans.stage(_spans(batch))
-        spans.commit(fresh, replace=False)
-        same_link = with_keys_of(spans.read(), fresh.rows, ["apply_link"])
-        with cached(_close_pairs(fresh.rows, same_link, hours)) as found:
-            pairs.upsert(_untold(found, pairs, found.columns))
+        with cached(_spans(batch)) as fresh, cached(stored_near(fresh)) as earlier:
+            known = _spans(earlier.unionByName(fresh))
+            grown = spans.stage(known.join(earlier, known.columns, "left_anti"))
+            changed = grown.rows.select(known.columns)
+            with cached(_close_pairs(changed, known, hours)) as found:
+                pairs.add(_untold(found, pairs, found.columns))
+        # Spans come last: a batch that is repeated before this point finds its pairs again.
+        spans.commit(grown, replace=False)
 
     sightings = feed.where("job_id IS NOT NULL AND job_apply_link != ''").select(
         F.col("job_apply_link").alias("apply_link"),
@@ -97,19 +107,22 @@ def find_reposts(
 
 
 def _spans(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("apply_link", "slot", "job_id").agg(
+    return sightings.groupBy(*_SPAN_KEY).agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
 
 
+def _in_nearby_slots(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
 def _close_pairs(fresh: DataFrame, known: DataFrame, hours: int) -> DataFrame:
-    nearby = fresh.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
     others = known.withColumnsRenamed(
         {"job_id": "other_id", "first": "other_first", "last": "other_last"}
     )
     gap = F.greatest(micros_between("last", "other_first"), micros_between("other_last", "first"))
     return (
-        salted_join(nearby, others, ["apply_link", "slot"], spread_by=["job_id"])
+        salted_join(_in_nearby_slots(fresh), others, ["apply_link", "slot"], spread_by=["job_id"])
         .where((F.col("job_id") != F.col("other_id")) & (gap <= hours * MICROS_PER_HOUR))
         .select(
             "apply_link",

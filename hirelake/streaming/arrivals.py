@@ -2,14 +2,13 @@
 
 A streaming `dropDuplicates` sends every copy of a row to one task. An aggregate combines the copies
 before the shuffle, and a row is new when its earliest and its latest batch are the same one. A
-batch is known by its start time, which Spark logs and uses again when it repeats the batch.
+batch is known by its start time, which Spark logs and uses again when it repeats the batch. Times
+are only compared for equality, so a restart on a machine whose clock is behind does no harm.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUMBERS_PER_STATE_ROW = 16
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it."""
@@ -20,21 +19,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def first_arrivals_in_series(stream: DataFrame, number: str) -> DataFrame:
-    """`first_arrivals` for rows that come in series, equal but for a consecutive `number`.
-
-    Neighbours in a series share a row of state, which makes the state several times smaller.
-    """
-    series = [column for column in stream.columns if column != number]
-    earliest = (f"min(if(_place = {n}, _batch, NULL))" for n in range(NUMBERS_PER_STATE_ROW))
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .withColumn("_place", F.pmod(number, F.lit(NUMBERS_PER_STATE_ROW)))
-        .groupBy(*series, (F.col(number) - F.col("_place")).alias("_first_number"))
-        .agg(F.array(*map(F.expr, earliest)).alias("_earliest"), F.max("_batch").alias("_latest"))
-        .select("*", F.posexplode_outer("_earliest").alias("_place", "_arrived"))
-        .where("_arrived = _latest")
-        .select(*series, (F.col("_first_number") + F.col("_place")).alias(number))
-    )

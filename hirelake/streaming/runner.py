@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.session import with_defaults
-from hirelake.sources.table import Table
+from hirelake.sources.journal import Journal
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -48,7 +48,7 @@ def start(
 
 
 def fold_into(
-    table: Table,
+    results: Journal,
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> BatchHandler:
@@ -60,12 +60,13 @@ def fold_into(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Reading a batch commits its state, so even a repeated one is read, and exactly once.
-        fresh = table.stage(summarize(batch)).rows
-        stored = table.latest()
+        staged = results.table.stage(summarize(batch))
+        fresh, stored = staged.rows, results.latest()
         if stored is None:
-            table.upsert(combine(fresh), batch_id=batch_id)
+            results.add(combine(fresh), batch_id=batch_id)
         elif stored.notes["batch_id"] < batch_id:
-            touched = table.matching(fresh, stored).select(fresh.columns)
-            table.upsert(combine(fresh.union(touched)), batch_id=batch_id)
+            touched = results.matching(fresh).select(fresh.columns)
+            results.add(combine(fresh.union(touched)), batch_id=batch_id)
+        results.table.discard(staged)
 
     return handle

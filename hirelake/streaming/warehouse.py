@@ -16,21 +16,20 @@ from hirelake.plans.postings import FEED_ORDER, ORIGIN, enrich, newest_in_docume
 from hirelake.plans.reuse import enrich_new_texts
 from hirelake.schemas import CONTENT_COLUMNS
 from hirelake.sources.bronze import stream_bronze
+from hirelake.sources.journal import Journal
 from hirelake.sources.scratch import cached
-from hirelake.sources.table import Table
 from hirelake.streaming.runner import start
 
 
 @contextmanager
 def _compared(
-    batch: DataFrame, table: Table, order: Sequence[str]
+    batch: DataFrame, table: Journal, order: Sequence[str]
 ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
     """The batch rows that are newer than their stored rows, and what is kept about the latter."""
-    version = table.latest()
-    if version is None:
+    if table.latest() is None:
         yield batch, None
     else:
-        with cached(batch), cached(table.matching(batch, version).drop(*CONTENT_COLUMNS)) as stored:
+        with cached(batch), cached(table.matching(batch).drop(*CONTENT_COLUMNS)) as stored:
             yield newer_than(batch, stored, KEY, order), stored
 
 
@@ -45,12 +44,12 @@ def maintain_silver(
 
     Late and repeated postings lose against the stored ones before any text is searched.
     """
-    silver = Table(documents.sparkSession, silver_path)
+    silver = Journal(documents.sparkSession, silver_path, KEY)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with _compared(newest_in_documents(batch), silver, [ORIGIN]) as (newer, stored):
             rows = enrich_new_texts(stamp(newer, run_time), stored, aliases)
-            merge_into_silver(rows, silver_path)
+            merge_into_silver(rows, silver_path, append=True)
 
     return start(documents, merge, silver_path, every)
 
@@ -64,7 +63,7 @@ def catch_up_silver(
     """Merge the bronze files that have landed since the last call into silver, and then stop."""
     documents = stream_bronze(spark, warehouse.bronze)
     maintain_silver(documents, warehouse.silver, None, run_time, aliases).awaitTermination()
-    if Table(spark, warehouse.silver).latest() is None:
+    if Journal(spark, warehouse.silver).latest() is None:
         # Nothing has landed yet, so there was no first batch to create the table.
         load_silver(spark, warehouse.bronze, warehouse.silver, run_time, aliases=aliases)
 
@@ -92,16 +91,16 @@ def maintain_gold(
     A narrow table, `postings`, remembers what each posting counts for. When a posting changes, the
     gold job takes back its old share and adds the new one.
     """
-    spark = feed.sparkSession
-    postings = Table(spark, f"{gold_path}/postings", KEY)
+    spark, postings_path = feed.sparkSession, f"{gold_path}/postings"
+    postings = Journal(spark, postings_path, KEY)
     inputs = inputs_of(tables)
     fields = {column if column in CONTENT_COLUMNS else "job_description" for column in inputs}
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with _compared(newest_per_key(batch, KEY, FEED_ORDER), postings, FEED_ORDER) as (newer, _):
             rows = enrich(newer) if "job_description" in fields else newer
-            postings.upsert(rows.select(*KEY, *FEED_ORDER, *inputs))
-        correct_gold(spark, postings.path, gold_path, tables)
+            merge_into_silver(rows.select(*KEY, *FEED_ORDER, *inputs), postings_path, append=True)
+        correct_gold(spark, postings_path, gold_path, tables)
 
     records = typed(feed, *FEED_ORDER).select(*KEY, *FEED_ORDER, *sorted(fields))
     return start(records, update, gold_path, every)

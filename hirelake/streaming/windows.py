@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import MICROS_PER_HOUR, micros_between, slot_start, time_slot
-from hirelake.sources.table import Table
-from hirelake.streaming.arrivals import first_arrivals, first_arrivals_in_series
+from hirelake.sources.journal import Journal
+from hirelake.streaming.arrivals import first_arrivals
 from hirelake.streaming.runner import fold_into, start
 
 
@@ -18,7 +18,7 @@ def watch_lateness(
     feed: DataFrame, output_path: str, every: str | None = None, late_seconds: int = 3600
 ) -> StreamingQuery:
     """Per hour of fetch time: its records, the keyless and the late ones, and the longest delay."""
-    hours = Table(feed.sparkSession, output_path, key=["window_start"])
+    hours = Journal(feed.sparkSession, output_path, key=["window_start"])
     delay = F.floor(micros_between("fetched_at", "landed_at").cast("decimal(20,0)") / 1_000_000)
     records = feed.select(
         "record_id",
@@ -47,7 +47,7 @@ def count_sliding_demand(
     feed: DataFrame, output_path: str, every: str | None = None, days: int = 7
 ) -> StreamingQuery:
     """Per state and window of `days` that starts at a UTC midnight, the distinct postings seen."""
-    windows = Table(feed.sparkSession, output_path, key=["window_start", "state"])
+    windows = Journal(feed.sparkSession, output_path, key=["window_start", "state"])
     seen = (
         feed.where("job_id IS NOT NULL AND job_state IS NOT NULL")
         .select(F.window("fetched_at", f"{days} days", "1 day"), "job_state", "job_id")
@@ -61,15 +61,14 @@ def count_sliding_demand(
     def combine(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*windows.key).agg(F.sum("posting_count").alias("posting_count"))
 
-    new = first_arrivals_in_series(seen, "day")
-    return start(new, fold_into(windows, summarize, combine), output_path, every)
+    return start(first_arrivals(seen), fold_into(windows, summarize, combine), output_path, every)
 
 
 def track_listing_spells(
     feed: DataFrame, output_path: str, every: str | None = None, gap_hours: int = 168
 ) -> StreamingQuery:
     """Per posting, its spells on the market. More than `gap_hours` without a sighting ends one."""
-    spells = Table(feed.sparkSession, output_path, key=["job_id"])
+    spells = Journal(feed.sparkSession, output_path, key=["job_id"])
     records = feed.where("job_id IS NOT NULL").select("record_id", "job_id", "fetched_at")
 
     def summarize(batch: DataFrame) -> DataFrame:

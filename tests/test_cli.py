@@ -8,7 +8,7 @@ import pytest
 
 from hirelake.cli import main
 from hirelake.queries.catalog import QUERIES
-from hirelake.sources.table import Table
+from hirelake.sources.journal import Journal
 
 
 @pytest.fixture
@@ -38,6 +38,8 @@ def test_each_stage_alone_and_all_together(run, odd_dir, tmp_path):
     assert json.loads(report) == {"published": ["skill_pairs"]}
     fits = "SELECT sum(count) = (SELECT count(*) FROM job_postings) FROM experience_requirements"
     assert "true" in run(f"sql '{fits}' {warehouse}")
+    assert "jobs.skill_demand" in json.loads(run(f"catalog {warehouse} --database jobs"))["names"]
+    assert json.loads(run(f"unused {warehouse}")) == {"unused": []}
 
 
 def test_jobs_on_the_feed(spark, run, odd_dir, tmp_path):
@@ -46,7 +48,7 @@ def test_jobs_on_the_feed(spark, run, odd_dir, tmp_path):
     shutil.copy(f"{odd_dir}/posting_feed.parquet", inbox)
     problems = json.loads(run(f"validate --feed {inbox} --to {tmp_path}/checked"))
     run(f"stream-feed lateness --feed {inbox} --to {tmp_path}/hours")
-    hours = Table(spark, f"{tmp_path}/hours").read()
+    hours = Journal(spark, f"{tmp_path}/hours").read()
     assert hours.groupBy().sum("keyless").first()[0] == problems["null_job_id"]
     with pytest.raises(SystemExit, match="--warehouse"):
         run(f"stream-feed high-pay --feed {inbox} --to {tmp_path}/alerts")

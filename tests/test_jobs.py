@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from hirelake.jobs import changes
 from hirelake.jobs.backfill import backfill_skills
 from hirelake.jobs.gold import (
     GOLD_TABLES,
@@ -19,8 +20,10 @@ from hirelake.jobs.gold import (
 )
 from hirelake.jobs.ingest import IngestReport, check_documents, land_responses
 from hirelake.jobs.refresh import Warehouse, catch_up_gold, refresh
+from hirelake.jobs.reports import publish_report
 from hirelake.jobs.silver import MergeReport, load_silver, merge_into_silver, read_silver
 from hirelake.jobs.validation import validate_records
+from hirelake.jobs.views import publish_names
 from hirelake.plans.gold import stacked, to_gold
 from hirelake.plans.postings import enrich
 from hirelake.schemas import EDUCATION, INGESTED_AT, JOB_COLUMNS, YEARS
@@ -187,15 +190,55 @@ def test_gold_from_another_silver_table_is_rebuilt_and_not_corrected(spark, ware
     assert_gold_fits_silver(spark, warehouse)
 
 
-def test_gold_is_rebuilt_when_the_silver_version_behind_it_was_cleared_away(spark, warehouse):
+@pytest.mark.parametrize("logged_merges", [2, 16])
+def test_gold_catches_up_whether_or_not_the_log_reaches_back(
+    spark, warehouse, monkeypatch, logged_merges
+):
+    monkeypatch.setattr(changes, "MAX_MERGES", logged_merges)
     merge(spark, warehouse, offer("a", "SQL", "Waco", 1))
     catch_up_gold(spark, warehouse)
+    for job_id, text in [("b", "dbt"), ("a", "Hive"), ("b", "SQL, 3+ years")]:
+        merge(spark, warehouse, offer(job_id, text, "Austin", 2))
+    catch_up_gold(spark, warehouse, incremental=True)
+    assert_gold_fits_silver(spark, warehouse)
+
+
+def test_a_merge_that_stops_after_logging_its_changes_is_not_counted(spark, warehouse, monkeypatch):
+    merge(spark, warehouse, offer("a", "SQL", "Waco", 1))
+    catch_up_gold(spark, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("hirelake.sources.journal.Journal.commit", lambda *_, **__: 1 / 0)
+        merge(spark, warehouse, offer("b", "dbt", "Austin", 2))
     merge(spark, warehouse, offer("b", "dbt", "Austin", 2))
-    min(Path(warehouse.silver).glob("version-*.json")).unlink()
     catch_up_gold(spark, warehouse, incremental=True)
     assert_gold_fits_silver(spark, warehouse)
 
 
+def test_repeated_refreshes_leave_bounded_storage(spark, warehouse):
+    fetched = responses(spark, {"body": document({"job_id": "a", "job_description": "SQL"})})
+    counts = []
+    for day in range(4):
+        refresh(fetched, warehouse, at(days=day))
+        counts.append(len(list(Path(warehouse.silver).rglob("*.parquet"))))
+    assert counts == [1, 2, 2, 2]
+
+
+def test_any_session_reads_the_latest_publication_by_name(spark, warehouse):
+    merge(spark, warehouse, offer("a", "SQL", "Waco", 1), offer("b", "SQL", "Waco", 1))
+    catch_up_gold(spark, warehouse)
+    assert len(publish_names(spark, warehouse, "market")) == 4
+    merge(spark, warehouse, offer("a", "dbt", "Austin", 2))
+    catch_up_gold(spark, warehouse)
+    streamed = enrich(postings(spark, offer("b", None, "Boston", 3)))
+    merge_into_silver(streamed, warehouse.silver, append=True)
+
+    reader = spark.newSession()
+    assert unordered(reader.table("market.skill_demand")) == [("SQL", 1), ("dbt", 1)]
+    silver = reader.sql("SELECT * FROM market.job_postings")
+    assert unordered(silver) == unordered(read_silver(spark, warehouse.silver))
+    assert unordered(silver, "job_id", "city") == [("a", "Austin"), ("b", "Boston")]
+
+
 def test_a_backfill_adds_skills_once_and_later_loads_keep_them(spark, warehouse):
     jobs = [{"job_id": "a", "job_description": "Zig, SQL, Ada"}, {"job_id": "b"}]
     fetched = responses(spark, {"body": document(*jobs)})
@@ -206,6 +249,9 @@ def test_a_backfill_adds_skills_once_and_later_loads_keep_them(spark, warehouse)
     assert rows(gained) == [("a", ["Ada", "Zig"], ["SQL", "Ada", "Zig"])]
     demand = read_gold(spark, warehouse.gold).skill_demand
     assert unordered(demand) == [("Ada", 1), ("SQL", 1), ("Zig", 1)]
+    publish_report(spark, warehouse.silver, warehouse.gold, "skill_pairs")
+    pairs = unordered(Table(spark, f"{warehouse.gold}/skill_pairs").read())
+    assert [pair[:2] for pair in pairs] == [("Ada", "SQL"), ("Ada", "Zig"), ("SQL", "Zig")]
     assert backfill_skills(dictionary, warehouse).isEmpty()
     assert not refresh(fetched, warehouse, aliases=dictionary).merge.content_changed
 

@@ -68,3 +68,9 @@ def test_gold_reads_only_the_columns_that_it_sums_up(cluster, odd_dir, plan_of):
     assert columns_read(experience) == {"extracted_min_years_experience"}
     assert columns_read(locations) == {"state", "city", "min_salary", "max_salary", "salary_period"}
     assert re.search(r"PushedFilters: .*IsNotNull\(state\)", locations)
+
+
+def test_merged_silver_is_read_by_a_plain_scan(plan):
+    found = plan("silver_upsert")
+    assert not re.search("Exchange|Join|Window|Union", found)
+    assert found.count("ReadSchema") == 1

@@ -1,12 +1,15 @@
 """Stored tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hirelake.sources import table as table_module
+from hirelake.sources import files
+from hirelake.sources import journal as journal_module
+from hirelake.sources.journal import Journal
 from hirelake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from hirelake.sources.table import Table
 from tests.support import frame, unordered
@@ -14,7 +17,12 @@ from tests.support import frame, unordered
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "cities"), key=["id"])
+    return Table(spark, str(tmp_path / "cities"))
+
+
+@pytest.fixture
+def journal(spark, table):
+    return Journal(spark, table.path, key=["id"])
 
 
 def cities(spark, *values):
@@ -27,16 +35,14 @@ def test_an_absent_table_cannot_be_read(table):
         table.read()
 
 
-def test_upserts_shadow_older_rows_and_leave_readers_alone(spark, table):
-    table.upsert(cities(spark, (1, "Austin"), (2, "Boston")))
-    opened_earlier = table.read()
-    table.upsert(cities(spark, (2, None), (3, "Chicago")))
-    table.upsert(cities(spark, (3, "Denver")))
-    assert unordered(table.read()) == [(1, "Austin"), (2, None), (3, "Denver")]
+def test_a_later_batch_shadows_older_rows_and_leaves_readers_alone(spark, journal):
+    journal.add(cities(spark, (1, "Austin"), (2, "Boston")))
+    opened_earlier = journal.read()
+    journal.add(cities(spark, (2, None), (3, "Chicago")))
+    journal.add(cities(spark, (3, "Denver")))
+    assert unordered(journal.read()) == [(1, "Austin"), (2, None), (3, "Denver")]
     assert unordered(opened_earlier) == [(1, "Austin"), (2, "Boston")]
-    assert unordered(table.read(table.earlier(2))) == [(1, "Austin"), (2, None), (3, "Chicago")]
-    asked = cities(spark, (3, ""), (4, ""))
-    assert unordered(table.matching(asked, table.version())) == [(3, "Denver")]
+    assert unordered(journal.matching(cities(spark, (3, ""), (4, "")))) == [(3, "Denver")]
 
 
 def test_a_failed_or_unfinished_write_never_shows(spark, table):
@@ -47,25 +53,40 @@ def test_a_failed_or_unfinished_write_never_shows(spark, table):
     assert unordered(table.read()) == [(1, "Austin")]
 
 
-def test_an_upsert_must_have_the_stored_columns(spark, table):
+def test_appended_rows_must_have_the_stored_columns(spark, table):
     table.replace(cities(spark, (1, "Austin")))
     with pytest.raises(ValueError):
-        table.upsert(cities(spark, (1, "Boston")).withColumnRenamed("city", "town"))
-
-
-@pytest.mark.parametrize("others, folders", [(0, 1), (5000, 2)])
-def test_many_folders_are_combined_and_a_large_first_one_is_kept(
-    spark, table, monkeypatch, others, folders
-):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 4)
-    table.upsert(cities(spark, (1, "Austin"), *((-n, f"Town {n}") for n in range(others))))
-    table.upsert(cities(spark, (2, "Boston"), (3, "Chicago")))
-    table.upsert(cities(spark, (1, "Austin"), (2, "Denver")))
-    table.upsert(cities(spark, (4, None)))
-    assert len(table.version().folders) == folders
-    assert table.read().count() == 4 + others
-    changes = table.changes(table.earlier(2), table.version(), ["city"])
-    assert unordered(changes) == [(2, "Boston", -1), (2, "Denver", 1), (4, None, 1)]
+        table.append(cities(spark, (1, "Boston")).withColumnRenamed("city", "town"))
+
+
+def test_a_journal_is_rewritten_only_now_and_then(spark, journal, monkeypatch):
+    monkeypatch.setattr(journal_module, "REWRITE_EVERY", 3)
+    folders = []
+    for batch in [(1, "Austin"), (2, "Boston"), (2, "Denver"), (4, None), (1, "Waco")]:
+        journal.add(cities(spark, batch), note=batch[0])
+        folders.append(len(journal.latest().folders))
+        assert journal.latest().notes["note"] == batch[0]
+    assert folders == [1, 2, 3, 1, 2]
+    assert unordered(journal.read()) == [(1, "Waco"), (2, "Denver"), (4, None)]
+
+
+def test_replaced_rows_outlast_one_replacement_and_are_then_removed(spark, table):
+    table.replace(cities(spark, (0, "Austin")))
+    for number in (1, 2, 3):
+        opened_earlier = table.read()
+        table.replace(cities(spark, (number, "Austin")))
+        assert unordered(opened_earlier) == [(number - 1, "Austin")]
+    assert len(list(Path(table.path).glob("data-*"))) == 2
+    assert len(list(Path(table.path).glob("version-*"))) == 2
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, table, monkeypatch):
+    table.replace(cities(spark, (0, "Austin")))
+    (folder,) = table.version().folders
+    monkeypatch.setattr(files, "_created", set())
+    for number in (1, 2, 3):
+        table.replace(cities(spark, (number, "Austin")))
+    assert table.unused_folders() == [f"{table.path}/{folder}"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """The streaming jobs with late records, restarts and repeated batches. All records are made up."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from hirelake.jobs.refresh import Warehouse, refresh
 from hirelake.jobs.silver import read_silver
 from hirelake.operators import skew
 from hirelake.sources.bronze import Layout, stream_bronze
+from hirelake.sources.journal import Journal
 from hirelake.sources.table import Table
 from hirelake.streaming import alerts, windows
 from hirelake.streaming.feed import stream_feed
@@ -45,7 +47,7 @@ class Replay:
         self.run(job, **options)
 
     def stored(self, *columns):
-        return unordered(Table(self.spark, self.output).read(), *columns)
+        return unordered(Journal(self.spark, self.output).read(), *columns)
 
 
 @pytest.fixture
@@ -90,6 +92,21 @@ def test_a_posting_counts_once_in_each_sliding_window(replay):
     assert replay.stored() == in_order(expected)
 
 
+def test_sliding_counts_survive_a_restart_on_a_clock_that_is_behind(replay):
+    replay(windows.count_sliding_demand, [seen(1, "a", 0, job_state="TX")])
+    offsets = Path(replay.output, "checkpoint", "offsets")
+    logged = (offsets / "0").read_text()
+    stamp = re.search(r'"batchTimestampMs":(\d+)', logged)[1]
+    (offsets / "0").write_text(logged.replace(stamp, str(int(stamp) + 3_600_000)))
+    (offsets / ".0.crc").unlink()
+    replay.forget_commit(0)
+    replay.run(windows.count_sliding_demand)
+
+    replay.deliver([seen(2, "a", 24, job_state="TX")])
+    replay.run(windows.count_sliding_demand)
+    assert replay.stored() == in_order((at(days=day), "TX", 1) for day in range(-6, 2))
+
+
 def test_a_late_sighting_joins_two_spells(replay):
     first = [seen(1, "a", 0), seen(2, "a", 336), seen(3, "a", 505), seen(4, "b", 0)]
     replay(windows.track_listing_spells, first, [seen(5, "a", 168), first[0]])
@@ -130,6 +147,16 @@ def test_reposts_pair_across_batches_within_three_days(replay):
     assert replay.stored("job_id_a", "job_id_b") == [("a", "b")]
 
 
+def test_ten_batches_of_one_sighting_leave_one_span(spark, replay):
+    for number in range(10):
+        sighting = seen(number, "a", number % 5 / 10, job_apply_link="https://example.com/apply")
+        feed(spark, sighting).coalesce(1).write.parquet(replay.inbox, mode="append")
+    alerts.find_reposts(stream_feed(spark, replay.inbox, 1), replay.output).awaitTermination()
+    spans = Journal(spark, f"{replay.output}/spans")
+    assert unordered(spans.read(), "job_id", "first", "last") == [("a", at(), at(hours=0.4))]
+    assert spans.table.read().count() <= 5
+
+
 def test_gold_takes_back_what_an_edit_removes_and_ignores_older_versions(spark, replay):
     first = [
         seen(1, "a", 5, job_description="SQL, Hive", **paying("10", "Waco")),
@@ -153,7 +180,8 @@ def test_a_small_batch_gives_few_files_however_many_partitions_are_set(spark, tm
     for first in (0, 100):
         replay.deliver([seen(number, str(number)) for number in range(first, first + 100)])
         replay.run(maintain_gold, tables=["experience_requirements"])
-    assert len(list(Path(replay.output, "postings").rglob("*.parquet"))) == 2
+    assert len(list(Path(replay.output, "postings").glob("data-*/*.parquet"))) == 2
+    assert len(list(Path(replay.output, "postings", "changes").rglob("*.parquet"))) == 1
     assert session.conf.getAll == settings
 
 
