@@ -7,7 +7,7 @@ anything else give no records and never affect another document.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import strip_white_space
+from hirelake.functions.text import look_up, strip_white_space
 from hirelake.operators.keyed import without_copies
 from hirelake.schemas import JOB_FIELDS, RAW_JOB
 
@@ -19,14 +19,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_error",
 }
 
-# How Spark's description of a value begins, for every JSON type but numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# A whole JSON string. Group 1 is a field name without its last quote, group 2 a value's first quote.
+_STRING = r'''("(?:[^"\\]++|\\.)*+(?="\s*+:))"|(")(?:[^"\\]++|\\.)*+"'''
+
+# How the text of a value begins once strings are emptied, for every JSON type but numbers.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def is_rejected() -> Column:
@@ -53,29 +50,34 @@ def _parse_whole(body_type: str) -> Column:
     return F.from_json(sealed, f"parts array<{body_type}>, _error string", _STRICT)
 
 
-def _element_texts() -> Column:
-    """The JSON text of each element of `data.jobs`, of whatever type."""
+def _elements(body: Column) -> Column:
+    """The text of each element of `data.jobs`. That of a string is its content."""
+    return F.from_json(body, "data struct<jobs: array<string>>", _STRICT)["data"]["jobs"]
+
 
-    def elements(element_type: str) -> Column:
-        schema = f"data struct<jobs: array<{element_type}>>"
-        return F.from_json("body", schema, _STRICT)["data"]["jobs"]
+def _element_shapes() -> Column:
+    """The elements with every string value emptied, so that none can pass for the JSON it spells."""
+    return _elements(F.regexp_replace("body", _STRING, '$1$2"'))
 
-    # Variants tell a string from the object it spells out, but cannot hold a repeated field name.
-    exact = F.transform(elements("variant"), lambda job: F.to_json(job))
-    return F.coalesce(exact, elements("string"))
 
+def _if_object(shape: Column, element: Column, data_type: str) -> Column:
+    return F.when(shape.startswith("{"), F.from_json(element, data_type, _STRICT))
 
-def parse_documents(documents: DataFrame, job_type: str = f"struct<{RAW_JOB}>") -> DataFrame:
+
+def parse_documents(documents: DataFrame) -> DataFrame:
     """Add `jobs`, the document's raw records, and `outcome`: ok, no_jobs, corrupt or blank.
 
     A document of the declared shape is parsed once. Only the others are parsed again, to tell bad
     syntax from an unexpected shape and to keep the objects that stand among other elements.
     """
+    job_type = f"struct<{RAW_JOB}>"
     declared = f"struct<data: struct<jobs: array<{job_type}>>, seal: string>"
     parts = F.col("_parsed.parts")
     fits = F.col("_parsed._error").isNull() & (F.get(parts, 1)["seal"] == _seal())
     is_json = F.get_json_object(F.get(_parse_whole("string")["parts"], 1), "$.seal") == _seal()
-    one_by_one = F.transform(_element_texts(), lambda job: F.from_json(job, job_type, _STRICT))
+    one_by_one = F.zip_with(
+        _element_shapes(), _elements(F.col("body")), lambda s, job: _if_object(s, job, job_type)
+    )
     jobs = F.when(fits, F.get(parts, 0)["data"]["jobs"]).when(is_json, one_by_one)
     outcome = (
         F.when(F.size("jobs") > 0, "ok")
@@ -111,16 +113,19 @@ def explode_jobs(documents: DataFrame) -> DataFrame:
 
 def schema_drift(documents: DataFrame) -> DataFrame:
     """Every field name and JSON type that job records really have, and when each was seen."""
-    fields = (
-        parse_documents(documents, job_type="map<string, variant>")
-        .select("fetched_at", F.explode_outer("jobs").alias("job"))
-        .select("fetched_at", F.explode("job"))
-        .withColumn("described", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")))
-    )
-    named = (F.when(F.col("described").startswith(k), name) for k, name in _JSON_TYPES.items())
-    json_type = F.coalesce(*named, F.lit("number"))
+
+    def typed(entry: Column) -> Column:
+        named = look_up(F.left(entry["value"], F.lit(1)), _JSON_TYPES, "string")
+        json_type = F.when(entry["value"].isNull(), "null").otherwise(F.nvl(named, F.lit("number")))
+        return F.struct(entry["key"].alias("field_name"), json_type.alias("json_type"))
+
+    job = F.map_entries(_if_object(F.col("shape"), F.col("shape"), "map<string, string>"))
+    shapes = F.when(F.col("jobs").isNotNull(), _element_shapes())
     return (
-        fields.groupBy(F.col("key").alias("field_name"), json_type.alias("json_type"))
+        parse_documents(documents)
+        .select("fetched_at", F.explode_outer(shapes).alias("shape"))
+        .select("fetched_at", F.inline(F.array_distinct(F.transform(job, typed))))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
             F.min("fetched_at").alias("first_seen"),

@@ -89,6 +89,23 @@ def test_a_bad_value_or_element_costs_nothing_else(spark):
         assert found == expected + [(None, None, None)] * len(others)
 
 
+def test_a_job_reads_the_same_whatever_stands_beside_it(spark):
+    job = '{"job_id": "a\\": \\\\", "job_posted_at_timestamp": 1700000000.0, "job_is_remote": 1.0}'
+    neighbours = ["null", "7", '""', '"{\\"job_id\\": \\"ghost\\"}", {"x": {"k": 1, "k": 2}}']
+    bodies = (f'{{"data": {{"jobs": [{others}, {job}]}}}}' for others in neighbours)
+    flat = flatten(responses(spark, *({"body": body} for body in bodies)))
+    found = rows(flat.where("job_id IS NOT NULL"), "job_id", "posted_at", "is_remote")
+    assert found == [('a": \\', None, None)] * len(neighbours)
+    assert flat.count() == 9
+
+
+def test_drift_counts_a_job_that_repeats_a_name_and_no_string_that_spells_one(spark):
+    jobs = '{"job_id": "a", "x": {"k": 1, "k": 2}}, {"job_id": "{", "job_id": ""}, "{\\"y\\": 1}"'
+    documents = responses(spark, {"body": f'{{"data": {{"jobs": [{jobs}]}}}}'})
+    found = unordered(schema_drift(documents), "field_name", "json_type", "occurrences")
+    assert found == [("job_id", "string", 2), ("x", "object", 1)]
+
+
 def test_drift_tells_json_types_apart(spark):
     values = ["5", 5, 1e300, 10**40, True, None, [], {"job_id": 1}]
     documents = responses(spark, {"body": document(*({"x": value} for value in values))})
