@@ -5,11 +5,9 @@ and is measured on the held-out ones. Outputs are rounded far above the noise th
 distributed sum can cause, so that reruns agree.
 """
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,10 @@ from hirelake.operators.quantiles import exact_quantiles
 from hirelake.plans.postings import with_annual_pay, with_experience_range
 from hirelake.schemas import EDUCATION, YEARS
 
-# Pay further than this factor from the median is mostly a wrong pay period, and is held at it.
-PLAUSIBLE_PAY_FACTOR = 4
+# Up to this error in log pay, the loss is quadratic. Beyond it, the loss is linear.
+NEAR_MISS = 0.25
+REWEIGHTINGS = 2
+LOG_PAY_DIGITS = 4
 PROBABILITY_DIGITS = 6
 # Training reads the examples about this many times.
 PASSES = 30
@@ -40,10 +40,11 @@ def _profile() -> Column:
 def estimate_salaries(silver: DataFrame, features: int = HASHED_FEATURES) -> Evaluated:
     """`estimated_salary` for every posting, by ridge regression on log pay.
 
+    Pay given for the wrong period is far off. Huber's loss lets it pull no harder than a near miss.
     The quality is the median absolute error, beside that of always answering the training median.
     """
     context = tokens(
-        years=F.when(F.col(YEARS) > 15, 15.0).otherwise(F.col(YEARS)),
+        years=F.col(YEARS),
         remote=F.col("is_remote"),
         employer=name_key("employer_name"),
         state=name_key("state"),
@@ -58,12 +59,9 @@ def estimate_salaries(silver: DataFrame, features: int = HASHED_FEATURES) -> Eva
     median = F.lit(summary["median"] if summary else None).cast("double")
     scored = rows.withColumn("prediction", F.lit(0.0))
     if summary:
-        labelled = training.withColumn("label", _plausible(F.ln(F.col("actual_salary") / median)))
-        regression = LinearRegression(
-            regParam=1 / summary["count"], standardization=False, solver="l-bfgs", maxIter=PASSES
-        )
-        scored = regression.fit(labelled).transform(rows)
-    estimate = median * F.round(F.exp(_plausible(F.col("prediction"))), 5)
+        labelled = training.withColumn("label", F.ln("actual_salary") - F.ln(median))
+        scored = _huber_regression(labelled, penalty=1 / summary["count"]).transform(rows)
+    estimate = median * F.exp(F.round("prediction", LOG_PAY_DIGITS))
     predictions = scored.select(
         "job_id", "held_out", "actual_salary", estimate.alias("estimated_salary")
     )
@@ -79,9 +77,18 @@ def estimate_salaries(silver: DataFrame, features: int = HASHED_FEATURES) -> Eva
     return Evaluated(predictions, quality)
 
 
-def _plausible(log_ratio: Column) -> Column:
-    limit = math.log(PLAUSIBLE_PAY_FACTOR)
-    return F.least(F.greatest(log_ratio, F.lit(-limit)), F.lit(limit))
+def _huber_regression(labelled: DataFrame, penalty: float) -> LinearRegressionModel:
+    """Huber's loss by reweighted least squares, starting from a prediction of 0."""
+    regression = LinearRegression(
+        regParam=penalty, standardization=False, solver="l-bfgs", maxIter=PASSES, weightCol="weight"
+    )
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = NEAR_MISS / F.greatest(error, F.lit(NEAR_MISS))
+    scored = labelled.withColumn("prediction", F.lit(0.0))
+    for _ in range(REWEIGHTINGS):
+        model = regression.fit(scored.withColumn("weight", weight).drop("prediction"))
+        scored = model.transform(labelled)
+    return model
 
 
 def predict_remote(postings: DataFrame, features: int = HASHED_FEATURES) -> Evaluated:

@@ -2,10 +2,10 @@
 
 Postings list their tools, as in "Daily practice with dbt, Power BI and Somethingnew". An item that
 no rule matches is likely a skill when the other items of its lists mostly are, which tells it from
-the items of "Cover for teeth, eyes and pets".
+the items of "Cover for teeth, eyes and pets". Neighbouring bullets count as one list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.skills import SKILLS, skill_category
@@ -15,36 +15,80 @@ from hirelake.plans.aliases import with_alias_matches
 from hirelake.sources.scratch import materialize
 
 # Line ends, bullets, tags, entities, and the punctuation that ends a sentence or a heading.
-_CLAUSE_END = r"(?![\w ])(?:\R|•|<[^<>]*+>|&(?!amp;)\w++;|[.!?:;](?=\s|<|\z))"
+_BULLET = r"(?m:^)\h*+(?:[-*–·▪◦]|\d++[.)])\h"
+_CLAUSE_END = rf"{_BULLET}|(?![\w ])(?:\R|•|<[^<>]*+>|&(?!amp;)\w++;|[.!?:;](?=\s|<|\z))"
 _LIST_SEPARATOR = r"(?i),\s++(?:(?:and|or)\s)?|\s(?:and|or)\s"
-# One to four words, with a letter in the first.
-_NAME = r"\A(?=\S*?\p{L})\S++(?: \S++){0,3}\z"
+
+_BULLET_START = rf"(?:{_BULLET}|•|(?i:<li\b)[^<>]*+>)"
+_BULLET_TEXT = r"(?:[^•<\r\n]++|<(?!(?i:/?[ou]l|li)\b))*+"
+_BULLET_LIST = rf"(?:{_BULLET_START}{_BULLET_TEXT}(?:\R(?:\h++(?=[•<]))?)?){{2,}}+"
+
+# An item of up to four words is a name as it stands, unless words may lead up to it. Then, and in a
+# longer item, the name is a run of capitalized words at one end, or what follows a linking word.
+_SHORT = r"\A\S++(?: \S++){0,3}\z"
+_LINKING_WORD = r"(?i:\b(?:with|in|of|on|around|using|like|including|as|to|for|use|know|is|are)) "
+_CAPITALIZED = r"\p{Lu}\S*+(?: \p{Lu}\S*+)*+"
+_CLOSING_NAMES = (
+    rf"\A.*{_LINKING_WORD}(\S++(?: \S++)?)\z",
+    rf"\A({_CAPITALIZED})\z",
+    rf" ({_CAPITALIZED})\z",
+)
 
 # A term's share of known company is shrunk as if this many more postings had listed it with none.
 PRIOR_POSTINGS = 2
 
 
+def _lists(text: Column) -> Column:
+    """The `items` of each clause and of each run of bullets, and whether they are `bulleted`."""
+
+    def listed(items: Column, bulleted: bool) -> Column:
+        trimmed = F.transform(items, lambda item: F.trim(item))
+        return F.struct(trimmed.alias("items"), F.lit(bulleted).alias("bulleted"))
+
+    def bullets(run: Column) -> Column:
+        texts = F.regexp_extract_all(run, F.lit(f"{_BULLET_START}({_BULLET_TEXT})"), 1)
+        plain = F.transform(texts, lambda t: F.regexp_replace(t, r"<[^<>]*+>|[.,;](?=\s*+(<|\z))", ""))
+        return listed(plain, True)
+
+    return F.concat(
+        F.transform(F.split(text, _CLAUSE_END), lambda c: listed(F.split(c, _LIST_SEPARATOR), False)),
+        F.transform(F.regexp_extract_all(text, F.lit(_BULLET_LIST), 0), bullets),
+    )
+
+
+def _name_in(item: Column, may_lead_up: Column) -> Column:
+    """The part of a list item that could be the name of a skill."""
+
+    def part(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(item, pattern, 1), F.lit(""))
+
+    opening = F.when(item.rlike(_SHORT), item).otherwise(part(rf"\A({_CAPITALIZED})"))
+    return F.coalesce(F.when(~may_lead_up, opening), *map(part, _CLOSING_NAMES), item)
+
+
 def _unknown_items(postings: DataFrame) -> DataFrame:
     """Every listed item that no built-in rule matches, with the known skills listed beside it."""
-    clauses = F.split("job_description", _CLAUSE_END)
-    items = F.explode_outer(F.transform(clauses, lambda clause: F.split(clause, _LIST_SEPARATOR)))
+
+    def vouches(entry: Column) -> Column:
+        # Whole sentences list duties and degrees too. Bullets list tools if most are bare names.
+        is_bare = entry["items"].rlike(_SHORT) & ~entry["items"].rlike(_LINKING_WORD + "|: ")
+        return (F.array_size(entry["found"]) > 0) & (is_bare | ~F.col("bulleted"))
+
+    known_items = F.array_size(F.filter("entries", vouches))
+    # An item that stands alone has no company to be judged by.
     lists = (
-        postings.select("job_id", items.alias("items"))
+        postings.select("job_id", F.inline_outer(_lists(F.col("job_description"))))
         .where(F.array_size("items") > 1)
         .withColumn("found", F.transform("items", lambda item: SKILLS.labels_in(item)))
+        .withColumn("entries", F.arrays_zip("items", "found"))
+        .withColumn("known_share", F.try_divide(known_items, F.array_size("items") - 1))
+        .withColumn("company", F.array_distinct(F.flatten("found")))
     )
-    known_items = F.array_size(F.filter("found", lambda skills: F.array_size(skills) > 0))
+    entry = F.posexplode_outer("entries").alias("place", "entry")
     return (
-        lists.select(
-            "job_id",
-            F.try_divide(known_items, F.array_size("items") - 1).alias("known_share"),
-            F.array_distinct(F.flatten("found")).alias("company"),
-            # A list's first item runs into the words that lead up to it, so it is only company.
-            F.slice(F.arrays_zip("items", "found"), 2, F.array_size("items")).alias("later"),
-        )
-        .select("job_id", "known_share", "company", F.inline_outer("later"))
-        .withColumn("spelling", F.trim("items"))
-        .where((F.array_size("found") == 0) & F.col("spelling").rlike(_NAME))
+        lists.select("job_id", "bulleted", "known_share", "company", entry)
+        .where("array_size(entry.found) = 0 AND (known_share >= 0.5 OR NOT bulleted)")
+        .withColumn("spelling", _name_in(F.col("entry.items"), F.expr("bulleted OR place = 0")))
         .withColumn("term", ascii_lower("spelling"))
     )
 
@@ -94,7 +138,9 @@ def propose_terms(
     `usually_with` its most telling companion, whose `category` is a first guess for the term.
     """
     terms = _by_term(materialize(_by_companion(_unknown_items(postings)))).where(
-        (F.col("posting_count") >= min_postings) & (F.col("known_share") >= min_known_share)
+        (F.col("posting_count") >= min_postings)
+        & (F.col("known_share") >= min_known_share)
+        & F.col("term").rlike(r"\p{L}")
     )
     evidence = F.col("posting_count") / (F.col("posting_count") + PRIOR_POSTINGS)
     proposals = (

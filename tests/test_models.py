@@ -45,6 +45,17 @@ def test_salary_estimates_beat_the_median(silver):
     assert model.quality.first().median_error == pytest.approx(error, rel=0.05)
 
 
+def test_salary_estimates_follow_real_extremes_and_ignore_junk(spark):
+    def offer(title, pay):
+        return {"job_title": title, "min_salary": pay, "max_salary": pay, "salary_period": "YEAR"}
+
+    usual = [offer("clerk", 90 + n % 21) for n in range(400)]
+    ads = [*usual, *[offer("chief", 1000)] * 200, *[offer("clerk", 1e12)] * 8]
+    found = imputation.estimate_salaries(enrich(postings(spark, *ads))).predictions
+    estimates = dict(rows(found, "actual_salary", "estimated_salary"))
+    assert (estimates[1000], estimates[1e12]) == pytest.approx((1000, 100), rel=0.2)
+
+
 def test_remote_probabilities_rank_remote_postings_first(silver):
     model = imputation.predict_remote(silver)
     _, held_out = split(model.predictions)
@@ -184,6 +195,24 @@ def test_unknown_terms_in_the_company_of_skills_are_proposed(spark):
     assert rows(found, "term", "posting_count", "usually_with") == [("zorbix hub", 2, "Python")]
 
 
+def test_terms_are_found_in_first_place_in_long_items_and_in_bullets(spark):
+    # All unknown tools are made up.
+    benefits = "Perks:\n- Dental cover\n- Free lunch\n<ul><li>Gym</li><li>Paid leave</li></ul>"
+    lists = {
+        "zorbix": "Zorbix, SQL and Python",
+        "frob studio": "You will work every day with Frob Studio, SQL and Python",
+        "lumix": "hands-on experience with lumix, sql and python",
+        "quillo": "<ul><li>SQL</li>\n<li class='x'>Quillo</li><li>Python</li></ul>",
+        "vantor": "Our stack\r\n- Vantor\r\n- SQL\r\n- Python",
+        "glimmer": "You bring: • SQL. • Several years of deep knowledge of Glimmer. • Python",
+        "nebulix": "SQL, Python or Nebulix would be a big plus",
+    }
+    texts = [f"{text}\n\n{benefits}" for text in lists.values()] * 5
+    ads = postings(spark, *({"job_description": text} for text in texts))
+    found = term_discovery.propose_terms(ads, aliases(spark))
+    assert dict(rows(found, "term", "posting_count")) == dict.fromkeys(lists, 5)
+
+
 def test_a_skill_under_an_unknown_name_is_discovered_again(spark, silver):
     hidden = {"Airflow": "zorbflow", "Kafka": "zorbka", "Snowflake": "zorbflake"}
     text = F.col("job_description")
