@@ -159,10 +159,9 @@ def skill_demand_as_of(feed: DataFrame) -> DataFrame:
     """
     next_monday = F.date_add(week_start("fetched_at"), 7)
     weekly = newest_per_key(feed.withColumn("since", next_monday), ["job_id", "since"], FEED_ORDER)
-    text, weeks = F.col("job_description"), Window.partitionBy("job_id").orderBy("since")
-    edits = weekly.withColumn("edited", ~text.eqNullSafe(F.lag(text).over(weeks))).where("edited")
+    weeks = Window.partitionBy("job_id").orderBy("since")
     moves = (
-        with_skills(edits)
+        with_skills(weekly)
         .withColumn("earlier", F.coalesce(F.lag("skills").over(weeks), F.array()))
         .selectExpr(
             "since",

@@ -4,6 +4,7 @@ A query that is also a report is run once more as such, on odd postings in a sto
 """
 
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -23,9 +24,11 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, odd_dir, empty_dir):
+def results(request, spark, odd_dir, empty_dir):
     """Per selected case, the results from Spark and from SQL. Small queries run well together."""
-    folders = {"realistic": data_dir, "odd": odd_dir, "empty": empty_dir, "stored": odd_dir}
+    folders = {"odd": odd_dir, "empty": empty_dir, "stored": odd_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["realistic"] = request.getfixturevalue("data_dir")
     warehouse = warehouse_with_silver(spark, odd_dir)
 
     def report(name):
@@ -52,7 +55,9 @@ def same_value(left, right):
 
 
 @pytest.mark.parametrize("tables, name", CASES)
-def test_query_gives_the_rows_of_its_sql(results, tables, name):
+def test_query_gives_the_rows_of_its_sql(request, results, tables, name):
+    if tables == "realistic":
+        request.getfixturevalue("data_dir")
     result, stated = results[f"{tables}-{name}"].result()
     found = in_order(table_rows(result))
     assert found or tables == "empty"
