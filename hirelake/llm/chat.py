@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.arrays import span
 from hirelake.llm.corpus import or_empty
+from hirelake.llm.spans import span
 from hirelake.operators.ordering import with_running_total
 from hirelake.sources.scratch import stored
 
@@ -56,15 +56,21 @@ class ChatTemplate:
     def roles(self) -> list[str]:
         return sorted({role for allowed in self.transitions.values() for role in allowed})
 
-    def escaped(self, text: Column) -> Column:
-        """Double the escape character, and break each control string by one after its first."""
-        openings = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.control_strings)
-        pattern = "|".join([re.escape(self.escape), *openings])
-        return F.regexp_replace(text, pattern, f"$0\\{self.escape}")
+    def escaped(self, text: Column, before: str = "") -> Column:
+        """Double the escape character, and break each control string by one after its first.
+
+        A control string that the marker `before` which the text stands would complete is broken too.
+        """
+        breaks = [re.escape(self.escape)]
+        for control in self.control_strings:
+            breaks.append(f"{re.escape(control[0])}(?={re.escape(control[1:])})")
+            cuts = (n for n in range(1, len(control)) if before.startswith(control[n:]))
+            breaks += (rf"(?s:.)\z(?<={re.escape(control[:n])})" for n in cuts)
+        return F.regexp_replace(text, "|".join(breaks), f"$0\\{self.escape}")
 
     def unescaped(self, text: Column) -> Column:
         """The inverse of `escaped`."""
-        return F.regexp_replace(text, f"(?s){re.escape(self.escape)}(.)", "$1")
+        return F.regexp_replace(text, f"(?s){re.escape(self.escape)}(.?)", "$1")
 
     def segments(self, role: Column, text: Column) -> Column:
         """A turn's `header`, `content` and `footer`, each with its `kind`, `text` and `loss`."""
@@ -73,7 +79,7 @@ class ChatTemplate:
         name = F.replace(self.escaped(role), F.lit(stop), F.lit(self.escape + stop))
         parts = {
             "header": (F.concat(F.lit(self.turn_start), name, F.lit(self.role_end)), F.lit(False)),
-            "content": (self.escaped(text), learnt),
+            "content": (self.escaped(text, before=self.turn_end), learnt),
             "footer": (F.lit(self.turn_end), learnt & F.lit(self.loss_on_turn_end)),
         }
         return F.array(

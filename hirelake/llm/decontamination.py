@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.arrays import covered_length
 from hirelake.llm.corpus import without
 from hirelake.llm.inverted_index import PositionalIndex, terms_of
+from hirelake.llm.spans import covered_length
 from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import stored
 

@@ -127,7 +127,7 @@ NAMES = {
 
 _SUBJECTS = ("", *(f"This {thing} is" for thing in ("work", "file", "project", "software", "code")))
 _VERBS = ("licensed", "released", "distributed", "available")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
@@ -136,7 +136,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
     yield from HEADERS.items()
     for identifier, others in NAMES.items():
         names = [identifier, f"{identifier} License", *others]
-        for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, names):
+        # Spaces do not count, so "a GPL" would read as "AGPL".
+        articles = (*_ARTICLES, "a") if identifier.startswith("CC") else _ARTICLES
+        for subject, verb, article, name in product(_SUBJECTS, _VERBS, articles, names):
             yield identifier, f"{subject} {verb} under {article} {name}."
         if identifier in FULL_TEXTS:
             for title in ("", *names, *(f"The {name}" for name in names)):

@@ -22,7 +22,7 @@ from hirelake.llm.batches import fan_out, nested, slices
 from hirelake.llm.corpus import broadcast_if_few, numbered, or_empty, texts
 from hirelake.llm.dart_minhash import band_hashes, shingle_sets, signature, similarity
 from hirelake.operators.components import connected_components
-from hirelake.operators.skew import salted_join, with_group_totals
+from hirelake.operators.skew import salted_join, salted_lookup, with_group_totals
 from hirelake.sources.scratch import stored
 
 
@@ -51,10 +51,10 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     lower-cased runs between white space. Texts of under five words match only texts of the same
     words, so null, empty and blank texts form one class. Repeated rows are copies like any others.
     """
-    rows, _, members = _classify(docs, likeness)
+    rows, members = _classify(docs, likeness)
     totals = {"class_id": (F.min, "first_id"), "class_size": (F.sum, "copies")}
     named = stored(with_group_totals(members, ["root"], ["node"], totals).select("digest", *totals))
-    return salted_join(rows, named, ["digest"], ["doc_id"]).select("doc_id", *totals)
+    return salted_lookup(rows, named, ["digest"], ["doc_id"]).select("doc_id", *totals)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Between texts that share that id the digest decides, and between equal rows either stays.
     """
-    rows, _, members = _classify(docs, likeness)
+    rows, members = _classify(docs, likeness)
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first")
     kept = members.groupBy("root").agg(first).select(_key("first.first_id", "first.digest"))
     repeats = rows.groupBy(_key("doc_id", "digest")).count()
@@ -87,8 +87,8 @@ def _key(doc_id: Column | str, digest: Column | str) -> Column:
     return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("key")
 
 
-def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every row's `digest`, the confirmed links, and each distinct text's `node` and `root`."""
+def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Every row's `digest`, and each distinct text's `node` and `root`."""
     sketches = stored(_sketch(docs, likeness))
     distinct = sketches.groupBy("digest", "buckets").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
@@ -105,11 +105,10 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
     stars = stored(contents.select("node").join(stars, "node", "left").select("node", _own("star")))
     unsettled = contents.join(_unsettled(buckets, stars), "node")
     others = _confirmed(_prefix_candidates(unsettled, likeness), contents, likeness)
-    links = stored(spokes.select("node", "other").union(others))
 
-    roots = connected_components(links)
+    roots = connected_components(stored(spokes.select("node", "other").union(others)))
     members = nodes.drop("buckets").join(roots, "node", "left").withColumn("root", _own("root"))
-    return sketches.select("doc_id", "digest"), links, stored(members)
+    return sketches.select("doc_id", "digest"), stored(members)
 
 
 def _own(name: str) -> Column:
@@ -162,7 +161,7 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> Dat
             yield batch.drop_columns(["text", "other_text"]).filter(pa.array(alike))
 
     pairs = stored(pairs)
-    with_other = salted_join(pairs, contents.toDF("other", "other_text"), ["other"], ["node"])
+    with_other = salted_lookup(pairs, contents.toDF("other", "other_text"), ["other"], ["node"])
     both = with_other.join(contents, "node").select(*pairs.columns, "text", "other_text")
     return both.mapInArrow(confirm, pairs.schema)
 

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.arrays import covered_length, let, span
+from hirelake.functions.text import computed_once
 from hirelake.llm.corpus import texts
+from hirelake.llm.spans import covered_length, span
 from hirelake.sources.scratch import scratch_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -197,9 +198,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        starts = let(F.sort_array(placed), with_a_twin)["start"]
+        starts = computed_once(F.sort_array(placed), with_a_twin)["start"]
         length = covered_length(F.transform(starts, lambda at: span(at, at + REPEAT_WINDOW)))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), length).otherwise(0)
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, computed_once(windows, covered)).otherwise(0)

@@ -92,7 +92,7 @@ BASE_QUALITY_SQL = r"""
     WITH parts AS (
         SELECT doc_id, coalesce(text, '') AS body,
             regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-            list_filter(string_split(body, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+            [l FOR l IN split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
         FROM documents
     ), words AS (
         SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM parts

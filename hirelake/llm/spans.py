@@ -1,16 +1,9 @@
-"""Expressions over the array of one row."""
-
-from collections.abc import Callable
+"""Expressions over spans of positions in a text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, and not again for each element of a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def span(start: Column, end: Column) -> Column:
     """The positions from `start` up to, but not including, `end`."""
     return F.struct(start.alias("start"), end.alias("end"))

@@ -82,9 +82,9 @@ def align(wrapper: Term, other: Term) -> Term:
         wrapper.values = sorted({*wrapper.values, *other.values})[:_KEPT_HASHES]
         return wrapper
 
-    theirs, done, merged = other.content, 0, []
+    theirs, done, merged = _grouped_like(other.content, wrapper.content), 0, []
     places = {term.token: place for place, group in enumerate(theirs) for term in group.terms}
-    for group in wrapper.content:
+    for group in _grouped_like(wrapper.content, theirs):
         ahead = [places[term.token] for term in group.terms if places.get(term.token, -1) >= done]
         if ahead:
             merged += map(_optional, theirs[done : min(ahead)])
@@ -96,6 +96,17 @@ def align(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
+def _grouped_like(groups: list[Group], others: list[Group]) -> list[Group]:
+    """Join the plain terms that spell out a single round of one of the other side's groups."""
+    for size, tokens in ((len(g.terms), [t.token for t in g.terms]) for g in others if g.terms[1:]):
+        plain = [not (g.optional or g.repeated or g.terms[1:]) and g.terms[0].token for g in groups]
+        at = plain.index(tokens[0]) if tokens[0] in plain else 0
+        if plain[at : at + size] == tokens:
+            one_round = Group([group.terms[0] for group in groups[at : at + size]])
+            groups = [*groups[:at], one_round, *groups[at + size :]]
+    return groups
+
+
 def _optional(group: Group) -> Group:
     group.optional = True
     return group
