@@ -2,7 +2,8 @@
 
 A template is plain data. Its state machine becomes a lookup of (state, role), and its markers
 become string expressions, so no Python runs on the executors. The unit of work is the turn: one
-very long conversation is spread over many tasks like any other rows.
+very long conversation is spread over many tasks like any other rows. Positions and states are
+worked out on narrow keys, so the texts are shuffled only once.
 """
 
 import re
@@ -141,29 +142,41 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHATML) -> D
     one conversation. Turns that break the order are formatted too; `violation` says why they do, so
     that the caller can decide. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = conversations.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        *(or_empty(name).alias(name) for name in ("role", "text")),
-        # Lets even a flood of identical rows be cut into ranges.
-        F.spark_partition_id().alias("origin"),
+    role, text = or_empty("role"), or_empty("text")
+    key = F.struct("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("text_hash"))
+    rows = conversations.select(key.alias("key"), text.alias("text"))
+
+    role, position = F.col("key.role"), F.col("before") + F.col("copy")
+    state = F.when(F.col("copy") == 1, F.col("state")).otherwise(template.state_after(role))
+    return (
+        rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        .join(_places(rows, template), "key")
+        .select(
+            "key.conv_id",
+            position.alias("position"),
+            role,
+            state.alias("state"),
+            template.violation(state, role, position == F.col("n_turns")).alias("violation"),
+            template.segments(role, F.col("text")).alias("segments"),
+        )
     )
-    order = [F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"), "origin"]
-    counted = with_running_total(rows, ["conversation"], order, F.lit(1))
-    turns = stored(counted.withColumnRenamed("running_total", "position"))
 
-    role, position = F.col("role"), F.col("position")
-    handed_on = turns.select(
-        "conversation", (position + 1).alias("position"), template.state_after(role).alias("state")
+
+def _places(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per `key`: the turns `before` it, the `state` that they lead to, and all `n_turns`."""
+    keys = rows.groupBy("key").count().withColumn("conversation", F.struct("key.conv_id"))
+    order = [F.col("key.turn").asc_nulls_last(), "key.role", "key.text_hash"]
+    counted = stored(with_running_total(keys, ["conversation"], order, F.col("count")))
+    handed_on = counted.select(
+        "conversation",
+        F.col("running_total").alias("before"),
+        template.state_after(F.col("key.role")).alias("state"),
     )
-    state = F.coalesce("state", F.lit(START))
-    return turns.join(handed_on, ["conversation", "position"], "left").select(
-        "conversation.conv_id",
-        "position",
-        "role",
-        state.alias("state"),
-        template.violation(state, role, position == F.col("group_total")).alias("violation"),
-        template.segments(role, F.col("text")).alias("segments"),
+    return (
+        counted.withColumn("before", F.col("running_total") - F.col("count"))
+        .join(handed_on, ["conversation", "before"], "left")
+        .selectExpr("key", "before", "state", "group_total AS n_turns")
+        .fillna({"state": START})
     )
 
 
