@@ -13,19 +13,22 @@ from hirelake.llm.wrappers import Term, of_page
 
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark page furniture, unless as in "has-sidebar".
+_FURNITURE_WORDS = r"""ad advert\w* alert banner breadcrumb byline comment\w* complementary consent
+    contentinfo cookie\w* copyright discussion disqus foot footer gdpr header hidden login masthead
+    menu\w* modal nav navbar navigation newsletter notice pager pagination popup promo\w* related
+    replies reply share sharing side sidebar signup social sponsor\w* subscribe toolbar topbar widget"""
 _FURNITURE_LABEL = re.compile(
-    r"(?<![a-z0-9])(?:ad|advert\w*|alert|banner|breadcrumb|byline|comment\w*|complementary|consent"
-    r"|contentinfo|cookie\w*|copyright|discussion|disqus|foot|footer|gdpr|header|hidden|login|masthead"
-    r"|menu\w*|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related"
-    r"|replies|reply|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar"
-    r"|widget)s?(?![a-z0-9])"
+    rf"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_FURNITURE_WORDS.split())})s?(?![a-z0-9])"
 )
 _CONTENT_LABEL = re.compile(r"(?<![a-z])(?:article\w*|content|entry|main|post|story)(?![a-z])")
-_TABLE = frozenset({"table", "tr", "td"})
 
-# A text must have been seen this often before its lack of variety means anything.
+# Real content repeats itself inside these, as a column of "yes" does.
+_DATA_TAGS = frozenset({"table", "tr", "td", "th", "li", "dd", "dt", "pre"})
+
+# A text's lack of variety means something once it was seen so often, and on such a share of pages.
 _MIN_SEEN = 3
+_MIN_PAGE_SHARE = 0.1
 
 # How much more a box counts for being marked as content, and again for following the headline.
 _BONUS = 3
@@ -62,13 +65,15 @@ class _Text:
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     """The article's texts in page order. Parts that the wrapper lacks are judged by themselves."""
-    texts: list[_Text] = []
-    _match(page, wrapper or of_page(page), (), texts)
+    wrapper, texts = wrapper or of_page(page), []
+    _match(page, wrapper, (), texts)
     texts = _without_furniture(texts)
     core = _core(texts)
     if not core:
         return []
-    return [text.node.text for text in _without_template(_extent(texts, core), core)]
+    main = max(core, key=lambda text: text.worth)
+    often = max(_MIN_SEEN, _MIN_PAGE_SHARE * wrapper.seen)
+    return [text.node.text for text in _extent(_without_template(texts, main, often), main)]
 
 
 def _match(node: Node, term: Term, path: tuple[Node, ...], texts: list[_Text]) -> None:
@@ -128,47 +133,57 @@ def _core(texts: list[_Text]) -> list[_Text]:
     return boxes[max(boxes, key=worth)] if boxes else []
 
 
-def _extent(texts: list[_Text], core: list[_Text]) -> list[_Text]:
-    """From the headline to the last running text of the core's box and the boxes that continue it."""
-    box, main = core[0].box, max(core, key=lambda text: text.worth).slot
-    article = next((element for element in reversed(box) if element.tag == "article"), None)
-
-    def belongs(text: _Text) -> bool:
-        if text.slot is main:
-            return True
-        anchor = box[-1] if box[-1] in text.path else article
-        if anchor not in text.path:
-            return False
-        between = text.path[text.path.index(anchor) + 1 :]
-        boxes = sum(element.tag not in FLOW and element.tag not in _TABLE for element in between)
-        return boxes == 0 or boxes == 1 and article is not None and between[-1].tag in FLOW
-
-    own = [place for place, text in enumerate(texts) if belongs(text)]
-    headlines = [
-        place
-        for place, text in enumerate(texts[: own[0] + 1])
-        if text.path[-1].tag == "h1" and (article is None or article in text.path)
-    ]
-    has_own = any(texts[place].path[-1].tag == "h1" for place in own)
-    before = [texts[place] for place in headlines[-1:] if not has_own]
-    return before + texts[own[0] : own[-1] + 1]
-
-
-def _without_template(texts: list[_Text], core: list[_Text]) -> list[_Text]:
-    """Drop lists of links, texts that vary far less than the article, and boxes that they head."""
-    main = max(core, key=lambda text: text.worth)
+def _without_template(texts: list[_Text], main: _Text, often: float) -> list[_Text]:
+    """Drop lists of links, texts that vary far less than the `main` one, and boxes that they head."""
     kept, headed, begun = [], set(), set()
     for text in texts:
+        slot, tag = text.slot, text.path[-1].tag
         own = [element for element in text.path if element not in main.path]
-        plain = all(not e.labels and (e.tag in FLOW or e.tag in _TABLE) for e in own)
-        slot = text.slot
-        fixed = slot.seen >= _MIN_SEEN and slot.variety < 0.4 * main.slot.variety
-        if plain:
-            fixed &= len(slot.values) == 1 and not any(e.tag in _TABLE for e in own)
-        if fixed and own and own[0] not in begun and own[-1].tag in HEADINGS:
-            headed.add(own[0])
+        fixed = slot.seen >= often and slot.variety < 0.4 * main.slot.variety
+        if all(map(_is_running, own)):
+            fixed &= len(slot.values) == 1 and not any(e.tag in _DATA_TAGS for e in own)
+        if fixed and tag in HEADINGS and begun.isdisjoint(own[:1]):
+            headed.update(own[:1])
         begun.update(own[:1])
-        is_menu = text.is_link and text.path[-1].tag not in HEADINGS
+        is_menu = text.is_link and tag not in HEADINGS
         if slot is main.slot or not (fixed or is_menu or headed.intersection(own)):
             kept.append(text)
     return kept
+
+
+def _is_running(element: Node) -> bool:
+    """Whether an element structures running text, rather than setting something apart from it."""
+    return element.tag in FLOW or element.tag in _DATA_TAGS or element.name == "section"
+
+
+def _extent(texts: list[_Text], main: _Text) -> list[_Text]:
+    """From the headline to the last running text of the `main` text's box, or of its repetitions."""
+    box = main.box
+    article = next((element for element in reversed(box) if element.tag == "article"), None)
+    anchors = {article, *(text.path[len(box) - 1] for text in texts if text.slot is main.slot)}
+
+    def belongs(text: _Text) -> bool:
+        boxes = 0
+        for element in reversed(text.path):
+            if element in anchors:
+                return boxes <= (article is not None and text.path[-1].tag in FLOW)
+            boxes += not _is_running(element)
+        return False
+
+    own = [place for place, text in enumerate(texts) if text.slot is main.slot or belongs(text)]
+    body = texts[own[0] : own[-1] + 1]
+    if body[0].path[-1].tag == "h1":
+        return body
+    earlier = [text for text in texts[: own[0]] if article is None or article in text.path]
+    return _opening(earlier, box) + body
+
+
+def _opening(earlier: list[_Text], box: tuple[Node, ...]) -> list[_Text]:
+    """The headline before a box, and the paragraphs that lead from the one to the other."""
+    tags = [text.path[-1].tag for text in earlier]
+    if "h1" not in tags:
+        return earlier[-1:] if HEADINGS.intersection(tags[-1:]) else []
+    headline, *between = earlier[len(tags) - 1 - tags[::-1].index("h1") :]
+    around = {*headline.path, *box}
+    leads = (text for text in between if text.path[-1].tag in FLOW)
+    return [headline, *(t for t in leads if all(e in around or _is_running(e) for e in t.path))]

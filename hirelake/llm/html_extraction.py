@@ -42,7 +42,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return _aligned((host, loads(part)) for host, part in _rows(batches, "wrapper"))
 
     wrappers = _hosted(pages).drop("page_id", "url").mapInArrow(from_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.hash("wrapper"), F.lit(_SALTS))], ["host"]):
+    for keys in (["host", F.spark_partition_id() % _SALTS], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = together.mapInArrow(from_parts, _WRAPPERS)
     return wrappers

@@ -61,9 +61,10 @@ class Node:
 def parse(html: str) -> Node:
     """The page's root. Missing end tags are implied and stray ones ignored, so any text parses.
 
-    Below `MAX_DEPTH`, tags still separate texts but no longer nest.
+    One line break is a space, and two end a text. Below `MAX_DEPTH`, tags no longer nest.
     """
-    path, pieces, linked, in_link, too_deep = [Node("body")], [], 0, False, 0
+    path, too_deep = [Node("body")], 0
+    pieces, linked, in_link, previous = [], 0, False, None
 
     def end_text() -> None:
         nonlocal linked
@@ -72,7 +73,7 @@ def parse(html: str) -> Node:
         pieces.clear()
         linked = 0
 
-    parts = _MARKUP.split(html.removeprefix("﻿") + " ") + [None] * 4
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")) + [None] * 4
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
         if text:
             pieces.append(unescape(text))
@@ -91,10 +92,11 @@ def parse(html: str) -> Node:
                 too_deep += tag in BOXES
         elif tag == "a":
             in_link = not closing and "href" in attributes.lower()
+        elif tag == "hr" or tag == previous == "br" and not text.strip():
+            end_text()
         elif tag == "br":
             pieces.append(" ")
-        elif tag == "hr":
-            end_text()
+        previous = tag
     end_text()
     return path[0]
 

@@ -10,9 +10,11 @@ Sites" (2001).
 """
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import digits
 
 from hirelake.llm.html_tokens import Node
 
@@ -20,6 +22,9 @@ MAX_TERMS = 2000
 
 _KEPT_HASHES = 16
 
+# Its counter aside, a text such as "3 comments" or "Replies (3)" belongs to the template.
+_COUNTER = re.compile(r"\(\d+\)")
+
 
 @dataclass(slots=True, eq=False)
 class Term:
@@ -67,8 +72,7 @@ def of_page(node: Node) -> Term:
     """The wrapper of a single page, or of a part of it."""
     if node.tag:
         return Term(node.token, content=_fold([Group([of_page(n)]) for n in node.children]))
-    # Counters and dates aside, a text such as "3 comments" belongs to the template.
-    value = zlib.crc32(node.text.encode().translate(None, b"0123456789"))
+    value = zlib.crc32(_COUNTER.sub("", node.text.lstrip(digits) or node.text).encode())
     return Term(node.token, 1, len(node.text), node.linked, [value])
 
 

@@ -33,6 +33,10 @@ LAYOUTS = {
     "flat": "<div>{menu}</div>{title}{body}<div>{teaser}</div>{comments}<center>{notice}",
     "table": """<form><table><tr><td colspan=2>{menu}<tr><td>{title}{body}<td>{teaser}
         <tr><td>{notice}</table></form>""",
+    "sections": """<div class=top><h1>Site</h1></div><main>{title}{sections}</main>
+        <section><h2>Replies ({count})</h2>{comments}</section>""",
+    "breaks": """<div class="row with-sidebar"><div class=t><h2>{headline}</h2></div>
+        <div class=b>{broken}</div><div class=s>{teaser}</div></div>""",
     "nested": """<article>{title}<div class=q1>{body}</div><ul>{menu}</ul><div class=q2>
         <h2>Your views</h2>{comments}</div><form><p>{teaser}</p></form></article>""",
 }
@@ -52,6 +56,9 @@ def site(layout, count):
             menu="".join(f"<li><a href=/{n}>{words(1, 2)}</a>" for n in range(chance.randint(3, 6))),
             title=f"<h1>{title}</h1>",
             body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            headline=title,
+            sections="".join(f"<section><p>{paragraph}</section>" for paragraph in paragraphs),
+            broken="<br>\n<br/>".join(paragraphs),
             comments="".join(f"<div class=z><b>{words(1, 1)}</b><p>{r}</p></div>" for r in replies),
             teaser=words(5, 25),
             name=words(2, 2),
