@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Otherwise a small cached frame keeps all shuffle partitions, and is written as that many files.
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# The scratch folders that the innermost `temporary_scratch` block has made so far.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -36,9 +40,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, path)
+    _temporary.get([]).append(path)
     return path
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            files.remove_own(spark, path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, for results that are used twice or in a loop."""
     shared_folder(frame.sparkSession)
@@ -50,9 +68,16 @@ def stored(frame: DataFrame) -> DataFrame:
 
     A checkpoint keeps the estimate, on the strength of which Spark might broadcast the frame.
     """
-    path = f"{scratch_folder(frame.sparkSession, 'frame')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored_result(frame.sparkSession, lambda: frame)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and free the scratch space that it took on the way."""
+    path = f"{scratch_folder(spark, 'frame')}/rows"
+    with temporary_scratch(spark):
+        frame = compute()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

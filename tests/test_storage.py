@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from hirelake.sources import files
 from hirelake.sources import journal as journal_module
 from hirelake.sources.journal import Journal
-from hirelake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
+from hirelake.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    stored,
+    stored_result,
+)
 from hirelake.sources.table import Table
 from tests.support import frame, unordered
 
@@ -96,6 +103,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "trial").startswith(shared)
 
 
+def test_a_stored_result_leaves_none_of_its_steps_behind(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("frame-*"))
+    result = stored_result(spark, lambda: stored(stored(spark.range(9)).where("id < 5")))
+    assert result.count() == 5
+    assert len(set(shared.glob("frame-*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
