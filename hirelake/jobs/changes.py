@@ -12,7 +12,7 @@ _LEADS_TO = "_leads_to"
 
 
 class ChangeLog:
-    """The table `changes` inside a silver folder. Each merge leads from one content id to another."""
+    """The table `changes` in a silver folder. Each merge leads from one content id to another."""
 
     def __init__(self, spark: SparkSession, silver_path: str):
         self.table = Table(spark, f"{silver_path}/changes")

@@ -68,7 +68,7 @@ def refresh(
 
 def unused_folders(spark: SparkSession, warehouse: Warehouse) -> list[str]:
     """The folders in silver and gold that can be removed while no job is running."""
-    gold = (f"{warehouse.gold}/{name}" for name in files.names_matching(spark, f"{warehouse.gold}/*"))
-    tables = [Table(spark, path) for path in (warehouse.silver, *gold)]
-    tables.append(ChangeLog(spark, warehouse.silver).table)
+    gold = files.names_matching(spark, f"{warehouse.gold}/*")
+    tables = [Table(spark, warehouse.silver), ChangeLog(spark, warehouse.silver).table]
+    tables += (Table(spark, f"{warehouse.gold}/{name}") for name in gold)
     return [folder for table in tables if table.latest() for folder in table.unused_folders()]

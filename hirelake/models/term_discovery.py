@@ -21,6 +21,7 @@ _LIST_SEPARATOR = r"(?i),\s++(?:(?:and|or)\s)?|\s(?:and|or)\s"
 
 _BULLET_START = rf"(?:{_BULLET}|•|(?i:<li\b)[^<>]*+>)"
 _BULLET_TEXT = r"(?:[^•<\r\n]++|<(?!(?i:/?[ou]l|li)\b))*+"
+_TAG_OR_STOP = r"<[^<>]*+>|[.,;](?=\s*+(<|\z))"
 _BULLET_LIST = rf"(?:{_BULLET_START}{_BULLET_TEXT}(?:\R(?:\h++(?=[•<]))?)?){{2,}}+"
 
 # An item of up to four words is a name as it stands, unless words may lead up to it. Then, and in a
@@ -47,11 +48,13 @@ def _lists(text: Column) -> Column:
 
     def bullets(run: Column) -> Column:
         texts = F.regexp_extract_all(run, F.lit(f"{_BULLET_START}({_BULLET_TEXT})"), 1)
-        plain = F.transform(texts, lambda t: F.regexp_replace(t, r"<[^<>]*+>|[.,;](?=\s*+(<|\z))", ""))
-        return listed(plain, True)
+        return listed(F.transform(texts, lambda t: F.regexp_replace(t, _TAG_OR_STOP, "")), True)
+
+    def enumerated(clause: Column) -> Column:
+        return listed(F.split(clause, _LIST_SEPARATOR), False)
 
     return F.concat(
-        F.transform(F.split(text, _CLAUSE_END), lambda c: listed(F.split(c, _LIST_SEPARATOR), False)),
+        F.transform(F.split(text, _CLAUSE_END), enumerated),
         F.transform(F.regexp_extract_all(text, F.lit(_BULLET_LIST), 0), bullets),
     )
 

@@ -78,8 +78,8 @@ def with_position(
     return counted.select(*rows.columns, F.col("running_total").alias("position"))
 
 
-def with_following(rows: DataFrame, order: Sequence[Column | str], column: str, n: int) -> DataFrame:
-    """Add `following`, a column's values in the next `n` rows. Beyond the last row they are null."""
+def with_following(rows: DataFrame, order: Sequence[str], column: str, n: int) -> DataFrame:
+    """Add `following`, a column's values in the next `n` rows. Past the last row they are null."""
     size = max(_STRETCH_ROWS, n)
     # A row near the start of its stretch is also lent to the stretch before.
     stretches = F.sequence(F.expr(f"(position - {n}) DIV {size}"), F.expr(f"position DIV {size}"))

@@ -41,8 +41,8 @@ def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
     """The `effect` and `count` of each level, when the levels come from the data. No intercept.
 
     Conjugate gradients solve (X'X + penalty I) effect = X'y to more digits than MLlib's line search
-    reaches. The matrix and the vectors are all tables. The matrix is partitioned once, with a common
-    level's cells salted over all tasks, so an iteration moves only the vector.
+    reaches. The matrix and the vectors are all tables. The matrix is partitioned once, with a
+    common level's cells salted over all tasks, so an iteration moves only the vector.
     """
     gram = materialize(
         _by_level(observations)
@@ -52,7 +52,7 @@ def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
         .withColumn("salt", salt(observations, ["level"]))
     )
     on_diagonal = F.col("level") == F.col("other")
-    levels = gram.groupBy("other").agg(
+    levels = gram.groupBy(F.col("other").alias("level")).agg(
         F.sum(F.when(on_diagonal, F.col("together"))).alias("count"),
         F.sum(F.when(on_diagonal, F.col("total"))).alias("residual"),
         F.collect_set("salt").alias("salts"),
@@ -60,7 +60,7 @@ def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
     tasks = max(gram.rdd.getNumPartitions(), 1)
     matrix = gram.drop("total").repartition(tasks, "other", "salt").persist()
     try:
-        return _conjugate_gradients(matrix, levels.withColumnRenamed("other", "level"), penalty, tasks)
+        return _conjugate_gradients(matrix, levels, penalty, tasks)
     finally:
         matrix.unpersist()
 
@@ -69,21 +69,25 @@ def _by_level(observations: DataFrame) -> DataFrame:
     return observations.withColumn("level", F.explode("levels"))
 
 
-def _conjugate_gradients(matrix: DataFrame, levels: DataFrame, penalty: float, tasks: int) -> DataFrame:
+def _conjugate_gradients(
+    matrix: DataFrame, levels: DataFrame, penalty: float, tasks: int
+) -> DataFrame:
     """The variant of Chronopoulos and Gear (1989), which needs one pass and two sums per step."""
     scaled = f"residual / (count + {penalty}D)"
     state = levels.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS direction_image")
     first_norm, norm, step = None, math.inf, 1.0
     while True:
         vector = state.selectExpr("level AS other", "explode(salts) AS salt", f"{scaled} AS value")
+        vector = vector.repartition(tasks, "other", "salt").hint("shuffle_hash")
         products = (
-            matrix.join(vector.repartition(tasks, "other", "salt").hint("shuffle_hash"), ["other", "salt"])
+            matrix.join(vector, ["other", "salt"])
             .groupBy("level")
             .agg(F.expr("sum(together * value) AS image"))
         )
         state = state.join(products.hint("shuffle_hash"), "level")
         state = materialize(state.withColumn("image", F.expr(f"image + {penalty}D * {scaled}")))
-        new_norm, curve = state.selectExpr(f"sum(residual * {scaled})", f"sum(image * {scaled})").first()
+        sums = state.selectExpr(f"sum(residual * {scaled})", f"sum(image * {scaled})")
+        new_norm, curve = sums.first()
         first_norm = first_norm or new_norm
         if not new_norm or new_norm <= first_norm * TOLERANCE**2:
             return state.select("level", "count", "effect")

@@ -31,10 +31,10 @@ _HASH_BITS = 5
 def nearest_sets(
     sets: DataFrame, universe: int, k: int, threshold: float, orders: int = ORDERS
 ) -> DataFrame:
-    """For each set, up to `k` `other` sets whose exact `similarity` is high and reaches `threshold`.
+    """For each set, up to `k` `other` sets whose exact `similarity` reaches `threshold`.
 
     `sets` has one row per distinct array `items` of numbers from 0 to below `universe`. In each of
-    the `orders`, a set meets the `k + REACH` before it and after it. More orders miss fewer neighbours.
+    the `orders`, a set meets the `k + REACH` on either side. More orders miss fewer neighbours.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")

@@ -43,8 +43,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that splits a key over all tasks, also if it is hot on both sides.
 
-    A key's `skewed` rows are split by their `spread_by` hash. A row of `other` is copied only to the
-    salts that its key really has, and that copying is salted too. Both sides are evaluated twice.
+    A key's `skewed` rows are split by their `spread_by` hash. A row of `other` is copied only to
+    the salts that its key really has, in a step that is salted too. Both sides are read twice.
     """
     salted = _salted(skewed, spread_by)
     spread = other.withColumn(_OTHER_SALT, salt(other, other.columns))
@@ -61,7 +61,7 @@ def salted_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """A cheaper `salted_join` for a side with few rows per key. Only `skewed` is evaluated twice."""
+    """A cheaper `salted_join` for a side with few rows per key. Only `skewed` is read twice."""
     salted = _salted(skewed, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

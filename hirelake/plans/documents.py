@@ -19,7 +19,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_error",
 }
 
-# A whole JSON string. Group 1 is a field name without its last quote, group 2 a value's first quote.
+# A JSON string. Group 1 is a field name without its last quote, group 2 a value's first quote.
 _STRING = r'''("(?:[^"\\]++|\\.)*+(?="\s*+:))"|(")(?:[^"\\]++|\\.)*+"'''
 
 # How the text of a value begins once strings are emptied, for every JSON type but numbers.
@@ -56,7 +56,7 @@ def _elements(body: Column) -> Column:
 
 
 def _element_shapes() -> Column:
-    """The elements with every string value emptied, so that none can pass for the JSON it spells."""
+    """The elements with every string value emptied, so that none passes for the JSON it spells."""
     return _elements(F.regexp_replace("body", _STRING, '$1$2"'))
 
 

@@ -99,7 +99,8 @@ def test_a_posting_last_seen_exactly_fourteen_days_ago_is_still_open(answer):
 
 
 def test_an_edit_at_midnight_on_monday_shows_only_a_week_later(answer):
-    feed = sightings(("a", at() - TICK, says("SQL")), ("a", at(), says("dbt")), ("b", at(days=7), {}))
+    edited = ("a", at() - TICK, says("SQL")), ("a", at(), says("dbt"))
+    feed = sightings(*edited, ("b", at(days=7), {}))
     assert answer("skill_demand_as_of", "as_of skill posting_count", posting_feed=feed) == in_order(
         [(day(0), "SQL", 1), (day(7), "dbt", 1), (day(14), "dbt", 1)]
     )
@@ -259,7 +260,8 @@ def test_each_alias_counts_its_own_postings(answer):
     target = stored(says("Zig and zig"), says("Zigzag"), says(None))
     entries = [(1, "Zig", "zig", True), (2, "Zig", "zig", False), (3, "Ada", "ada", True)]
     entries += [(4, None, "zig", True), (5, "Blank", " ", False)]
-    found = answer("alias_usage", "alias_id posting_count", job_postings=target, skill_aliases=entries)
+    columns = "alias_id posting_count"
+    found = answer("alias_usage", columns, job_postings=target, skill_aliases=entries)
     assert found == [(1, 1), (2, 2), (3, 0), (4, 0), (5, 0)]
 
 
