@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in the shared folder and read again."""
+    """Apply the stages to `documents`. Each result goes to the shared folder and is read again."""
     folder = scratch_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
