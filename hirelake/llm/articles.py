@@ -17,9 +17,10 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = r"""ad advert\w* alert banner breadcrumb byline comment\w* complementary consent
     contentinfo cookie\w* copyright discussion disqus foot footer gdpr header hidden login masthead
     menu\w* modal nav navbar navigation newsletter notice pager pagination popup promo\w* related
-    replies reply share sharing side sidebar signup social sponsor\w* subscribe toolbar topbar widget"""
+    replies reply share sharing side sidebar signup social sponsor\w* subscribe toolbar topbar
+    widget""".split()
 _FURNITURE_LABEL = re.compile(
-    rf"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_FURNITURE_WORDS.split())})s?(?![a-z0-9])"
+    rf"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_FURNITURE_WORDS)})s?(?![a-z0-9])"
 )
 _CONTENT_LABEL = re.compile(r"(?<![a-z])(?:article\w*|content|entry|main|post|story)(?![a-z])")
 
@@ -134,7 +135,7 @@ def _core(texts: list[_Text]) -> list[_Text]:
 
 
 def _without_template(texts: list[_Text], main: _Text, often: float) -> list[_Text]:
-    """Drop lists of links, texts that vary far less than the `main` one, and boxes that they head."""
+    """Drop links, texts that vary far less than the `main` one, and the boxes that they head."""
     kept, headed, begun = [], set(), set()
     for text in texts:
         slot, tag = text.slot, text.path[-1].tag
@@ -157,7 +158,7 @@ def _is_running(element: Node) -> bool:
 
 
 def _extent(texts: list[_Text], main: _Text) -> list[_Text]:
-    """From the headline to the last running text of the `main` text's box, or of its repetitions."""
+    """From the headline to the last running text of the `main` text's box or its repetitions."""
     box = main.box
     article = next((element for element in reversed(box) if element.tag == "article"), None)
     anchors = {article, *(text.path[len(box) - 1] for text in texts if text.slot is main.slot)}

@@ -1,7 +1,7 @@
 """Arrow and numpy helpers for the work inside a task."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -34,9 +34,9 @@ def fan_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parents, np.arange(len(parents)) - (np.cumsum(counts) - counts)[parents]
 
 
-def nested(values: pa.Array | np.ndarray, counts: Iterable[int]) -> pa.ListArray:
+def nested(values: pa.Array | np.ndarray, counts: Sequence[int]) -> pa.ListArray:
     """Consecutive values as one list per count."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), values)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:

@@ -28,8 +28,8 @@ class ChatTemplate:
 
     A turn is `turn_start`, the role, `role_end`, the text and `turn_end`. The machine begins in the
     state `START`, and a turn moves it to the state named after its role. `transitions` lists the
-    roles allowed in each state. After a wrong turn the machine goes on from that turn's role, so one
-    mistake is reported once.
+    roles allowed in each state. After a wrong turn the machine goes on from that turn's role, so
+    one mistake is reported once.
     """
 
     turn_start: str
@@ -60,7 +60,7 @@ class ChatTemplate:
     def escaped(self, text: Column, before: str = "") -> Column:
         """Double the escape character, and break each control string by one after its first.
 
-        A control string that the marker `before` which the text stands would complete is broken too.
+        So is one that would be completed by the marker `before` which the text stands.
         """
         breaks = [re.escape(self.escape)]
         for control in self.control_strings:
@@ -137,10 +137,11 @@ CHATML = ChatTemplate(
 def format_turns(conversations: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Per input row: `conv_id`, `position` from 1, `role`, `state`, `violation` and `segments`.
 
-    Rows follow their `turn`, null last. Ties go by role and then by a hash of the text, and repeated
-    rows are turns of their own. A null text or role is empty, and rows with a null `conv_id` form
-    one conversation. Turns that break the order are formatted too; `violation` says why they do, so
-    that the caller can decide. Other columns are ignored, and an empty table gives no rows.
+    Rows follow their `turn`, null last. Ties go by role and then by a hash of the text, and
+    repeated rows are turns of their own. A null text or role is empty, and rows with a null
+    `conv_id` form one conversation. Turns that break the order are formatted too, with their
+    `violation`, so that the caller can decide. Texts of any length stay whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     role, text = or_empty("role"), or_empty("text")
     key = F.struct("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("text_hash"))

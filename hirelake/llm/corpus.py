@@ -50,6 +50,5 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose key is not in the column `doc` of `rejected`."""
-    keys = stored(rejected.select("doc"))
-    return docs.join(broadcast_if_few(keys), document_key(docs) == keys["doc"], "left_anti")
+    """The rows of `docs` whose key is not in the column `doc` of a stored table."""
+    return docs.join(broadcast_if_few(rejected), document_key(docs) == rejected["doc"], "left_anti")

@@ -7,7 +7,7 @@ from hirelake.llm.corpus import without
 from hirelake.llm.inverted_index import PositionalIndex, terms_of
 from hirelake.llm.spans import covered_length
 from hirelake.operators.skew import lookup
-from hirelake.sources.scratch import stored
+from hirelake.sources.scratch import stored, stored_result
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -76,5 +76,9 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The rows, with all their columns, that `contamination` finds clean under the same `rule`."""
-    report = contamination(PositionalIndex.build(docs), benchmark, **rule)
-    return without(docs, report.where("contaminated"))
+
+    def rejected() -> DataFrame:
+        report = contamination(PositionalIndex.build(docs), benchmark, **rule)
+        return report.where("contaminated").select("doc")
+
+    return without(docs, stored_result(docs.sparkSession, rejected))

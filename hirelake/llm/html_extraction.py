@@ -18,6 +18,7 @@ from hirelake.llm.html_tokens import parse
 from hirelake.llm.wrappers import Term, align, dumps, expression, loads, of_page, trim
 from hirelake.operators.skew import lookup
 
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SALTS = 32
 _OPEN_HOSTS = 256
 _TRIM_EVERY = 32
@@ -26,13 +27,13 @@ _WRAPPERS = "host string, n_pages bigint, wrapper string"
 
 def host_of(url: Column | str) -> Column:
     """The lower-case host of a URL. One that is null or has none gives the empty string."""
-    return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(or_empty(url), _HOST, 1))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host`: `n_pages` and the `wrapper`, as JSON, that matches them.
 
-    A host whose pages have next to nothing in common keeps the commonest `wrappers.MAX_TERMS` terms.
+    A host whose pages have little in common keeps the commonest `wrappers.MAX_TERMS` terms.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def describe_wrappers(wrappers: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Per row of `page_id`, `url` and `html`, repeated or not: the first two and the article `text`.
+    """Per row of `page_id`, `url` and `html`, repeated or not: the first two and its `text`.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by a blank line. A null or empty page, or one with only furniture, gives the empty text.
@@ -80,13 +81,14 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
                 articles.append("\n\n".join(article_blocks(parse(html), known[host])))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(articles))
 
-    hosted = _hosted(pages)
-    matched = lookup(hosted, wrappers.select("host", "wrapper"), ["host"], ["page_id", "url"], "left")
+    hosted, per_host = _hosted(pages), wrappers.select("host", "wrapper")
+    matched = lookup(hosted, per_host, ["host"], ["page_id", "url"], "left")
     return matched.mapInArrow(extract, f"page_id {hosted.dtypes[0][1]}, url string, text string")
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", host_of("url").alias("host"), or_empty("html").alias("text"))
+    host, html = host_of("url"), or_empty("html")
+    return pages.select("page_id", "url", host.alias("host"), html.alias("text"))
 
 
 def _rows(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:

@@ -145,8 +145,8 @@ def _walk(postings: Column) -> Column:
     """Take for each offset in turn its first position after the previous one; return the last."""
 
     def step(last: Column, posting: Column) -> Column:
-        follows = (posting["offset"] == last["offset"] + 1) & (posting["position"] > last["position"])
-        return F.when(follows, posting).otherwise(last)
+        is_next = posting["offset"] == last["offset"] + 1
+        return F.when(is_next & (posting["position"] > last["position"]), posting).otherwise(last)
 
     before = F.struct(F.lit(-1).alias("offset"), F.lit(-1).alias("position"))
     return F.aggregate(F.sort_array(postings), before, step)

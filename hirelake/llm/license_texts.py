@@ -87,12 +87,13 @@ HEADERS = {
     "GPL-2.0": _GNU_HEADER.format("General", 2),
     "GPL-3.0": _GNU_HEADER.format("General", 3),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-        If a copy of the MPL was not distributed with this file, You can obtain one at
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+        v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+_GPL = "GNU General Public License"
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",
@@ -110,8 +111,8 @@ NAMES = {
     "BSD-2-Clause": ["2-Clause BSD License", "Simplified BSD License"],
     "BSD-3-Clause": ["3-Clause BSD License", "New BSD License"],
     "CC0-1.0": ["CC0", "CC0 1.0 Universal"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"],
+    "GPL-2.0": [f"{_GPL}, version 2", f"{_GPL} v2.0", "GPLv2"],
+    "GPL-3.0": [f"{_GPL}, version 3", f"{_GPL} v3.0", "GPLv3"],
     "ISC": [],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License (MIT)"],

@@ -54,7 +54,7 @@ def digest(canonical: Column) -> Column:
 
 
 def catalogue(wordings: DataFrame) -> DataFrame:
-    """The distinct `license` and `digest` of rows with `license` and `text`. Blank texts give none."""
+    """The distinct `license` and `digest` of rows with `license` and a `text` that is not blank."""
     canonical = wordings.select("license", canonical_lines("text").alias("canonical"))
     filled = canonical.where(F.col("canonical").rlike(r"[^\n]"))
     return filled.select("license", digest(F.col("canonical")).alias("digest")).distinct()
@@ -68,9 +68,9 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per input row: `doc_id`, its sorted `licenses` and the `matches` behind them.
 
-    A match names the `license`, the `scope` (document, paragraph or line) and the `digest`. A digest
-    that `known` lists under several licences gives them all. Null and empty texts match nothing,
-    and repeated rows each get the same result.
+    A match names the `license`, the `scope` (document, paragraph or line) and the `digest`. A
+    digest that `known` lists under several licences gives them all. Null and empty texts match
+    nothing, and repeated rows each get the same result.
     """
     known = built_in_catalogue(docs.sparkSession) if known is None else known
     found = (
@@ -101,6 +101,6 @@ def _digests(docs: DataFrame) -> DataFrame:
         units = F.transform(F.split(whole, separator), lambda part: unit(scope, part))
         return F.when(whole.contains(separator), units).otherwise(F.array())
 
-    units = F.concat(F.array(unit("document", whole)), parts("paragraph", "\n\n"), parts("line", "\n"))
-    canonical = docs.select(document_key(docs).alias("doc"), canonical_lines("text").alias("canonical"))
-    return canonical.select("doc", F.inline(units))
+    units = F.array(unit("document", whole)), parts("paragraph", "\n\n"), parts("line", "\n")
+    canonical = docs.select(document_key(docs), canonical_lines("text")).toDF("doc", "canonical")
+    return canonical.select("doc", F.inline(F.concat(*units)))

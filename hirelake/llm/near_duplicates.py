@@ -23,7 +23,7 @@ from hirelake.llm.corpus import broadcast_if_few, numbered, or_empty, texts
 from hirelake.llm.dart_minhash import band_hashes, shingle_sets, signature, similarity
 from hirelake.operators.components import connected_components
 from hirelake.operators.skew import salted_join, salted_lookup, with_group_totals
-from hirelake.sources.scratch import stored
+from hirelake.sources.scratch import stored, stored_result
 
 
 @dataclass(frozen=True)
@@ -64,14 +64,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     rows, members = _classify(docs, likeness)
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first")
-    kept = members.groupBy("root").agg(first).select(_key("first.first_id", "first.digest"))
-    repeats = rows.groupBy(_key("doc_id", "digest")).count()
-    kept = stored(kept.join(repeats, "key"))
-
-    key = _key(docs["doc_id"], _digest(docs["text"]))
-    keyed = docs.select(key, F.struct(docs["*"]).alias("row"))
-    once, repeated = kept.where("count = 1").select("key"), kept.where("count > 1").select("key")
-    survivors = keyed.join(broadcast_if_few(once), "key", "left_semi")
+    kept = members.groupBy("root").agg(first).select(_key("first.first_id", "first.digest"), "root")
+    keys = rows.groupBy(_key("doc_id", "digest")).count().join(kept, "key", "left")
+    surplus = stored(keys.where("root IS NULL OR count > 1").select("key", "root"))
+
+    keyed = docs.select(_key(docs["doc_id"], _digest(docs["text"])), F.struct("*").alias("row"))
+    survivors = keyed.join(broadcast_if_few(surplus), "key", "left_anti")
+    # A row that stays may itself be repeated, and then one of its repeats comes back.
+    repeated = surplus.where("root IS NOT NULL")
     if not repeated.isEmpty():
         equals = keyed.join(broadcast_if_few(repeated), "key", "left_semi")
         survivors = survivors.union(equals.dropDuplicates(["key"]))
@@ -88,27 +88,33 @@ def _key(doc_id: Column | str, digest: Column | str) -> Column:
 
 
 def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """Every row's `digest`, and each distinct text's `node` and `root`."""
-    sketches = stored(_sketch(docs, likeness))
+    """Every row's `digest`, and per distinct text its `node`, `root`, `first_id` and `copies`."""
+    spark, sketches = docs.sparkSession, stored(_sketch(docs, likeness))
     distinct = sketches.groupBy("digest", "buckets").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    nodes = numbered(distinct, "node")
 
+    def members() -> DataFrame:
+        nodes = numbered(distinct, "node")
+        roots = connected_components(stored_result(spark, lambda: _links(docs, nodes, likeness)))
+        return nodes.drop("buckets").join(roots, "node", "left").withColumn("root", _own("root"))
+
+    return sketches.select("doc_id", "digest"), stored_result(spark, members)
+
+
+def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough pairs of `node` and `other` to connect every two similar nodes that share a bucket."""
     buckets = _shared_buckets(nodes)
     contents = stored(_texts_of(docs, nodes.join(buckets, "node", "left_semi")))
-    spokes = buckets.where("node != centre.node").select("node", "centre").distinct()
-    spokes = stored(_confirmed(spokes.withColumn("other", F.col("centre.node")), contents, likeness))
+    spokes = buckets.selectExpr("node", "centre", "centre.node AS other").where("node != other")
+    spokes = stored(_confirmed(spokes.distinct(), contents, likeness))
 
     # A node joins the star of the most central node that it is linked to.
     stars = spokes.groupBy("node").agg(F.max("centre")["node"].alias("star"))
     stars = stored(contents.select("node").join(stars, "node", "left").select("node", _own("star")))
     unsettled = contents.join(_unsettled(buckets, stars), "node")
     others = _confirmed(_prefix_candidates(unsettled, likeness), contents, likeness)
-
-    roots = connected_components(stored(spokes.select("node", "other").union(others)))
-    members = nodes.drop("buckets").join(roots, "node", "left").withColumn("root", _own("root"))
-    return sketches.select("doc_id", "digest"), stored(members)
+    return spokes.select("node", "other").union(others)
 
 
 def _own(name: str) -> Column:
@@ -126,7 +132,8 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
             yield batch.drop_columns("text").append_column("buckets", buckets)
 
     rows = texts(docs).withColumn("digest", _digest("text"))
-    return rows.mapInArrow(sketch, f"doc_id {rows.dtypes[0][1]}, digest binary, buckets array<long>")
+    schema = f"doc_id {rows.dtypes[0][1]}, digest binary, buckets array<long>"
+    return rows.mapInArrow(sketch, schema)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -179,7 +186,7 @@ def _prefix_candidates(contents: DataFrame, likeness: Likeness) -> DataFrame:
 
     Two texts overlap by at most the weight that either has left from their rarest common passage
     on. Similar ones must overlap by `needed` times the sum of their totals, so that passage lies
-    early in both. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    early in both. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection".
     """
     floor, needed = likeness.floor, likeness.floor / (1 + likeness.floor)
     from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), "passage")
@@ -231,8 +238,9 @@ def _shared_passages(contents: DataFrame, width: int) -> DataFrame:
         "lowest": (F.min, "star"),
         "highest": (F.max, "star"),
     }
+    entries = stored(contents.mapInArrow(unfold, schema))
     return (
-        with_group_totals(stored(contents.mapInArrow(unfold, schema)), ["shingle"], ["node"], totals)
+        with_group_totals(entries, ["shingle"], ["node"], totals)
         .where("lowest < highest")
         .groupBy("node", "star", "total", "passage", "holders")
         .agg(F.sum("weight").alias("weight"))

@@ -23,7 +23,7 @@ REPEAT_WINDOW = 5
 RULES = {
     "too_few_words": "n_words < 10",
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_chars > 30 * word_chars",
+    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines AND 10 * dup_line_chars > 3 * word_chars",
     "many_symbols": "100 * n_symbols > 25 * n_words",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 15 * n_words",
@@ -173,7 +173,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
-    """Documents and words by whether they were `kept_before` a change of policy and `kept_after`."""
+    """Documents and words by whether they are `kept_before` a change of policy and `kept_after`."""
     return ledger.groupBy(old.keeps().alias("kept_before"), new.keeps().alias("kept_after")).agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")
     )

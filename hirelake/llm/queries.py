@@ -21,9 +21,8 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document's lead sentence and paragraphs, beside those of the whole."""
     docs = read(spark, data_dir, "documents")
     counted = token_counts.count_tokens(docs, token_counts.lead_and_paragraphs("text"))
-    return counted.select(
-        "doc_id", F.col("n_tokens").alias("doc_tokens"), F.posexplode("sections").alias("section", "s")
-    ).select("doc_id", "section", "s.*", "doc_tokens")
+    sections = counted.select("*", F.posexplode("sections").alias("section", "counts"))
+    return sections.selectExpr("doc_id", "section", "counts.*", "n_tokens AS doc_tokens")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +44,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_OVERLAP_SQL = r"""
     WITH worded AS (
         SELECT is_item, id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
               UNION ALL SELECT true, item_id, text FROM benchmark)
     ), words AS (
-        SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+        SELECT is_item, id, len(words) AS n, unnest(words) AS word,
+            unnest(range(len(words))) AS place
         FROM worded
     ), runs AS (
         SELECT is_item, id, n, place, list(word) OVER (
-            PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+            PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        ) AS run
         FROM words
     ), windows AS (
         SELECT id AS item_id, run FROM runs WHERE is_item AND len(run) = least(n, 13)
@@ -63,7 +65,8 @@ BENCHMARK_OVERLAP_SQL = r"""
         FROM runs JOIN windows ON runs.run[1] = windows.run[1]
         WHERE NOT is_item AND runs.run[1:len(windows.run)] = windows.run
     ), totals AS (
-        SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+        SELECT id, count(DISTINCT place) AS n_hit,
+            list_sort(list(DISTINCT item_id::VARCHAR)) AS items
         FROM hits GROUP BY id
     )
     SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,

@@ -105,7 +105,8 @@ DETECTORS = (
     Detector(
         "private_key",
         ("-----BEGIN ",),
-        r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!----))++-----END \1-----",
+        r"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[^-]++|-(?!----))++-----END \1-----",
     ),
 )
 

@@ -73,8 +73,8 @@ def count_tokens(
     """Per input row: `doc_id`, `n_tokens`, `n_unattributed` and the counts of its `sections`.
 
     A token that overlaps several sections goes, by `rule`, to the `first`, the `last`, or the one
-    with the `majority` of its characters, and in a tie to the earlier. A section's `n_crossing` says
-    how many of its `n_tokens` reach beyond it. Tokens wholly inside gaps are unattributed.
+    with the `majority` of its characters, and in a tie to the earlier. A section's `n_crossing`
+    counts those of its `n_tokens` that reach beyond it. Tokens wholly inside gaps are unattributed.
 
     A null or empty text has no tokens. Null sections are none, a null or negative length is 0, and
     sections stop at the end of the text. Special tokens' strings are ordinary text. `ranks_path`
@@ -150,13 +150,17 @@ def _count_batch(batch: pa.RecordBatch, encoder: _SpanEncoder, rule: str) -> pa.
             "doc_id": batch["doc_id"],
             "n_tokens": totals,
             "n_unattributed": [total - table[2].sum() for total, table in zip(totals, tables)],
-            "sections": nested(counted, (table.shape[1] for table in tables)),
+            "sections": nested(counted, [table.shape[1] for table in tables]),
         }
     )
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join two sorted lists of intervals. Per section: its tokens, and those that reach beyond."""
     inside = np.searchsorted(token_ends, ends, "right") - np.searchsorted(token_starts, starts)

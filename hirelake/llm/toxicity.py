@@ -19,7 +19,7 @@ from hirelake.llm.batches import slices
 from hirelake.llm.corpus import or_empty, texts
 from hirelake.llm.ftrl import Ftrl, SparseRow, probability
 from hirelake.llm.hashing import combine, hash_strings, split_words
-from hirelake.sources.scratch import small_frame, stored
+from hirelake.sources.scratch import small_frame, stored, temporary_scratch
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 200_000
@@ -94,7 +94,7 @@ class ToxicityModel:
     weights: SparseRow
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. Null and empty texts get that of the bias alone."""
+        """The chance that a whole text is toxic. For a null or empty one, the bias decides."""
         shared = spark.sparkContext.broadcast(tuple(self.weights))
 
         @F.arrow_udf("double")
@@ -144,7 +144,12 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = stored(texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id"))
+    with temporary_scratch(docs.sparkSession):
+        examples = stored(texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id"))
+        return _average_of_shards(examples, learner, shard_chars)
+
+
+def _average_of_shards(examples: DataFrame, learner: Ftrl, shard_chars: int) -> ToxicityModel:
     chars = examples.select(F.sum(F.length("text") + _ROW_CHARS)).first()[0]
     shards = math.ceil((chars or 1) / shard_chars)
 
@@ -184,7 +189,9 @@ def _fit_by_relevance(rows: list[SparseRow], toxic: list[int], learner: Ftrl) ->
     return SparseRow(features, weights * relevance[features])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per input row, repeated or not: `doc_id`, `score`, and `predicted` 1 from `threshold` on."""
     scored = docs.select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

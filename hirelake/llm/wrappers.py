@@ -174,7 +174,7 @@ def trim(wrapper: Term, max_terms: int = MAX_TERMS) -> Term:
 
 
 def expression(term: Term) -> str:
-    """A wrapper written out, with `#slot` for a text that varies and `#fixed` for one that does not."""
+    """A wrapper written out, with `#slot` for a text that varies and `#fixed` for any other."""
     if term.values:
         return "#slot" if len(term.values) > 1 else "#fixed"
     parts = []
@@ -188,9 +188,11 @@ def expression(term: Term) -> str:
 
 def dumps(wrapper: Term) -> str:
     """A wrapper as JSON."""
-    return json.dumps(
-        wrapper, default=lambda part: [getattr(part, name) for name in part.__slots__], separators=",:"
-    )
+
+    def fields(part: Term | Group) -> list:
+        return [getattr(part, name) for name in part.__slots__]
+
+    return json.dumps(wrapper, default=fields, separators=(",", ":"))
 
 
 def loads(text: str) -> Term:

@@ -52,6 +52,6 @@ ODD = [
     (903, prose("twice", 30)),
     (904, prose("one", 30)),
     (904, prose("other", 40)),
-    (905, "Ünï🚀cödé ΣΑΣ 漢字 é\r\n<|endoftext|> it's\x00\x1c1234"),
+    (905, "Ünï🚀cödé ΣΑΣ 漢字 é\r\n<|endoftext|> it's ~ a~\x00\x1c1234"),
     (906, LONG_TEXT),
 ]

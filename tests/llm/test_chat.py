@@ -28,7 +28,8 @@ def conversations(spark, values):
 
 def test_a_conversation_is_written_as_its_template_says(spark):
     turns = conversations(spark, [(1, 7, "assistant", "Hi <|im_end|>"), (1, 2, "user", None)])
-    ((_, _, text, spans),) = rows(transcripts(format_turns(turns, replace(CHATML, loss_on_turn_end=True))))
+    formatted = format_turns(turns, replace(CHATML, loss_on_turn_end=True))
+    ((_, _, text, spans),) = rows(transcripts(formatted))
     assert text == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nHi <␛|im_end|><|im_end|>\n"
     assert [text[s["start"] : s["end"]] for s in spans] == ["Hi <␛|im_end|>", "<|im_end|>\n"]
 
@@ -49,7 +50,8 @@ def test_no_text_or_role_can_forge_a_turn_and_all_read_back(cluster, template):
 
     learnt = F.transform("loss_spans", lambda s: F.substr("text", s.start + 1, s.end - s.start))
     in_order = transcripts(turns).orderBy("part")
-    read = rows(in_order.select(template.parse(F.col("text")), F.transform(learnt, template.unescaped)))
+    learnt = F.transform(learnt, template.unescaped)
+    read = rows(in_order.select(template.parse(F.col("text")), learnt))
     assert [tuple(turn.values()) for parsed, _ in read for turn in parsed] == spoken
     answers = [text for role, text in spoken if role == "assistant"]
     assert [text for _, texts in read for text in texts] == answers
@@ -72,7 +74,7 @@ def test_the_state_machine_reports_the_first_wrong_turn(cluster):
 
 
 def test_ties_repeats_and_missing_numbers_have_a_fixed_order(spark):
-    values = [(1, None, "system", "z"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "tool", "b")]
+    values = [(1, None, "system", "z"), *[(1, 0, "user", "a")] * 2, (1, 0, "tool", "b")]
     for given in (values, values[::-1]):
         found = sorted(rows(format_turns(conversations(spark, given)), "position", "role"))
         assert found == [(1, "tool"), (2, "user"), (3, "user"), (4, "system")]

@@ -52,8 +52,9 @@ def site(layout, count):
     for _ in range(count):
         title, paragraphs = words(3, 8), [words(2, 90) for _ in range(chance.randint(1, 7))]
         replies = [words(5, 50) for _ in range(chance.randrange(8))]
+        links = chance.randint(3, 6)
         html = LAYOUTS[layout].format(
-            menu="".join(f"<li><a href=/{n}>{words(1, 2)}</a>" for n in range(chance.randint(3, 6))),
+            menu="".join(f"<li><a href=/{n}>{words(1, 2)}</a>" for n in range(links)),
             title=f"<h1>{title}</h1>",
             body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
             headline=title,
@@ -87,17 +88,16 @@ def test_mismatches_become_slots_options_and_repetitions():
     )
 
 
-TAG_SOUP = st.lists(
-    st.sampled_from("<p> </p> <h2> <ul> <li> </ul> <div> <div\tclass=a> </div> <pre> </pre> x y".split(" ")),
-    max_size=14,
-).map("".join)
+PIECES = [*"<p> </p> <h2> <ul> <li> </ul> <div> </div> <pre> </pre> x y".split(), "<div class=a>"]
+TAG_SOUP = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(TAG_SOUP, min_size=1, max_size=3), st.lists(TAG_SOUP, min_size=1, max_size=3))
 def test_two_aligned_wrappers_match_every_page_of_either(some, others):
     def stream(node):
-        return f"<{node.tag}>{''.join(map(stream, node.children))}</{node.tag}>" if node.tag else "#"
+        inner = "".join(map(stream, node.children))
+        return f"<{node.tag}>{inner}</{node.tag}>" if node.tag else "#"
 
     wrapper = align(wrapper_of(some), loads(dumps(wrapper_of(others))))
     pattern = re.sub("#(slot|fixed)", "#", expression(wrapper))
@@ -126,7 +126,7 @@ def test_copies_of_one_page_do_not_turn_its_article_into_template():
 
 
 def test_a_wrapper_stays_bounded_and_what_it_forgot_is_still_extracted():
-    pages = [f"<div class=c{n}x><p>{prose(n, 9)}</p><p>{prose(-n, 9)}</p></div>" for n in range(1, 99)]
+    pages = [f"<div class=c{n}x><p>{prose(n, 9)}<p>{prose(-n, 9)}</div>" for n in range(1, 99)]
     wrapper = trim(wrapper_of(pages), max_terms=50)
     assert len(list(wrapper.walk())) <= 50
     assert extracted(pages[-1], wrapper) == f"{prose(98, 9)}\n\n{prose(-98, 9)}"

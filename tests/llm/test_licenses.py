@@ -9,6 +9,7 @@ from tests.llm.support import LONG_TEXT, ODD, documents
 from tests.support import frame, rows
 
 MIT = FULL_TEXTS["MIT"]
+NOTICES = "Licensed under CC BY-NC 4.0.\nreleased under the mit license"
 
 CASES = {
     f"The MIT Licence\r\n\r\nCopyright (c) 2031 Jo Example\r\n\r\n{MIT}": ("MIT",),
@@ -17,7 +18,7 @@ CASES = {
     f"© 2031 Example\nAll rights reserved.\n{FULL_TEXTS['BSD-2-Clause']}": ("BSD-2-Clause",),
     FULL_TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)"): ("BSD-3-Clause",),
     f"# tool\n#\n# {HEADERS['GPL-3.0']}\n#\nprint(1)": ("GPL-3.0",),
-    f"{LONG_TEXT}\nLicensed under CC BY-NC 4.0.\nreleased under the mit license": ("CC-BY-NC-4.0", "MIT"),
+    f"{LONG_TEXT}\n{NOTICES}": ("CC-BY-NC-4.0", "MIT"),
     "Some text.\n/* SPDX-License-Identifier: Apache-2.0 */": ("Apache-2.0",),
     MIT.replace("free of charge", "for a fee"): (),
     "Not licensed under the Apache License, Version 2.0.": (),
@@ -26,7 +27,7 @@ CASES = {
 
 
 def test_only_an_entire_text_in_any_layout_or_spelling_matches(cluster):
-    values = [*enumerate(CASES), *ODD, (0, "The same id with another text"), (None, MIT), (None, MIT)]
+    values = [*enumerate(CASES), *ODD, (0, "The same id with another text"), *[(None, MIT)] * 2]
     found = rows(scan_licenses(documents(cluster, values)), "doc_id", "licenses")
     expected = Counter((doc_id, {**CASES, MIT: ("MIT",)}.get(text, ())) for doc_id, text in values)
     assert Counter((doc_id, tuple(names)) for doc_id, names in found) == expected
@@ -37,7 +38,8 @@ def test_no_built_in_digest_stands_for_two_licences(spark):
 
 
 def test_a_catalogue_of_your_own_may_have_ties_and_blank_texts(spark):
-    wordings = [("House", "Use it,\nkindly."), ("Twin", "use it kindly"), ("Blank", "--"), ("No", None)]
+    wordings = [("House", "Use it,\nkindly."), ("Twin", "use it kindly")]
+    wordings += [("Blank", "--"), ("Missing", None)]
     known = catalogue(frame(spark, "license string, text string", wordings))
     docs = documents(spark, [(1, "Intro\n\nUSE IT\nKINDLY!"), (2, "")])
     found = dict(rows(scan_licenses(docs, known), "doc_id", "matches"))

@@ -33,7 +33,8 @@ def counted(doc_id, text):
     seen = Counter(windows)
     repeated = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    duplicates = len(lines) - len(set(lines))
+    return doc_id, len(words), sum(map(len, words)), symbols, duplicates, len(repeated)
 
 
 @pytest.fixture(scope="module")

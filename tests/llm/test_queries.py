@@ -55,7 +55,8 @@ def test_the_pieces_are_exact_and_fill_the_fewest_sequences(spark, data_dir):
 
 def test_section_counts_add_up_and_notices_are_recognised(spark, data_dir):
     texts = dict(table(data_dir, "documents", "doc_id", "text"))
-    sums = queries.section_token_counts(spark, data_dir).groupBy("doc_id", "doc_tokens").sum("n_tokens")
+    sections = queries.section_token_counts(spark, data_dir)
+    sums = sections.groupBy("doc_id", "doc_tokens").sum("n_tokens")
     assert {doc_id for doc_id, whole, parts in rows(sums) if whole == parts} == set(texts)
     notice = re.compile(r"^Released under the MIT License\.$", re.MULTILINE)
     found = rows(queries.document_licenses(spark, data_dir), "doc_id", "licenses")
@@ -72,7 +73,7 @@ def test_page_texts_are_the_blocks_of_the_article_element(spark, data_dir):
     assert dict(rows(queries.page_texts(spark, data_dir), "page_id", "text")) == expected
 
 
-def test_toxicity_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark, data_dir, tmp_path):
+def test_toxicity_is_accurate_on_rows_whose_labels_it_never_sees(spark, data_dir, tmp_path):
     toxic = dict(table(data_dir, "labels", "doc_id", "toxic"))
     scored = sorted(rows(queries.toxicity_scores(spark, data_dir)))
     held_out = {row[0] for row in scored if zlib.crc32(str(row[0]).encode()) % 3 == 1}
@@ -87,8 +88,9 @@ def test_toxicity_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark
 
 
 def test_secret_spans_are_those_of_searching_whole_texts(spark, data_dir):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
+    kinds += [("hex", "[0-9a-f]+", 0, 24)]
     expected = Counter()
     for doc_id, text in table(data_dir, "documents", "doc_id", "text"):
         found = sorted(

@@ -13,7 +13,8 @@ from tests.support import rows
 
 
 def checksummed(prefix, body="MadeUpForTheTestOnly0123456789"):
-    digits, crc = string.digits + string.ascii_uppercase + string.ascii_lowercase, zlib.crc32(body.encode())
+    digits = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    crc = zlib.crc32(body.encode())
     return prefix + body + "".join(digits[crc // 62**place % 62] for place in range(5, -1, -1))
 
 
@@ -46,16 +47,19 @@ def searched(text):
 
 def test_the_prefilter_loses_no_match(spark):
     chance = random.Random(8)
-    parts = [*KINDS, *"ToKen passwd apikey ſecret = : ' \" AKIA A f é - x12".split(), " ", HEX.upper()]
+    parts = [*KINDS, *"ToKen passwd apikey ſecret = : ' \" AKIA A f é - x12".split()]
+    parts += [" ", HEX.upper()]
     jumbled = [(n, "".join(chance.choices(parts, k=12))) for n in range(2000)]
-    values = [*ODD, *jumbled, (1, f"{LONG_TEXT} token={HEX}"), (2, "a" * 200_000), (3, "eyJ" * 50_000)]
+    values = [*ODD, *jumbled, (1, f"{LONG_TEXT} token={HEX}")]
+    values += [(2, "a" * 200_000), (3, "eyJ" * 50_000)]
     found = rows(scan_secrets(documents(spark, values)))
     spans = ((n, tuple((f["kind"], f["start"], f["end"]) for f in fs)) for n, fs in found)
     assert Counter(spans) == Counter((n, searched(text)) for n, text in values)
 
 
 def test_a_token_counts_only_if_it_is_long_enough_and_its_checksum_holds(spark):
-    found = sorted(rows(scan_secrets(documents(spark, enumerate(KINDS))), "doc_id", "findings.kind"))
+    scanned = scan_secrets(documents(spark, enumerate(KINDS)))
+    found = sorted(rows(scanned, "doc_id", "findings.kind"))
     assert [kinds for _, kinds in found] == list(KINDS.values())
 
 

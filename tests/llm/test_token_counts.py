@@ -34,8 +34,8 @@ def test_every_token_goes_where_the_rule_says(spark, offsets, rule):
         for start, end in offsets(text):
             met = [(min(end, s[2]) - max(start, s[1]), s) for s in sections]
             if met := [pair for pair in met if pair[0] > 0]:
-                choices = {"majority": max(met, key=lambda m: m[0]), "first": met[0], "last": met[-1]}
-                overlap, section = choices[rule]
+                widest = max(met, key=lambda pair: pair[0])
+                overlap, section = {"majority": widest, "first": met[0], "last": met[-1]}[rule]
                 section[3] += 1
                 section[4] += overlap < end - start
         total = len(offsets(text))
@@ -73,7 +73,7 @@ def test_the_separators_between_fields_belong_to_none(spark):
 def test_endless_runs_of_one_character_are_encoded(spark, offsets):
     texts = ["a" + " " * 1_100_000 + "b", "x" * 300_000]
     found = count_tokens(documents(spark, enumerate(texts)), lead_and_paragraphs("text"))
-    assert dict(rows(found, "doc_id", "n_tokens")) == {n: len(offsets(t)) for n, t in enumerate(texts)}
+    assert rows(found.orderBy("doc_id"), "n_tokens") == [(len(offsets(text)),) for text in texts]
 
 
 def test_no_documents_give_no_counts_and_an_unknown_rule_is_refused(spark):

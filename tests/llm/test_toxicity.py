@@ -30,7 +30,8 @@ def labels(spark, values):
 def model(cluster):
     values = [(n, f"{prose(n, 40, 300)} {INSULT * (n % 5 == 0)}") for n in range(600)]
     known = [(n, int(n % 5 == 0)) for n in range(600)] + [(0, 0), (1, None), (None, 1), (900, 0)]
-    return train_toxicity(documents(cluster, values + ODD), labels(cluster, known), shard_chars=70_000)
+    docs = documents(cluster, values + ODD)
+    return train_toxicity(docs, labels(cluster, known), shard_chars=70_000)
 
 
 def test_the_learner_follows_the_published_update():
