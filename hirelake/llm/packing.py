@@ -5,21 +5,19 @@ corpus is, and `bin_patterns` packs it as one instance. Each piece then finds it
 among the pieces of its length. So no room is lost at the edges of partitions.
 """
 
-import os
-from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hirelake.llm.batches import broadcast_vocabulary, fan_out, slices
 from hirelake.llm.bin_patterns import Pattern, plan_bins
 from hirelake.llm.corpus import numbered, texts
+from hirelake.llm.word_encoder import WordEncoder
 from hirelake.sources.scratch import small_frame
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -27,8 +25,8 @@ CAPACITY = 4096
 END_ID = 1
 ID_BYTES = 4
 
-_CACHED_WORDS = 500_000
-_SLICE_BYTES = 2 << 20
+# Texts of this many bytes share the encodings of their words.
+_SHARING_BYTES = 32 << 20
 _PLACEMENT = ("sequence_id", "offset", "fixed")
 _SLOTS = (
     "length bigint, first_rank bigint, end_rank bigint, copies bigint, "
@@ -53,25 +51,29 @@ def token_pieces(
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path, TOKENIZER_FILE)
     end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
-        for batch in slices(batches, _SLICE_BYTES):
-            encoded = [ids + end for ids in encoder.encode(batch["text"])]
-            lengths = np.array([len(ids) // ID_BYTES for ids in encoded])
-            row, piece = fan_out(-(-lengths // capacity))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": np.minimum(lengths[row] - piece * capacity, capacity),
-                    "ids": [i[at : at + size] for i in encoded for at in range(0, len(i), size)],
-                }
-            )
+    def cut(doc_ids: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
+        lengths = np.array([len(ids) // ID_BYTES for ids in encoded])
+        row, piece = fan_out(-(-lengths // capacity))
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(row),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": np.minimum(lengths[row] - piece * capacity, capacity),
+                "ids": [ids[at : at + size] for ids in encoded for at in range(0, len(ids), size)],
+            }
+        )
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(definition.value)
+        for batch in slices(batches, _SHARING_BYTES):
+            encoded = (ids.tobytes() + end for ids in encoder.encode(batch["text"]))
+            for part in slices([batch]):
+                yield cut(part["doc_id"], list(islice(encoded, len(part))))
 
     rows = texts(docs)
     return rows.mapInArrow(
-        cut, f"doc_id {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
+        tokenize, f"doc_id {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
     )
 
 
@@ -102,7 +104,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence: its `n_tokens`, its `ids`, and the `pieces` that an attention mask separates."""
+    """Per sequence: `n_tokens`, `ids`, and the `pieces` that an attention mask separates."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -117,7 +119,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
-    """Count the rows of each length from 0, in salted parts, since one length can be very common."""
+    """Count the rows of each length from 0, in salted parts, as one length can be very common."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(salts)))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
@@ -142,40 +144,3 @@ def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
             offset += length * copies
         sequence += bins
     return small_frame(spark, _SLOTS, list(zip(*slots)) or [[] for _ in _SLOTS.split(",")])
-
-
-class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: bytes):
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        probe = " \tWord  by\nword, \v\f1 2.\r\n"
-        self.by_word = self._whole([probe]) == [b"".join(self._whole(probe.split()))]
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return self._whole(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
-        new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._whole(new)))
-        ids = pa.array([self.known[word] for word in distinct], pa.large_binary())
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _whole(self, texts: list[str], at_once: int = 1000) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), at_once)
-            for encoding in self.tokenizer.encode_batch_fast(
-                texts[start : start + at_once], add_special_tokens=False
-            )
-        ]

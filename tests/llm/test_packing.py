@@ -7,11 +7,13 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hirelake.llm.bin_patterns import best_fit_decreasing, plan_bins, reduce_by_dominance
 from hirelake.llm.packing import TOKENIZER_FILE, pack, sequences, token_pieces
+from hirelake.llm.word_encoder import WordEncoder
 from tests.llm.support import ODD, bag, documents, prose, with_clashing_columns
 from tests.support import frame, rows
 
@@ -42,7 +44,7 @@ def fewest_bins(lengths, capacity, rooms=()):
 
 
 def loads(patterns):
-    return sorted(sum(n * copies for n, copies in p.contents) for p in patterns for _ in range(p.bins))
+    return sorted(sum(n * k for n, k in p.contents) for p in patterns for _ in range(p.bins))
 
 
 def test_fixed_sets_never_cost_a_bin():
@@ -90,11 +92,24 @@ def test_the_sequences_hold_exactly_the_ids_of_all_documents(cluster, file):
     for n_tokens, ids, pieces in built:
         ids = np.frombuffer(ids, "<u4").tolist()
         assert n_tokens == len(ids) <= 256
-        found.update((p["doc_id"], p["piece"], tuple(ids[p["offset"] :][: p["length"]])) for p in pieces)
+        for offset, length, doc_id, piece in map(dict.values, pieces):
+            found[doc_id, piece, tuple(ids[offset : offset + length])] += 1
     assert found == expected
     assert len(built) <= sum(row[0] for row in built) / 256 + 3
 
 
+def test_going_word_by_word_gives_the_ids_of_the_whole_text():
+    with open(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", "rb") as file:
+        encoder = WordEncoder(file.read())
+    chance = random.Random(3)
+    parts = [*"  \n\x1c\xa0aJİßΣé\u030c\u0958'sS.,!?#~1漢", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(20_000)]
+    texts += [f"A{chr(code)}." for code in range(0x20000) if chr(code).islower()]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.by_word
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in whole]
+
+
 def test_a_flood_of_equal_rows_is_placed_without_gaps(cluster):
     pieces = frame(cluster, "doc_id int, length int", [(None, 3)] * 500 + [(1, 4), (2, 10)] * 20)
     pieces = with_clashing_columns(pieces)
