@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.llm import prefix_filter
 from hirelake.llm.batches import fan_out, nested, slices
 from hirelake.llm.corpus import broadcast_if_few, numbered, or_empty, texts
 from hirelake.llm.dart_minhash import band_hashes, shingle_sets, signature, similarity
 from hirelake.operators.components import connected_components
-from hirelake.operators.skew import salted_join, salted_lookup, with_group_totals
+from hirelake.operators.skew import salted_lookup, with_group_totals
 from hirelake.sources.scratch import stored, stored_result
 
 
@@ -113,7 +114,8 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     stars = spokes.groupBy("node").agg(F.max("centre")["node"].alias("star"))
     stars = stored(contents.select("node").join(stars, "node", "left").select("node", _own("star")))
     unsettled = contents.join(_unsettled(buckets, stars), "node")
-    others = _confirmed(_prefix_candidates(unsettled, likeness), contents, likeness)
+    entries = stored(_shingles_of(unsettled, likeness.shingle_words))
+    others = _confirmed(prefix_filter.candidates(entries, likeness.floor), contents, likeness)
     return spokes.select("node", "other").union(others)
 
 
@@ -181,41 +183,8 @@ def _unsettled(buckets: DataFrame, stars: DataFrame) -> DataFrame:
     return mixed.select("node", "star").distinct()
 
 
-def _prefix_candidates(contents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of `node` and `other` from different stars, among them every pair that is similar.
-
-    Two texts overlap by at most the weight that either has left from their rarest common passage
-    on. Similar ones must overlap by `needed` times the sum of their totals, so that passage lies
-    early in both. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection".
-    """
-    floor, needed = likeness.floor, likeness.floor / (1 + likeness.floor)
-    from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), "passage")
-    prefixes = stored(
-        _shared_passages(contents, likeness.shingle_words)
-        .withColumn("rest", F.sum("weight").over(from_commonest))
-        .where(F.col("rest") >= floor * F.col("total"))
-        .select("passage", "node", "star", "total", "rest")
-    )
-    lighter = prefixes.where(F.col("rest") >= 2 * needed * F.col("total")).toDF(
-        "passage", "other", "other_star", "other_total", "other_rest"
-    )
-    possible = (F.col("other_total") <= F.col("total")) & (
-        F.least("rest", "other_rest") >= needed * (F.col("total") + F.col("other_total"))
-    )
-
-    # A node first meets the best case of each star, so that it never walks through its own star.
-    best_cases = lighter.groupBy("passage", "other_star").agg(
-        F.min("other_total").alias("other_total"), F.max("other_rest").alias("other_rest")
-    )
-    promising = salted_join(prefixes, best_cases, ["passage"], ["node"])
-    promising = promising.where(possible & (F.col("star") != F.col("other_star")))
-    promising = stored(promising.drop("other_total", "other_rest"))
-    met = salted_join(promising, lighter, ["passage", "other_star"], ["node"])
-    return met.where(possible).select("node", "other").distinct()
-
-
-def _shared_passages(contents: DataFrame, width: int) -> DataFrame:
-    """Each node's `weight` per `passage`: shingles that the same nodes, of several stars, hold."""
+def _shingles_of(contents: DataFrame, width: int) -> DataFrame:
+    """The input of the prefix filter: one row per node and shingle."""
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -231,17 +200,4 @@ def _shared_passages(contents: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    schema = "node long, star long, total double, shingle long, weight double"
-    totals = {
-        "holders": (F.sum, F.lit(1)),
-        "passage": (F.bit_xor, F.xxhash64("node")),
-        "lowest": (F.min, "star"),
-        "highest": (F.max, "star"),
-    }
-    entries = stored(contents.mapInArrow(unfold, schema))
-    return (
-        with_group_totals(entries, ["shingle"], ["node"], totals)
-        .where("lowest < highest")
-        .groupBy("node", "star", "total", "passage", "holders")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    return contents.mapInArrow(unfold, prefix_filter.ENTRIES)

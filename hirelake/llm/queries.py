@@ -146,7 +146,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its lowest id."""
-    return duplicate_classes(read(spark, data_dir, "documents"))
+    return duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -8,10 +8,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from hirelake.llm import corpus
+from hirelake.llm import corpus, prefix_filter
 from hirelake.llm.dart_minhash import shingle_sets, signature, similarity
 from hirelake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.support import LONG_TEXT, ODD, bag, documents, prose
+from tests.support import frame, rows
 
 
 def weighted(text):
@@ -73,6 +74,22 @@ def test_the_classes_are_those_of_comparing_all_pairs(cluster, monkeypatch):
     assert bag(duplicate_classes(documents(cluster, enumerate(texts)))) == expected
 
 
+def test_the_prefix_filter_keeps_every_link_in_a_crowd_and_little_else(spark):
+    chance = random.Random(8)
+    crowd = [edited(prose("crowd", 300), chance.choice([3, *[5] * 9]), chance) for _ in range(300)]
+    sets = shingle_sets(pa.array(crowd), 5)
+    entries = [
+        (node, max(node, 20), one.weights.sum(), shingle, weight)
+        for node, one in enumerate(sets)
+        for shingle, weight in zip(one.elements.view("i8"), one.weights)
+    ]
+    found = prefix_filter.candidates(frame(spark, prefix_filter.ENTRIES, entries), 0.8)
+    found = set(map(frozenset, rows(found)))
+    pairs = [(a, b) for a, b in combinations(range(300), 2) if b > 20]
+    links = {frozenset((a, b)) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8}
+    assert links and links <= found and len(found) < 2 * len(links) < len(pairs) / 3
+
+
 def test_exactly_one_row_of_each_class_stays_with_all_its_columns(spark):
     copies = [(None, f"{LONG_TEXT} more"), (907, prose("no id", 30).upper())]
     docs = documents(spark, ODD + copies)
