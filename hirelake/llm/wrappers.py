@@ -101,13 +101,13 @@ def align(wrapper: Term, other: Term) -> Term:
 
 
 def _grouped_like(groups: list[Group], others: list[Group]) -> list[Group]:
-    """Join the plain terms that spell out a single round of one of the other side's groups."""
+    """Join the plain terms that spell out a single lap of one of the other side's groups."""
     for size, tokens in ((len(g.terms), [t.token for t in g.terms]) for g in others if g.terms[1:]):
         plain = [not (g.optional or g.repeated or g.terms[1:]) and g.terms[0].token for g in groups]
         at = plain.index(tokens[0]) if tokens[0] in plain else 0
         if plain[at : at + size] == tokens:
-            one_round = Group([group.terms[0] for group in groups[at : at + size]])
-            groups = [*groups[:at], one_round, *groups[at + size :]]
+            one_lap = Group([group.terms[0] for group in groups[at : at + size]])
+            groups = [*groups[:at], one_lap, *groups[at + size :]]
     return groups
 
 
@@ -143,17 +143,17 @@ def _fold(groups: list[Group]) -> list[Group]:
 
 
 def _repetition(stretch: list[Group]) -> Group:
-    """Cut a stretch into its rounds, at each token that comes again, and unite the rounds."""
-    rounds, tokens = [], set()
+    """Cut a stretch into its laps, at each token that comes again, and unite the laps."""
+    laps, tokens = [], set()
     for group in stretch:
         own = {term.token for term in group.terms}
-        if not rounds or own & tokens:
-            rounds.append(Group([], repeated=True))
+        if not laps or own & tokens:
+            laps.append(Group([], repeated=True))
             tokens = set()
-        rounds[-1].terms += group.terms
+        laps[-1].terms += group.terms
         tokens |= own
-    united = rounds[0]
-    for following in rounds[1:]:
+    united = laps[0]
+    for following in laps[1:]:
         united = _unite(united, following)
     if any(group.optional or group.repeated for group in stretch):
         for term in united.terms:

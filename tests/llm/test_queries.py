@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hirelake.llm import queries
+from hirelake.llm.__main__ import main
 from hirelake.llm.corpus import SCHEMAS
 from tests.llm.support import bag
 from tests.support import arrow_table, rows, table_rows
@@ -64,6 +65,11 @@ def test_section_counts_add_up_and_notices_are_recognised(spark, data_dir):
     assert {doc_id for doc_id, names in found if "MIT" in names} == expected != set()
 
 
+def test_the_command_line_stores_a_whole_result(spark, data_dir, tmp_path):
+    main(["secret_spans", data_dir, f"{tmp_path}/spans"])
+    assert pq.read_table(tmp_path / "spans").num_rows == len(table(data_dir, "documents", "doc_id"))
+
+
 def test_page_texts_are_the_blocks_of_the_article_element(spark, data_dir):
     expected = {}
     for page_id, page in table(data_dir, "pages", "page_id", "html"):
