@@ -21,7 +21,6 @@ from hirelake.llm.queries import toxicity_model
 from hirelake.llm.secret_scan import redact_secrets
 from hirelake.llm.toxicity import drop_toxic
 from hirelake.session import build_session
-from hirelake.sources import files
 from hirelake.sources.scratch import scratch_folder
 
 
