@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.itemsets import cooccurrence_matrix
-from hirelake.operators.skew import salt
+from hirelake.operators.skew import with_group_totals
 from hirelake.sources.scratch import materialize, small_frame
 
 # Iterations end when the residual has shrunk to this share of what it was.
 TOLERANCE = 1e-10
+CELLS_PER_SALT = 200
 
 EFFECTS = "level string, count bigint, effect double"
 
@@ -42,15 +43,17 @@ def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
 
     Conjugate gradients solve (X'X + penalty I) effect = X'y to more digits than MLlib's line search
     reaches. The matrix and the vectors are all tables. The matrix is partitioned once, with a
-    common level's cells salted over all tasks, so an iteration moves only the vector.
+    common level's cells split by a salt, so an iteration moves only the vector.
     """
     gram = materialize(
         _by_level(observations)
         .withColumn("other", F.explode("levels"))
         .groupBy("level", "other")
         .agg(F.count("*").alias("together"), F.sum("y").alias("total"))
-        .withColumn("salt", salt(observations, ["level"]))
     )
+    sized = with_group_totals(gram, ["other"], ["level"], {"cells": (F.sum, F.lit(1))})
+    salt = F.pmod(F.xxhash64("level"), F.ceil(F.col("cells") / CELLS_PER_SALT))
+    gram = materialize(sized.withColumn("salt", salt).drop("cells"))
     on_diagonal = F.col("level") == F.col("other")
     levels = gram.groupBy(F.col("other").alias("level")).agg(
         F.sum(F.when(on_diagonal, F.col("together"))).alias("count"),

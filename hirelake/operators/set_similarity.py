@@ -46,7 +46,7 @@ def nearest_sets(
         for operator in "&|"
     )
     pairs = (
-        with_following(_sort_keys(sets, words, orders), ["round", "key", "tie"], "own", k + REACH)
+        with_following(_sort_keys(sets, words, orders), ["sorting", "key", "tie"], "own", k + REACH)
         .selectExpr("own", "explode_outer(following) AS other")
         .selectExpr("own.id", "other.id AS other_id", f"({shared}) / ({either}) AS similarity")
         .where(F.col("similarity") >= threshold)
@@ -63,7 +63,7 @@ def nearest_sets(
 
 
 def _sort_keys(sets: DataFrame, words: range, orders: int) -> DataFrame:
-    """Per set and `round`: its sort `key`, and its `own` id and mask in 64-bit words."""
+    """Per set and `sorting`: its sort `key`, and its `own` id and mask in 64-bit words."""
     add_item = "(bits, item) -> bits | shiftleft(1L, item % 64)"
     mask = ", ".join(
         f"aggregate(filter(items, item -> item div 64 = {n}), 0L, {add_item}) AS bits{n}"
@@ -78,6 +78,6 @@ def _sort_keys(sets: DataFrame, words: range, orders: int) -> DataFrame:
             "xxhash64(items) AS content",
             f"transform(sequence(1, {MIN_HASHES}), seed -> {min_hash}) AS hashes",
         )
-        .select("*", F.posexplode(constant(draws, "array<array<int>>")).alias("round", "draw"))
-        .selectExpr("round", f"{key} AS key", "hash(content, round) AS tie", "own")
+        .select("*", F.posexplode(constant(draws, "array<array<int>>")).alias("sorting", "draw"))
+        .selectExpr("sorting", f"{key} AS key", "hash(content, sorting) AS tie", "own")
     )
