@@ -4,4 +4,4 @@ API responses land unchanged (bronze), become one enriched row per posting (silv
 up for a dashboard (gold). Reports, streaming jobs and models build on the same rules.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
