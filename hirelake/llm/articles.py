@@ -20,7 +20,8 @@ _FURNITURE_WORDS = r"""ad advert\w* alert banner breadcrumb byline comment\w* co
     replies reply share sharing side sidebar signup social sponsor\w* subscribe toolbar topbar
     widget""".split()
 _FURNITURE_LABEL = re.compile(
-    rf"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_FURNITURE_WORDS)})s?(?![a-z0-9])"
+    r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
+    rf"(?:{'|'.join(_FURNITURE_WORDS)})s?(?![a-z0-9])"
 )
 _CONTENT_LABEL = re.compile(r"(?<![a-z])(?:article\w*|content|entry|main|post|story)(?![a-z])")
 
@@ -47,11 +48,15 @@ class _Text:
     def is_link(self) -> bool:
         return 2 * self.slot.linked > self.slot.chars
 
+    @property
+    def usual_length(self) -> float:
+        return (self.slot.chars - self.slot.linked) / self.slot.seen
+
     @property
     def worth(self) -> float:
         """The characters outside links that such a text brings, so far as they are new."""
-        usual = (self.slot.chars - self.slot.linked) / self.slot.seen
-        return (0.9 * usual + 0.1 * (len(self.node.text) - self.node.linked)) * self.slot.variety
+        own_length = len(self.node.text) - self.node.linked
+        return (0.9 * self.usual_length + 0.1 * own_length) * self.slot.variety
 
     @property
     def box(self) -> tuple[Node, ...]:
@@ -147,7 +152,10 @@ def _without_template(texts: list[_Text], main: _Text, often: float) -> list[_Te
             headed.update(own[:1])
         begun.update(own[:1])
         is_menu = text.is_link and tag not in HEADINGS
-        if slot is main.slot or not (fixed or is_menu or headed.intersection(own)):
+        # A short text that regularly has a box to itself among paragraphs: an advert or a byline.
+        is_insert = (tag, main.path[-1].tag) == ("div", "p") and own and slot.seen >= often
+        is_insert = is_insert and 2 * text.usual_length < main.usual_length
+        if slot is main.slot or not (fixed or is_menu or is_insert or headed.intersection(own)):
             kept.append(text)
     return kept
 
@@ -173,10 +181,9 @@ def _extent(texts: list[_Text], main: _Text) -> list[_Text]:
 
     own = [place for place, text in enumerate(texts) if text.slot is main.slot or belongs(text)]
     body = texts[own[0] : own[-1] + 1]
-    if body[0].path[-1].tag == "h1":
+    if any(text.path[-1].tag == "h1" for text in body):
         return body
-    earlier = [text for text in texts[: own[0]] if article is None or article in text.path]
-    return _opening(earlier, box) + body
+    return _opening(texts[: own[0]], box) + body
 
 
 def _opening(earlier: list[_Text], box: tuple[Node, ...]) -> list[_Text]:

@@ -87,7 +87,7 @@ def parse(html: str) -> Node:
             elif closing:
                 _close(path, HEADINGS if tag in HEADINGS else {tag})
             elif len(path) < MAX_DEPTH or tag in FLOW and len(path) < MAX_DEPTH + 4:
-                _open(path, Node(tag, attributes and _labels(attributes)))
+                _open(path, Node(tag, attributes and _labels(tag, attributes)))
             else:
                 too_deep += tag in BOXES
         elif tag == "a":
@@ -119,8 +119,11 @@ def _close(path: list[Node], tags: set[str], within: frozenset[str] = frozenset(
             return
 
 
-def _labels(attributes: str) -> str:
+def _labels(tag: str, attributes: str) -> str:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if tag in FLOW and tag not in _SCOPES:
+        # The id of a heading or a paragraph is a link target, and differs from page to page.
+        values.pop("id", None)
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         labels += " hidden"

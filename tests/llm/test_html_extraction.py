@@ -26,8 +26,9 @@ LAYOUTS = {
         {notice}</div><div class="post post-{serial}">{title}<div class=entry>{body}
         <div class=ad>{teaser}</div></div></div><div class=comments>{comments}</div></div>""",
     "opaque": """<div class=k1>{menu}</div><div class=k2><p>{notice}</p></div><div class=k3>
-        <div class=k4>{title}{body}<p class=k8>{notice}</p></div><div class=k5><h3>Also</h3>
-        <p>{teaser}</p></div><div class=k6><h3>{count} replies</h3>{comments}</div></div>""",
+        <div class=k4>{title}<div class=k7>{name}</div>{body}<p class=k8>{notice}</p></div>
+        <div class=k5><h3>Also</h3><p>{teaser}</p></div>
+        <div class=k6><h3>{count} replies</h3>{comments}</div></div>""",
     "bare": """<div>{menu}</div><div><div>{title}{body}</div><div><p>{teaser}</p></div></div>
         <div>{comments}</div><div>{notice}</div>""",
     "flat": "<div>{menu}</div>{title}{body}<div>{teaser}</div>{comments}<center>{notice}",
@@ -113,7 +114,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_markup_goes_and_references_are_decoded_once():
-    html = """<title>T</title><script>a = "</p><p>no"</script><article><h1> A &amp;lt;\n B</h1>
+    html = """<title>T</title><script>a= "</p><p>no"</script><article><h1 id=ads> A &amp;lt;\n B</h1>
         <!-- <p>no</p> --><p title="a>b"><b>Bo</b>ld&nbsp;and<br>1 < 2<p hidden>no<p>See
         <a href=/x>this</a> one&#33;<ul><li>One<li>Two</ul><table><tr><td>Cell</table></article>"""
     expected = ["A &lt; B", "Bold and 1 < 2", "See this one!", "One", "Two", "Cell"]
