@@ -50,6 +50,7 @@ def contamination(
     some words, and at least `min_hit_percent` of them, are hit. Null and empty texts have no words
     and are clean, and repeated rows each get the same result. Items without words match nothing.
     An item with a null id hits words but is not listed, and items that share an id count as one.
+    Long texts are searched whole, other columns are ignored, and either table may be empty.
     """
     hits = (
         passages(index, benchmark, window, slop)

@@ -65,7 +65,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by a blank line. A null or empty page, or one with only furniture, gives the empty text.
     Pages without a host share one wrapper. `wrappers` may come from an earlier crawl: a page or a
-    part of one that they do not match is read by a wrapper of its own. Other columns are ignored.
+    part of one that they do not match is read by a wrapper of its own. Of two equally likely
+    articles the first is taken. Pages of any length are read whole. Other columns are ignored, and
+    no rows give no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
 

@@ -70,7 +70,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     A match names the `license`, the `scope` (document, paragraph or line) and the `digest`. A
     digest that `known` lists under several licences gives them all. Null and empty texts match
-    nothing, and repeated rows each get the same result.
+    nothing, and repeated rows each get the same result. Texts of any length are read whole. Other
+    columns are ignored, and no rows give no rows.
     """
     known = built_in_catalogue(docs.sparkSession) if known is None else known
     found = (

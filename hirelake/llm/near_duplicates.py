@@ -51,6 +51,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     A class is named by its lowest id, and so by null only if all its ids are null. Words are the
     lower-cased runs between white space. Texts of under five words match only texts of the same
     words, so null, empty and blank texts form one class. Repeated rows are copies like any others.
+    A pair exactly on the threshold is linked, and long texts are compared whole. Other columns are
+    ignored, and no rows give no rows.
     """
     rows, members = _classify(docs, likeness)
     totals = {"class_id": (F.min, "first_id"), "class_size": (F.sum, "copies")}

@@ -44,7 +44,8 @@ def token_pieces(
 
     Gives `doc_id`, `piece` (from 0), `start`, `length` and `ids`, which are little-endian unsigned
     32-bit numbers. A null or empty text is the end id alone, and repeated rows each give their
-    pieces. The tokenizer is by default `TOKENIZER_FILE` in the folder `TOKENIZER_DIR`.
+    pieces. The tokenizer is by default `TOKENIZER_FILE` in the folder `TOKENIZER_DIR`. Texts of any
+    length are encoded whole. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -83,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `fixed` tells whether the sequence was settled by dominance and not by best fit. Other columns
     are carried along, unless they have one of these three names. Every row is placed once, also
     when rows repeat, and rows of equal length are interchangeable. A length that is null or not
-    between 1 and `capacity` is an error.
+    between 1 and `capacity` is an error. No rows give no sequences.
     """
     carried = F.struct(pieces.drop(*_PLACEMENT)["*"]).alias("piece")
     rows = numbered(pieces.select(F.col("length").cast("long"), carried), "row")

@@ -125,7 +125,9 @@ def evaluate(measurements: DataFrame) -> DataFrame:
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Measure and evaluate every row, and store the ledger in a new folder, by default in scratch.
 
-    Repeated rows get a ledger row each. Null and empty texts fail for having too few words.
+    Repeated rows get a ledger row each. Null and empty texts fail for having too few words. A
+    count exactly on a rule's limit passes. Texts of any length are measured whole. Other columns
+    are ignored, and no rows give an empty ledger.
     """
     spark = docs.sparkSession
     path = path or f"{scratch_folder(spark, 'ledger')}/rows"

@@ -178,7 +178,11 @@ def secrets_in(text: Column | str, detectors: Sequence[Detector] = DETECTORS) ->
 
 
 def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
-    """Per input row, repeated or not: `doc_id` and its `findings`, as `secrets_in` gives them."""
+    """Per input row, repeated or not: `doc_id` and its `findings`, as `secrets_in` gives them.
+
+    Null and empty texts have none, and texts of any length are searched whole. Other columns are
+    ignored, and no rows give no rows.
+    """
     return texts(docs).select("doc_id", secrets_in("text", detectors).alias("findings"))
 
 

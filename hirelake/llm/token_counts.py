@@ -79,6 +79,7 @@ def count_tokens(
     A null or empty text has no tokens. Null sections are none, a null or negative length is 0, and
     sections stop at the end of the text. Special tokens' strings are ordinary text. `ranks_path`
     names a byte-level BPE rank file, by default `RANKS_FILE` in the folder `TOKENIZER_DIR`.
+    Texts of any length are encoded whole. Other columns are ignored, and no rows give no rows.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"rule must be one of {', '.join(BOUNDARY_RULES)}")

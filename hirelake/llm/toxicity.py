@@ -192,7 +192,11 @@ def _fit_by_relevance(rows: list[SparseRow], toxic: list[int], learner: Ftrl) ->
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per input row, repeated or not: `doc_id`, `score`, and `predicted` 1 from `threshold` on."""
+    """Per input row, repeated or not: `doc_id`, `score`, and `predicted` 1 from `threshold` on.
+
+    A null or empty text gets the low score of one without evidence, and a long text is read whole.
+    Only the text counts, so equal texts tie. Other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
