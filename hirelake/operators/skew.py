@@ -2,7 +2,8 @@
 
 Adaptive execution cannot split a skewed join whose other side was just aggregated on the join key,
 nor one whose input is small and whose output is huge. These operators salt the key themselves.
-Salts come from a hash, never from chance, so a task that is run again gives the same rows.
+Salts come from a hash, never from chance, so a task that is run again gives the same rows. An
+input that is read twice must give the same rows both times.
 """
 
 from collections.abc import Callable, Mapping, Sequence
