@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.itemsets import cooccurrence_matrix
-from hirelake.operators.skew import with_group_totals
+from hirelake.operators.skew import salt, with_group_totals
 from hirelake.sources.scratch import materialize, small_frame
 
 # Iterations end when the residual has shrunk to this share of what it was.
@@ -52,8 +52,8 @@ def fit_open_levels(observations: DataFrame, penalty: float) -> DataFrame:
         .agg(F.count("*").alias("together"), F.sum("y").alias("total"))
     )
     sized = with_group_totals(gram, ["other"], ["level"], {"cells": (F.sum, F.lit(1))})
-    salt = F.pmod(F.xxhash64("level"), F.ceil(F.col("cells") / CELLS_PER_SALT))
-    gram = materialize(sized.withColumn("salt", salt).drop("cells"))
+    own_salt = salt(gram, ["level"]) % F.ceil(F.col("cells") / CELLS_PER_SALT)
+    gram = materialize(sized.withColumn("salt", own_salt).drop("cells"))
     on_diagonal = F.col("level") == F.col("other")
     levels = gram.groupBy(F.col("other").alias("level")).agg(
         F.sum(F.when(on_diagonal, F.col("together"))).alias("count"),
