@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import broadcast_if_few, document_key, numbered, or_empty
+from hirelake.llm.corpus import document_key, numbered, or_empty
 from hirelake.operators.skew import lookup
 from hirelake.sources.scratch import scratch_folder, stored
 
@@ -23,6 +23,9 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Two rare terms seldom line up by chance, and the list of a third is far longer than theirs.
 RAREST_TERMS = 2
 
+# Documents with a candidate are broadcast as a bit set of at most this many 64-bit words.
+FILTER_WORDS = 1 << 22
+
 
 def terms_of(text: Column | str) -> Column:
     """A text's words as the index holds them, with A to Z in lower case. Null has none."""
@@ -79,19 +82,27 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("slop must not be negative")
         phrases = numbered(phrases.select("terms").where(F.size("terms") > 0).distinct(), "phrase")
-        candidates = stored(self._intersect(self._rarest_terms(phrases), slop))
+        candidates = stored(self._intersect(stored(self._rarest_terms(phrases)), slop))
         found = stored(self._confirm(lookup(candidates, phrases, ["phrase"], ["doc"]), slop))
         return lookup(found, phrases, ["phrase"], ["doc"]).select("terms", "doc", "start", "end")
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return lookup(self.postings, terms, ["term"], ["doc", "position"])
+        return lookup(self.postings, terms.select("term").distinct(), ["term"], ["doc", "position"])
+
+    def _postings_in(self, docs: DataFrame) -> DataFrame:
+        """The postings of some documents, and of the few others that hash to the same bit."""
+        hashed = "xxhash64(doc.doc_id, doc.text_hash)"
+        word, bit = f"pmod({hashed} >> 6, {FILTER_WORDS})", f"(1L << int({hashed} & 63))"
+        bit_set = docs.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+        is_set = F.expr(f"word = {word} AND bits & {bit} != 0")
+        return self.postings.join(F.broadcast(bit_set), is_set, "left_semi")
 
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
         """The rarest terms, a `bit` each, of those phrases whose terms all occur somewhere."""
         terms = phrases.select(
             "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        frequencies = self._lists_of(terms.select("term").distinct()).groupBy("term").count()
+        frequencies = self._lists_of(terms).groupBy("term").count()
         phrase = Window.partitionBy("phrase")
         ranked = lookup(terms, frequencies, ["term"], ["phrase"]).withColumns(
             {
@@ -110,8 +121,10 @@ class PositionalIndex:
     def _intersect(self, rarest: DataFrame, slop: int) -> DataFrame:
         """The starts on which the shifted lists of all of a phrase's rarest terms agree."""
         start = F.col("position") - F.col("offset") - F.col("shift")
+        # Even where the phrases are too many to broadcast, only their rare lists are shuffled.
+        lists = lookup(self._lists_of(rarest), rarest, ["term"], ["doc", "position"])
         return (
-            _with_shifts(self._lists_of(rarest), slop)
+            _with_shifts(lists, slop)
             .groupBy("phrase", "all_bits", "doc", start.alias("start"))
             .agg(F.bit_or("bit").alias("bits"))
             .where("bits = all_bits AND start >= 0")
@@ -125,10 +138,8 @@ class PositionalIndex:
         )
         expected = _with_shifts(terms, slop).where("offset > 0 OR shift = 0")
         expected = expected.withColumn("position", F.expr("start + offset + shift"))
-        concerned = broadcast_if_few(stored(candidates.select("doc").distinct()))
-        postings = self.postings.join(concerned, "doc", "left_semi")
         return (
-            expected.join(postings, ["doc", "position", "term"])
+            expected.join(self._postings_in(candidates), ["doc", "position", "term"])
             .groupBy("phrase", "doc", "start", "length")
             .agg(_walk(F.collect_set(F.struct("offset", "position"))).alias("last"))
             .where("last.offset = length - 1")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from hirelake.llm import corpus
+from hirelake.llm import corpus, inverted_index
 from hirelake.llm.decontamination import contamination, drop_contaminated
 from hirelake.llm.inverted_index import PositionalIndex
 from hirelake.operators import skew
@@ -64,6 +64,7 @@ def test_contamination_equals_a_plain_search(cluster, monkeypatch, may_broadcast
     if not may_broadcast:
         monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(inverted_index, "FILTER_WORDS", 1)
     index = PositionalIndex.build(documents(cluster, VALUES))
     report = contamination(index, benchmark(cluster, ITEMS))
     found = rows(report, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
