@@ -18,6 +18,7 @@ QUERIES = (
     queries.benchmark_overlap,
     queries.section_token_counts,
     queries.packed_pieces,
+    queries.chat_transcripts,
 )
 
 

@@ -6,7 +6,7 @@ Where SQL can state a result, DuckDB SQL stands beside the query, and the tests
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import packing, quality, token_counts
+from hirelake.llm import chat, packing, quality, token_counts
 from hirelake.llm.corpus import read
 from hirelake.llm.decontamination import contamination
 from hirelake.llm.html_extraction import extract_text
@@ -176,6 +176,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as marked-up text, with the spans that a model should learn from."""
+    return chat.transcripts(chat.format_turns(read(spark, data_dir, "conversations")))
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 

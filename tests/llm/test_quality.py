@@ -74,6 +74,14 @@ def test_a_stricter_policy_only_ever_loses_documents(ledger):
     assert found == [(False, False, 8), (True, False, 1), (True, True, 2)]
 
 
+def test_the_strict_policy_also_rejects_bare_lists_and_teasers(spark):
+    lines = [prose(n, 8) for n in range(10)]
+    shapes = ["{}", "  • {}", "{}... "]
+    docs = documents(spark, enumerate("\n".join(map(shape.format, lines)) for shape in shapes))
+    found = quality.apply_policy(quality.build_ledger(docs), quality.STRICT).orderBy("doc_id")
+    assert rows(found, "reasons") == [([],), (["bullet_lines"],), (["cut_off_lines"],)]
+
+
 def test_an_empty_table_has_an_empty_ledger(spark):
     empty = quality.build_ledger(documents(spark, []))
     assert rows(quality.apply_policy(empty)) == rows(quality.ablations(empty)) == []

@@ -66,8 +66,9 @@ def test_section_counts_add_up_and_notices_are_recognised(spark, data_dir):
 
 
 def test_the_command_line_stores_a_whole_result(spark, data_dir, tmp_path):
-    main(["secret_spans", data_dir, f"{tmp_path}/spans"])
-    assert pq.read_table(tmp_path / "spans").num_rows == len(table(data_dir, "documents", "doc_id"))
+    main(["chat_transcripts", data_dir, f"{tmp_path}/chats.parquet"])
+    stored, given = table(tmp_path, "chats", "conv_id"), table(data_dir, "conversations", "conv_id")
+    assert sorted(stored) == sorted(set(given))
 
 
 def test_page_texts_are_the_blocks_of_the_article_element(spark, data_dir):

@@ -31,6 +31,10 @@ KINDS = {
     web_token(b'{"other":1}'): [],
     "-----BEGIN {0}-----\nmade-up\n-----END {0}-----".format("EC PRIVATE KEY"): ["private_key"],
     f'🚀 "API_Key" = "{HEX}"': ["assign", "hex"],
+    "-".join(["xoxb", "1" * 10, "madeup" * 3]): ["slack"],
+    "_".join(["sk", "live", "madeup" * 4]): ["stripe"],
+    "AIza" + "madeup_" * 5: ["google"],
+    "AGE-SECRET-KEY-1" + "Q" * 58: [],
     "AKIA" + "MADEUP00" * 2: ["access"],
     f"AKIA{'X' * 15} password: 12345 {HEX[:23]} the secret is out": [],
 }
