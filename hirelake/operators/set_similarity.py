@@ -20,7 +20,7 @@ from hirelake.operators.ordering import with_following
 from hirelake.sources.scratch import stored
 
 ORDERS = 24
-REACH = 8
+REACH = 27
 MIN_HASHES = 96
 
 # A sort key holds this many min-hashes, each cut down to this many bits.
