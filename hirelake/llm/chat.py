@@ -146,12 +146,15 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = CHATML) -> D
     role, text = or_empty("role"), or_empty("text")
     key = F.struct("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("text_hash"))
     rows = conversations.select(key.alias("key"), text.alias("text"))
+    places = _places(rows, template)
+    # With keys of exactly one type, the window and the join share a shuffle.
+    rows = rows.withColumn("key", F.col("key").cast(places.schema["key"].dataType))
 
     role, position = F.col("key.role"), F.col("before") + F.col("copy")
     state = F.when(F.col("copy") == 1, F.col("state")).otherwise(template.state_after(role))
     return (
         rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-        .join(_places(rows, template), "key")
+        .join(places, "key")
         .select(
             "key.conv_id",
             position.alias("position"),
