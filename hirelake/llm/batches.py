@@ -1,7 +1,8 @@
 """Arrow and numpy helpers for the work inside a task."""
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -15,19 +16,42 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about `size` bytes of `text`, to bound memory."""
     for batch in batches:
         costs = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        _, starts, counts = np.unique(
-            np.cumsum(costs) // size, return_index=True, return_counts=True
-        )
+        runs = np.cumsum(costs) * max(round(costs.sum() / size), 1) // (costs.sum() + 1)
+        _, starts, counts = np.unique(runs, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python a few megabytes at a time, unless its owner has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would keep it from its executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function of a task's batches call `release_memory` when it is done."""
+
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def fan_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For `counts[i]` children of each parent i: every child's parent, and its place from 0."""
     parents = np.repeat(np.arange(len(counts)), counts)

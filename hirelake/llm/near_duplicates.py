@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm import prefix_filter
-from hirelake.llm.batches import fan_out, nested, slices
+from hirelake.llm.batches import fan_out, nested, releasing_memory, slices
 from hirelake.llm.corpus import broadcast_if_few, numbered, or_empty, texts
 from hirelake.llm.dart_minhash import band_hashes, shingle_sets, signature, similarity
 from hirelake.operators.components import connected_components
@@ -128,6 +128,7 @@ def _own(name: str) -> Column:
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     width, bands, size = likeness.shingle_words, likeness.bands, likeness.bands * likeness.band_size
 
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             signatures = [signature(one, size) for one in shingle_sets(batch["text"], width)]
@@ -165,6 +166,7 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> Dat
     """The rows whose `node` and `other` really are similar. Many rows may share their `other`."""
     width, floor = likeness.shingle_words, likeness.floor
 
+    @releasing_memory
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = (shingle_sets(batch[name], width) for name in ("text", "other_text"))
@@ -188,6 +190,7 @@ def _unsettled(buckets: DataFrame, stars: DataFrame) -> DataFrame:
 def _shingles_of(contents: DataFrame, width: int) -> DataFrame:
     """The input of the prefix filter: one row per node and shingle."""
 
+    @releasing_memory
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], width)

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import broadcast_vocabulary, fan_out, slices
+from hirelake.llm.batches import (
+    broadcast_vocabulary,
+    fan_out,
+    release_memory,
+    releasing_memory,
+    slices,
+)
 from hirelake.llm.bin_patterns import Pattern, plan_bins
 from hirelake.llm.corpus import numbered, texts
 from hirelake.llm.word_encoder import WordEncoder
@@ -25,8 +31,7 @@ CAPACITY = 4096
 END_ID = 1
 ID_BYTES = 4
 
-# Texts of this many bytes share the encodings of their words.
-_SHARING_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
 _PLACEMENT = ("sequence_id", "offset", "fixed")
 _SLOTS = (
     "length bigint, first_rank bigint, end_rank bigint, copies bigint, "
@@ -65,12 +70,14 @@ def token_pieces(
             }
         )
 
+    @releasing_memory
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition.value)
-        for batch in slices(batches, _SHARING_BYTES):
+        for batch in slices(batches, _SLICE_BYTES):
             encoded = (ids.tobytes() + end for ids in encoder.encode(batch["text"]))
             for part in slices([batch]):
                 yield cut(part["doc_id"], list(islice(encoded, len(part))))
+            release_memory()
 
     rows = texts(docs)
     return rows.mapInArrow(

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.batches import releasing_memory
 from hirelake.llm.corpus import texts
 
 MASK = "[REDACTED]"
@@ -195,6 +196,7 @@ def redact_secrets(
     """
 
     @F.arrow_udf("string")
+    @releasing_memory
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(detectors)
         for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import slices
+from hirelake.llm.batches import release_memory, releasing_memory, slices
 from hirelake.llm.corpus import or_empty, texts
 from hirelake.llm.ftrl import Ftrl, SparseRow, probability
 from hirelake.llm.hashing import combine, hash_strings, split_words
@@ -98,6 +98,7 @@ class ToxicityModel:
         shared = spark.sparkContext.broadcast(tuple(self.weights))
 
         @F.arrow_udf("double")
+        @releasing_memory
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             dense = np.zeros(N_FEATURES, np.float32)
             np.put(dense, *shared.value)
@@ -155,8 +156,9 @@ def _average_of_shards(examples: DataFrame, learner: Ftrl, shard_chars: int) ->
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
-        rows = [row for part in slices(shard.to_batches()) for row in featurize(part["text"])]
-        features, weights = _fit_by_relevance(rows, shard["toxic"].to_pylist(), learner)
+        rows = (row for part in slices(shard.to_batches()) for row in featurize(part["text"]))
+        features, weights = _fit_by_relevance(list(rows), shard["toxic"].to_pylist(), learner)
+        release_memory()
         return pa.table({"feature": features, "weight": weights.astype(np.float64)})
 
     return ToxicityModel.from_table(
@@ -180,7 +182,10 @@ def _fit_by_relevance(rows: list[SparseRow], toxic: list[int], learner: Ftrl) ->
     shares = np.bincount(toxic, minlength=2) / len(toxic)
     for row, label in zip(rows, toxic):
         seen[label, row.features] += 1 / shares[label]
-    relevance = np.log(seen[1] / seen[0]).clip(0) / 2
+    harmless, relevance = np.log(seen, out=seen)
+    relevance -= harmless
+    relevance.clip(0, out=relevance)
+    relevance /= 2
     relevance[_BIAS] = 1
     for place, (features, values) in enumerate(rows):
         scaled = values * relevance[features]

@@ -15,6 +15,9 @@ _PUNCTUATION = "[!#$%&*,.:;?]"
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 256
 
+# The words met first, and so the common ones, are remembered up to this many.
+REMEMBERED_WORDS = 400_000
+
 
 class WordEncoder:
     """Goes word by word if a probe shows that the tokenizer drops white space and case."""
@@ -26,6 +29,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.separator = self._ids(_SEPARATOR)
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self.by_word = len(self.separator) == 1 and np.array_equal(
             next(self._word_by_word(pa.array([_PROBE]))), self._ids(_PROBE)
         )
@@ -39,12 +43,19 @@ class WordEncoder:
     def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, per_text = _coded(texts)
         parts, per_word = _coded(_simplified(words))
-        starts = range(0, len(parts), _WORDS_PER_CALL)
-        of_parts = pa.concat_arrays([self._each(parts.slice(at, _WORDS_PER_CALL)) for at in starts])
-        ordered = of_parts.take(per_word.values)
+        ordered = self._looked_up(parts).take(per_word.values)
         of_words = pa.ListArray.from_arrays(ordered.offsets.take(per_word.offsets), ordered.values)
         return (of_words.take(text.values).values.to_numpy() for text in per_text)
 
+    def _looked_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        coded = pa.concat_arrays([self.known, words]).dictionary_encode()
+        starts = range(len(self.known), len(coded.dictionary), _WORDS_PER_CALL)
+        new = (self._each(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts)
+        ids, numbers = pa.concat_arrays([self.known_ids, *new]), coded.indices[len(self.known) :]
+        self.known, self.known_ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(numbers)
+
     def _each(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids. One call for all is the cheapest, unless a word holds the separator."""
         words = words.to_numpy(zero_copy_only=False)

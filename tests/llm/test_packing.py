@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +98,8 @@ def test_the_sequences_hold_exactly_the_ids_of_all_documents(cluster, file):
     assert len(built) <= sum(row[0] for row in built) / 256 + 3
 
 
-def test_going_word_by_word_gives_the_ids_of_the_whole_text():
+def test_going_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr("hirelake.llm.word_encoder.REMEMBERED_WORDS", 5000)
     with open(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", "rb") as file:
         encoder = WordEncoder(file.read())
     chance = random.Random(3)
@@ -107,7 +108,8 @@ def test_going_word_by_word_gives_the_ids_of_the_whole_text():
     texts += [f"A{chr(code)}." for code in range(0x20000) if chr(code).islower()]
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert encoder.by_word
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in whole]
+    batches = (encoder.encode(pa.array(some)) for some in batched(texts, 3000))
+    assert [ids.tolist() for batch in batches for ids in batch] == [e.ids for e in whole]
 
 
 def test_a_flood_of_equal_rows_is_placed_without_gaps(cluster):
