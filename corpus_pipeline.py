@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.batches import prefer_small_batches
 from hirelake.llm.corpus import read
 from hirelake.llm.decontamination import drop_contaminated
 from hirelake.llm.near_duplicates import drop_near_duplicates
@@ -26,11 +27,13 @@ from hirelake.sources.scratch import scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents rejects. Equal texts fare alike."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each class of copies. Repeated rows are copies too."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, mask the secrets in its text, and change `n_chars` by as much as the text."""
+    prefer_small_batches(spark)
     rest = docs.withColumn("n_chars", F.col("n_chars") - F.coalesce(F.length("text"), F.lit(0)))
     masked = redact_secrets(rest)
     return masked.withColumn("n_chars", F.col("n_chars") + F.coalesce(F.length("text"), F.lit(0)))
@@ -48,6 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and give each piece with its `ids` a place in a 4,096-token sequence."""
+    prefer_small_batches(spark)
     pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     placed = pack(pieces)
     return placed.select(*(name for name in placed.columns if name != "ids"), "ids")
