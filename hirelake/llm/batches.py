@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -68,4 +69,12 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: st
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return spark.sparkContext.broadcast({"file": file.read_bytes()})
+
+
+def encoder_for(vocabulary: Broadcast, build: Callable[[bytes], Any]) -> Any:
+    """An encoder for a broadcast vocabulary. A worker keeps it for its next tasks of the stage."""
+    held = vocabulary.value
+    if "encoder" not in held:
+        held["encoder"] = build(held["file"])
+    return held["encoder"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import (
     broadcast_vocabulary,
+    encoder_for,
     fan_out,
     release_memory,
     releasing_memory,
@@ -31,7 +32,7 @@ CAPACITY = 4096
 END_ID = 1
 ID_BYTES = 4
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 _PLACEMENT = ("sequence_id", "offset", "fixed")
 _SLOTS = (
     "length bigint, first_rank bigint, end_rank bigint, copies bigint, "
@@ -72,7 +73,7 @@ def token_pieces(
 
     @releasing_memory
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = encoder_for(definition, WordEncoder)
         for batch in slices(batches, _SLICE_BYTES):
             encoded = (ids.tobytes() + end for ids in encoder.encode(batch["text"]))
             for part in slices([batch]):

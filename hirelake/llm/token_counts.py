@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import broadcast_vocabulary, fan_out, nested, slices
+from hirelake.llm.batches import broadcast_vocabulary, encoder_for, fan_out, nested, slices
 from hirelake.llm.corpus import or_empty
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -86,7 +86,7 @@ def count_tokens(
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path, RANKS_FILE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _SpanEncoder(ranks.value)
+        encoder = encoder_for(ranks, _SpanEncoder)
         for batch in slices(batches):
             yield _count_batch(batch, encoder, rule)
 

@@ -43,9 +43,8 @@ class WordEncoder:
     def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, per_text = _coded(texts)
         parts, per_word = _coded(_simplified(words))
-        ordered = self._looked_up(parts).take(per_word.values)
-        of_words = pa.ListArray.from_arrays(ordered.offsets.take(per_word.offsets), ordered.values)
-        return (of_words.take(text.values).values.to_numpy() for text in per_text)
+        ids = _spelt_out(per_text, _spelt_out(per_word, self._looked_up(parts)))
+        return iter(np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))
 
     def _looked_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the unknown ones are encoded."""
@@ -78,6 +77,12 @@ def _coded(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     return coded.dictionary, pa.ListArray.from_arrays(runs.offsets, coded.indices)
 
 
+def _spelt_out(numbers: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """Each list of numbers as the ids that they stand for, one after the other."""
+    ordered = ids.take(numbers.values)
+    return pa.ListArray.from_arrays(ordered.offsets.take(numbers.offsets), ordered.values)
+
+
 def _simplified(words: pa.Array) -> pa.Array:
     """Turn the likes of "Word," into "word ,". Anything less plain is left to the tokenizer."""
     plain = pc.match_substring_regex(words, rf"^[\p{{Ll}}A-Z]+{_PUNCTUATION}*$")
