@@ -1,23 +1,27 @@
-"""The most similar sets by Jaccard index, without pairing up the members of any group.
+"""The most similar sets by Jaccard index: a quick search, which an exact one then completes.
 
-The sets are sorted many times, each time by another series of min-hashes. Sets that agree on the
-first few form a band, which the later ones split further, as finely as its size demands. The more
-similar two sets are, the likelier they end up close together. So each set is compared, as a bit
-mask, only with the few that follow it, and the work per set is the same whatever the sets are.
+The sets are sorted many times, each time by another series of min-hashes. The more similar two sets
+are, the likelier they end up close together, so comparing each with the few that follow it finds
+most neighbours. That tells each set what similarity a further neighbour would have to reach.
 
-See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005).
+Two sets can only reach it if they share one of their rarest items, and the higher it is, the fewer
+of those count. A join on these items compares all such pairs as bit masks. It emits only pairs that
+reach the mark, but its time is quadratic in the number of sets that share such an item.
+
+See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005), and
+Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007).
 """
 
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import constant
 from hirelake.operators.keyed import first_per_key
 from hirelake.operators.ordering import with_following
-from hirelake.sources.scratch import stored
+from hirelake.sources.scratch import stored, stored_result
 
 ORDERS = 24
 REACH = 27
@@ -31,44 +35,74 @@ _HASH_BITS = 5
 def nearest_sets(
     sets: DataFrame, universe: int, k: int, threshold: float, orders: int = ORDERS
 ) -> DataFrame:
-    """For each set, up to `k` `other` sets whose exact `similarity` reaches `threshold`.
+    """For each set, the `k` most similar `other` sets whose `similarity` reaches `threshold`.
 
-    `sets` has one row per distinct array `items` of numbers from 0 to below `universe`. In each of
-    the `orders`, a set meets the `k + REACH` on either side. More orders miss fewer neighbours.
+    `sets` has one row per distinct array `items` of numbers from 0 to below `universe`. No better
+    neighbour is missed: `orders` affects only the time, and which of equally good ones are taken.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    sets = sets.where(F.array_size("items") > 0)
-    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "items"))
     words = range(math.ceil(universe / 64))
+    sets = sets.where(F.array_size("items") > 0)
+    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "items", *_mask(words)))
+    met = stored_result(
+        sets.sparkSession, lambda: _best(_sorted_pairs(sets, words, k, threshold, orders), k)
+    )
+
+    # Two Jaccard indexes that differ do so by more than this.
+    step = 0.5 / universe**2
+    marks = met.groupBy("id").agg(
+        F.when(F.count("*") == k, F.min("similarity") + step).alias("needed")
+    )
+    asking = sets.join(marks, "id", "left").fillna({"needed": threshold})
+    rest = _prefix_pairs(asking, sets, words, threshold, _rarity(sets, universe))
+    return (
+        _best(met.unionByName(rest), k)
+        .join(sets, "id")
+        .join(sets.selectExpr("id AS other_id", "items AS other"), "other_id")
+        .select("items", "other", "similarity")
+    )
+
+
+def _mask(words: range) -> list[Column]:
+    """The `items` as bits, in one column per 64-bit word."""
+    add_item = "(bits, item) -> bits | shiftleft(1L, item % 64)"
+    return [
+        F.expr(f"aggregate(filter(items, item -> item div 64 = {n}), 0L, {add_item}) AS bits{n}")
+        for n in words
+    ]
+
+
+def _similarity(words: range, own: str, other: str) -> Column:
+    """The Jaccard index of two masks, given what their columns' names start with."""
     shared, either = (
-        " + ".join(f"bit_count(own.bits{n} {operator} other.bits{n})" for n in words)
+        " + ".join(f"bit_count({own}bits{n} {operator} {other}bits{n})" for n in words)
         for operator in "&|"
     )
-    pairs = (
+    return F.expr(f"({shared}) / ({either})").alias("similarity")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    others = pairs.where("id != other_id").distinct()
+    return first_per_key(others, ["id"], [F.desc("similarity"), "other_id"], k)
+
+
+def _sorted_pairs(
+    sets: DataFrame, words: range, k: int, threshold: float, orders: int
+) -> DataFrame:
+    """The pairs that reach `threshold` and lie within `k + REACH` places in one of the orders."""
+    return (
         with_following(_sort_keys(sets, words, orders), ["sorting", "key", "tie"], "own", k + REACH)
         .selectExpr("own", "explode_outer(following) AS other")
-        .selectExpr("own.id", "other.id AS other_id", f"({shared}) / ({either}) AS similarity")
+        .select("own.id", F.col("other.id").alias("other_id"), _similarity(words, "own.", "other."))
         .where(F.col("similarity") >= threshold)
         .selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "similarity")
-        .where("id != other_id")
-        .distinct()
-    )
-    return (
-        first_per_key(pairs, ["id"], [F.desc("similarity"), "other_id"], k)
-        .join(sets, "id")
-        .join(sets.toDF("other_id", "other"), "other_id")
-        .select("items", "other", "similarity")
     )
 
 
 def _sort_keys(sets: DataFrame, words: range, orders: int) -> DataFrame:
     """Per set and `sorting`: its sort `key`, and its `own` id and mask in 64-bit words."""
-    add_item = "(bits, item) -> bits | shiftleft(1L, item % 64)"
-    mask = ", ".join(
-        f"aggregate(filter(items, item -> item div 64 = {n}), 0L, {add_item}) AS bits{n}"
-        for n in words
-    )
+    mask = ", ".join(f"bits{n}" for n in words)
     min_hash = f"array_min(transform(items, item -> xxhash64(seed, item))) & {2**_HASH_BITS - 1}"
     draws = [random.Random(n).sample(range(MIN_HASHES), _KEY_HASHES) for n in range(orders)]
     key = " | ".join(f"shiftleft(hashes[draw[{n}]], {n * _HASH_BITS})" for n in range(_KEY_HASHES))
@@ -81,3 +115,53 @@ def _sort_keys(sets: DataFrame, words: range, orders: int) -> DataFrame:
         .select("*", F.posexplode(constant(draws, "array<array<int>>")).alias("sorting", "draw"))
         .selectExpr("sorting", f"{key} AS key", "hash(content, sorting) AS tie", "own")
     )
+
+
+def _rarity(sets: DataFrame, universe: int) -> Column:
+    """An array that gives each item's rank, from the rarest on. One count per item is collected."""
+    counts = dict(sets.select(F.explode("items").alias("item")).groupBy("item").count().collect())
+    rarest_first = sorted(range(universe), key=lambda item: counts.get(item, 0))
+    return constant(sorted(range(universe), key=rarest_first.__getitem__), "array<int>")
+
+
+def _prefix_pairs(
+    asking: DataFrame, sets: DataFrame, words: range, threshold: float, rarity: Column
+) -> DataFrame:
+    """Every pair that reaches what its `asking` set has as `needed`, some more than once."""
+
+    def prefix(similarity: Column) -> Column:
+        # The margin keeps a rounding error from shortening the prefix.
+        shared = F.ceil(F.array_size("items") * similarity - 1e-9).cast("int")
+        ranks = F.sort_array(F.transform("items", lambda item: rarity[item]))
+        return F.explode(F.slice(ranks, 1, F.array_size("items") - shared + 1)).alias("rank")
+
+    columns = ["id", *(f"bits{n}" for n in words)]
+    renamed = (F.col(name).alias(f"other_{name}") for name in columns)
+    own = asking.select(*columns, "needed", prefix(F.col("needed")))
+    return (
+        _grid_join(own, sets.select(*renamed, prefix(F.lit(threshold))))
+        .select("id", "other_id", "needed", _similarity(words, "", "other_"))
+        .where("similarity >= needed")
+        .drop("needed")
+    )
+
+
+def _grid_join(own: DataFrame, other: DataFrame) -> DataFrame:
+    """Join on `rank`, with both sides salted, so that the pairs of any rank spread over all tasks.
+
+    A row is copied to one line of a square grid of salts, not to every task.
+    """
+    tasks = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = math.ceil(math.sqrt(tasks))
+
+    def dealt(rows: DataFrame, key: str, by: str, across: str) -> DataFrame:
+        # The number of tasks is fixed, since Spark would judge the work by the few bytes it reads.
+        return (
+            rows.withColumn(by, F.pmod(F.hash(key), F.lit(side)))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+            .repartition(tasks, "rank", "salt", "other_salt")
+        )
+
+    return dealt(own, "id", "salt", "other_salt").join(
+        dealt(other, "other_id", "other_salt", "salt").hint("merge"), ["rank", "salt", "other_salt"]
+    )

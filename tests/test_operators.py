@@ -187,3 +187,17 @@ def test_nearest_sets(cluster, sizes, share):
     best = (sorted(jaccard(a, b) for b in sets if a != b)[-3:] for a in sets)
     reachable = sum(value for values in best for value in values if value >= 0.7)
     assert sum(similarity for _, _, similarity in found) >= share * reachable - 1e-9
+
+
+@pytest.mark.parametrize("pool, sizes", [(56, range(37, 41)), (22, range(5, 12))])
+def test_no_nearest_set_is_lost_in_a_crowd_that_is_mostly_below_the_threshold(cluster, pool, sizes):
+    chance = random.Random(3)
+    drawn = (chance.sample(range(80 - pool, 80), chance.choice(sizes)) for _ in range(2500))
+    masks = {tuple(sorted(items)): sum(1 << item for item in items) for items in drawn}
+    table = frame(cluster, "items array<int>", [(list(items),) for items in masks])
+    found = defaultdict(list)
+    for items, _, similarity in rows(nearest_sets(table, universe=90, k=3, threshold=0.7)):
+        found[tuple(items)].append(similarity)
+    for items, a in masks.items():
+        similarities = ((a & b).bit_count() / (a | b).bit_count() for b in masks.values() if a != b)
+        assert sorted(found[items]) == sorted(value for value in similarities if value >= 0.7)[-3:]
