@@ -70,9 +70,9 @@ class _Text:
 
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
-    """The article's texts in page order. Parts that the wrapper lacks are judged by themselves."""
+    """The article's texts in page order. What the wrapper lacks is judged by the page's own."""
     wrapper, texts = wrapper or of_page(page), []
-    _match(page, wrapper, (), texts)
+    _match((page,), wrapper, {}, texts)
     texts = _without_furniture(texts)
     core = _core(texts)
     if not core:
@@ -82,16 +82,30 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     return [text.node.text for text in _extent(_without_template(texts, main, often), main)]
 
 
-def _match(node: Node, term: Term, path: tuple[Node, ...], texts: list[_Text]) -> None:
-    path, terms = (*path, node), term.children()
-    for child in node.children:
-        matched = terms.get(child.token) or of_page(child)
+def _match(
+    path: tuple[Node, ...], term: Term, known: dict[Node, dict[str, Term]], texts: list[_Text]
+) -> None:
+    terms = term.children()
+    for child in path[-1].children:
+        matched = terms.get(child.token) or _own_terms(path, known)[child.token]
         if child.tag:
-            _match(child, matched, path, texts)
+            _match((*path, child), matched, known, texts)
         else:
             texts.append(_Text(child, matched, path))
 
 
+def _own_terms(path: tuple[Node, ...], known: dict[Node, dict[str, Term]]) -> dict[str, Term]:
+    """The terms below an element in the page's own wrapper, which is built once, when first needed.
+
+    The whole page is folded, so repeated boxes share slots at whatever depth a term is missing.
+    """
+    node = path[-1]
+    if node not in known:
+        term = _own_terms(path[:-1], known)[node.token] if path[1:] else of_page(node)
+        known[node] = term.children()
+    return known[node]
+
+
 def _is_content(element: Node) -> bool:
     return element.tag in ("article", "main") or bool(_CONTENT_LABEL.search(element.labels))
 

@@ -33,7 +33,7 @@ def host_of(url: Column | str) -> Column:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host`: `n_pages` and the `wrapper`, as JSON, that matches them.
 
-    A host whose pages have little in common keeps the commonest `wrappers.MAX_TERMS` terms.
+    A wrapper that outgrows `wrappers.MAX_TERMS` terms keeps the commonest, half that many.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -133,6 +133,22 @@ def test_a_wrapper_stays_bounded_and_what_it_forgot_is_still_extracted():
     assert extracted(pages[-1], wrapper) == f"{prose(98, 9)}\n\n{prose(-98, 9)}"
 
 
+@pytest.mark.parametrize(
+    "usual", ["<p>{}</p>", "<div class=chapter><h2>{}</h2></div>"], ids=["box", "inside the box"]
+)
+def test_all_sections_are_extracted_whatever_a_trimmed_wrapper_forgot(usual):
+    chapters = [(prose(f"h{n}", 3), prose(f"a{n}", 30), prose(f"b{n}", 40)) for n in range(3)]
+    boxes = "".join("<div class=chapter><h2>{}</h2><p>{}<p>{}</div>".format(*c) for c in chapters)
+    rare = f"<main><h1>Title</h1>{boxes}</main>"
+    pages = [f"<main><h1>{prose(n, 4)}</h1>{usual.format(prose(-n, 4))}</main>" for n in range(40)]
+    common = len(list(wrapper_of(pages).walk()))
+    pages += [rare, *(f"<div class=c{n}x><p>{prose(n, 9)}</div>" for n in range(20))]
+    whole, trimmed = wrapper_of(pages), trim(wrapper_of(pages), max_terms=2 * common)
+    assert len(list(trimmed.walk())) == common
+    article = "\n\n".join(["Title", *(text for chapter in chapters for text in chapter)])
+    assert extracted(rare, trimmed) == extracted(rare, whole) == article
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
 def test_every_row_of_a_crawl_gets_its_text(cluster, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
