@@ -1,11 +1,13 @@
 """A toxicity classifier: sparse logistic regression over hashed word n-grams and skip-grams.
 
-Labelled texts are dealt into shards of bounded size. Each shard runs FTRL-proximal in a task of its
-own, and Spark averages their weights. Only weights that are not zero leave a task, so the model is
-small enough to broadcast, and scoring is one pass over the texts without a shuffle.
+How telling each feature is, is counted over all labelled texts. They are then dealt into shards of
+bounded size. Each shard runs FTRL-proximal in a task of its own, and Spark averages each weight over
+the shards that saw its feature. Only weights that are not zero leave a task, so the model is small
+enough to broadcast, and scoring is one pass over the texts without a shuffle.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,6 +46,9 @@ _PRIOR_TEXTS = 10
 # What an example costs a shard besides its text.
 _ROW_CHARS = 100
 _WEIGHTS = "feature bigint, weight double"
+# The counts of all tasks are added up in this many separate blocks.
+_COUNT_BLOCKS = 256
+_COUNTS = "block bigint, counts binary"
 
 
 def featurize(texts: pa.Array) -> Iterator[SparseRow]:
@@ -146,52 +151,94 @@ def train_toxicity(
         .limit(max_examples)
     )
     with temporary_scratch(docs.sparkSession):
-        examples = stored(texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id"))
-        return _average_of_shards(examples, learner, shard_chars)
+        examples = texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id")
+        return _average_of_shards(stored(examples.distinct()), learner, shard_chars)
 
 
 def _average_of_shards(examples: DataFrame, learner: Ftrl, shard_chars: int) -> ToxicityModel:
+    """A shard has a say in a weight by its share of the texts that hold the feature."""
     chars = examples.select(F.sum(F.length("text") + _ROW_CHARS)).first()[0]
     shards = math.ceil((chars or 1) / shard_chars)
+    counts = _texts_per_feature(examples)
+    shared = examples.sparkSession.sparkContext.broadcast(
+        (_relevance(counts, shards), counts.sum(axis=0, dtype=np.int32))
+    )
 
     def fit(shard: pa.Table) -> pa.Table:
+        relevance, all_texts = shared.value
         shard = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
-        rows = (row for part in slices(shard.to_batches()) for row in featurize(part["text"]))
-        features, weights = _fit_by_relevance(list(rows), shard["toxic"].to_pylist(), learner)
+        rows, own_texts = [], np.zeros(N_FEATURES, np.int32)
+        for part in slices(shard.to_batches()):
+            for features, values in featurize(part["text"]):
+                scaled = values * relevance.take(features)
+                relevant = np.flatnonzero(scaled > 0)
+                rows.append(SparseRow(features[relevant], scaled[relevant]))
+                own_texts[rows[-1].features] += 1
+        features, weights = learner.fit(rows, shard["toxic"].to_pylist(), N_FEATURES)
+        weights = weights * relevance[features] * (own_texts[features] / all_texts[features])
+        del rows, own_texts
         release_memory()
-        return pa.table({"feature": features, "weight": weights.astype(np.float64)})
-
-    return ToxicityModel.from_table(
-        examples.distinct()
-        .withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(fit, _WEIGHTS)
-        .groupBy("feature")
-        .agg((F.sum("weight") / shards).alias("weight"))
-    )
+        return pa.table({"feature": features, "weight": weights})
+
+    try:
+        return ToxicityModel.from_table(
+            examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(fit, _WEIGHTS)
+            .groupBy("feature")
+            .agg(F.sum("weight").alias("weight"))
+        )
+    finally:
+        shared.destroy()
+
+
+def _texts_per_feature(examples: DataFrame) -> np.ndarray:
+    """Per label and feature, the number of texts that hold it. The array's size is fixed."""
+
+    @releasing_memory
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, N_FEATURES), np.int32)
+        for part in slices(batches):
+            for row, label in zip(featurize(part["text"]), part["toxic"].to_pylist()):
+                counts[label][row.features] += 1
+        blocks = [_packed(block) for block in np.array_split(counts.ravel(), _COUNT_BLOCKS)]
+        yield pa.record_batch({"block": range(_COUNT_BLOCKS), "counts": blocks})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(_unpacked(part.as_py()) for part in parts["counts"])
+        return pa.table({"block": parts["block"][:1], "counts": [_packed(total)]})
+
+    totals = examples.mapInArrow(count, _COUNTS).groupBy("block").applyInArrow(add, _COUNTS)
+    counts = np.zeros((2, N_FEATURES), np.int32)
+    blocks = np.array_split(counts.ravel(), _COUNT_BLOCKS)
+    for block, total in totals.collect():
+        blocks[block][:] = _unpacked(total)
+    return counts
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts, 1)
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), np.int32)
 
 
-def _fit_by_relevance(rows: list[SparseRow], toxic: list[int], learner: Ftrl) -> SparseRow:
-    """Fit on values scaled by how much commoner a gram is in toxic texts, and undo the scaling.
+def _relevance(counts: np.ndarray, shards: int) -> np.ndarray:
+    """How much commoner each gram is in toxic texts. Its values are scaled by that for the fit.
 
     Everyday words then stay out of the model, and few labels are enough to find the telling ones.
     See Wang and Manning, "Baselines and Bigrams" (2012).
     """
-    seen = np.full((2, N_FEATURES), _PRIOR_TEXTS, np.float32)
-    shares = np.bincount(toxic, minlength=2) / len(toxic)
-    for row, label in zip(rows, toxic):
-        seen[label, row.features] += 1 / shares[label]
-    harmless, relevance = np.log(seen, out=seen)
-    relevance -= harmless
-    relevance.clip(0, out=relevance)
-    relevance /= 2
+    sizes = counts[:, [_BIAS]].astype(np.float32)
+    seen = counts.astype(np.float32) * (sizes.sum() / sizes.clip(1)) + _PRIOR_TEXTS
+    harmless, toxic = np.log(seen, out=seen)
+    # The learner's steps grow with the scale, so it keeps the range that a shard's texts give.
+    widest = math.log1p(sizes.sum() / shards / _PRIOR_TEXTS)
+    relevance = (toxic - harmless).clip(0, widest) / 2
     relevance[_BIAS] = 1
-    for place, (features, values) in enumerate(rows):
-        scaled = values * relevance[features]
-        rows[place] = SparseRow(features[scaled > 0], scaled[scaled > 0])
-    features, weights = learner.fit(rows, toxic, N_FEATURES)
-    return SparseRow(features, weights * relevance[features])
+    return relevance
 
 
 def score_toxicity(

@@ -74,6 +74,17 @@ def test_an_insult_is_found_even_at_the_end_of_a_very_long_text(spark, model):
     assert bag(kept, "doc_id", "text") == Counter(ODD)
 
 
+def test_a_rare_insult_is_learned_although_most_shards_never_see_it(cluster):
+    insults = dict.fromkeys(range(0, 2000, 5), INSULT)
+    insults |= dict.fromkeys(range(1, 26, 5), "zurglefritz")
+    values = [(n, f"{prose(n, 20, 300)} {insults.get(n, '')}") for n in range(2000)]
+    known = labels(cluster, [(n, int(n in insults)) for n in range(2000)])
+    sharded = train_toxicity(documents(cluster, values), known, shard_chars=25_000)
+    harmless = prose("new", 20, 300)
+    unseen = documents(cluster, [(1, f"{harmless} zurglefritz"), (2, harmless)])
+    assert dict(rows(score_toxicity(unseen, sharded), "doc_id", "predicted")) == {1: 1, 2: 0}
+
+
 def test_the_model_is_sparse_and_survives_being_stored(spark, model, tmp_path):
     assert len(model.weights.features) < 1000
     model.save(spark, f"{tmp_path}/model")
