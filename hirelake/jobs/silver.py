@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.jobs.changes import ChangeLog
-from hirelake.operators.keyed import FINGERPRINT_TYPE, fingerprint, merge
+from hirelake.operators.keyed import FINGERPRINT_TYPE, fingerprint
 from hirelake.operators.totals import SIGN, signed_difference
 from hirelake.plans.gold import LOCATION_INPUTS
 from hirelake.plans.postings import ORIGIN, ORIGIN_TYPE, newest_in_documents, stamp
@@ -69,29 +69,47 @@ def merge_into_silver(batch: DataFrame, silver_path: str, append: bool = False)
 
     The batch is computed once, into the table's folder. The merged table is then written in full,
     so that every reader gets a plain scan. A stream asks to `append` only its batch instead.
+    A run that is repeated with the same rows and stamps does not copy the table again.
     """
     silver = Journal(batch.sparkSession, silver_path, KEY)
     stored = silver.latest()
     staged = silver.stage(_with_bookkeeping(batch))
-    report = _log_changes(silver, stored, staged) if stored else MergeReport(staged.rows.count())
+    if stored:
+        matched = silver.matching(staged.rows) if append else silver.displaced_by(staged.rows)
+        report = _log_changes(silver, stored, matched, staged)
+    else:
+        report = MergeReport(staged.rows.count())
     content = content_id(stored) if stored and not report.content_changed else staged.folder
+    notes = {"rows": report.silver_rows, "content": content}
 
-    if report.untouched and not append:
-        merged = silver.stage(merge(silver.read(stored), staged.rows.drop(WRITE), KEY))
+    rows = staged.rows.drop(WRITE)
+    if append or not report.untouched:
+        silver.commit(staged, replace=not report.untouched, **notes)
+    elif not report.content_changed and len(stored.folders) == 1 and _identical(matched, rows):
+        silver.table.discard(staged)
+    else:
+        merged = silver.stage(rows.unionByName(silver.untouched_by(rows)))
         silver.table.discard(staged)
-        staged = merged
-    is_whole = not (report.untouched and append)
-    silver.commit(staged, replace=is_whole, rows=report.silver_rows, content=content)
+        silver.commit(merged, replace=True, **notes)
     update_names(silver.table)
     log.info("%s: %s, content changed: %s", silver_path, report, report.content_changed)
     return report
 
 
-def _log_changes(silver: Journal, stored: Version, batch: Staged) -> MergeReport:
+def _identical(stored: DataFrame, batch: DataFrame) -> bool:
+    """Whether both have the same rows, down to their stamps and bookkeeping."""
+    row = fingerprint([c for c in (INGESTED_AT, *_BOOKKEEPING) if c in batch.columns]).alias("row")
+    same_columns = stored.dtypes == batch.dtypes
+    return same_columns and signed_difference(stored.select(row), batch.select(row)).isEmpty()
+
+
+def _log_changes(
+    silver: Journal, stored: Version, matched: DataFrame, batch: Staged
+) -> MergeReport:
     """Store the rows that a batch brings and those that it displaces, and count them."""
     changes = ChangeLog(silver.table.spark, silver.table.path)
     columns = [column for column in _LOGGED if column in batch.rows.columns]
-    before, after = silver.matching(batch.rows).select(columns), batch.rows.select(columns)
+    before, after = matched.select(columns), batch.rows.select(columns)
     signed = changes.stage(signed_difference(before, after), batch.folder)
     signs = signed.rows.select(SIGN).union(after.select(F.lit(0)))
     counts = dict(signs.groupBy(SIGN).count().collect())
@@ -119,10 +137,10 @@ def load_postings(
 ) -> MergeReport:
     """Enrich typed and stamped postings, also with the skills of `aliases`, and merge them.
 
-    Their ids are read twice, so that a small batch does not shuffle the whole table.
+    Their ids are read twice, so that of the other stored postings only the ids are shuffled.
     """
     silver = Journal(postings.sparkSession, silver_path, KEY)
-    stored = silver.matching(postings) if silver.latest() else None
+    stored = silver.displaced_by(postings) if silver.latest() else None
     return merge_into_silver(enrich_new_texts(postings, stored, aliases), silver_path)
 
 

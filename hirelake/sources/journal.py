@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.keyed import merge, with_keys_of
+from hirelake.operators.picking import picked
 from hirelake.sources.table import Staged, Table, Version
 
 # An ordinary column that numbers the writes.
@@ -43,6 +44,14 @@ class Journal:
         """The rows that share their key, or the part of it named `on`, with a row of the batch."""
         return _last_written(with_keys_of(self.table.read(), batch, on or self.key), self.key)
 
+    def displaced_by(self, batch: DataFrame) -> DataFrame:
+        """`matching` for a batch of any size: only keys are shuffled, at the cost of more jobs."""
+        return self._joined(batch, "left_semi")
+
+    def untouched_by(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key is not in the batch. Only keys are shuffled."""
+        return self._joined(batch, "left_anti")
+
     def add(self, rows: DataFrame, **notes) -> None:
         """Append a batch, and create the table if it is absent."""
         self.commit(self.stage(rows), replace=False, **notes)
@@ -58,6 +67,15 @@ class Journal:
         if not replace and len(self.table.version().folders) > REWRITE_EVERY:
             self.commit(self.stage(self.read()), replace=True, **notes)
 
+    def _joined(self, batch: DataFrame, how: str) -> DataFrame:
+        version = self.table.version()
+
+        def choose(rows: DataFrame) -> DataFrame:
+            joined = rows.join(batch.select(*self.key), self.key, how)
+            return _last_written(joined, self.key) if len(version.folders) > 1 else joined
+
+        return picked(self.table.read(version), choose).drop(WRITE)
+
 
 def _last_written(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(WRITE)))
