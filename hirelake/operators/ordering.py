@@ -18,11 +18,11 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def _in_blocks(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
 ) -> tuple[DataFrame, int]:
     """The rows with the number of their `_block`, and how many blocks there are."""
     # Range bounds come from a sample, so the blocks are stored to be the same for every reader.
-    ranged = rows.repartitionByRange(*by, *order)
+    ranged = rows.repartitionByRange(*([tasks] if tasks else []), *by, *order)
     blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
     return blocks, max(blocks.rdd.getNumPartitions(), 1)
 
@@ -39,10 +39,14 @@ def _carry(rows: DataFrame, by: Sequence[str], carried: DataFrame, *columns: str
 
 
 def with_running_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amount: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    amount: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `running_total`, the sum of `amount` up to and including the row, and `group_total`."""
-    blocks, count = _in_blocks(rows, by, order)
+    blocks, count = _in_blocks(rows, by, order, tasks)
     part = Window.partitionBy(_BLOCK, *by)
     local = blocks.repartitionById(count, _BLOCK).withColumns(
         {
@@ -71,22 +75,27 @@ def with_running_total(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), tasks: int | None = None
 ) -> DataFrame:
     """Add `position`, which counts the rows of each group from 1 in the given order."""
-    counted = with_running_total(rows, by, order, F.lit(1))
+    counted = with_running_total(rows, by, order, F.lit(1), tasks)
     return counted.select(*rows.columns, F.col("running_total").alias("position"))
 
 
-def with_following(rows: DataFrame, order: Sequence[str], column: str, n: int) -> DataFrame:
-    """Add `following`, a column's values in the next `n` rows. Past the last row they are null."""
+def with_following(
+    rows: DataFrame, order: Sequence[str], column: str, n: int, tasks: int | None = None
+) -> DataFrame:
+    """Add `following`, a column's values in the next `n` rows. Past the last row they are null.
+
+    The rows are sorted by so many `tasks`, or else by as many as Spark chooses.
+    """
     size = max(_STRETCH_ROWS, n)
     # A row near the start of its stretch is also lent to the stretch before.
     stretches = F.sequence(F.expr(f"(position - {n}) DIV {size}"), F.expr(f"position DIV {size}"))
     stretch = Window.partitionBy("_stretch").orderBy("position")
+    placed = with_position(rows, order, tasks=tasks).withColumn("_stretch", F.explode(stretches))
     return (
-        with_position(rows, order)
-        .withColumn("_stretch", F.explode(stretches))
+        (placed.repartition(tasks, "_stretch") if tasks else placed)
         .withColumn("following", F.array(*(F.lead(column, k + 1).over(stretch) for k in range(n))))
         .where(f"_stretch = position DIV {size}")
         .select(*rows.columns, "following")

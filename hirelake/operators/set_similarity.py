@@ -8,6 +8,8 @@ Two sets can only reach it if they share one of their rarest items, and the high
 of those count. A join on these items compares all such pairs as bit masks. It emits only pairs that
 reach the mark, but its time is quadratic in the number of sets that share such an item.
 
+Both searches multiply their rows, so each shuffle gets its number of tasks from a count of rows.
+
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005), and
 Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007).
 """
@@ -15,12 +17,12 @@ Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007).
 import math
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import constant
-from hirelake.operators.keyed import first_per_key
 from hirelake.operators.ordering import with_following
+from hirelake.operators.sizing import rows_per_task, tasks_for
 from hirelake.sources.scratch import stored, stored_result
 
 ORDERS = 24
@@ -31,6 +33,10 @@ MIN_HASHES = 96
 _KEY_HASHES = 12
 _HASH_BITS = 5
 
+# About what a sort takes for a pair of ids, and for a pair of sets with their items.
+_PAIR_BYTES = 64
+NEIGHBOUR_BYTES = 512
+
 
 def nearest_sets(
     sets: DataFrame, universe: int, k: int, threshold: float, orders: int = ORDERS
@@ -45,9 +51,15 @@ def nearest_sets(
     words = range(math.ceil(universe / 64))
     sets = sets.where(F.array_size("items") > 0)
     sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "items", *_mask(words)))
-    met = stored_result(
-        sets.sparkSession, lambda: _best(_sorted_pairs(sets, words, k, threshold, orders), k)
-    )
+    spark, count = sets.sparkSession, sets.count()
+
+    def sorted_search() -> DataFrame:
+        # Room for a quarter of the pairs that a row can give, as most fall below the threshold.
+        row_bytes = _mask_row_bytes(words) + 2 * (k + REACH) * _PAIR_BYTES // 4
+        tasks = tasks_for(spark, count * orders, row_bytes)
+        return _best(_sorted_pairs(sets, words, k, threshold, orders, tasks), k, tasks)
+
+    met = stored_result(spark, sorted_search)
 
     # Two Jaccard indexes that differ do so by more than this.
     step = 0.5 / universe**2
@@ -55,10 +67,11 @@ def nearest_sets(
         F.when(F.count("*") == k, F.min("similarity") + step).alias("needed")
     )
     asking = sets.join(marks, "id", "left").fillna({"needed": threshold})
-    rest = _prefix_pairs(asking, sets, words, threshold, _rarity(sets, universe))
+    rest = stored(_prefix_pairs(asking, sets, words, threshold, _rarity(sets, universe)))
     return (
-        _best(met.unionByName(rest), k)
+        _best(met.unionByName(rest), k, tasks_for(spark, count * k + rest.count(), _PAIR_BYTES))
         .join(sets, "id")
+        .repartition(tasks_for(spark, count * k, NEIGHBOUR_BYTES), "other_id")
         .join(sets.selectExpr("id AS other_id", "items AS other"), "other_id")
         .select("items", "other", "similarity")
     )
@@ -73,6 +86,11 @@ def _mask(words: range) -> list[Column]:
     ]
 
 
+def _mask_row_bytes(words: range) -> int:
+    """About what a sort takes for a mask with its id and keys."""
+    return 112 + 8 * len(words)
+
+
 def _similarity(words: range, own: str, other: str) -> Column:
     """The Jaccard index of two masks, given what their columns' names start with."""
     shared, either = (
@@ -82,17 +100,26 @@ def _similarity(words: range, own: str, other: str) -> Column:
     return F.expr(f"({shared}) / ({either})").alias("similarity")
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    others = pairs.where("id != other_id").distinct()
-    return first_per_key(others, ["id"], [F.desc("similarity"), "other_id"], k)
+def _best(pairs: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each set's `k` best pairs. Repeats share a place, so only the winners are made distinct."""
+    place = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
+    return (
+        pairs.where("id != other_id")
+        .repartition(tasks, "id")
+        .withColumn("place", place)
+        .where(F.col("place") <= k)
+        .drop("place")
+        .distinct()
+    )
 
 
 def _sorted_pairs(
-    sets: DataFrame, words: range, k: int, threshold: float, orders: int
+    sets: DataFrame, words: range, k: int, threshold: float, orders: int, tasks: int
 ) -> DataFrame:
     """The pairs that reach `threshold` and lie within `k + REACH` places in one of the orders."""
+    keys = _sort_keys(sets.repartition(tasks, "id"), words, orders)
     return (
-        with_following(_sort_keys(sets, words, orders), ["sorting", "key", "tie"], "own", k + REACH)
+        with_following(keys, ["sorting", "key", "tie"], "own", k + REACH, tasks)
         .selectExpr("own", "explode_outer(following) AS other")
         .select("own.id", F.col("other.id").alias("other_id"), _similarity(words, "own.", "other."))
         .where(F.col("similarity") >= threshold)
@@ -139,20 +166,25 @@ def _prefix_pairs(
     renamed = (F.col(name).alias(f"other_{name}") for name in columns)
     own = asking.select(*columns, "needed", prefix(F.col("needed")))
     return (
-        _grid_join(own, sets.select(*renamed, prefix(F.lit(threshold))))
+        _grid_join(own, sets.select(*renamed, prefix(F.lit(threshold))), _mask_row_bytes(words))
         .select("id", "other_id", "needed", _similarity(words, "", "other_"))
         .where("similarity >= needed")
         .drop("needed")
     )
 
 
-def _grid_join(own: DataFrame, other: DataFrame) -> DataFrame:
+def _grid_join(own: DataFrame, other: DataFrame, row_bytes: int) -> DataFrame:
     """Join on `rank`, with both sides salted, so that the pairs of any rank spread over all tasks.
 
-    A row is copied to one line of a square grid of salts, not to every task.
+    A row is copied to one line of a square grid of salts, not to every task. The grid is fine
+    enough for any cell to fit a task, given that `own` has no more rows of a rank than `other`.
     """
-    tasks = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side = math.ceil(math.sqrt(tasks))
+    spark = own.sparkSession
+    sizes = [row["count"] for row in other.groupBy("rank").count().collect()]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = max(sizes, default=0) / rows_per_task(2 * row_bytes)
+    side = math.ceil(max(math.sqrt(partitions), pieces))
+    tasks = max(partitions, tasks_for(spark, sum(sizes) * side, 2 * row_bytes))
 
     def dealt(rows: DataFrame, key: str, by: str, across: str) -> DataFrame:
         # The number of tasks is fixed, since Spark would judge the work by the few bytes it reads.

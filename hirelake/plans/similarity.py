@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.skills import SKILLS
 from hirelake.operators.itemsets import item_numbers
 from hirelake.operators.keyed import first_per_key
-from hirelake.operators.set_similarity import nearest_sets
+from hirelake.operators.set_similarity import NEIGHBOUR_BYTES, nearest_sets
+from hirelake.operators.sizing import tasks_for
 from hirelake.operators.skew import salted_lookup
 from hirelake.sources.scratch import materialize
 
@@ -32,9 +33,12 @@ def similar_postings(
     sets = materialize(examples.groupBy("items").agg(F.collect_list("job_id").alias("ids")))
     itself = sets.select("items", F.col("items").alias("other"), F.lit(1.0).alias("similarity"))
     suggestion = F.struct("similarity", "similar_job_id")
+    tasks = tasks_for(sets.sparkSession, sets.count() * (k + 1), NEIGHBOUR_BYTES)
     suggestions = (
         itself.union(nearest_sets(sets, len(skills), k, threshold))
+        .repartition(tasks, "other")
         .join(sets.toDF("other", "ids"), "other")
+        .repartition(tasks, "items")
         .withColumn("similar_job_id", F.explode("ids"))
         .groupBy("items")
         .agg(F.slice(F.sort_array(F.collect_list(suggestion), asc=False), 1, k + 1).alias("best"))
